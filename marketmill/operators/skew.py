@@ -1,0 +1,30 @@
+"""Separating the few hot keys from the many ordinary ones."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketmill.workspace import small_frame
+
+# A key with no more rows than this is not worth splitting.
+HOT_KEY_ROWS = 10_000
+# Any key beyond the largest this many holds less than a ten-thousandth of the rows.
+MAX_HOT_KEYS = 10_000
+
+
+def split_hot_keys(
+    rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys and those of hot keys, or None if no key is hot.
+
+    Every row is in exactly one part. Ordinary keys can then take a cheap plain window, and only
+    the hot ones pay for a chunked one. The key must not be null.
+    """
+    sizes = rows.groupBy(key).count().where(F.col("count") > hot_rows)
+    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(key).collect()
+    if not largest:
+        return rows, None
+    key_type = rows.schema[key].dataType.simpleString()
+    hot = F.broadcast(small_frame(rows.sparkSession, largest, f"{key} {key_type}"))
+    return rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")
