@@ -23,7 +23,8 @@ def csv_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed record, cell of the wrong type and order time that would become null."""
     records = read_table(spark, data_dir, CSV_RECORDS)
     parsed = parse_data_records(records, materialize(describe_files(records)))
-    findings = parsed.select("record_id", *FILE, F.inline("findings"))
+    # A plain `inline` would have Spark copy the whole parse into a filter for empty arrays.
+    findings = parsed.select("record_id", *FILE, F.inline_outer("findings"))
     return findings.where(F.col("problem").isNotNull())
 
 

@@ -13,15 +13,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from marketmill.datasets import LINE_NO, Dataset
+from marketmill.datasets import BIGINT, LINE_NO, Dataset
 from marketmill.operators.joins import lookup
 from marketmill.operators.rules import DatasetRejected
 from marketmill.sources import csv_format, filesystem
 from marketmill.sources.csv_format import DELIVERED, Dialect
 from marketmill.workspace import materialize
 
-_SPLIT = ["file", "split"]
-
 
 class DatasetMissing(DatasetRejected):
     """There is no file for a dataset."""
@@ -62,17 +60,15 @@ def read_csv(
         raise DatasetMissing(f"no file at {path}")
     # Caching pins the splits, so that every pass numbers the lines alike.
     lines = _read_lines(spark, path).persist()
-    splits = _summarize_splits(lines).persist()
     try:
-        records = _assemble_records(lines, splits)
-        first_lines = splits.where(F.col("split") == 0).select("line")
-        headers = lookup(lines, first_lines, "line", "left_semi").select(
-            "file", F.col("line").alias("header_line"), F.col("text").alias("header_text")
-        )
-        return _parse(records, materialize(headers), dataset, dialect)
+        rows = _parse(lines, dataset, dialect)
     finally:
-        splits.unpersist()
         lines.unpersist()
+    faulty = rows.where(F.col("fault").isNotNull())
+    fault_count, fault = faulty.agg(F.count("*"), F.min("fault")).first()
+    if fault:
+        raise DatasetRejected(f"{fault} (unreadable records: {fault_count})")
+    return rows.drop("fault")
 
 
 def count_csv_rows(spark: SparkSession, folder: str) -> int | None:
@@ -84,115 +80,116 @@ def count_csv_rows(spark: SparkSession, folder: str) -> int | None:
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    text = F.col("value")
+    """Every line, numbered in order within its split. A line `toggles` if it opens or closes a
+    quote that it does not close or open itself."""
+    text, file, offset = map(F.col, ("value", "_metadata.file_path", "_metadata.file_block_start"))
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
+        file.alias("file"),
+        offset.alias("offset"),
+        F.xxhash64(file, offset).alias("split"),
+        F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("line"),
-        text.alias("text"),
+        text.alias("record_text"),
         _is_odd(quotes).alias("toggles"),
     )
 
 
-def _summarize_splits(lines: DataFrame) -> DataFrame:
-    """Per split: its first line, and how many lines open or close a quote in and before it."""
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        lines.groupBy(*_SPLIT)
-        .agg(F.min("line").alias("line"), F.count_if("toggles").alias("toggles"))
-        .withColumn("toggles_before", F.coalesce(F.sum("toggles").over(earlier), F.lit(0)))
+def _parse(lines: DataFrame, dataset: Dataset, dialect: Dialect) -> DataFrame:
+    """The stored typed rows, each with its `fault` if it has one."""
+    numbered = replace(dataset, name="numbered", columns={LINE_NO: BIGINT, **dataset.columns})
+    has_numbers = F.col("header_text").contains(LINE_NO) & F.lit(dataset.needs_file_order)
+    splits = _summarize_splits(lines).withColumn(
+        "dataset", F.when(has_numbers, numbered.name).otherwise(dataset.name)
     )
-
-
-def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Join the lines of each record. Files without multi-line cells are not shuffled at all."""
-    files = splits.groupBy("file").agg(F.sum("toggles").alias("toggles"))
-    toggles, unclosed = files.agg(
-        F.sum("toggles"), F.min(F.when(_is_odd(F.col("toggles")), F.col("file")))
+    splits = materialize(csv_format.describe_headers(splits, [dataset, numbered]))
+
+    unclosed = F.when(_is_odd(F.col("toggles_in_file")), "malformed record: unclosed quote")
+    fault, toggles, last_task, layouts = splits.agg(
+        F.min(_in_file(F.coalesce(csv_format.header_fault(), unclosed))),
+        F.max("toggles_in_file"),
+        F.max("task"),
+        F.collect_set("dataset"),
     ).first()
-    if toggles is None:
-        raise DatasetRejected("wrong columns: there is no header")
-    if unclosed:
-        raise DatasetRejected(f"malformed record: a quote is never closed in {unclosed}")
-    if toggles == 0:
-        return lines.select(*_SPLIT, "line", "text")
-
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    ends_in_quotes = _is_odd(F.col("toggles_before") + F.count_if("toggles").over(in_split))
-    pieces = (
-        lookup(lines, splits.select(*_SPLIT, "toggles_before"), _SPLIT)
-        .withColumn("closes", ~ends_in_quotes)
-        .withColumn("opens", F.col("closes") != F.col("toggles"))
+    if fault:
+        raise DatasetRejected(fault)
+    if len(layouts) != 1:
+        raise DatasetRejected(f"only some files have {LINE_NO}" if layouts else "no header")
+    file_order = []
+    if layouts == [numbered.name]:
+        dataset = numbered
+    elif dataset.needs_file_order:
+        file_order.append(F.struct("file", "offset", "line").alias(LINE_NO))
+
+    records, splits = lines.drop("file", "offset"), splits.drop("task")
+    if toggles:
+        records = _join_continued_lines(records.repartitionById(last_task + 1, "task"), splits)
+    is_data = (F.col("line") != F.col("header_line")) & ~csv_format.is_blank(F.col("record_text"))
+    data = lookup(records, splits, "split").where(is_data)
+    parsed = csv_format.parse_records(
+        data.withColumn("dataset", F.lit(dataset.name)), [dataset], dialect
     )
-    pieces = _join_pieces(pieces, _SPLIT)
-    is_whole = F.col("opens") & F.col("closes")
-    # What is left are the records cut by a split: at most two pieces per split.
-    across_splits = _join_pieces(pieces.where(~is_whole), ["file"])
-    return pieces.where(is_whole).unionByName(across_splits).select(*_SPLIT, "line", "text")
-
-
-def _join_pieces(pieces: DataFrame, scope: list[str]) -> DataFrame:
-    """Within `scope`, join each piece that opens a record with the pieces that continue it."""
-    order = [name for name in ("split", "line") if name not in scope]
-    in_order = Window.partitionBy(*scope).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        pieces.withColumn("record", F.count_if("opens").over(in_order))
-        .groupBy(*scope, "record")
+    located_fault = _in_file(F.col("fault")).alias("fault")
+    return materialize(parsed.select(*file_order, *csv_format.typed_columns(dataset), located_fault))
+
+
+def _summarize_splits(lines: DataFrame) -> DataFrame:
+    """What each split needs to know of the rest of its file: the header, and the quotes so far."""
+    in_file = Window.partitionBy("file").orderBy("offset")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    splits = (
+        lines.groupBy("task", "split", "file", "offset")
         .agg(
-            F.sort_array(F.collect_list(F.struct("split", "line", "text"))).alias("parts"),
-            F.bool_or("opens").alias("opens"),
-            F.bool_or("closes").alias("closes"),
+            F.min("line").alias("first_line"),
+            F.count_if("toggles").alias("toggles"),
+            F.max(F.when(F.col("toggles"), F.col("line"))).alias("last_toggle"),
         )
         .select(
+            "task",
+            "split",
             "file",
-            F.col("parts")[0]["split"].alias("split"),
-            F.col("parts")[0]["line"].alias("line"),
-            F.array_join("parts.text", "\n").alias("text"),
-            "opens",
-            "closes",
+            "offset",
+            F.first("first_line").over(whole).alias("header_line"),
+            F.sum("toggles").over(whole).alias("toggles_in_file"),
+            F.coalesce(F.sum("toggles").over(earlier), F.lit(0)).alias("toggles_before"),
+            F.last("last_toggle", ignorenulls=True).over(earlier).alias("last_toggle_before"),
         )
     )
-
-
-def _parse(records: DataFrame, headers: DataFrame, dataset: Dataset, dialect: Dialect) -> DataFrame:
-    headers = headers.withColumn("dataset", F.lit(dataset.name))
-    file_order = []
-    if dataset.needs_file_order:
-        if headers.where(F.col("header_text").contains(LINE_NO)).isEmpty():
-            file_order.append(F.struct(*_SPLIT, "line").alias(LINE_NO))
-        else:
-            dataset = replace(dataset, columns=dataset.stored_columns)
-
-    headers = csv_format.describe_headers(headers, [dataset])
-    _reject_faults(headers.withColumn("fault", _in_file(csv_format.header_fault())))
-
-    layouts = headers.select("file", "header_line", "dataset", "names", "positions")
-    data = (
-        lookup(records, layouts, "file")
-        .where((F.col("line") != F.col("header_line")) & ~csv_format.is_blank(F.col("text")))
-        .withColumnRenamed("text", "record_text")
+    texts = lines.select(F.col("line").alias("header_line"), F.col("record_text").alias("header_text"))
+    # One number per file, which is less than Spark already holds to plan the scan.
+    first_lines = F.broadcast(splits.where(F.col("offset") == 0).select("header_line"))
+    return splits.join(texts.join(first_lines, "header_line", "left_semi"), "header_line")
+
+
+def _join_continued_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Append every line that starts inside quotes to the line that opened them."""
+    in_order = Window.partitionBy("task", "split").orderBy("line")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    toggling_line = F.when(F.col("toggles"), F.col("line"))
+    in_split = {
+        "toggles_above": F.count_if("toggles").over(earlier),
+        "last_toggle_above": F.max(toggling_line).over(earlier),
+    }
+    starts_in_quotes = _is_odd(F.col("toggles_before") + F.col("toggles_above"))
+    opener = F.when(starts_in_quotes, F.coalesce("last_toggle_above", "last_toggle_before"))
+    lines = lookup(lines.withColumns(in_split), splits, "split").withColumn(
+        "opener", opener.otherwise(toggling_line)
     )
-    rows = materialize(
-        csv_format.parse_records(data, [dataset], dialect).select(
-            *file_order,
-            *csv_format.typed_columns(dataset, dialect),
-            _in_file(F.col("fault")).alias("fault"),
+    parts = F.sort_array(F.collect_list(F.struct("offset", "line", "split", "record_text")))
+    joined = (
+        lines.where(F.col("opener").isNotNull())
+        .groupBy(F.col("opener").alias("line"))
+        .agg(
+            parts[0]["split"].alias("split"),
+            F.array_join(parts["record_text"], "\n").alias("record_text"),
         )
     )
-    _reject_faults(rows)
-    return rows.drop("fault")
+    return lines.where(F.col("opener").isNull()).select(*joined.columns).unionByName(joined)
 
 
 def _in_file(fault: Column) -> Column:
-    return F.concat(fault, F.lit(" of "), F.col("file"))
-
-
-def _reject_faults(rows: DataFrame) -> None:
-    faulty = rows.dropna(subset=["fault"])
-    count, example = faulty.agg(F.count("*"), F.min("fault")).first()
-    if count:
-        raise DatasetRejected(f"{example} ({count} in all)")
+    return F.concat(F.col("file"), F.lit(": "), fault)
 
 
 def _is_odd(count: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,14 +76,14 @@ def is_blank(record: Column) -> Column:
 
 
 def split_cells(record: Column) -> Column:
-    """The record's cells, still in their quotes; null if the quoting is broken."""
-    closed = F.concat(record, F.lit(","))
+    """The record's cells without their quotes; null if the quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"))
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_RECORD), F.regexp_extract_all(closed, F.lit(f"({_CELL}),"))
+        record.rlike(_RECORD), F.transform(quoted, _unquote)
     )
 
 
-def unquote(cell: Column) -> Column:
+def _unquote(cell: Column) -> Column:
     inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
@@ -107,7 +108,7 @@ def describe_headers(headers: DataFrame, datasets: Sequence[Dataset]) -> DataFra
     stands, from 1), `missing_count`, `extra_count` and `header_ok`.
     """
     text = without_carriage_return(F.regexp_replace("header_text", "\\A\ufeff", ""))
-    names = F.coalesce(F.transform(split_cells(text), unquote), F.array())
+    names = F.coalesce(split_cells(F.col("header_text")), F.array())
     declared = F.coalesce(
         *(F.when(F.col("dataset") == each.name, F.lit(list(each.columns))) for each in datasets)
     )
@@ -120,7 +121,8 @@ def describe_headers(headers: DataFrame, datasets: Sequence[Dataset]) -> DataFra
     positions = F.transform(declared, lambda name: F.array_position(spelt, name).cast("int"))
     found = F.size(F.array_remove("positions", 0))
     return (
-        headers.withColumn("names", names)
+        headers.withColumn("header_text", text)
+        .withColumn("names", names)
         .withColumn("positions", positions)
         .withColumn("missing_count", F.size("positions") - found)
         .withColumn("extra_count", F.size("names") - found)
@@ -145,74 +147,84 @@ def header_fault() -> Column:
 def parse_records(
     records: DataFrame, datasets: Sequence[Dataset], dialect: Dialect = DELIVERED
 ) -> DataFrame:
-    """Cut records of any mix of datasets into cells and check them, in one pass.
+    """Cut records of any mix of datasets into typed values, in one pass.
 
     Takes `dataset` and `record_text` with the `names` and `positions` of a right header. Puts in
-    their place `cell_0`, `cell_1`, ... as text in declared order, `findings` (an array of
-    column_name, problem and cell_text, with nulls where all is well) and `fault`, which describes
-    the first finding that makes the record unreadable.
+    their place the values, which `typed_columns` names, and what is wrong with them: `findings`,
+    an array of column_name, problem and cell_text with nulls where all is well, and `fault`, the
+    first finding that makes the record unreadable, in words.
     """
-    width = max(len(dataset.columns) for dataset in datasets)
-    cells = F.col("_cells")
-    is_malformed = cells.isNull() | (F.size(cells) > F.size("names"))
-    texts = {
-        f"cell_{index}": unquote(F.get(cells, F.get("positions", index) - 1))
-        for index in range(width)
-    }
-    values = {
-        name: F.when(~is_malformed & ~F.col(name).isin(*dialect.null_markers), F.col(name))
-        for name in texts
-    }
-    findings = [
-        F.when(is_malformed, _finding(F.lit(""), F.lit(MALFORMED), F.lit(None).cast(STRING))),
-        *_cell_findings(datasets, dialect),
-    ]
-    faults = (_fault(F.col("findings")[index]) for index in range(len(findings)))
+    slots = defaultdict(list)
+    for dataset in datasets:
+        for slot in _slots(dataset).values():
+            slots[slot].append(dataset.name)
+
+    cells, names, positions = F.col("_cells"), F.col("names"), F.col("positions")
+    markers = [F.lit(marker) for marker in dialect.null_markers]
+    places = {index: F.get(positions, index) for index in {slot.index for slot in slots}}
+    texts = {f"_text_{index}": F.try_element_at(cells, place) for index, place in places.items()}
+
+    values = {}
+    findings = [F.when(cells.isNull(), _finding(F.lit(""), MALFORMED, F.lit(None).cast(STRING)))]
+    faults = list(findings)
+    for slot, dataset_names in slots.items():
+        text = F.col(f"_text_{slot.index}")
+        is_filled = F.col("dataset").isin(dataset_names) & ~text.isin(markers)
+        values[slot.name] = F.when(is_filled, parse_cell(text, slot.kind, dialect))
+        name = F.element_at(names, places[slot.index])
+        if slot.is_order_time:
+            findings.append(
+                F.when(is_filled & parse_time(text).isNull(), _finding(name, NULLED_TIME, text))
+            )
+        elif slot.kind != STRING:
+            does_not_fit = F.col(slot.name).isNull() & is_filled
+            findings.append(F.when(does_not_fit, _finding(name, WRONG_TYPE, text)))
+            faults.append(findings[-1])
     return (
         records.withColumn("record_text", without_carriage_return(F.col("record_text")))
         .withColumn("_cells", split_cells(F.col("record_text")))
+        .withColumn("_cells", F.when(F.size(cells) <= F.size(names), cells))
         .withColumns(texts)
         .withColumns(values)
-        .withColumn("findings", F.array(*findings))
-        .withColumn("fault", F.coalesce(*faults))
-        .drop("record_text", "names", "positions", "_cells")
+        .withColumns({"findings": F.array(*findings), "fault": F.coalesce(*faults)})
+        .withColumn("fault", _in_words(F.col("fault")))
+        .drop("record_text", "names", "positions", "_cells", *texts)
     )
 
 
-def typed_columns(dataset: Dataset, dialect: Dialect = DELIVERED) -> list[Column]:
-    """The cells of parsed records under the dataset's names and types."""
-    return [
-        parse_cell(F.col(f"cell_{index}"), kind, dialect).alias(name)
+def typed_columns(dataset: Dataset) -> list[Column]:
+    """The values of parsed records under the dataset's column names."""
+    return [F.col(slot.name).alias(name) for name, slot in _slots(dataset).items()]
+
+
+class _Slot(NamedTuple):
+    """A parsed column, shared by all datasets that have the same type at the same position."""
+
+    index: int
+    kind: str
+    is_order_time: bool
+
+    @property
+    def name(self) -> str:
+        return f"{'order_time' if self.is_order_time else self.kind}_{self.index}"
+
+
+def _slots(dataset: Dataset) -> dict[str, _Slot]:
+    return {
+        name: _Slot(index, kind, name in ORDER_TIMES and kind == STRING)
         for index, (name, kind) in enumerate(dataset.columns.items())
-    ]
+    }
 
 
-def _cell_findings(datasets: Sequence[Dataset], dialect: Dialect) -> list[Column]:
-    """One check per position and type, shared by the datasets that have that type there."""
-    checks = defaultdict(list)
-    for dataset in datasets:
-        for index, (name, kind) in enumerate(dataset.columns.items()):
-            if name in ORDER_TIMES and kind == STRING:
-                checks[index, TIMESTAMP, NULLED_TIME].append(dataset.name)
-            elif kind != STRING:
-                checks[index, kind, WRONG_TYPE].append(dataset.name)
-    findings = []
-    for (index, kind, problem), dataset_names in sorted(checks.items()):
-        text = F.col(f"cell_{index}")
-        applies = F.col("dataset").isin(dataset_names) & text.isNotNull()
-        name = F.get("names", F.get("positions", index) - 1)
-        does_not_fit = applies & parse_cell(text, kind, dialect).isNull()
-        findings.append(F.when(does_not_fit, _finding(name, F.lit(problem), text)))
-    return findings
-
-
-def _finding(column_name: Column, problem: Column, cell_text: Column) -> Column:
+def _finding(column_name: Column, problem: str, cell_text: Column) -> Column:
     return F.struct(
-        column_name.alias("column_name"), problem.alias("problem"), cell_text.alias("cell_text")
+        column_name.alias("column_name"),
+        F.lit(problem).alias("problem"),
+        cell_text.alias("cell_text"),
     )
 
 
-def _fault(finding: Column) -> Column:
+def _in_words(finding: Column) -> Column:
     unreadable = F.format_string(
         "unreadable value '%s' in %s", finding["cell_text"], finding["column_name"]
     )

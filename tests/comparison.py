@@ -8,10 +8,8 @@ from collections.abc import Iterable, Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
-from marketmill.datasets import CSV_RECORDS, DATASETS, ORDER_UPDATES
 from marketmill.sources.tables import table_path
-
-ALL_TABLES = (*DATASETS, ORDER_UPDATES, CSV_RECORDS)
+from tests.helpers import ALL_TABLES
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
