@@ -15,10 +15,12 @@ _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACC
 def title_case(text: Column | str) -> Column:
     """Capitalise every letter that does not follow a letter: `d'ouro-SUL` becomes `D'Ouro-Sul`.
 
-    `initcap` starts a word only after a space, so every non-letter borrows one for the call.
+    `initcap` starts a word only after a space. In the few texts that have other non-letters, each
+    of those borrows a space for the call.
     """
     spaced = F.regexp_replace(text, r"(\P{L})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    punctuated = F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    return F.when(F.rlike(text, F.lit(r"[^\p{L} ]")), punctuated).otherwise(F.initcap(text))
 
 
 def snake_case(text: Column | str) -> Column:

@@ -30,22 +30,22 @@ def describe_files(records: DataFrame, datasets: Sequence[Dataset] = DATASETS) -
         .agg(
             F.min("record_id").alias("header_id"),
             F.min_by("record_text", "record_id").alias("header_text"),
-            F.count_if(~csv_format.is_blank(F.col("record_text"))).alias("filled_records"),
+            F.count_if(~csv_format.is_blank("record_text")).alias("filled_records"),
         )
     )
-    header_is_filled = ~csv_format.is_blank(F.col("header_text"))
+    header_is_filled = ~csv_format.is_blank("header_text")
     files = files.withColumn("data_records", F.col("filled_records") - header_is_filled.cast("int"))
-    return csv_format.describe_headers(files.drop("filled_records"), datasets)
+    return csv_format.describe_headers(files, datasets).drop("filled_records", "header_text")
 
 
 def parse_data_records(
     records: DataFrame, files: DataFrame, datasets: Sequence[Dataset] = DATASETS
 ) -> DataFrame:
-    """The cells and findings of every data record in the files whose header is right."""
-    layouts = files.where("header_ok").select(*FILE, "header_id", "names", "positions")
-    filled = _only(records, datasets).where(~csv_format.is_blank(F.col("record_text")))
+    """The cells and their problems in every data record of the files whose header is right."""
+    layouts = files.where(F.isnull("header_fault")).select(*FILE, "header_id", *csv_format.LAYOUT)
+    filled = _only(records, datasets).where(~csv_format.is_blank("record_text"))
     data = lookup(filled, layouts, FILE).where(F.col("record_id") != F.col("header_id"))
-    return csv_format.parse_records(data.drop("header_id"), datasets)
+    return csv_format.parse_records(data)
 
 
 class Exports:
@@ -56,7 +56,9 @@ class Exports:
 
     def __init__(self, records: DataFrame, datasets: Sequence[Dataset] = DATASETS):
         described = materialize(describe_files(records, datasets))
-        parsed = parse_data_records(records, described, datasets).drop("findings")
+        parsed = parse_data_records(records, described, datasets).select(
+            "record_id", *FILE, "cells", csv_format.record_fault().alias("fault")
+        )
         self._parsed = materialize(parsed, partition_by=["dataset"])
         located_fault = F.format_string("%s (record %d)", "fault", "record_id")
         first_faults = (
@@ -64,23 +66,31 @@ class Exports:
             .groupBy(*FILE)
             .agg(F.min_by(located_fault, "record_id").alias("fault"))
         )
-        reason = F.coalesce(csv_format.header_fault(), "fault").alias("reason")
+        reason = F.coalesce("header_fault", "fault").alias("reason")
         self.files = materialize(described.join(first_faults, FILE, "left").select(*FILE, reason))
 
     def unreadable_files(self) -> DataFrame:
         return self.files.where(F.col("reason").isNotNull())
 
-    def rows(self, dataset: Dataset) -> DataFrame:
+    def readable_rows(self, dataset: Dataset) -> DataFrame:
         """The typed rows of the dataset's readable files, with record_id and export_id."""
-        unreadable = _only(self.unreadable_files(), [dataset]).select(*EXPORT)
-        readable = lookup(_only(self._parsed, [dataset]), unreadable, EXPORT, "left_anti")
-        return readable.select("record_id", *EXPORT, *csv_format.typed_columns(dataset))
+        unreadable = _only(self.unreadable_files(), [dataset])
+        return lookup(self._rows(dataset), unreadable, EXPORT, "left_anti").select(
+            "record_id", *EXPORT, *dataset.columns
+        )
 
     def cleaned(self, dataset: Dataset) -> DataFrame:
-        """The rows of the readable files, each file cleaned on its own, with export_id."""
-        raw = self.rows(dataset).withColumnRenamed("record_id", LINE_NO)
+        """The dataset's rows with their export_id, each file cleaned on its own.
+
+        Unreadable files are still among them: it is cheaper to drop a verdict than its rows.
+        """
+        raw = self._rows(dataset).withColumnRenamed("record_id", LINE_NO)
         return clean(dataset, raw.select(*EXPORT, *dataset.stored_columns), EXPORT)
 
+    def _rows(self, dataset: Dataset) -> DataFrame:
+        records = _only(self._parsed, [dataset])
+        return records.select("record_id", *EXPORT, *csv_format.typed_columns(dataset))
+
 
 def _only(rows: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     return rows.where(F.col("dataset").isin([dataset.name for dataset in datasets]))

@@ -54,9 +54,9 @@ def export_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every validation rule, how many readable files and cleaned rows break it."""
     exports = Exports(read_table(spark, data_dir, CSV_RECORDS))
     cleaned = {dataset: exports.cleaned(dataset) for dataset in DATASETS}
+    broken = _violations_by_file(cleaned).where(F.col("violations") > 0)
     failures = (
-        _violations_by_file(cleaned)
-        .where(F.col("violations") > 0)
+        lookup(broken, exports.unreadable_files(), FILE, "left_anti")
         .groupBy(*_RULE)
         .agg(F.count("*").alias("failed_files"), F.sum("violations").alias("violations"))
     )

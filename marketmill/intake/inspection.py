@@ -9,6 +9,7 @@ from marketmill.cleaning.cleaners import first_reviews
 from marketmill.datasets import CSV_RECORDS, LINE_NO, ORDER_ITEMS, ORDER_REVIEWS, Dataset
 from marketmill.intake.exports import EXPORT, FILE, Exports, describe_files, parse_data_records
 from marketmill.sources.csv_files import write_csv
+from marketmill.sources.csv_format import MALFORMED
 from marketmill.sources.tables import read_table
 from marketmill.workspace import materialize, output_folder
 
@@ -16,16 +17,23 @@ from marketmill.workspace import materialize, output_folder
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: the missing and extra columns in the header of every delivered file."""
     files = describe_files(read_table(spark, data_dir, CSV_RECORDS))
-    return files.select(*FILE, "missing_count", "extra_count", "header_ok", "data_records")
+    header_ok = F.isnull("header_fault").alias("header_ok")
+    return files.select(*FILE, "missing_count", "extra_count", header_ok, "data_records")
 
 
 def csv_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed record, cell of the wrong type and order time that would become null."""
     records = read_table(spark, data_dir, CSV_RECORDS)
     parsed = parse_data_records(records, materialize(describe_files(records)))
-    # A plain `inline` would have Spark copy the whole parse into a filter for empty arrays.
-    findings = parsed.select("record_id", *FILE, F.inline_outer("findings"))
-    return findings.where(F.col("problem").isNotNull())
+    # A malformed record has no array of problems, so the outer explode gives it a single row.
+    cells = parsed.select("*", F.posexplode_outer("problems").alias("index", "problem"))
+    return cells.where(F.isnull("index") | F.isnotnull("problem")).select(
+        "record_id",
+        *FILE,
+        F.coalesce(F.get("names", "index"), F.lit("")).alias("column_name"),
+        F.coalesce("problem", F.lit(MALFORMED)).alias("problem"),
+        F.get("cells", "index").alias("cell_text"),
+    )
 
 
 def csv_read_order_items(
@@ -56,4 +64,4 @@ def _read_and_report(
     exports = Exports(read_table(spark, data_dir, CSV_RECORDS), [dataset])
     report = f"{output_folder(spark, output_dir)}/unreadable_{dataset.name}"
     write_csv(exports.unreadable_files(), report)
-    return exports.rows(dataset)
+    return exports.readable_rows(dataset)

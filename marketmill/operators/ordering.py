@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from marketmill.operators.joins import lookup
@@ -65,9 +65,7 @@ class ChunkedWindow:
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]):
         self._group = list(group)
-        self._rows = _store_sorted(rows, [*group, *order])
-        counts = dict(self._rows.groupBy(_CHUNK).count().collect())
-        self._sizes = [counts.get(chunk, 0) for chunk in range(max(counts, default=0) + 1)]
+        self._rows, self._chunk_count = _store_sorted(rows, [*group, *order])
         self._in_chunk = Window.partitionBy(_CHUNK, *group)
         self._in_order = self._in_chunk.orderBy(_INDEX)
         self._amounts: dict[str, Column] = {}
@@ -121,7 +119,7 @@ class ChunkedWindow:
         rows = self._rows
         for value in self._ranked_values:
             rows = lookup(rows, self._ranks_across_cuts(value), [*self._group, value], "left")
-        rows = self._with_borrowed_rows(rows).repartitionById(len(self._sizes), _CHUNK)
+        rows = self._with_borrowed_rows(rows).repartitionById(self._chunk_count, _CHUNK)
         if self._amounts and self._is_cut:
             rows = rows.withColumn(_GROUP, F.struct(*self._group))
             rows = rows.join(F.broadcast(self._sums_across_cuts()), [_CHUNK, _GROUP], "left")
@@ -134,7 +132,7 @@ class ChunkedWindow:
 
     @property
     def _is_cut(self) -> bool:
-        return len(self._sizes) > 1
+        return self._chunk_count > 1
 
     def _rows_of_cut_groups(self) -> DataFrame:
         """Only a group that opens a later chunk can have been cut, so there is one per cut."""
@@ -169,33 +167,43 @@ class ChunkedWindow:
         """Copy the rows near a cut into the chunks whose frames reach them."""
         if not self._is_cut or self._rows_before == self._rows_after == 0:
             return rows.withColumn(_OWN, F.lit(True))
-        starts = [0, *accumulate(self._sizes[:-1])]
-        loans = []
-        for borrower, (start, size) in enumerate(zip(starts, self._sizes, strict=True)):
-            first = max(bisect_right(starts, start - self._rows_before) - 1, 0)
-            stop = bisect_left(starts, start + size + self._rows_after)
-            loans += [(lender, borrower, starts[lender] - start, size) for lender in range(first, stop)]
-        loans = small_frame(
-            rows.sparkSession, loans, f"{_CHUNK} int, _borrower int, _shift bigint, _size bigint"
-        )
         index = F.col(_INDEX) + F.col("_shift")
         return (
-            rows.join(F.broadcast(loans), _CHUNK)
+            rows.join(F.broadcast(self._loans()), _CHUNK)
             .where((index >= -self._rows_before) & (index < F.col("_size") + self._rows_after))
             .withColumn(_OWN, F.col(_CHUNK) == F.col("_borrower"))
             .withColumns({_CHUNK: F.col("_borrower"), _INDEX: index})
         )
 
+    def _loans(self) -> DataFrame:
+        """Which chunks each chunk lends rows to, itself included, and how their indexes shift."""
+        counts = dict(self._rows.groupBy(_CHUNK).count().collect())
+        sizes = [counts.get(chunk, 0) for chunk in range(self._chunk_count)]
+        starts = [0, *accumulate(sizes[:-1])]
+        loans = []
+        for borrower, (start, size) in enumerate(zip(starts, sizes, strict=True)):
+            first = max(bisect_right(starts, start - self._rows_before) - 1, 0)
+            lenders = range(first, bisect_left(starts, start + size + self._rows_after))
+            loans += [(lender, borrower, starts[lender] - start, size) for lender in lenders]
+        schema = f"{_CHUNK} int, _borrower int, _shift bigint, _size bigint"
+        return small_frame(self._rows.sparkSession, loans, schema)
+
 
-def _store_sorted(rows: DataFrame, sort_key: Sequence[Column | str]) -> DataFrame:
-    """Sort and number the rows. Storing them fixes the sampled cuts and the order among ties."""
+def _store_sorted(rows: DataFrame, sort_key: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """The sorted, numbered rows and their number of chunks.
+
+    Storing the rows fixes the sampled cuts and the order among ties.
+    """
+    written = Observation()
     # Exact copies tie on the whole key. The partition they come from tells them apart and,
     # unlike a random salt, stays the same when a lost task is run again.
-    return materialize(
+    stored = materialize(
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*sort_key, "_source")
         .drop("_source")
         .sortWithinPartitions(*sort_key)
         .withColumn(_CHUNK, F.spark_partition_id())
         .withColumn(_INDEX, F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK))
+        .observe(written, F.max(_CHUNK).alias("last_chunk"))
     )
+    return stored, (written.get["last_chunk"] or 0) + 1

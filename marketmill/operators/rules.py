@@ -57,7 +57,7 @@ def one_of(allowed: Sequence[str], column: str) -> list[Rule]:
 
 
 def max_length(limit: int, *columns: str) -> list[Rule]:
-    return [Rule(column, "max_length", lambda value: F.length(value) <= limit) for column in columns]
+    return [Rule(column, "max_length", lambda text: F.length(text) <= limit) for column in columns]
 
 
 def require_columns(rows: DataFrame, expected: Sequence[str]) -> None:
@@ -97,31 +97,26 @@ def count_violations(
     keys = _unique_columns(rules)
     if len(keys) > 1:
         raise ValueError("a rule set can have only one unique column")
-    counters = {rule: f"_violations_{index}" for index, rule in enumerate(rules)}
-    row_rules = [rule for rule in rules if rule.holds]
     counted = rows.groupBy(*within, *keys).agg(
         F.count("*").alias("checked_rows"),
-        *(F.count_if(rule.is_broken()).alias(counters[rule]) for rule in row_rules),
+        *(F.count_if(rule.is_broken()).alias(rule.name) for rule in rules if rule.holds),
     )
+    counters = ["checked_rows", *(rule.name for rule in rules)]
     for key in keys:
         is_repeated = F.col(key).isNotNull() & (F.col("checked_rows") > 1)
         repeats = F.when(is_repeated, F.col("checked_rows"))
-        totals = (
-            F.coalesce(F.sum(name), F.lit(0)).alias(name)
-            for name in ["checked_rows", *counters.values()]
-        )
-        counted = counted.withColumn(counters[Rule(key, "unique")], repeats)
-        counted = counted.groupBy(*within).agg(*totals)
-    findings = (
-        F.struct(
-            F.lit(rule.column).alias("column_name"),
-            F.lit(rule.kind).alias("rule"),
-            "checked_rows",
-            F.col(counter).alias("violations"),
-        )
-        for rule, counter in counters.items()
+        counted = counted.withColumn(Rule(key, "unique").name, repeats)
+        counted = counted.groupBy(*within).sum(*counters).toDF(*within, *counters)
+    findings = counted.fillna(0, counters).unpivot(
+        [*within, "checked_rows"], counters[1:], "name", "violations"
+    )
+    return findings.select(
+        *within,
+        F.substring_index("name", ":", 1).alias("column_name"),
+        F.substring_index("name", ":", -1).alias("rule"),
+        "checked_rows",
+        "violations",
     )
-    return counted.select(*within, F.inline(F.array(*findings)))
 
 
 @dataclass(frozen=True)

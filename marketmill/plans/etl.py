@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,7 @@ from marketmill.plans import outcomes
 from marketmill.plans.outcomes import Outcome, ProgressListener, ignore_progress, outcome_frame
 from marketmill.reports import windows
 from marketmill.sources.csv_files import DatasetMissing, read_csv, write_csv
-from marketmill.workspace import materialize, run_concurrently
+from marketmill.workspace import run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -40,10 +41,10 @@ _WINDOWS = {
 }
 
 
-@dataclass
-class EtlResult:
-    outcomes: list[Outcome] = field(default_factory=list)
-    published: dict[Dataset, DataFrame] = field(default_factory=dict)
+class EtlResult(NamedTuple):
+    outcomes: list[Outcome]
+    # The cleaned rows of each published dataset; order items as they were before enrichment.
+    published: dict[Dataset, DataFrame]
 
 
 def run_etl(
@@ -86,7 +87,7 @@ class _Run:
     def publish_dataset(self, dataset: Dataset) -> Outcome:
         def write(folder: str) -> int:
             rows = self._valid_rows(dataset)
-            row_count = write_csv(rows, folder)
+            row_count = write_csv(self._enriched(rows) if dataset is ORDER_ITEMS else rows, folder)
             self.published[dataset] = rows
             return row_count
 
@@ -108,11 +109,11 @@ class _Run:
         verdict = check(rows, dataset.rules)
         if verdict.violations:
             raise DatasetRejected(verdict.reason)
-        if dataset is ORDER_ITEMS:
-            orders, payments = self.published[ORDERS], self.published[ORDER_PAYMENTS]
-            return materialize(enrich_order_items(rows, orders, payments))
         return rows
 
+    def _enriched(self, items: DataFrame) -> DataFrame:
+        return enrich_order_items(items, self.published[ORDERS], self.published[ORDER_PAYMENTS])
+
     def _attempt(self, name: str, needs: Sequence[Dataset], write: Callable[[str], int]) -> Outcome:
         """Produce one output, turning whatever goes wrong into its outcome."""
         lacking = [dataset.name for dataset in needs if dataset not in self.published]

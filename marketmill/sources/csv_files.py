@@ -1,25 +1,27 @@
 """Reading and writing folders of CSV files.
 
 Quoted cells may hold line breaks, which makes Spark's CSV reader give each file to one task.
-Files are read as splittable lines here instead. A line break ends a record when the file has an
-even number of quotes up to it, and a count of quotes per split is enough to know that.
+Files are read as splittable lines here instead. A first scan finds each file's header and tells
+whether any record spans lines. Mostly none does, and the lines are then parsed where they lie.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from marketmill.datasets import BIGINT, LINE_NO, Dataset
+from marketmill.datasets import LINE_NO, Dataset
 from marketmill.operators.joins import lookup
 from marketmill.operators.rules import DatasetRejected
 from marketmill.sources import csv_format, filesystem
 from marketmill.sources.csv_format import DELIVERED, Dialect
 from marketmill.workspace import materialize
 
+_NUMBERED = "numbered"
+
 
 class DatasetMissing(DatasetRejected):
     """There is no file for a dataset."""
@@ -58,17 +60,26 @@ def read_csv(
     """
     if not filesystem.exists(spark, path):
         raise DatasetMissing(f"no file at {path}")
-    # Caching pins the splits, so that every pass numbers the lines alike.
-    lines = _read_lines(spark, path).persist()
-    try:
-        rows = _parse(lines, dataset, dialect)
-    finally:
-        lines.unpersist()
-    faulty = rows.where(F.col("fault").isNotNull())
-    fault_count, fault = faulty.agg(F.count("*"), F.min("fault")).first()
-    if fault:
-        raise DatasetRejected(f"{fault} (unreadable records: {fault_count})")
-    return rows.drop("fault")
+    lines = _read_lines(spark, path)
+    files = _check_files(lines, dataset)
+    if files.are_plain:
+        records = lookup(lines, files.headers, "file_id")
+        records = records.where(F.col("record_text") != F.col("header_text"))
+    else:
+        records = lookup(_data_records(lines), files.headers, "file_id")
+    parsed = csv_format.parse_records(records.where(~csv_format.is_blank("record_text")), dialect)
+
+    columns = csv_format.typed_columns(files.dataset)
+    if files.dataset.needs_file_order:
+        columns.insert(0, F.struct("file", "offset", "line").alias(LINE_NO))
+    found = Observation()
+    checked = parsed.select(*columns, _in_file(csv_format.record_fault()).alias("fault")).observe(
+        found, F.min("fault").alias("fault"), F.count("fault").alias("faults")
+    )
+    rows = materialize(checked.drop("fault"))
+    if found.get["faults"]:
+        raise DatasetRejected("{fault} (unreadable records: {faults})".format(**found.get))
+    return rows
 
 
 def count_csv_rows(spark: SparkSession, folder: str) -> int | None:
@@ -80,112 +91,138 @@ def count_csv_rows(spark: SparkSession, folder: str) -> int | None:
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line, numbered in order within its split. A line `toggles` if it opens or closes a
-    quote that it does not close or open itself."""
-    text, file, offset = map(F.col, ("value", "_metadata.file_path", "_metadata.file_block_start"))
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    """Every line, with the `offset` of its split and a `line` number that rises in the split.
+
+    A line `toggles` if it has an odd number of quotes: it begins or ends a record of many lines.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return spark.read.text(path, lineSep="\n").select(
-        file.alias("file"),
-        offset.alias("offset"),
-        F.xxhash64(file, offset).alias("split"),
+        F.col("_metadata.file_path").alias("file"),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("offset"),
         F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("line"),
-        text.alias("record_text"),
+        F.col("value").alias("record_text"),
         _is_odd(quotes).alias("toggles"),
     )
 
 
-def _parse(lines: DataFrame, dataset: Dataset, dialect: Dialect) -> DataFrame:
-    """The stored typed rows, each with its `fault` if it has one."""
-    numbered = replace(dataset, name="numbered", columns={LINE_NO: BIGINT, **dataset.columns})
-    has_numbers = F.col("header_text").contains(LINE_NO) & F.lit(dataset.needs_file_order)
-    splits = _summarize_splits(lines).withColumn(
-        "dataset", F.when(has_numbers, numbered.name).otherwise(dataset.name)
-    )
-    splits = materialize(csv_format.describe_headers(splits, [dataset, numbered]))
-
-    unclosed = F.when(_is_odd(F.col("toggles_in_file")), "malformed record: unclosed quote")
-    fault, toggles, last_task, layouts = splits.agg(
-        F.min(_in_file(F.coalesce(csv_format.header_fault(), unclosed))),
-        F.max("toggles_in_file"),
-        F.max("task"),
-        F.collect_set("dataset"),
-    ).first()
-    if fault:
-        raise DatasetRejected(fault)
-    if len(layouts) != 1:
-        raise DatasetRejected(f"only some files have {LINE_NO}" if layouts else "no header")
-    file_order = []
-    if layouts == [numbered.name]:
-        dataset = numbered
-    elif dataset.needs_file_order:
-        file_order.append(F.struct("file", "offset", "line").alias(LINE_NO))
-
-    records, splits = lines.drop("file", "offset"), splits.drop("task")
-    if toggles:
-        records = _join_continued_lines(records.repartitionById(last_task + 1, "task"), splits)
-    is_data = (F.col("line") != F.col("header_line")) & ~csv_format.is_blank(F.col("record_text"))
-    data = lookup(records, splits, "split").where(is_data)
-    parsed = csv_format.parse_records(
-        data.withColumn("dataset", F.lit(dataset.name)), [dataset], dialect
+class _Files(NamedTuple):
+    # One row per file: its file_id and its described header.
+    headers: DataFrame
+    # What the files hold, which may be a dataset with `line_no` as a column of its own.
+    dataset: Dataset
+    # Whether every line is a whole record, and only headers read like headers.
+    are_plain: bool
+
+
+def _check_files(lines: DataFrame, dataset: Dataset) -> _Files:
+    """Reject the files if one has a wrong header or quotes that cannot pair up."""
+    variants = {dataset.name: dataset}
+    variant = F.lit(dataset.name)
+    if dataset.needs_file_order:
+        variants[_NUMBERED] = Dataset(_NUMBERED, dataset.stored_columns)
+        variant = F.when(F.col("header_text").contains(LINE_NO), _NUMBERED).otherwise(variant)
+    files = _summarize_files(lines, dataset).withColumn("dataset", variant)
+
+    toggles = F.col("toggles")
+    is_unpaired = _is_odd(toggles) | (F.least("openers", "closers") * 2 < toggles)
+    fault = F.coalesce("header_fault", F.when(is_unpaired, "malformed record: unpaired quote"))
+    observation = Observation()
+    headers = materialize(
+        csv_format.describe_headers(files, list(variants.values())).observe(
+            observation,
+            F.min(_in_file(fault)).alias("fault"),
+            F.collect_set("dataset").alias("variants"),
+            F.bool_and((toggles == 0) & (F.col("header_like_lines") == 1)).alias("are_plain"),
+        )
     )
-    located_fault = _in_file(F.col("fault")).alias("fault")
-    return materialize(parsed.select(*file_order, *csv_format.typed_columns(dataset), located_fault))
+    found = observation.get
+    if found["fault"]:
+        raise DatasetRejected(found["fault"])
+    if not found["variants"]:
+        raise DatasetRejected("no header")
+    if len(found["variants"]) > 1:
+        raise DatasetRejected(f"only some files have {LINE_NO}")
+    return _Files(headers, variants[found["variants"][0]], found["are_plain"])
+
 
+def _summarize_files(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """Each file's header and its counts of toggling lines.
 
-def _summarize_splits(lines: DataFrame) -> DataFrame:
-    """What each split needs to know of the rest of its file: the header, and the quotes so far."""
-    in_file = Window.partitionBy("file").orderBy("offset")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    splits = (
-        lines.groupBy("task", "split", "file", "offset")
+    Only lines that name a declared column keep their text, so all others add up in place.
+    """
+    first, *_, last = dataset.columns
+    text, toggles = F.col("record_text"), F.col("toggles")
+    header_like = F.when(text.contains(first) | text.contains(last), text).alias("header_like")
+    return (
+        lines.groupBy("file", "file_id", "offset", header_like)
         .agg(
-            F.min("line").alias("first_line"),
-            F.count_if("toggles").alias("toggles"),
-            F.max(F.when(F.col("toggles"), F.col("line"))).alias("last_toggle"),
+            F.min("line").alias("line"),
+            F.count("*").alias("lines"),
+            F.count_if(toggles).alias("toggles"),
+            F.count_if(toggles & csv_format.may_open_record("record_text")).alias("openers"),
+            F.count_if(toggles & csv_format.may_close_record("record_text")).alias("closers"),
         )
-        .select(
-            "task",
-            "split",
-            "file",
-            "offset",
-            F.first("first_line").over(whole).alias("header_line"),
-            F.sum("toggles").over(whole).alias("toggles_in_file"),
-            F.coalesce(F.sum("toggles").over(earlier), F.lit(0)).alias("toggles_before"),
-            F.last("last_toggle", ignorenulls=True).over(earlier).alias("last_toggle_before"),
+        .groupBy("file", "file_id")
+        .agg(
+            F.min_by("header_like", F.struct("offset", "line")).alias("header_text"),
+            F.sum(F.when(F.isnotnull("header_like"), F.col("lines"))).alias("header_like_lines"),
+            *(F.sum(name).alias(name) for name in ("toggles", "openers", "closers")),
         )
     )
-    texts = lines.select(F.col("line").alias("header_line"), F.col("record_text").alias("header_text"))
-    # One number per file, which is less than Spark already holds to plan the scan.
-    first_lines = F.broadcast(splits.where(F.col("offset") == 0).select("header_line"))
-    return splits.join(texts.join(first_lines, "header_line", "left_semi"), "header_line")
-
-
-def _join_continued_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Append every line that starts inside quotes to the line that opened them."""
-    in_order = Window.partitionBy("task", "split").orderBy("line")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    toggling_line = F.when(F.col("toggles"), F.col("line"))
-    in_split = {
-        "toggles_above": F.count_if("toggles").over(earlier),
-        "last_toggle_above": F.max(toggling_line).over(earlier),
+
+
+def _data_records(lines: DataFrame) -> DataFrame:
+    """The records after each file's header, with their lines joined.
+
+    A line continues a record if an odd number of lines toggled before it. The lines are stored
+    first, because Spark may split the files differently each time it scans them.
+    """
+    scan = Observation()
+    lines = materialize(lines.drop("file").observe(scan, F.max("task").alias("last_task")))
+    lines = _hand_back_open_ends(lines).repartitionById(scan.get["last_task"] + 1, "task")
+
+    in_order = Window.partitionBy("task", "file_id").orderBy("offset", "line")
+    above = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    place = F.struct("offset", "line")
+    last_toggle = F.last(F.when(F.col("toggles"), place), ignorenulls=True).over(above)
+    roles = {
+        "start": F.when(_is_odd(F.count_if("toggles").over(above)), last_toggle).otherwise(place),
+        "is_header": (F.col("offset") == 0) & (F.row_number().over(in_order) == 1),
     }
-    starts_in_quotes = _is_odd(F.col("toggles_before") + F.col("toggles_above"))
-    opener = F.when(starts_in_quotes, F.coalesce("last_toggle_above", "last_toggle_before"))
-    lines = lookup(lines.withColumns(in_split), splits, "split").withColumn(
-        "opener", opener.otherwise(toggling_line)
+    parts = F.sort_array(F.collect_list(F.struct("offset", "line", "record_text")))
+    return (
+        lines.withColumns(roles)
+        .where(~F.col("is_header"))
+        .groupBy("task", "file_id", "start")
+        .agg(F.array_join(parts["record_text"], "\n").alias("record_text"))
+        .select("file_id", "start.*", "record_text")
     )
-    parts = F.sort_array(F.collect_list(F.struct("offset", "line", "split", "record_text")))
-    joined = (
-        lines.where(F.col("opener").isNotNull())
-        .groupBy(F.col("opener").alias("line"))
+
+
+def _hand_back_open_ends(lines: DataFrame) -> DataFrame:
+    """Where a split begins inside a record, give those lines to the task that has its start."""
+    earlier = (
+        Window.partitionBy("file_id").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    last_to_toggle = F.last(F.when(F.col("toggles") > 0, F.col("task")), ignorenulls=True)
+    opening_task = F.when(_is_odd(F.sum("toggles").over(earlier)), last_to_toggle.over(earlier))
+    open_splits = (
+        lines.groupBy("file_id", "offset", "task")
         .agg(
-            parts[0]["split"].alias("split"),
-            F.array_join(parts["record_text"], "\n").alias("record_text"),
+            F.count_if("toggles").alias("toggles"),
+            F.min(F.when(F.col("toggles"), F.col("line"))).alias("closing_line"),
         )
+        .select("file_id", "offset", "closing_line", opening_task.alias("opening_task"))
+        .dropna(subset=["opening_task"])
+    )
+    stays = F.col("opening_task").isNull() | (F.col("line") > F.col("closing_line"))
+    return (
+        lookup(lines, materialize(open_splits), ["file_id", "offset"], "left")
+        .withColumn("task", F.when(stays, F.col("task")).otherwise(F.col("opening_task")))
+        .select(*lines.columns)
     )
-    return lines.where(F.col("opener").isNull()).select(*joined.columns).unionByName(joined)
 
 
 def _in_file(fault: Column) -> Column:

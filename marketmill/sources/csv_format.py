@@ -9,10 +9,8 @@ null marker, so it would accept files that have to be sent back.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +42,18 @@ NULL_MARKERS = (
 )
 
 MALFORMED, WRONG_TYPE, NULLED_TIME = "malformed", "wrong_type", "nulled_time"
+# The columns of a described header that `parse_records` needs.
+LAYOUT = ["positions", "names", "kinds"]
+
+# Order times are read as text, so a bad one is worth telling the sender but rejects nothing.
+_ORDER_TIME = "order_time"
 
 # Possessive quantifiers match in constant stack space, however long a cell is.
-_CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_RECORD = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_CELL = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_FIRST_LINE = rf'\A(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
+_LAST_LINE = rf'\A{_QUOTED_TEXT}"(?:,{_CELL})*+\r?\z'
 _DOUBLE_TEXT = r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
 _BIGINT_TEXT = r"\A[-+]?[0-9]++(?:\.0*+)?\z"
 
@@ -66,167 +72,148 @@ DELIVERED = Dialect()
 LOSSLESS = Dialect(null_markers=("",), fractional_seconds=True)
 
 
-def without_carriage_return(record: Column) -> Column:
-    """The record without the one carriage return that a CRLF line end leaves on it."""
-    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+def is_blank(record: str) -> Column:
+    return F.col(record).isin("", "\r")
 
 
-def is_blank(record: Column) -> Column:
-    return record.isin("", "\r")
+def may_open_record(line: str) -> Column:
+    """Whether the line could be the first of a record with a line break in a quoted cell."""
+    return F.col(line).rlike(_FIRST_LINE)
 
 
-def split_cells(record: Column) -> Column:
-    """The record's cells without their quotes; null if the quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_RECORD), F.transform(quoted, _unquote)
-    )
-
-
-def _unquote(cell: Column) -> Column:
-    inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
-def parse_cell(text: Column, kind: str, dialect: Dialect = DELIVERED) -> Column:
-    """The cell as a value of the given type; null if it does not fit. `2.0` is an integer."""
-    if kind == STRING:
-        return text
-    if kind == DOUBLE:
-        return F.when(text.rlike(_DOUBLE_TEXT), text.try_cast(DOUBLE))
-    if kind == BIGINT:
-        return F.when(text.rlike(_BIGINT_TEXT), F.substring_index(text, ".", 1).try_cast(BIGINT))
-    if kind == TIMESTAMP:
-        return parse_time(text, dialect.fractional_seconds)
-    raise ValueError(f"CSV cells cannot hold {kind}")
+def may_close_record(line: str) -> Column:
+    """Whether the line could be the last of such a record."""
+    return F.col(line).rlike(_LAST_LINE)
 
 
 def describe_headers(headers: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """Compare each file's `header_text` with the columns declared for its `dataset`.
 
-    Replaces the text by `names` (the header's cells), `positions` (where each declared column
-    stands, from 1), `missing_count`, `extra_count` and `header_ok`.
+    Adds `missing_count`, `extra_count`, and a `header_fault` in words unless both are 0. Three
+    arrays follow the declared columns: their `positions` in the file (from 1), their `names` as
+    the file spells them, and their `kinds`.
     """
-    text = without_carriage_return(F.regexp_replace("header_text", "\\A\ufeff", ""))
-    names = F.coalesce(split_cells(F.col("header_text")), F.array())
-    declared = F.coalesce(
-        *(F.when(F.col("dataset") == each.name, F.lit(list(each.columns))) for each in datasets)
-    )
+    text = _without_carriage_return(F.regexp_replace("header_text", r"\A\x{feff}", ""))
     spellings = [pair for each in datasets for pair in each.corrected_names.items()]
 
     def as_declared(name: Column) -> Column:
         return F.coalesce(*(F.when(name == fixed, raw) for raw, fixed in spellings), name)
 
-    spelt = F.transform("names", as_declared)
-    positions = F.transform(declared, lambda name: F.array_position(spelt, name).cast("int"))
-    found = F.size(F.array_remove("positions", 0))
-    return (
-        headers.withColumn("header_text", text)
-        .withColumn("names", names)
-        .withColumn("positions", positions)
-        .withColumn("missing_count", F.size("positions") - found)
-        .withColumn("extra_count", F.size("names") - found)
-        .withColumn("header_ok", (F.col("missing_count") == 0) & (F.col("extra_count") == 0))
-        .drop("header_text")
-    )
-
+    def position(name: Column) -> Column:
+        place = F.array_position("_spelt", name).cast("int")
+        return F.when(place > 0, place)
 
-def header_fault() -> Column:
-    """Why a described header is wrong; null if it is right."""
-    return F.when(
-        ~F.col("header_ok"),
-        F.format_string(
-            "wrong columns: %d missing and %d extra in header [%s]",
-            "missing_count",
-            "extra_count",
-            F.array_join("names", ","),
-        ),
+    declared = _for_dataset({each.name: list(each.columns) for each in datasets})
+    found = F.size("positions") - F.size("_missing")
+    extra_count = F.size("_header") - found
+    fault = F.format_string(
+        "wrong columns: [%s] missing and %d extra", F.array_join("_missing", ", "), extra_count
+    )
+    verdict = {
+        "names": F.transform("positions", lambda place: F.element_at("_header", place)),
+        "kinds": _for_dataset({each.name: _kinds(each) for each in datasets}),
+        "missing_count": F.size("_missing"),
+        "extra_count": extra_count,
+        "header_fault": F.when(F.size("_missing") + extra_count > 0, fault),
+    }
+    return (
+        headers.withColumn("_header", text)
+        .withColumn("_header", F.coalesce(_split_cells(F.col("_header")), F.array()))
+        .withColumn("_spelt", F.transform("_header", as_declared))
+        .withColumn("_missing", F.array_except(declared, "_spelt"))
+        .withColumn("positions", F.transform(declared, position))
+        .withColumns(verdict)
+        .drop("_header", "_spelt", "_missing")
     )
 
 
-def parse_records(
-    records: DataFrame, datasets: Sequence[Dataset], dialect: Dialect = DELIVERED
-) -> DataFrame:
-    """Cut records of any mix of datasets into typed values, in one pass.
+def parse_records(records: DataFrame, dialect: Dialect = DELIVERED) -> DataFrame:
+    """Cut each `record_text` by the `LAYOUT` of its file's header, which must be right.
 
-    Takes `dataset` and `record_text` with the `names` and `positions` of a right header. Puts in
-    their place the values, which `typed_columns` names, and what is wrong with them: `findings`,
-    an array of column_name, problem and cell_text with nulls where all is well, and `fault`, the
-    first finding that makes the record unreadable, in words.
+    Adds two arrays that follow the declared columns and are null for a malformed record: `cells`,
+    with null for a null marker, and the `problems` of those cells, with null where all is well.
+    The records may belong to any mix of datasets.
     """
-    slots = defaultdict(list)
-    for dataset in datasets:
-        for slot in _slots(dataset).values():
-            slots[slot].append(dataset.name)
-
-    cells, names, positions = F.col("_cells"), F.col("names"), F.col("positions")
-    markers = [F.lit(marker) for marker in dialect.null_markers]
-    places = {index: F.get(positions, index) for index in {slot.index for slot in slots}}
-    texts = {f"_text_{index}": F.try_element_at(cells, place) for index, place in places.items()}
-
-    values = {}
-    findings = [F.when(cells.isNull(), _finding(F.lit(""), MALFORMED, F.lit(None).cast(STRING)))]
-    faults = list(findings)
-    for slot, dataset_names in slots.items():
-        text = F.col(f"_text_{slot.index}")
-        is_filled = F.col("dataset").isin(dataset_names) & ~text.isin(markers)
-        values[slot.name] = F.when(is_filled, parse_cell(text, slot.kind, dialect))
-        name = F.element_at(names, places[slot.index])
-        if slot.is_order_time:
-            findings.append(
-                F.when(is_filled & parse_time(text).isNull(), _finding(name, NULLED_TIME, text))
-            )
-        elif slot.kind != STRING:
-            does_not_fit = F.col(slot.name).isNull() & is_filled
-            findings.append(F.when(does_not_fit, _finding(name, WRONG_TYPE, text)))
-            faults.append(findings[-1])
+    pieces = F.col("_pieces")
+
+    def cell(place: Column) -> Column:
+        text = F.try_element_at(pieces, place)
+        return F.when(~text.isin(*dialect.null_markers), text)
+
+    def problem(text: Column, kind: Column) -> Column:
+        fits = (
+            F.when(kind == DOUBLE, text.rlike(_DOUBLE_TEXT))
+            .when(kind == BIGINT, text.rlike(_BIGINT_TEXT) & _as_type(text, BIGINT).isNotNull())
+            .otherwise(parse_time(text, dialect.fractional_seconds).isNotNull())
+        )
+        name = F.when(kind == _ORDER_TIME, NULLED_TIME).otherwise(WRONG_TYPE)
+        return F.when((kind != STRING) & text.isNotNull() & ~fits, name)
+
+    cells = F.when(F.size(pieces) <= F.size("positions"), F.transform("positions", cell))
     return (
-        records.withColumn("record_text", without_carriage_return(F.col("record_text")))
-        .withColumn("_cells", split_cells(F.col("record_text")))
-        .withColumn("_cells", F.when(F.size(cells) <= F.size(names), cells))
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumns({"findings": F.array(*findings), "fault": F.coalesce(*faults)})
-        .withColumn("fault", _in_words(F.col("fault")))
-        .drop("record_text", "names", "positions", "_cells", *texts)
+        records.withColumn("record_text", _without_carriage_return(F.col("record_text")))
+        .withColumn("_pieces", _split_cells(F.col("record_text")))
+        .withColumn("cells", F.when(pieces.isNotNull(), cells))
+        .withColumn("problems", F.zip_with("cells", "kinds", problem))
+        .drop("record_text", "_pieces")
     )
 
 
-def typed_columns(dataset: Dataset) -> list[Column]:
-    """The values of parsed records under the dataset's column names."""
-    return [F.col(slot.name).alias(name) for name, slot in _slots(dataset).items()]
+def record_fault() -> Column:
+    """Why a parsed record makes its file unreadable, in words; null if it does not."""
+    place = F.array_position("problems", WRONG_TYPE).cast("int")
+    misfit = F.format_string(
+        "unreadable value '%s' in %s", F.element_at("cells", place), F.element_at("names", place)
+    )
+    return F.when(F.col("cells").isNull(), "malformed record").when(place > 0, misfit)
 
 
-class _Slot(NamedTuple):
-    """A parsed column, shared by all datasets that have the same type at the same position."""
+def typed_columns(dataset: Dataset) -> list[Column]:
+    """The `cells` of records without a fault as the dataset's columns."""
+    return [
+        _as_type(F.col("cells")[index], kind).alias(name)
+        for index, (name, kind) in enumerate(dataset.columns.items())
+    ]
 
-    index: int
-    kind: str
-    is_order_time: bool
 
-    @property
-    def name(self) -> str:
-        return f"{'order_time' if self.is_order_time else self.kind}_{self.index}"
+def _as_type(text: Column, kind: str) -> Column:
+    """`2.0` is an integer."""
+    return (F.substring_index(text, ".", 1) if kind == BIGINT else text).try_cast(kind)
 
 
-def _slots(dataset: Dataset) -> dict[str, _Slot]:
-    return {
-        name: _Slot(index, kind, name in ORDER_TIMES and kind == STRING)
-        for index, (name, kind) in enumerate(dataset.columns.items())
-    }
+def _kinds(dataset: Dataset) -> list[str]:
+    unknown = set(dataset.columns.values()) - {STRING, BIGINT, DOUBLE, TIMESTAMP}
+    if unknown:
+        raise ValueError(f"CSV cells cannot hold {', '.join(sorted(unknown))}")
+    return [
+        _ORDER_TIME if name in ORDER_TIMES and kind == STRING else kind
+        for name, kind in dataset.columns.items()
+    ]
 
 
-def _finding(column_name: Column, problem: str, cell_text: Column) -> Column:
-    return F.struct(
-        column_name.alias("column_name"),
-        F.lit(problem).alias("problem"),
-        cell_text.alias("cell_text"),
+def _for_dataset(words: dict[str, list[str]]) -> Column:
+    """The array of words that belongs to the row's `dataset`."""
+    return F.coalesce(
+        *(
+            F.when(F.col("dataset") == name, F.split(F.lit(",".join(values)), ","))
+            for name, values in words.items()
+        )
     )
 
 
-def _in_words(finding: Column) -> Column:
-    unreadable = F.format_string(
-        "unreadable value '%s' in %s", finding["cell_text"], finding["column_name"]
+def _without_carriage_return(record: Column) -> Column:
+    """The record without the one carriage return that a CRLF line end leaves on it."""
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
+def _split_cells(record: Column) -> Column:
+    """The record's cells without their quotes; null if the quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"))
+    return F.when(~record.contains('"'), F.split(record, ",")).when(
+        record.rlike(_RECORD), F.transform(quoted, _unquote)
     )
-    problem = finding["problem"]
-    return F.when(problem == MALFORMED, "malformed record").when(problem == WRONG_TYPE, unreadable)
+
+
+def _unquote(cell: Column) -> Column:
+    inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
+    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
