@@ -63,7 +63,7 @@ def read_csv(
     lines = _read_lines(spark, path)
     files = _check_files(lines, dataset)
     if files.are_plain:
-        records = lookup(lines, files.headers, "file_id")
+        records = lookup(lines.drop("file"), files.headers, "file_id")
         records = records.where(F.col("record_text") != F.col("header_text"))
     else:
         records = lookup(_data_records(lines), files.headers, "file_id")
