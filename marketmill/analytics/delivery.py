@@ -127,8 +127,9 @@ def open_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     span = F.sequence(F.min("calendar_date"), F.max("calendar_date"))
     calendar = daily.where(F.col("placed_count") > 0).select(F.explode(span).alias("calendar_date"))
+    every_day = calendar.join(daily, "calendar_date", "left").fillna(0)
 
-    days = ChunkedWindow(calendar.join(daily, "calendar_date", "left").fillna(0), [], ["calendar_date"])
+    days = ChunkedWindow(every_day, [], ["calendar_date"])
     backlog = days.sums(F.col("placed_count") - F.col("delivered_count"))
     overdue = days.sums(F.col("went_overdue") - F.col("delivered_overdue"))
     return days.select(

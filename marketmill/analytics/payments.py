@@ -20,7 +20,8 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Marketplace(spark, data_dir)
     cost = _cents_or_zero("price") + _cents_or_zero("freight_value")
     items = shop.items().select("order_id", cost.alias("item_cents"))
-    payments = shop.payments().select("order_id", _cents_or_zero("payment_value").alias("paid_cents"))
+    paid = _cents_or_zero("payment_value")
+    payments = shop.payments().select("order_id", paid.alias("paid_cents"))
     difference = F.col("paid_cents") - F.col("item_cents")
     outcome = (
         F.when(F.col("item_cents").isNull(), "no_items")

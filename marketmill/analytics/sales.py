@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmill.datasets import PURCHASED_AT
-from marketmill.functions.numbers import cents, sum_or_zero
+from marketmill.functions.numbers import cents, sum_or_zero, sums
 from marketmill.functions.times import is_weekend, month_start, reporting_periods
 from marketmill.marketplace import CATEGORY, SHOPPER, Marketplace
 from marketmill.operators.dedup import keep_top
@@ -44,16 +44,15 @@ def sales_by_period_and_state(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = shop.customers().where(F.col("customer_state").isNotNull())
     order_sales = shop.items().groupBy("order_id").agg(sum_or_zero("total_price").alias("sales"))
     orders = lookup(shop.purchases().join(order_sales, "order_id"), customers, "customer_id")
-    monthly = orders.groupBy(SHOPPER, "customer_state", month_start(PURCHASED_AT).alias("month")).agg(
+    month = month_start(PURCHASED_AT).alias("month")
+    monthly = orders.groupBy(SHOPPER, "customer_state", month).agg(
         F.count("*").alias("order_count"),
         F.sum("sales").alias("total_sales"),
         sum_or_zero(F.when(is_weekend(PURCHASED_AT), F.col("sales"))).alias("weekend_sales"),
     )
 
     cell = ["period", "all_states", "customer_state"]
-    order_count, *sales = (
-        F.sum(name).alias(name) for name in ("order_count", "total_sales", "weekend_sales")
-    )
+    order_count, *sales = sums("order_count", "total_sales", "weekend_sales")
     state = F.when(F.col("all_states"), "all").otherwise(F.col("customer_state"))
     return (
         monthly.withColumn("period", F.explode(reporting_periods("month")))

@@ -28,11 +28,12 @@ def shopper_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     shoppers = purchases.groupBy(SHOPPER).agg(
         F.collect_set(month_start(PURCHASED_AT)).alias("months")
     )
+    in_cohort = Window.partitionBy("cohort_month")
     return (
         shoppers.select(F.array_min("months").alias("cohort_month"), F.explode("months"))
         .groupBy("cohort_month", months_apart("cohort_month", "col").alias("months_since"))
         .agg(F.count("*").alias("active_shoppers"))
-        .withColumn("cohort_size", F.max("active_shoppers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", F.max("active_shoppers").over(in_cohort))
         .withColumn("retention", F.col("active_shoppers") / F.col("cohort_size"))
     )
 

@@ -17,7 +17,7 @@ from marketmill.functions.text import snake_case, title_case
 from marketmill.functions.times import parse_time
 from marketmill.operators.dedup import keep_first
 from marketmill.operators.joins import lookup
-from marketmill.operators.quantiles import group_distribution, quantile
+from marketmill.operators.quantiles import column_medians, group_distribution, quantile
 
 UNKNOWN_CATEGORY = "unknown"
 UNDEFINED_PAYMENT_TYPE = "not_defined"
@@ -67,14 +67,9 @@ def measured_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def text_lengths(products: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The two text lengths of each product as rows of column_name and length."""
-    return products.unpivot(list(within), list(PRODUCT_LENGTHS), "column_name", "length")
-
-
 def length_medians(products: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The exact median of each text length, as `median_<column>`."""
-    lengths = text_lengths(products, within).dropna(subset=["length"])
+    lengths = products.unpivot(list(within), list(PRODUCT_LENGTHS), "column_name", "length")
     medians = group_distribution(lengths, [*within, "column_name"], "length").agg(
         quantile("length", 0.5).alias("median")
     )
@@ -87,12 +82,9 @@ def length_medians(products: DataFrame, within: Sequence[str] = ()) -> DataFrame
 
 
 def _fill_lengths(products: DataFrame, within: Sequence[str]) -> DataFrame:
-    medians = length_medians(products, within)
-    if within:
-        with_medians = lookup(products, medians, within, "left")
-    else:
-        overall = medians.first().asDict()
-        with_medians = products.withColumns({name: F.lit(overall[name]) for name in overall})
+    if not within:
+        return products.fillna(column_medians(products, PRODUCT_LENGTHS))
+    with_medians = lookup(products, length_medians(products, within), within, "left")
     filled = {name: F.coalesce(name, f"median_{name}") for name in PRODUCT_LENGTHS}
     return with_medians.withColumns(filled).select(*products.columns)
 

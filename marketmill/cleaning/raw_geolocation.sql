@@ -1,3 +1,3 @@
-SELECT * REPLACE (nullif(geolocation_lat, 'NaN') AS geolocation_lat,
-                  nullif(geolocation_lng, 'NaN') AS geolocation_lng)
+SELECT * REPLACE (if(isnan(geolocation_lat), NULL, geolocation_lat) AS geolocation_lat,
+                  if(isnan(geolocation_lng), NULL, geolocation_lng) AS geolocation_lng)
 FROM shop_geolocation

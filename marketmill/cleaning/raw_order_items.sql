@@ -1,2 +1,3 @@
-SELECT * REPLACE (nullif(price, 'NaN') AS price, nullif(freight_value, 'NaN') AS freight_value)
+SELECT * REPLACE (if(isnan(price), NULL, price) AS price,
+                  if(isnan(freight_value), NULL, freight_value) AS freight_value)
 FROM shop_order_items

@@ -1,2 +1,2 @@
-SELECT * REPLACE (nullif(payment_value, 'NaN') AS payment_value)
+SELECT * REPLACE (if(isnan(payment_value), NULL, payment_value) AS payment_value)
 FROM shop_order_payments

@@ -19,7 +19,12 @@ DELIVERED_AT = "order_delivered_customer_date"
 ESTIMATED_AT = "order_estimated_delivery_date"
 ORDER_TIMES = (PURCHASED_AT, APPROVED_AT, HANDED_OVER_AT, DELIVERED_AT, ESTIMATED_AT)
 
-PRODUCT_MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+PRODUCT_MEASURES = (
+    "product_weight_g",
+    "product_length_cm",
+    "product_height_cm",
+    "product_width_cm",
+)
 # Two product columns are misspelt at the source.
 PRODUCT_SPELLINGS = {
     "product_name_lenght": "product_name_length",

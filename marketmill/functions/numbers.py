@@ -37,6 +37,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sums(*names: str) -> list[Column]:
+    """The sum of each column under its own name, for adding up partial totals."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def truncated_quotient(dividend: Column, divisor: Column) -> Column:
     """Integer division toward zero."""
     return F.call_function("div", dividend, divisor)

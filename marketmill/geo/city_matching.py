@@ -123,9 +123,7 @@ def _corrections(spellings: DataFrame, leaders: DataFrame) -> DataFrame:
 
     name, correction = F.col("name"), F.col("correction")
     runs_on = F.col("same_zip") & name.startswith(F.concat(correction, F.lit(" ")))
-    edits = F.when(runs_on, 0).when(
-        _digits(name) == _digits(correction), F.levenshtein(name, correction, MAX_EDITS)
-    )
+    edits = F.when(runs_on, 0).when(_digits(name) == _digits(correction), _edits(name, correction))
     candidates = by_zip.unionByName(by_variant).withColumn("edits", edits)
     close = candidates.where(F.col("edits").between(0, F.length(correction) / LETTERS_PER_EDIT))
     return keep_first(close, _PLACE, F.struct(~F.col("same_zip"), "edits", "correction"))
@@ -144,5 +142,12 @@ def _most_mentioned(rows: DataFrame, keys: list[str], values: list[str]) -> Data
     return keep_first(totals, keys, F.struct(-F.col("mentions"), *values))
 
 
+def _edits(name: Column, other: Column) -> Column:
+    """The edit distance, with two swapped letters as one slip; -1 beyond `MAX_EDITS`."""
+    distance = F.levenshtein(name, other, MAX_EDITS)
+    same_letters = F.sort_array(F.split(name, "")) == F.sort_array(F.split(other, ""))
+    return F.when((distance == 2) & same_letters, 1).otherwise(distance)
+
+
 def _digits(name: Column) -> Column:
     return F.regexp_replace(name, r"\P{N}", "")

@@ -40,7 +40,8 @@ def seller_coverage_by_zip(spark: SparkSession, data_dir: str, radius_km: float
     shop = Marketplace(spark, data_dir)
     zips = ZipMap(shop)
     customers = materialize(zips.count_by_zip(shop.customers(), "customer"))
-    sellers = zips.count_by_zip(shop.sellers(), "seller").withColumnRenamed("seller_count", "weight")
+    sellers = zips.count_by_zip(shop.sellers(), "seller")
+    sellers = sellers.withColumnRenamed("seller_count", "weight")
     return site_coverage(customers, sellers, _CUSTOMER_ZIP, radius_km).select(
         _CUSTOMER_ZIP, "customer_count", F.col("nearby").alias("sellers_nearby"), "nearest_km"
     )

@@ -38,14 +38,14 @@ def describe_files(records: DataFrame, datasets: Sequence[Dataset] = DATASETS) -
     return csv_format.describe_headers(files, datasets).drop("filled_records", "header_text")
 
 
-def parse_data_records(
+def bind_data_records(
     records: DataFrame, files: DataFrame, datasets: Sequence[Dataset] = DATASETS
 ) -> DataFrame:
-    """The cells and their problems in every data record of the files whose header is right."""
-    layouts = files.where(F.isnull("header_fault")).select(*FILE, "header_id", *csv_format.LAYOUT)
-    filled = _only(records, datasets).where(~csv_format.is_blank("record_text"))
-    data = lookup(filled, layouts, FILE).where(F.col("record_id") != F.col("header_id"))
-    return csv_format.parse_records(data)
+    """The cells and any fault of every data record in the files whose header is right."""
+    layouts = files.where(F.isnull("header_fault")).select(*FILE, "header_id", "positions", "names")
+    split = csv_format.split_records(_only(records, datasets))
+    data = lookup(split, layouts, FILE).where(F.col("record_id") != F.col("header_id"))
+    return csv_format.bind_cells(data, datasets)
 
 
 class Exports:
@@ -56,8 +56,8 @@ class Exports:
 
     def __init__(self, records: DataFrame, datasets: Sequence[Dataset] = DATASETS):
         described = materialize(describe_files(records, datasets))
-        parsed = parse_data_records(records, described, datasets).select(
-            "record_id", *FILE, "cells", csv_format.record_fault().alias("fault")
+        parsed = bind_data_records(records, described, datasets).select(
+            "record_id", *FILE, *csv_format.cell_names(datasets), "fault"
         )
         self._parsed = materialize(parsed, partition_by=["dataset"])
         located_fault = F.format_string("%s (record %d)", "fault", "record_id")

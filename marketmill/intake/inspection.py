@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.cleaning.cleaners import first_reviews
-from marketmill.datasets import CSV_RECORDS, LINE_NO, ORDER_ITEMS, ORDER_REVIEWS, Dataset
-from marketmill.intake.exports import EXPORT, FILE, Exports, describe_files, parse_data_records
+from marketmill.datasets import CSV_RECORDS, DATASETS, LINE_NO, ORDER_ITEMS, ORDER_REVIEWS, Dataset
+from marketmill.intake.exports import EXPORT, FILE, Exports, bind_data_records, describe_files
 from marketmill.sources.csv_files import write_csv
-from marketmill.sources.csv_format import MALFORMED
+from marketmill.sources.csv_format import list_bad_cells
 from marketmill.sources.tables import read_table
 from marketmill.workspace import materialize, output_folder
 
@@ -24,16 +24,9 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed record, cell of the wrong type and order time that would become null."""
     records = read_table(spark, data_dir, CSV_RECORDS)
-    parsed = parse_data_records(records, materialize(describe_files(records)))
-    # A malformed record has no array of problems, so the outer explode gives it a single row.
-    cells = parsed.select("*", F.posexplode_outer("problems").alias("index", "problem"))
-    return cells.where(F.isnull("index") | F.isnotnull("problem")).select(
-        "record_id",
-        *FILE,
-        F.coalesce(F.get("names", "index"), F.lit("")).alias("column_name"),
-        F.coalesce("problem", F.lit(MALFORMED)).alias("problem"),
-        F.get("cells", "index").alias("cell_text"),
-    )
+    bound = bind_data_records(records, materialize(describe_files(records)))
+    findings = list_bad_cells(bound, DATASETS)
+    return findings.select("record_id", *FILE, "column_name", "problem", "cell_text")
 
 
 def csv_read_order_items(

@@ -51,13 +51,14 @@ def _predict(products: DataFrame) -> DataFrame:
     if category_count == 0:
         return products.withColumn("predicted_category", F.lit("")).where(F.lit(False))
     if category_count > MAX_CATEGORIES:
-        raise ValueError(f"{category_count} categories are too many to tell apart by size and price")
+        raise ValueError(f"{category_count} categories are too many to tell apart")
 
     gaps = {name: mean or 0.0 for name, mean in zip(_FEATURES, means, strict=True)}
     examples = as_vectors(products.fillna(gaps), _FEATURES)
     training = examples.where("is_training")
     indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
     learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40, tol=1e-4)
-    predicted = learner.fit(indexer.transform(training)).transform(examples.where("NOT is_training"))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    return names.transform(predicted)
+    model = learner.fit(indexer.transform(training))
+    predicted = model.transform(examples.where("NOT is_training"))
+    names = IndexToString(inputCol="prediction", outputCol="predicted_category")
+    return names.setLabels(indexer.labels).transform(predicted)

@@ -91,7 +91,8 @@ def _with_expected_log_days(shop: Marketplace, deliveries: DataFrame, cutoff: da
     residual = clamp(F.col("log_days") - first_guess, -_RESIDUAL_LIMIT, _RESIDUAL_LIMIT)
     orders = orders.withColumn("residual", F.when(F.col("is_training"), residual))
     orders = materialize(_with_track_records(orders, shipments))
-    expected = fit_least_squares(orders.where("is_training"), [*features, *_TRACK_RECORDS], "log_days")
+    all_features = [*features, *_TRACK_RECORDS]
+    expected = fit_least_squares(orders.where("is_training"), all_features, "log_days")
     plausible = clamp(expected, math.log(_SHORTEST_DAYS), math.log(_LONGEST_DAYS))
     return orders.withColumn("expected_log_days", plausible)
 
@@ -143,10 +144,9 @@ def _features() -> dict[str, Column]:
 
 def _with_track_records(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     by_seller = lookup(shipments, orders.select("order_id", "residual"), "order_id")
-    sellers = (
-        _with_record(by_seller, "seller_id", "record")
-        .groupBy("order_id")
-        .agg(F.avg("record").alias("mean_seller_record"), F.max("record").alias("worst_seller_record"))
+    by_order = _with_record(by_seller, "seller_id", "record").groupBy("order_id")
+    sellers = by_order.agg(
+        F.avg("record").alias("mean_seller_record"), F.max("record").alias("worst_seller_record")
     )
     with_state = _with_record(orders, "customer_state", "state_record")
     return with_state.join(sellers, "order_id", "left").fillna(0.0, _TRACK_RECORDS)
@@ -157,7 +157,7 @@ def _with_record(rows: DataFrame, key: str, name: str) -> DataFrame:
 
     With its own residual left out, a training row sees the record as a new order would.
     """
-    totals = rows.groupBy(key).agg(F.sum("residual").alias("sum"), F.count("residual").alias("count"))
+    totals = rows.groupBy(key).agg(F.sum("residual"), F.count("residual")).toDF(key, "sum", "count")
     others_sum = F.col("sum") - F.coalesce("residual", F.lit(0.0))
     others_count = F.col("count") - F.col("residual").isNotNull().cast("int")
     record = F.coalesce(others_sum / (others_count + PRIOR_ORDERS), F.lit(0.0))

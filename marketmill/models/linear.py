@@ -40,21 +40,18 @@ def fit_least_squares(training: DataFrame, features: Sequence[str], label: str)
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
-    """The probability that a boolean label is true, by logistic regression."""
-    fallback = single_class_probability(training, label)
-    if fallback is not None:
-        return F.lit(fallback)
+    """The probability that a boolean label is true, by logistic regression.
+
+    If a class is absent there is nothing to tell apart, and it is the smoothed share of the labels.
+    """
+    true, total = training.agg(F.count_if(label), F.count("*")).first()
+    if true in (0, total):
+        return F.lit((true + 1) / (total + 2))
     examples = as_vectors(training.withColumn("label", F.col(label).cast("double")), features)
     model = LogisticRegression(regParam=_RIDGE / 10, maxIter=25, tol=1e-5).fit(examples)
     return 1 / (1 + F.exp(-_weighted_sum(model, features)))
 
 
-def single_class_probability(training: DataFrame, label: str) -> float | None:
-    """The smoothed share of true labels if a class is absent, so that nothing can be learnt."""
-    true, total = training.agg(F.count_if(label), F.count("*")).first()
-    return (true + 1) / (total + 2) if true in (0, total) else None
-
-
 def _weighted_sum(model, features: Sequence[str]) -> Column:
     terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
     return sum((F.col(name) * weight for name, weight in terms), F.lit(model.intercept))

@@ -11,12 +11,14 @@ popularity. A shopper reads their lists only as deep as it takes to pass enough
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.datasets import PURCHASED_AT
+from marketmill.functions.numbers import is_finite
 from marketmill.marketplace import SHOPPER, Marketplace
 from marketmill.models.holdout import DEFAULT_CUTOFF, is_before
 from marketmill.operators.dedup import keep_top
@@ -32,7 +34,7 @@ COINCIDENCE_DISCOUNT = 0.75
 PRIOR_NEIGHBOURS = 30
 
 _OWNERSHIP = [SHOPPER, "product_id"]
-_POPULAR_LIST = "popular"
+_POPULAR_LIST = 0
 
 
 def product_recommendations(
@@ -52,8 +54,11 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     entries = lists.select("list", "product_id", "score", lists.row_number().alias("rank"))
     entries = materialize(entries.withColumn("page", _page(F.col("rank"), places)))
 
-    offers = lookup(_read_lists(owned, entries, places), owned, _OWNERSHIP, "left_anti")
+    # Giving what a shopper owns an infinite score weeds it out within the same shuffle.
+    barred = owned.select(*_OWNERSHIP, F.lit(math.inf).alias("score"))
+    offers = _read_lists(owned, entries, places).select(*barred.columns).unionByName(barred)
     scores = offers.groupBy(*_OWNERSHIP).agg(F.max("score").alias("score"))
+    scores = scores.where(is_finite(F.col("score")))
     best = keep_top(scores, [SHOPPER], [F.desc("score"), F.asc("product_id")], places)
     return best.select(SHOPPER, "place", "product_id")
 
@@ -88,11 +93,13 @@ def _read_lists(owned: DataFrame, entries: DataFrame, places: int) -> DataFrame:
 
     def read(who: DataFrame, pages: Column) -> DataFrame:
         opened = lookup(who.withColumn("page", pages), entries, ["list", "page"])
-        return opened.where(F.col("rank") <= F.col("depth")).select(*readers.columns, "product_id", "score")
+        read_entries = opened.where(F.col("rank") <= F.col("depth"))
+        return read_entries.select(*readers.columns, "product_id", "score")
 
     first_page = F.lit(0).cast("bigint")
     last_page = _page(F.col("depth"), places)
-    already_owned = lookup(read(readers.where(last_page > 0), first_page), owned, _OWNERSHIP, "left_semi")
+    may_need_more = read(readers.where(last_page > 0), first_page)
+    already_owned = lookup(may_need_more, owned, _OWNERSHIP, "left_semi")
     unsatisfied = already_owned.groupBy(*readers.columns).count().where(F.col("count") > places)
     later_pages = F.explode(F.sequence(first_page + 1, last_page))
     return read(readers, first_page).unionByName(read(unsatisfied, later_pages))
@@ -104,7 +111,8 @@ def _page(rank: Column, places: int) -> Column:
 
 
 def _list_of(product: str) -> Column:
-    return F.concat(F.lit("near "), F.col(product)).alias("list")
+    """A number is far cheaper to shuffle and sort than a product id."""
+    return F.xxhash64(product).alias("list")
 
 
 def _entry(owner: str, product: str) -> Column:

@@ -57,7 +57,9 @@ def _count_pairs(members: DataFrame, tile_items: int) -> DataFrame:
     return pairs.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
 
 
-def _add_baskets_sat_out(candidates: DataFrame, sat_out: DataFrame, members: DataFrame) -> DataFrame:
+def _add_baskets_sat_out(
+    candidates: DataFrame, sat_out: DataFrame, members: DataFrame
+) -> DataFrame:
     """Whichever item began to sit out first sat out every shared basket not yet counted."""
     for item in _PAIR:
         names = {"item": item, "sat_out": f"{item}_sat_out"}

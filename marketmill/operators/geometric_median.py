@@ -75,24 +75,25 @@ def _polar_cells(points: DataFrame, guesses: DataFrame, key: str) -> DataFrame:
 
 
 def _solve(cells: DataFrame, key: str) -> DataFrame:
-    def solve_group(group: pa.Table) -> pa.Table:
-        weights = group["weight"].to_numpy()
-        means = group["dx"].to_numpy() + 1j * group["dy"].to_numpy()
-        median, at_least = weiszfeld.weighted_median(means, weights.astype(float))
-        at_most = weights @ np.sqrt(np.abs(means - median) ** 2 + group["variance"].to_numpy())
-        allowed = at_least * (1 + RELATIVE_TOLERANCE) + weights.sum() * TOLERANCE_PER_POINT
-        return pa.table(
-            {
-                key: group[key][:1],
-                "point_count": [weights.sum()],
-                "x": [group["origin_x"][0].as_py() + median.real],
-                "y": [group["origin_y"][0].as_py() + median.imag],
-                "is_proven": [at_most <= allowed],
-            }
-        )
-
-    key_type = cells.schema[key].dataType.simpleString()
-    schema = f"{key} {key_type}, point_count bigint, x double, y double, is_proven boolean"
-    # Solving costs far more than the cells' bytes suggest, so partitions must not be coalesced.
-    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cells.repartition(partitions, key).groupBy(key).applyInArrow(solve_group, schema)
+    """Each key's median, from the bounded list of its cells."""
+
+    @F.arrow_udf("point_count bigint, dx double, dy double, is_proven boolean")
+    def solve(cell_lists: pa.Array) -> pa.Array:
+        weights, dx, dy, variances = map(np.asarray, cell_lists.flatten().flatten())
+        sets = weiszfeld.PointSets(dx + 1j * dy, weights, np.asarray(cell_lists.value_lengths()))
+        medians, at_least = weiszfeld.weighted_medians(sets)
+        distances = np.sqrt(np.abs(sets.points - sets.spread(medians)) ** 2 + variances)
+        counts, at_most = sets.sum(weights), sets.sum(weights * distances)
+        is_proven = at_most <= at_least * (1 + RELATIVE_TOLERANCE) + counts * TOLERANCE_PER_POINT
+        names = ["point_count", "dx", "dy", "is_proven"]
+        return pa.StructArray.from_arrays([counts, medians.real, medians.imag, is_proven], names)
+
+    cell_lists = F.collect_list(F.struct("weight", "dx", "dy", "variance"))
+    solved = cells.groupBy(key, "origin_x", "origin_y").agg(solve(cell_lists).alias("median"))
+    return solved.select(
+        key,
+        "median.point_count",
+        (F.col("origin_x") + F.col("median.dx")).alias("x"),
+        (F.col("origin_y") + F.col("median.dy")).alias("y"),
+        "median.is_proven",
+    )

@@ -36,7 +36,7 @@ def kmeans(points: DataFrame, start: Sequence[Cluster], iterations: int) -> list
 
 
 def _nearest(clusters: Sequence[Cluster]) -> Column:
-    x, y = F.col("x"), F.col("y")
-    offsets = ((x - cluster.x, y - cluster.y) for cluster in clusters)
-    distances = F.array(*(dx * dx + dy * dy for dx, dy in offsets))
-    return (F.array_position(distances, F.array_min(distances)) - 1).alias("cluster")
+    """The centres form one array literal, so all iterations share their generated code."""
+    centres = ", ".join(f"array({cluster.x!r}D, {cluster.y!r}D)" for cluster in clusters)
+    candidate = "struct(pow(x - centre[0], 2) + pow(y - centre[1], 2) AS distance, i AS cluster)"
+    return F.expr(f"array_min(transform(array({centres}), (centre, i) -> {candidate})).cluster")

@@ -7,24 +7,22 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.operators.unions import union_labelled
+from marketmill.operators.unions import union_all
 from marketmill.workspace import small_frame
 
-_COLUMN = ["table_name", "column_name"]
-
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column: data_type, row_count, null_count, distinct_count, top_count (the rows
-    of the most frequent value) and max_length (of text).
+    """One row per table_name and column_name: data_type, row_count, null_count, distinct_count,
+    top_count (the rows of the most frequent value) and max_length (of text).
 
     All come from one count of each column's values, taken in a single scan of each table.
     """
-    cells = union_labelled("table_name", {name: _cells(rows) for name, rows in tables.items()})
+    cells = union_all(_cells(number, rows) for number, rows in enumerate(tables.values()))
     value, rows = F.col("value"), F.col("count")
     profile = (
-        cells.groupBy(*_COLUMN, value)
+        cells.groupBy("column_id", value)
         .count()
-        .groupBy(*_COLUMN)
+        .groupBy("column_id")
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(value.isNull(), rows)).alias("null_count"),
@@ -35,20 +33,31 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     columns = small_frame(
         cells.sparkSession,
-        [(name, *column) for name, table in tables.items() for column in table.dtypes],
-        "table_name string, column_name string, data_type string",
+        [
+            (_column_id(number, position), name, *column)
+            for number, (name, table) in enumerate(tables.items())
+            for position, column in enumerate(table.dtypes)
+        ],
+        "column_id string, table_name string, column_name string, data_type string",
     )
     return (
-        columns.join(profile, _COLUMN, "left")
+        columns.join(profile, "column_id", "left")
+        .drop("column_id")
         .fillna(0, ["row_count", "null_count", "distinct_count", "top_count"])
         .withColumn("max_length", F.when(F.col("data_type") == "string", F.col("max_length")))
     )
 
 
-def _cells(rows: DataFrame) -> DataFrame:
+def _column_id(table_number: int, position: int) -> str:
+    """Every cell carries its column's id through the shuffle, so the id is kept short."""
+    return f"{table_number}_{position}"
+
+
+def _cells(table_number: int, rows: DataFrame) -> DataFrame:
     # Adding zero turns a negative zero into zero.
+    values = (F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in rows.dtypes)
     texts = (
-        (F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string").alias(name)
-        for name, kind in rows.dtypes
+        value.cast("string").alias(_column_id(table_number, position))
+        for position, value in enumerate(values)
     )
-    return rows.select(*texts).unpivot([], None, "column_name", "value")
+    return rows.select(*texts).unpivot([], None, "column_id", "value")

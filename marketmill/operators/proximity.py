@@ -99,7 +99,7 @@ def _summarize_cells(sites: DataFrame) -> DataFrame:
 def _open_cells(frontier: DataFrame, cells: DataFrame, key: str, radius_km: float) -> DataFrame:
     """Replace each point's open cells by those of their children that still matter."""
     chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
-    gaps = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in _AXES]
+    gaps = [(F.expr(f"min_{axis} - {axis}"), F.expr(f"{axis} - max_{axis}")) for axis in _AXES]
     bounds = {
         "near": _length([F.greatest(*gap, F.lit(0.0)) for gap in gaps]) - _MARGIN,
         "far": _length([F.least(*gap) for gap in gaps]) + _MARGIN,

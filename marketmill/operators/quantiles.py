@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketmill.operators.ordering import ChunkedWindow
 
+# A histogram of no more distinct values than this is fetched rather than sorted by Spark.
+FEW_VALUES = 20_000
+
 
 def group_distribution(
     rows: DataFrame, group: Sequence[str], value: str, *partial_sums: Column
@@ -47,3 +52,25 @@ def mean(value: str) -> Column:
     """The mean of the original rows behind a distribution; nulls are ignored."""
     present = F.when(F.col(value).isNotNull(), F.col("frequency"))
     return F.try_divide(F.sum(F.col(value) * F.col("frequency")), F.sum(present))
+
+
+def column_medians(
+    rows: DataFrame, columns: Sequence[str], few_values: int = FEW_VALUES
+) -> dict[str, float]:
+    """The exact median of each of the columns that has any value."""
+    values = rows.unpivot([], list(columns), "column_name", "value").dropna()
+    histogram = values.groupBy("column_name", "value").count().take(few_values + 1)
+    if len(histogram) > few_values:
+        by_column = group_distribution(values, ["column_name"], "value")
+        return dict(by_column.agg(quantile("value", 0.5)).collect())
+    return {
+        name: _histogram_median(sorted(row[1:] for row in histogram if row.column_name == name))
+        for name in {row.column_name for row in histogram}
+    }
+
+
+def _histogram_median(histogram: Sequence[tuple[float, int]]) -> float:
+    values, counts = zip(*histogram, strict=True)
+    at_or_below = list(accumulate(counts))
+    middle_two = ((at_or_below[-1] - 1) // 2, at_or_below[-1] // 2)
+    return sum(values[bisect_right(at_or_below, index)] for index in middle_two) / 2

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from marketmill.operators.joins import lookup
 
+UNIQUE = "unique"
+
 
 class DatasetRejected(Exception):
     """A dataset cannot be used; the message says why."""
@@ -21,8 +23,8 @@ class Rule:
 
     column: str
     kind: str
-    # None for `unique`, which no row can decide alone.
-    holds: Callable[[Column], Column] | None = field(default=None, compare=False)
+    # SQL that a valid value does not make false, with {} in place of the column.
+    condition: str = field(default="", compare=False)
 
     @property
     def name(self) -> str:
@@ -30,34 +32,34 @@ class Rule:
 
     def is_broken(self) -> Column:
         """Never null. For a `unique` rule the rows must come from `mark_repeats`."""
-        if self.holds is None:
-            return F.col(_repeat_marker(self.column)).isNotNull()
-        return F.coalesce(~self.holds(F.col(self.column)), F.lit(False))
+        if self.kind == UNIQUE:
+            return F.isnotnull(_repeat_marker(self.column))
+        return F.expr(f"({self.condition}) IS FALSE".format(f"`{self.column}`"))
 
 
 def not_null(*columns: str) -> list[Rule]:
-    return [Rule(column, "not_null", lambda value: value.isNotNull()) for column in columns]
+    return [Rule(column, "not_null", "{} IS NOT NULL") for column in columns]
 
 
 def unique(column: str) -> list[Rule]:
     """Broken by every row whose value occurs more than once."""
-    return [Rule(column, "unique")]
+    return [Rule(column, UNIQUE)]
 
 
 def at_least(low: float, *columns: str) -> list[Rule]:
-    return [Rule(column, "range", lambda value: value >= low) for column in columns]
+    return [Rule(column, "range", f"{{}} >= {low}") for column in columns]
 
 
 def between(low: float, high: float, column: str) -> list[Rule]:
-    return [Rule(column, "range", lambda value: value.between(low, high))]
+    return [Rule(column, "range", f"{{}} BETWEEN {low} AND {high}")]
 
 
-def one_of(allowed: Sequence[str], column: str) -> list[Rule]:
-    return [Rule(column, "allowed", lambda value: value.isin(*allowed))]
+def one_of(words: Sequence[str], column: str) -> list[Rule]:
+    return [Rule(column, "allowed", f"{{}} IN ({', '.join(map(repr, words))})")]
 
 
 def max_length(limit: int, *columns: str) -> list[Rule]:
-    return [Rule(column, "max_length", lambda text: F.length(text) <= limit) for column in columns]
+    return [Rule(column, "max_length", f"length({{}}) <= {limit}") for column in columns]
 
 
 def require_columns(rows: DataFrame, expected: Sequence[str]) -> None:
@@ -68,47 +70,28 @@ def require_columns(rows: DataFrame, expected: Sequence[str]) -> None:
         raise DatasetRejected(f"wrong columns: missing {missing}, extra {extra}")
 
 
-def mark_repeats(rows: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()) -> DataFrame:
+def mark_repeats(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Mark the rows that break a `unique` rule. Only the repeated values are joined back."""
     marked = rows
     for column in _unique_columns(rules):
-        repeated = rows.groupBy(*within, column).count().where(F.col("count") > 1)
+        repeated = rows.groupBy(column).count().where(F.col("count") > 1)
         repeated = repeated.withColumnRenamed("count", _repeat_marker(column))
-        marked = lookup(marked, repeated, [*within, column], "left")
+        marked = lookup(marked, repeated, column, "left")
     return marked
 
 
-def with_broken_rules(
-    rows: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()
-) -> DataFrame:
+def with_broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add `broken_rules`: the names of the rules a row breaks, space-separated; empty if none."""
     names = F.concat_ws(" ", *(F.when(rule.is_broken(), rule.name) for rule in rules))
-    return mark_repeats(rows, rules, within).select(*rows.columns, names.alias("broken_rules"))
+    return mark_repeats(rows, rules).select(*rows.columns, names.alias("broken_rules"))
 
 
 def count_violations(
     rows: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per rule and `within` group: column_name, rule, checked_rows and violations.
-
-    All rules are counted in one scan. With a `unique` rule the counters travel through the
-    shuffle on its column; without one, only each task's totals are shuffled.
-    """
-    keys = _unique_columns(rules)
-    if len(keys) > 1:
-        raise ValueError("a rule set can have only one unique column")
-    counted = rows.groupBy(*within, *keys).agg(
-        F.count("*").alias("checked_rows"),
-        *(F.count_if(rule.is_broken()).alias(rule.name) for rule in rules if rule.holds),
-    )
-    counters = ["checked_rows", *(rule.name for rule in rules)]
-    for key in keys:
-        is_repeated = F.col(key).isNotNull() & (F.col("checked_rows") > 1)
-        repeats = F.when(is_repeated, F.col("checked_rows"))
-        counted = counted.withColumn(Rule(key, "unique").name, repeats)
-        counted = counted.groupBy(*within).sum(*counters).toDF(*within, *counters)
-    findings = counted.fillna(0, counters).unpivot(
-        [*within, "checked_rows"], counters[1:], "name", "violations"
+    """One row per rule and `within` group: column_name, rule, checked_rows and violations."""
+    findings = _tally(rows, rules, within).unpivot(
+        [*within, "checked_rows"], None, "name", "violations"
     )
     return findings.select(
         *within,
@@ -134,13 +117,44 @@ class Verdict:
 
 def check(rows: DataFrame, rules: Sequence[Rule]) -> Verdict:
     """Judge a whole dataset in one pass."""
-    findings = count_violations(rows, rules).collect()
-    counts = {Rule(row.column_name, row.rule): row.violations for row in findings}
-    return Verdict(findings[0].checked_rows, {rule: counts[rule] for rule in rules if counts[rule]})
+    counts = _tally(rows, rules, ()).first()
+    violations = {rule: counts[rule.name] for rule in rules if counts[rule.name]}
+    return Verdict(counts.checked_rows, violations)
+
+
+def require_valid(rows: DataFrame, rules: Sequence[Rule]) -> None:
+    """Reject the dataset whole if any row breaks a rule."""
+    verdict = check(rows, rules)
+    if verdict.violations:
+        raise DatasetRejected(verdict.reason)
+
+
+def _tally(rows: DataFrame, rules: Sequence[Rule], within: Sequence[str]) -> DataFrame:
+    """One row per group: checked_rows, and a column of violations named after each rule.
+
+    All rules are counted in one scan. With a `unique` rule the counters travel through the
+    shuffle on its column; without one, only each task's totals are shuffled.
+    """
+    keys = _unique_columns(rules)
+    if len(keys) > 1:
+        raise ValueError("a rule set can have only one unique column")
+    counted = rows.groupBy(*within, *keys).agg(
+        F.count("*").alias("checked_rows"),
+        *(F.count_if(rule.is_broken()).alias(rule.name) for rule in rules if rule.kind != UNIQUE),
+    )
+    if not keys:
+        return counted
+    is_repeated = F.isnotnull(keys[0]) & (F.col("checked_rows") > 1)
+    counters = ["checked_rows", *(rule.name for rule in rules)]
+    return (
+        counted.withColumn(Rule(keys[0], UNIQUE).name, F.when(is_repeated, F.col("checked_rows")))
+        .groupBy(*within)
+        .agg(*(F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in counters))
+    )
 
 
 def _unique_columns(rules: Sequence[Rule]) -> list[str]:
-    return [rule.column for rule in rules if rule.holds is None]
+    return [rule.column for rule in rules if rule.kind == UNIQUE]
 
 
 def _repeat_marker(column: str) -> str:

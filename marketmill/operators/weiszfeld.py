@@ -1,4 +1,4 @@
-"""The geometric median of a small weighted point set. Points are complex numbers."""
+"""The geometric medians of many small weighted point sets at once. Points are complex numbers."""
 
 from __future__ import annotations
 
@@ -9,34 +9,67 @@ _RELATIVE_GAP = 1e-5
 _TINY = 1e-15
 
 
-def weighted_median(points: np.ndarray, weights: np.ndarray) -> tuple[complex, float]:
-    """The median, searched from the origin, and a proven lower bound on its sum of distances.
+class PointSets:
+    """Non-empty sets laid end to end; `sizes` tells how many points each has."""
+
+    def __init__(self, points: np.ndarray, weights: np.ndarray, sizes: np.ndarray):
+        self.points, self.weights, self.sizes = points, weights, sizes
+        self._starts = sizes.cumsum() - sizes
+
+    def sum(self, per_point: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(per_point, self._starts)
+
+    def spread(self, per_set: np.ndarray) -> np.ndarray:
+        return per_set.repeat(self.sizes)
+
+    def argmin(self, per_point: np.ndarray) -> np.ndarray:
+        least = self.spread(np.minimum.reduceat(per_point, self._starts))
+        ties = np.flatnonzero(per_point == least)
+        return ties[ties.searchsorted(self._starts)]
+
+    def only(self, is_kept: np.ndarray) -> PointSets:
+        kept_points = self.spread(is_kept)
+        return PointSets(self.points[kept_points], self.weights[kept_points], self.sizes[is_kept])
+
+
+def weighted_medians(sets: PointSets) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's median, searched from the origin, and a lower bound on its sum of distances.
 
     This is Weiszfeld's iteration, except that the nearest point's pull is applied exactly, so
     that the search neither sticks to a data point nor crawls toward one.
     """
-    median, lower_bound = 0j, 0.0
-    if len(points) == 1:
-        return points[0], lower_bound
+    medians, lower_bounds = np.zeros(len(sets.sizes), complex), np.zeros(len(sets.sizes))
+    unsolved = np.arange(len(medians))
     for _ in range(_MAX_STEPS):
-        offsets = points - median
+        if not unsolved.size:
+            break
+        offsets = sets.points - sets.spread(medians[unsolved])
         distances = np.abs(offsets)
-        nearest = distances.argmin()
-        pulls = weights / np.maximum(distances, _TINY)
+        nearest = sets.argmin(distances)
+        pulls = sets.weights / np.maximum(distances, _TINY)
         pulls[nearest] = 0
-        lower_bound = max(lower_bound, _dual_bound(offsets, weights, pulls * offsets, nearest))
-        if weights @ distances <= lower_bound * (1 + _RELATIVE_GAP):
-            break
-        away = pulls @ (points - points[nearest])
-        slack = 1 - weights[nearest] / max(abs(away), weights[nearest])
-        median = points[nearest] + away * slack / pulls.sum()
-    return median, lower_bound
-
-
-def _dual_bound(offsets: np.ndarray, weights: np.ndarray, forces: np.ndarray, nearest: int) -> float:
-    """Forces that cancel out, none stronger than its point's weight, bound the optimum from below."""
-    net = forces.sum()
-    forces[nearest] = -net * weights[nearest] / max(abs(net), weights[nearest])
-    imbalance = forces.sum() / weights.sum()
-    balanced = (forces - weights * imbalance) / (1 + abs(imbalance))
-    return np.vdot(balanced, offsets).real
+        bounds = np.maximum(lower_bounds[unsolved], _dual_bounds(sets, offsets, pulls, nearest))
+        lower_bounds[unsolved] = bounds
+        can_improve = sets.sum(sets.weights * distances) > bounds * (1 + _RELATIVE_GAP)
+        medians[unsolved[can_improve]] = _next_medians(sets, pulls, nearest)[can_improve]
+        sets, unsolved = sets.only(can_improve), unsolved[can_improve]
+    return medians, lower_bounds
+
+
+def _next_medians(sets: PointSets, pulls: np.ndarray, nearest: np.ndarray) -> np.ndarray:
+    anchors, hold = sets.points[nearest], sets.weights[nearest]
+    away = sets.sum(pulls * (sets.points - sets.spread(anchors)))
+    slack = 1 - hold / np.maximum(np.abs(away), hold)
+    return anchors + away * slack / np.maximum(sets.sum(pulls), _TINY)
+
+
+def _dual_bounds(
+    sets: PointSets, offsets: np.ndarray, pulls: np.ndarray, nearest: np.ndarray
+) -> np.ndarray:
+    """Forces that cancel out, none stronger than its point's weight, bound the optimum."""
+    forces, hold = pulls * offsets, sets.weights[nearest]
+    net = sets.sum(forces)
+    forces[nearest] = -net * hold / np.maximum(np.abs(net), hold)
+    imbalance = sets.spread(sets.sum(forces) / sets.sum(sets.weights))
+    balanced = (forces - sets.weights * imbalance) / (1 + np.abs(imbalance))
+    return sets.sum((balanced.conj() * offsets).real)

@@ -9,7 +9,7 @@ from marketmill.datasets import BIGINT, ORDER_TIMES, ORDERS, PURCHASED_AT, TIMES
 from marketmill.functions.times import month_key
 from marketmill.plans.order_feed import newer_than, split_updates
 from marketmill.sources.monthly_table import MONTH, NO_MONTH, MonthlyTable, months_in
-from marketmill.workspace import materialize
+from marketmill.workspace import materialize, scratch_scope
 
 _VERSION_COLUMNS = {"update_id": BIGINT, "updated_at": TIMESTAMP}
 _COLUMNS = {**ORDERS.columns, **dict.fromkeys(ORDER_TIMES, TIMESTAMP), **_VERSION_COLUMNS}
@@ -23,6 +23,7 @@ class CurrentOrders:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._orders = MonthlyTable(spark, f"{folder}/orders", schema_text(_COLUMNS))
         self._invalid_path = f"{folder}/invalid_updates"
 
@@ -35,20 +36,25 @@ class CurrentOrders:
         self._orders.recover()
         latest, invalid = split_updates(raw_updates)
         invalid.write.parquet(f"{self._invalid_path}/batch_id={batch_id}", mode="overwrite")
-
-        stored = self._orders.read()
-        changes = materialize(_with_month(newer_than(latest, stored)))
-        replaced = stored.join(changes, "order_id", "left_semi")
-        months = months_in(replaced.unionByName(changes))
-        kept = stored.where(F.col(MONTH).isin(months)).join(changes, "order_id", "left_anti")
-        self._orders.rewrite_months(months, kept.unionByName(changes))
+        with scratch_scope(self._spark):
+            changes = materialize(_with_month(newer_than(latest, self._orders.read())))
+            if not changes.isEmpty():
+                self._apply(changes)
 
     def read(self) -> DataFrame:
         return self._orders.read().drop(MONTH)
 
     def invalid_updates(self) -> DataFrame:
         """The updates set aside so far, with their batch_id and broken_rules."""
-        return self._orders.spark.read.parquet(self._invalid_path)
+        return self._spark.read.parquet(self._invalid_path)
+
+    def _apply(self, changes: DataFrame) -> None:
+        """A corrected purchase time moves an order, so the month it leaves is rewritten too."""
+        stored = self._orders.read()
+        replaced = stored.join(changes, "order_id", "left_semi")
+        months = months_in(replaced.unionByName(changes))
+        kept = stored.where(F.col(MONTH).isin(months)).join(changes, "order_id", "left_anti")
+        self._orders.rewrite_months(months, kept.unionByName(changes))
 
 
 def _with_month(orders: DataFrame) -> DataFrame:

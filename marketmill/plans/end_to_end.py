@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
-from marketmill.plans.etl import run_etl
+from marketmill.plans.etl import EtlOptions, run_etl
 from marketmill.plans.load import load_warehouse
 from marketmill.plans.outcomes import FAILED, LOADED, Outcome, ProgressListener, ignore_progress
 from marketmill.sources.warehouse import Warehouse
@@ -16,18 +14,17 @@ from marketmill.workspace import run_concurrently
 
 def run_etl_and_load(
     spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
+    options: EtlOptions,
     warehouse: Warehouse,
-    file_names: Mapping[str, str] | None = None,
     on_progress: ProgressListener = ignore_progress,
 ) -> list[Outcome]:
     """Run the cleaning stage, then load the warehouse from the datasets it published.
 
-    Returns the outcome of the eleven CSV outputs and the five warehouse tables. Every output is
-    rebuilt from this run's input and replaced, so an interrupted run is simply started again.
+    Returns the outcome of the eleven CSV outputs and the five warehouse tables. An interrupted
+    run is simply started again. Even a resumed one replaces all five tables, so that they always
+    come from one load.
     """
-    etl = run_etl(spark, input_dir, output_dir, file_names, on_progress)
+    etl = run_etl(spark, options, on_progress)
     errors = load_warehouse(etl.published, warehouse, on_progress)
 
     def outcome(table: Table) -> Outcome:

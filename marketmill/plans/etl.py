@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -11,21 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.cleaning.cleaners import clean
 from marketmill.cleaning.enrichment import ENRICHED_FROM, enrich_order_items
-from marketmill.datasets import (
-    CUSTOMERS,
-    DATASETS,
-    ORDER_ITEMS,
-    ORDER_PAYMENTS,
-    ORDERS,
-    PRODUCTS,
-    Dataset,
-)
-from marketmill.operators.rules import DatasetRejected, check
+from marketmill.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
+from marketmill.operators.rules import DatasetRejected, require_valid
 from marketmill.plans import outcomes
 from marketmill.plans.outcomes import Outcome, ProgressListener, ignore_progress, outcome_frame
 from marketmill.reports import windows
-from marketmill.sources.csv_files import DatasetMissing, read_csv, write_csv
-from marketmill.workspace import run_concurrently
+from marketmill.sources import filesystem, receipts
+from marketmill.sources.csv_files import DatasetMissing, convert_csv, require_file, write_csv
+from marketmill.workspace import run_concurrently, scratch_scope, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +35,19 @@ _WINDOWS = {
 }
 
 
+@dataclass(frozen=True)
+class EtlOptions:
+    input_dir: str
+    output_dir: str
+    # A dataset is the file or folder `<dataset>.csv`, unless it is given another name here.
+    file_names: Mapping[str, str] = field(default_factory=dict)
+    # Keep the outputs that an earlier run finished from the very same input files.
+    resume: bool = False
+
+    def input_path(self, dataset: Dataset) -> str:
+        return f"{self.input_dir}/{self.file_names.get(dataset.name, f'{dataset.name}.csv')}"
+
+
 class EtlResult(NamedTuple):
     outcomes: list[Outcome]
     # The cleaned rows of each published dataset; order items as they were before enrichment.
@@ -48,21 +55,16 @@ class EtlResult(NamedTuple):
 
 
 def run_etl(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    file_names: Mapping[str, str] | None = None,
-    on_progress: ProgressListener = ignore_progress,
+    spark: SparkSession, options: EtlOptions, on_progress: ProgressListener = ignore_progress
 ) -> EtlResult:
-    """Read, clean, validate and publish everything in `input_dir`.
+    """Read, clean, validate and publish everything in the input folder.
 
-    A dataset is the file or folder `<dataset>.csv`, unless `file_names` gives it another name.
-    It is rejected whole for a wrong column, an unreadable value or a broken rule. That skips the
-    outputs that depend on it and stops nothing else. Each published output replaces its CSV
-    folder, the others are left as they were, and `run_status` records the reasons. Running again
-    after an interruption therefore needs no clean-up.
+    A dataset is rejected whole for a wrong column, an unreadable value or a broken rule. That
+    skips the outputs that depend on it and stops nothing else. Each published output replaces its
+    CSV folder, the others are left as they were, and `run_status` records the reasons. Running
+    again after an interruption therefore needs no clean-up.
     """
-    run = _Run(spark, input_dir, output_dir, file_names or {})
+    run = _Run(spark, options)
     stages = (
         (BASE_STAGE, run.publish_dataset, _BASE_DATASETS),
         (ITEMS_STAGE, run.publish_dataset, [ORDER_ITEMS]),
@@ -72,55 +74,78 @@ def run_etl(
     for stage, publish, outputs in stages:
         finished += run_concurrently(spark, publish, outputs)
         on_progress(stage)
-    write_csv(outcome_frame(spark, finished).coalesce(1), f"{output_dir}/{STATUS_OUTPUT}")
+    write_csv(outcome_frame(spark, finished).coalesce(1), f"{options.output_dir}/{STATUS_OUTPUT}")
     return EtlResult(finished, run.published)
 
 
-@dataclass
 class _Run:
-    spark: SparkSession
-    input_dir: str
-    output_dir: str
-    file_names: Mapping[str, str]
-    published: dict[Dataset, DataFrame] = field(default_factory=dict)
+    def __init__(self, spark: SparkSession, options: EtlOptions):
+        self.published: dict[Dataset, DataFrame] = {}
+        self._spark = spark
+        self._options = options
+        self._fingerprints: dict[Dataset, str] = {}
+        # Runs with the same output folder share their parsed input, so that one can resume another.
+        owner = hashlib.sha256(filesystem.qualified(spark, options.output_dir).encode())
+        self._parsed_dir = f"{shared_folder(spark)}/parsed-{owner.hexdigest()[:32]}"
 
     def publish_dataset(self, dataset: Dataset) -> Outcome:
-        def write(folder: str) -> int:
-            rows = self._valid_rows(dataset)
-            row_count = write_csv(self._enriched(rows) if dataset is ORDER_ITEMS else rows, folder)
+        needs = ENRICHED_FROM if dataset is ORDER_ITEMS else ()
+
+        def write(rows: DataFrame, folder: str) -> int:
+            require_valid(rows, dataset.rules)
+            if needs:
+                rows = enrich_order_items(rows, *(self.published[needed] for needed in needs))
+            return write_csv(rows, folder)
+
+        def publish(folder: str) -> int:
+            rows = clean(dataset, self._parse(dataset))
+            row_count = self._produce(folder, [dataset, *needs], lambda: write(rows, folder))
             self.published[dataset] = rows
             return row_count
 
-        needs = ENRICHED_FROM if dataset is ORDER_ITEMS else ()
-        return self._attempt(f"clean_{dataset.name}", needs, write)
+        return self._attempt(f"clean_{dataset.name}", needs, publish)
 
     def publish_window(self, name: str) -> Outcome:
         build, dimension = _WINDOWS[name]
-
-        def write(folder: str) -> int:
-            inputs = (self.published[dataset] for dataset in (ORDER_ITEMS, ORDERS, dimension))
-            return write_csv(build(*inputs), folder)
-
-        return self._attempt(name, _WINDOW_INPUTS, write)
-
-    def _valid_rows(self, dataset: Dataset) -> DataFrame:
-        file_name = self.file_names.get(dataset.name, f"{dataset.name}.csv")
-        rows = clean(dataset, read_csv(self.spark, f"{self.input_dir}/{file_name}", dataset))
-        verdict = check(rows, dataset.rules)
-        if verdict.violations:
-            raise DatasetRejected(verdict.reason)
-        return rows
-
-    def _enriched(self, items: DataFrame) -> DataFrame:
-        return enrich_order_items(items, self.published[ORDERS], self.published[ORDER_PAYMENTS])
-
-    def _attempt(self, name: str, needs: Sequence[Dataset], write: Callable[[str], int]) -> Outcome:
-        """Produce one output, turning whatever goes wrong into its outcome."""
+        sources = (ORDER_ITEMS, ORDERS, dimension)
+
+        def publish(folder: str) -> int:
+            inputs = [self.published[dataset] for dataset in sources]
+            return self._produce(folder, sources, lambda: write_csv(build(*inputs), folder))
+
+        return self._attempt(name, _WINDOW_INPUTS, publish)
+
+    def _parse(self, dataset: Dataset) -> DataFrame:
+        """The text is parsed once; every later step reads only the typed columns it needs."""
+        spark = self._spark
+        path, folder = self._options.input_path(dataset), f"{self._parsed_dir}/{dataset.name}"
+        require_file(spark, path)
+        self._fingerprints[dataset] = receipts.fingerprint(spark, path)
+        self._produce(folder, [dataset], lambda: convert_csv(spark, path, dataset, folder))
+        return spark.read.parquet(folder)
+
+    def _produce(self, folder: str, sources: Sequence[Dataset], write: Callable[[], int]) -> int:
+        """Fill `folder`, unless a resumed run finds it finished; return its number of rows."""
+        inputs = [self._fingerprints[dataset] for dataset in sources]
+        if self._options.resume:
+            row_count = receipts.receipted_rows(self._spark, folder, inputs)
+            if row_count is not None:
+                log.info("%s is kept from an earlier run", folder)
+                return row_count
+        with scratch_scope(self._spark):
+            row_count = write()
+        receipts.write_receipt(self._spark, folder, inputs, row_count)
+        return row_count
+
+    def _attempt(
+        self, name: str, needs: Sequence[Dataset], publish: Callable[[str], int]
+    ) -> Outcome:
+        """Publish one output, turning whatever goes wrong into its outcome."""
         lacking = [dataset.name for dataset in needs if dataset not in self.published]
         if lacking:
             return _unpublished(name, outcomes.SKIPPED, f"needs {', '.join(lacking)}")
         try:
-            row_count = write(f"{self.output_dir}/{name}")
+            row_count = publish(f"{self._options.output_dir}/{name}")
         except DatasetMissing as error:
             return _unpublished(name, outcomes.MISSING, str(error))
         except DatasetRejected as error:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.datasets import ORDER_ITEMS, PURCHASED_AT, schema_text
+from marketmill.datasets import DELIVERED_AT, ORDER_ITEMS, PURCHASED_AT, schema_text
 from marketmill.functions.numbers import sum_or_zero, truncated_quotient
 from marketmill.functions.times import month_key
 from marketmill.marketplace import Marketplace
@@ -14,7 +14,7 @@ from marketmill.plans.order_feed import VERSION, newer_than, split_updates
 from marketmill.sources.monthly_table import MONTH, NO_MONTH, MonthlyTable, months_in
 from marketmill.star.build import build_dim_date, build_fact, mark_undelivered, order_facts
 from marketmill.star.schema import DIM_DATE, FACT_ORDER_ITEMS
-from marketmill.workspace import materialize, output_folder, small_frame
+from marketmill.workspace import materialize, output_folder, scratch_scope, small_frame
 
 _APPLIED_SCHEMA = "order_id string, updated_at timestamp_ntz, update_id bigint"
 
@@ -70,34 +70,28 @@ class MonthlyFact:
         """
         self._fact.recover()
         in_month = F.coalesce(month_key(PURCHASED_AT), F.lit(NO_MONTH)) == month
+        orders = orders.select("order_id", "customer_id", PURCHASED_AT, DELIVERED_AT)
+        with scratch_scope(self._spark):
+            own_orders = materialize(orders.where(in_month))
 
-        def of_month(rows: DataFrame) -> DataFrame:
-            if month == NO_MONTH:
-                return lookup(rows, orders.where(~in_month), "order_id", "left_anti")
-            return lookup(rows, orders.where(in_month), "order_id", "left_semi")
+            def of_month(rows: DataFrame) -> DataFrame:
+                if month == NO_MONTH:
+                    return lookup(rows, orders.where(~in_month), "order_id", "left_anti")
+                return lookup(rows, own_orders, "order_id", "left_semi")
 
-        self._add_dates(orders.where(in_month))
-        rebuilt = build_fact(of_month(items), orders.where(in_month), of_month(payments))
-        self._fact.replace_months(_with_month(rebuilt))
+            self._add_dates(own_orders)
+            rebuilt = build_fact(of_month(items), own_orders, of_month(payments))
+            self._fact.replace_months(_with_month(rebuilt))
 
     def merge(self, raw_updates: DataFrame) -> None:
         """Apply a batch of the order change feed, rewriting only the months it changes."""
         self._fact.recover()
         latest, _ = split_updates(raw_updates)
         applied = self._spark.read.schema(_APPLIED_SCHEMA).parquet(self._applied_path)
-        changes = materialize(newer_than(latest, applied))
-        self._add_dates(changes)
-
-        stored = self._fact.read()
-        new_values = mark_undelivered(order_facts(changes))
-        outdated_columns = [name for name in new_values.columns if name != "order_id"]
-        # These rows still carry the month they leave, which may not be the one they move to.
-        updated = materialize(lookup(stored.drop(*outdated_columns), new_values, "order_id"))
-        moved = _with_month(updated)
-        months = months_in(updated.unionByName(moved))
-        kept = lookup(stored.where(F.col(MONTH).isin(months)), changes, "order_id", "left_anti")
-        self._fact.rewrite_months(months, kept.unionByName(moved))
-        changes.select("order_id", *VERSION).write.parquet(self._applied_path, mode="append")
+        with scratch_scope(self._spark):
+            changes = materialize(newer_than(latest, applied))
+            if not changes.isEmpty():
+                self._apply(changes)
 
     def read(self, month: int | None = None) -> DataFrame:
         """The whole fact, or only the files of one month."""
@@ -115,6 +109,19 @@ class MonthlyFact:
             sum_or_zero("total_price").alias("total_sales"),
         )
 
+    def _apply(self, changes: DataFrame) -> None:
+        self._add_dates(changes)
+        stored = self._fact.read()
+        new_values = mark_undelivered(order_facts(changes))
+        outdated_columns = [name for name in new_values.columns if name != "order_id"]
+        # These rows still carry the month they leave, which may not be the one they move to.
+        updated = materialize(lookup(stored.drop(*outdated_columns), new_values, "order_id"))
+        moved = _with_month(updated)
+        months = months_in(updated.unionByName(moved))
+        kept = lookup(stored.where(F.col(MONTH).isin(months)), changes, "order_id", "left_anti")
+        self._fact.rewrite_months(months, kept.unionByName(moved))
+        changes.select("order_id", *VERSION).write.parquet(self._applied_path, mode="append")
+
     def _add_dates(self, orders: DataFrame) -> None:
         """Extend dim_date before the fact can refer to a new date."""
         new_dates = build_dim_date(orders).join(self.dim_date(), "date", "left_anti")

@@ -4,7 +4,9 @@ SELECT column_name, count(*) FILTER (outcome = 'matched') AS matched_rows,
        count(*) FILTER (outcome = 'placeholder') AS placeholder_rows,
        count(*) FILTER (outcome = 'orphan') AS orphan_rows,
        count(DISTINCT value) FILTER (outcome = 'orphan') AS orphan_keys
-FROM (
+FROM unnest(['product_id', 'seller_id', 'customer_id', 'purchase_date_id', 'delivery_date_id'])
+    foreign_keys(column_name)
+LEFT JOIN (
     SELECT fact.column_name, fact.value,
            CASE WHEN fact.value IS NULL THEN 'null'
                 WHEN fact.column_name = 'delivery_date_id' AND fact.value = '0' THEN 'placeholder'
@@ -16,7 +18,5 @@ FROM (
         ON dimension.value = fact.value
        AND dimension.column_name = regexp_replace(fact.column_name, 'purchase_|delivery_', '')
     WHERE fact.table_name = 'fact_order_items'
-      AND fact.column_name IN ('product_id', 'seller_id', 'customer_id', 'purchase_date_id',
-                               'delivery_date_id')
-)
+) USING (column_name)
 GROUP BY column_name

@@ -1,7 +1,8 @@
--- uses: dim_date, dim_customers, dim_products, dim_sellers, fact_order_items
-SELECT table_name, sum(n)::BIGINT AS row_count, sum(if(has_null, n, 0))::BIGINT AS null_key_rows,
+-- uses: warehouse_columns, dim_date, dim_customers, dim_products, dim_sellers, fact_order_items
+SELECT table_name, coalesce(sum(n), 0)::BIGINT AS row_count,
+       sum(if(has_null, n, 0))::BIGINT AS null_key_rows,
        count(*) FILTER (n > 1 AND NOT has_null) AS repeated_keys,
-       sum(if(has_null, 0, n - 1))::BIGINT AS surplus_rows,
+       sum(if(NOT has_null, n - 1, 0))::BIGINT AS surplus_rows,
        null_key_rows = 0 AND repeated_keys = 0 AS passed
 FROM (
     SELECT 'dim_date' AS table_name, date_id IS NULL AS has_null, count(*) AS n
@@ -16,4 +17,5 @@ FROM (
     SELECT 'fact_order_items', order_id IS NULL OR order_item_id IS NULL, count(*)
     FROM fact_order_items GROUP BY order_id, order_item_id
 )
+RIGHT JOIN (SELECT DISTINCT table_name FROM warehouse_columns) USING (table_name)
 GROUP BY table_name

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill import datasets
-from marketmill.functions.numbers import truncated_quotient
+from marketmill.functions.numbers import sums, truncated_quotient
 from marketmill.marketplace import CATEGORY, Marketplace
 from marketmill.operators.joins import lookup
 from marketmill.star.build import build_fact, translate_categories
 from marketmill.star.schema import UNDELIVERED
 
+CATEGORY_REPORT_COLUMNS = ("category", "order_count", "total_sales", "average_order_value")
+_ADDITIVE = ("order_count", "total_sales", "priced_items")
+
 
 def report_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item count, total sales and average item value of each category, best-selling first."""
@@ -50,45 +53,43 @@ def translated_categories(shop: Marketplace) -> DataFrame:
 
 
 def sales_by_category_of(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    report = roll_up_to_categories(sales_by_product(fact), dim_products)
-    return report.orderBy(F.desc("total_sales"))
+    totals = category_totals(product_totals(fact, dim_products))
+    return totals.select(*CATEGORY_REPORT_COLUMNS).orderBy(F.desc("total_sales"))
 
 
-def sales_by_product(fact: DataFrame) -> DataFrame:
-    """The additive totals behind the category report."""
-    return fact.groupBy("product_id").agg(
+def product_totals(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """The additive totals of each sold product, with its category in both languages."""
+    totals = fact.groupBy("product_id").agg(
         F.count("order_id").alias("order_count"),
         F.sum("total_price").alias("total_sales"),
         F.count("total_price").alias("priced_items"),
     )
+    english = F.col("product_category_name_english").alias("category")
+    return lookup(totals, dim_products, "product_id").select(english, CATEGORY, *_ADDITIVE)
 
 
-def roll_up_to_categories(product_sales: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Categories that share an English name, or have none, stay separate rows."""
+def category_totals(partial_totals: DataFrame) -> DataFrame:
+    """Add up totals by category. Those that share an English name, or lack one, stay apart."""
     return (
-        lookup(product_sales, dim_products, "product_id")
-        .groupBy(F.col("product_category_name_english").alias("category"), CATEGORY)
-        .agg(
-            F.sum("order_count").alias("order_count"),
-            F.sum("total_sales").alias("total_sales"),
-            F.try_divide(F.sum("total_sales"), F.sum("priced_items")).alias("average_order_value"),
-        )
-        .drop(CATEGORY)
+        partial_totals.groupBy("category", CATEGORY)
+        .agg(*sums(*_ADDITIVE))
+        .withColumn("average_order_value", F.try_divide("total_sales", "priced_items"))
     )
 
 
 def delivery_by_seller_of(
     fact: DataFrame, dim_sellers: DataFrame, truncate: bool = True
 ) -> DataFrame:
-    """Every delivery date is in the date dimension, so a filter stands in for joining it."""
-    days, items = F.sum("delivery_time"), F.count("delivery_time")
+    """Every delivery date is in the date dimension, so there is no need to join it."""
+    delivered_days = F.when(F.col("delivery_date_id") != UNDELIVERED, F.col("delivery_time"))
+    days, items = F.col("days"), F.col("items")
     average = truncated_quotient(days, items) if truncate else days / items
     return (
-        fact.where(F.col("delivery_date_id") != UNDELIVERED)
-        .groupBy("seller_id")
-        .agg(average.alias("avg_delivery"))
+        fact.groupBy("seller_id")
+        .agg(F.sum(delivered_days).alias("days"), F.count(delivered_days).alias("items"))
+        .where(items > 0)
         .join(dim_sellers, "seller_id")
-        .select("avg_delivery", "seller_id")
+        .select(average.alias("avg_delivery"), "seller_id")
         .orderBy(F.desc("avg_delivery"), "seller_id")
     )
 

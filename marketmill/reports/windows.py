@@ -67,9 +67,8 @@ def running_spend(items: DataFrame, orders: DataFrame, customers: DataFrame) ->
 def rolling_delivery_days(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The rows of `category_delivery_time`, from cleaned datasets."""
     days = "delivery_time_days"
-    categorised = lookup(
-        items.select("order_id", "product_id"), products.select("product_id", CATEGORY), "product_id"
-    )
+    categories = products.select("product_id", CATEGORY)
+    categorised = lookup(items.select("order_id", "product_id"), categories, "product_id")
     delivered = lookup(categorised, delivered_orders(orders).select("order_id", days), "order_id")
 
     by_speed = ChunkedWindow(delivered, [CATEGORY], [days, "order_id", "product_id"])

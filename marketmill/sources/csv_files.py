@@ -49,6 +49,11 @@ def write_csv(rows: DataFrame, folder: str) -> int:
     return written.get["rows"]
 
 
+def require_file(spark: SparkSession, path: str) -> None:
+    if not filesystem.exists(spark, path):
+        raise DatasetMissing(f"no file at {path}")
+
+
 def read_csv(
     spark: SparkSession, path: str, dataset: Dataset, dialect: Dialect = DELIVERED
 ) -> DataFrame:
@@ -58,36 +63,56 @@ def read_csv(
     A dataset that needs file order gets `line_no`: the files' own column of that name if they
     have one, else a value that sorts by file name and place in the file.
     """
-    if not filesystem.exists(spark, path):
-        raise DatasetMissing(f"no file at {path}")
+    rows, findings = _parse(spark, path, dataset, dialect)
+    stored = materialize(rows)
+    _require_readable(findings)
+    return stored
+
+
+def convert_csv(spark: SparkSession, path: str, dataset: Dataset, folder: str) -> int:
+    """Like `read_csv`, but replace the Parquet table in `folder` and return its number of rows."""
+    rows, findings = _parse(spark, path, dataset, DELIVERED)
+    rows.write.parquet(folder, mode="overwrite")
+    _require_readable(findings)
+    return findings.get["rows"]
+
+
+def count_csv_rows(spark: SparkSession, folder: str) -> int | None:
+    """The rows that `write_csv` stored; None if the folder is absent or half written."""
+    if not filesystem.is_complete(spark, folder):
+        return None
+    reader = spark.read.schema("first_cell string")
+    return reader.csv(folder, header=True, escape='"', multiLine=True, lineSep="\n").count()
+
+
+def _parse(
+    spark: SparkSession, path: str, dataset: Dataset, dialect: Dialect
+) -> tuple[DataFrame, Observation]:
+    """The typed rows, and the faults that will be seen while they are written."""
+    require_file(spark, path)
     lines = _read_lines(spark, path)
     files = _check_files(lines, dataset)
+    records = lines.drop("file") if files.are_plain else _data_records(lines.drop("file"))
+    records = lookup(csv_format.split_records(records), files.headers, "file_id")
     if files.are_plain:
-        records = lookup(lines.drop("file"), files.headers, "file_id")
         records = records.where(F.col("record_text") != F.col("header_text"))
-    else:
-        records = lookup(_data_records(lines), files.headers, "file_id")
-    parsed = csv_format.parse_records(records.where(~csv_format.is_blank("record_text")), dialect)
 
     columns = csv_format.typed_columns(files.dataset)
     if files.dataset.needs_file_order:
         columns.insert(0, F.struct("file", "offset", "line").alias(LINE_NO))
-    found = Observation()
-    checked = parsed.select(*columns, _in_file(csv_format.record_fault()).alias("fault")).observe(
-        found, F.min("fault").alias("fault"), F.count("fault").alias("faults")
+    findings = Observation()
+    counts = F.count("*").alias("rows"), F.count("fault").alias("faults")
+    rows = (
+        csv_format.bind_cells(records, [files.dataset], dialect)
+        .select(*columns, _in_file(F.col("fault")).alias("fault"))
+        .observe(findings, *counts, F.min("fault").alias("fault"))
     )
-    rows = materialize(checked.drop("fault"))
-    if found.get["faults"]:
-        raise DatasetRejected("{fault} (unreadable records: {faults})".format(**found.get))
-    return rows
+    return rows.drop("fault"), findings
 
 
-def count_csv_rows(spark: SparkSession, folder: str) -> int | None:
-    """The rows that `write_csv` stored; None if the folder is absent or half written."""
-    if not filesystem.is_complete(spark, folder):
-        return None
-    reader = spark.read.schema("first_cell string")
-    return reader.csv(folder, header=True, escape='"', multiLine=True, lineSep="\n").count()
+def _require_readable(findings: Observation) -> None:
+    if findings.get["faults"]:
+        raise DatasetRejected("{fault} (unreadable records: {faults})".format(**findings.get))
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -98,7 +123,7 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        _file_id("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("line"),
@@ -156,7 +181,7 @@ def _summarize_files(lines: DataFrame, dataset: Dataset) -> DataFrame:
     text, toggles = F.col("record_text"), F.col("toggles")
     header_like = F.when(text.contains(first) | text.contains(last), text).alias("header_like")
     return (
-        lines.groupBy("file", "file_id", "offset", header_like)
+        lines.groupBy("file", "offset", header_like)
         .agg(
             F.min("line").alias("line"),
             F.count("*").alias("lines"),
@@ -164,7 +189,7 @@ def _summarize_files(lines: DataFrame, dataset: Dataset) -> DataFrame:
             F.count_if(toggles & csv_format.may_open_record("record_text")).alias("openers"),
             F.count_if(toggles & csv_format.may_close_record("record_text")).alias("closers"),
         )
-        .groupBy("file", "file_id")
+        .groupBy("file", _file_id("file"))
         .agg(
             F.min_by("header_like", F.struct("offset", "line")).alias("header_text"),
             F.sum(F.when(F.isnotnull("header_like"), F.col("lines"))).alias("header_like_lines"),
@@ -180,7 +205,7 @@ def _data_records(lines: DataFrame) -> DataFrame:
     first, because Spark may split the files differently each time it scans them.
     """
     scan = Observation()
-    lines = materialize(lines.drop("file").observe(scan, F.max("task").alias("last_task")))
+    lines = materialize(lines.observe(scan, F.max("task").alias("last_task")))
     lines = _hand_back_open_ends(lines).repartitionById(scan.get["last_task"] + 1, "task")
 
     in_order = Window.partitionBy("task", "file_id").orderBy("offset", "line")
@@ -191,13 +216,14 @@ def _data_records(lines: DataFrame) -> DataFrame:
         "start": F.when(_is_odd(F.count_if("toggles").over(above)), last_toggle).otherwise(place),
         "is_header": (F.col("offset") == 0) & (F.row_number().over(in_order) == 1),
     }
-    parts = F.sort_array(F.collect_list(F.struct("offset", "line", "record_text")))
+    in_record = Window.partitionBy("task", "file_id", "start").orderBy("offset", "line")
+    whole_record = in_record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    text = F.array_join(F.collect_list("record_text").over(whole_record), "\n")
     return (
         lines.withColumns(roles)
-        .where(~F.col("is_header"))
-        .groupBy("task", "file_id", "start")
-        .agg(F.array_join(parts["record_text"], "\n").alias("record_text"))
-        .select("file_id", "start.*", "record_text")
+        .withColumn("record_text", text)
+        .where((F.col("start") == place) & ~F.col("is_header"))
+        .select("file_id", "offset", "line", "record_text")
     )
 
 
@@ -225,6 +251,10 @@ def _hand_back_open_ends(lines: DataFrame) -> DataFrame:
     )
 
 
+def _file_id(path: str) -> Column:
+    return F.xxhash64(path).alias("file_id")
+
+
 def _in_file(fault: Column) -> Column:
     return F.concat(F.col("file"), F.lit(": "), fault)
 

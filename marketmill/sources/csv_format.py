@@ -5,11 +5,15 @@ with inner ones doubled. Nothing is trimmed. Columns are bound by header name, f
 
 Spark's CSV reader binds by position, guesses its way through broken quoting and knows a single
 null marker, so it would accept files that have to be sent back.
+
+Reading takes three steps: `describe_headers` on one row per file, `split_records` on the records,
+and `bind_cells` on the two joined. The files may belong to any mix of datasets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,13 +45,6 @@ NULL_MARKERS = (
     "-1.#QNAN",
 )
 
-MALFORMED, WRONG_TYPE, NULLED_TIME = "malformed", "wrong_type", "nulled_time"
-# The columns of a described header that `parse_records` needs.
-LAYOUT = ["positions", "names", "kinds"]
-
-# Order times are read as text, so a bad one is worth telling the sender but rejects nothing.
-_ORDER_TIME = "order_time"
-
 # Possessive quantifiers match in constant stack space, however long a cell is.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
@@ -57,6 +54,9 @@ _LAST_LINE = rf'\A{_QUOTED_TEXT}"(?:,{_CELL})*+\r?\z'
 _DOUBLE_TEXT = r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
 _BIGINT_TEXT = r"\A[-+]?[0-9]++(?:\.0*+)?\z"
 
+# In place of a cell's index, for a finding about the whole record.
+_WHOLE_RECORD = -1
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -89,121 +89,156 @@ def may_close_record(line: str) -> Column:
 def describe_headers(headers: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """Compare each file's `header_text` with the columns declared for its `dataset`.
 
-    Adds `missing_count`, `extra_count`, and a `header_fault` in words unless both are 0. Three
-    arrays follow the declared columns: their `positions` in the file (from 1), their `names` as
-    the file spells them, and their `kinds`.
+    Adds `missing_count`, `extra_count`, and a `header_fault` in words unless both are 0. Two
+    arrays follow the declared columns: their `positions` in the file (from 0), and their `names`
+    as the file spells them.
     """
-    text = _without_carriage_return(F.regexp_replace("header_text", r"\A\x{feff}", ""))
     spellings = [pair for each in datasets for pair in each.corrected_names.items()]
 
     def as_declared(name: Column) -> Column:
         return F.coalesce(*(F.when(name == fixed, raw) for raw, fixed in spellings), name)
 
     def position(name: Column) -> Column:
-        place = F.array_position("_spelt", name).cast("int")
-        return F.when(place > 0, place)
+        return (F.array_position("_spelt", name) - 1).cast("int")
 
-    declared = _for_dataset({each.name: list(each.columns) for each in datasets})
-    found = F.size("positions") - F.size("_missing")
-    extra_count = F.size("_header") - found
+    declared = _declared_columns(datasets)
+    missing_count = F.size("_missing")
+    extra_count = F.size("_header") - (F.size("positions") - missing_count)
     fault = F.format_string(
         "wrong columns: [%s] missing and %d extra", F.array_join("_missing", ", "), extra_count
     )
+    matching = {
+        "_missing": F.array_except(declared, "_spelt"),
+        "positions": F.transform(declared, position),
+    }
     verdict = {
-        "names": F.transform("positions", lambda place: F.element_at("_header", place)),
-        "kinds": _for_dataset({each.name: _kinds(each) for each in datasets}),
-        "missing_count": F.size("_missing"),
+        "names": F.transform("positions", lambda place: F.get("_header", place)),
+        "missing_count": missing_count,
         "extra_count": extra_count,
-        "header_fault": F.when(F.size("_missing") + extra_count > 0, fault),
+        "header_fault": F.when(missing_count + extra_count > 0, fault),
     }
     return (
-        headers.withColumn("_header", text)
+        headers.withColumn("_header", F.regexp_replace("header_text", r"\A\x{feff}|\r\z", ""))
         .withColumn("_header", F.coalesce(_split_cells(F.col("_header")), F.array()))
         .withColumn("_spelt", F.transform("_header", as_declared))
-        .withColumn("_missing", F.array_except(declared, "_spelt"))
-        .withColumn("positions", F.transform(declared, position))
+        .withColumns(matching)
         .withColumns(verdict)
         .drop("_header", "_spelt", "_missing")
     )
 
 
-def parse_records(records: DataFrame, dialect: Dialect = DELIVERED) -> DataFrame:
-    """Cut each `record_text` by the `LAYOUT` of its file's header, which must be right.
+def split_records(records: DataFrame) -> DataFrame:
+    """The records that are not blank, with `pieces`: their cells in file order, without quotes.
 
-    Adds two arrays that follow the declared columns and are null for a malformed record: `cells`,
-    with null for a null marker, and the `problems` of those cells, with null where all is well.
-    The records may belong to any mix of datasets.
+    `pieces` is null where the quoting is broken.
     """
-    pieces = F.col("_pieces")
-
-    def cell(place: Column) -> Column:
-        text = F.try_element_at(pieces, place)
-        return F.when(~text.isin(*dialect.null_markers), text)
-
-    def problem(text: Column, kind: Column) -> Column:
-        fits = (
-            F.when(kind == DOUBLE, text.rlike(_DOUBLE_TEXT))
-            .when(kind == BIGINT, text.rlike(_BIGINT_TEXT) & _as_type(text, BIGINT).isNotNull())
-            .otherwise(parse_time(text, dialect.fractional_seconds).isNotNull())
-        )
-        name = F.when(kind == _ORDER_TIME, NULLED_TIME).otherwise(WRONG_TYPE)
-        return F.when((kind != STRING) & text.isNotNull() & ~fits, name)
-
-    cells = F.when(F.size(pieces) <= F.size("positions"), F.transform("positions", cell))
+    text = F.col("record_text")
+    without_carriage_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
     return (
-        records.withColumn("record_text", _without_carriage_return(F.col("record_text")))
-        .withColumn("_pieces", _split_cells(F.col("record_text")))
-        .withColumn("cells", F.when(pieces.isNotNull(), cells))
-        .withColumn("problems", F.zip_with("cells", "kinds", problem))
-        .drop("record_text", "_pieces")
+        records.where(~is_blank("record_text"))
+        .withColumn("pieces", without_carriage_return.otherwise(text))
+        .withColumn("pieces", _split_cells(F.col("pieces")))
     )
 
 
-def record_fault() -> Column:
-    """Why a parsed record makes its file unreadable, in words; null if it does not."""
-    place = F.array_position("problems", WRONG_TYPE).cast("int")
+def cell_names(datasets: Sequence[Dataset]) -> list[str]:
+    """The columns in which `bind_cells` leaves the cells."""
+    return [f"cell_{index}" for index in range(max(len(each.columns) for each in datasets))]
+
+
+def bind_cells(
+    records: DataFrame, datasets: Sequence[Dataset], dialect: Dialect = DELIVERED
+) -> DataFrame:
+    """Put the `pieces` of each record in declared order, by its header, which must be right.
+
+    Adds the `cell_names`, with null for a null marker, and the `fault` in words of a record that
+    makes its file unreadable.
+    """
+    names = cell_names(datasets)
+    markers = ", ".join(map(repr, dialect.null_markers))
+    texts = {name: F.expr(f"get(pieces, get(positions, {at}))") for at, name in enumerate(names)}
+    cells = {name: F.expr(f"if({name} IN ({markers}), NULL, {name})") for name in names}
+    is_malformed = F.isnull("pieces") | (F.size("pieces") > F.size("positions"))
+
+    index = F.col("_first_finding")
     misfit = F.format_string(
-        "unreadable value '%s' in %s", F.element_at("cells", place), F.element_at("names", place)
+        "unreadable value '%s' in %s", F.get(F.array(*names), index), F.get("names", index)
+    )
+    fault = F.when(index == _WHOLE_RECORD, "malformed record").when(index.isNotNull(), misfit)
+    return (
+        records.withColumns({**texts, "is_malformed": is_malformed})
+        .withColumns(cells)
+        .withColumn("_first_finding", F.coalesce(*_findings(datasets, dialect, {})))
+        .withColumn("fault", fault)
+        .drop("pieces", "_first_finding")
     )
-    return F.when(F.col("cells").isNull(), "malformed record").when(place > 0, misfit)
 
 
 def typed_columns(dataset: Dataset) -> list[Column]:
-    """The `cells` of records without a fault as the dataset's columns."""
-    return [
-        _as_type(F.col("cells")[index], kind).alias(name)
-        for index, (name, kind) in enumerate(dataset.columns.items())
-    ]
+    """The bound cells of records without a fault as the dataset's columns."""
+    declared = zip(cell_names([dataset]), dataset.columns.items(), strict=True)
+    return [_as_type(F.col(cell), kind).alias(name) for cell, (name, kind) in declared]
 
 
-def _as_type(text: Column, kind: str) -> Column:
-    """`2.0` is an integer."""
-    return (F.substring_index(text, ".", 1) if kind == BIGINT else text).try_cast(kind)
+def list_bad_cells(bound: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """A row for every finding in the bound records, with its column_name, problem and cell_text.
 
+    Order times are read as text, so a bad one rejects nothing. It is listed all the same,
+    because cleaning will turn it into null.
+    """
+    findings = _findings(datasets, DELIVERED, dict.fromkeys(ORDER_TIMES, TIMESTAMP))
+    name = F.get("names", "index")
+    of_cell = F.when(name.isin(*ORDER_TIMES), "nulled_time").otherwise("wrong_type")
+    description = {
+        "column_name": F.coalesce(name, F.lit("")),
+        "problem": F.when(F.col("is_malformed"), "malformed").otherwise(of_cell),
+        "cell_text": F.get(F.array(*cell_names(datasets)), "index"),
+    }
+    # The cells of a malformed record mean nothing, so it has that one finding only.
+    counts = (F.col("index") == _WHOLE_RECORD) == F.col("is_malformed")
+    found = bound.withColumn("index", F.explode(F.array(*findings))).where(counts)
+    return found.withColumns(description)
 
-def _kinds(dataset: Dataset) -> list[str]:
-    unknown = set(dataset.columns.values()) - {STRING, BIGINT, DOUBLE, TIMESTAMP}
-    if unknown:
-        raise ValueError(f"CSV cells cannot hold {', '.join(sorted(unknown))}")
-    return [
-        _ORDER_TIME if name in ORDER_TIMES and kind == STRING else kind
-        for name, kind in dataset.columns.items()
-    ]
 
+def _findings(
+    datasets: Sequence[Dataset], dialect: Dialect, stricter_types: Mapping[str, str]
+) -> list[Column]:
+    """One expression per check: the index of the cell if it fails, or else null.
 
-def _for_dataset(words: dict[str, list[str]]) -> Column:
-    """The array of words that belongs to the row's `dataset`."""
-    return F.coalesce(
-        *(
-            F.when(F.col("dataset") == name, F.split(F.lit(",".join(values)), ","))
-            for name, values in words.items()
-        )
-    )
+    Datasets that have the same type in the same place share a check.
+    """
+    sharers = defaultdict(list)
+    for dataset in datasets:
+        for index, (name, kind) in enumerate(dataset.columns.items()):
+            sharers[index, stricter_types.get(name, kind)].append(dataset.name)
+    findings = [F.when(F.col("is_malformed"), _WHOLE_RECORD)]
+    for (index, kind), names in sorted(sharers.items()):
+        if kind != STRING:
+            cell = F.col(cell_names(datasets)[index])
+            applies = F.col("dataset").isin(names) & cell.isNotNull()
+            findings.append(F.when(applies & ~_fits(cell, kind, dialect), index))
+    return findings
+
+
+def _fits(text: Column, kind: str, dialect: Dialect) -> Column:
+    if kind == DOUBLE:
+        return text.rlike(_DOUBLE_TEXT)
+    if kind == BIGINT:
+        return text.rlike(_BIGINT_TEXT) & _as_type(text, BIGINT).isNotNull()
+    if kind == TIMESTAMP:
+        return parse_time(text, dialect.fractional_seconds).isNotNull()
+    raise ValueError(f"CSV cells cannot hold {kind}")
+
+
+def _as_type(text: Column, kind: str) -> Column:
+    """`2.0` is an integer."""
+    return (F.substring_index(text, ".", 1) if kind == BIGINT else text).try_cast(kind)
 
 
-def _without_carriage_return(record: Column) -> Column:
-    """The record without the one carriage return that a CRLF line end leaves on it."""
-    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+def _declared_columns(datasets: Sequence[Dataset]) -> Column:
+    """The array of column names that belongs to the row's `dataset`."""
+    lists = (F.when(F.col("dataset") == each.name, ",".join(each.columns)) for each in datasets)
+    return F.split(F.coalesce(*lists), ",")
 
 
 def _split_cells(record: Column) -> Column:

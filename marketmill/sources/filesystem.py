@@ -5,22 +5,28 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop `FileSystem` that holds `path`, and the path as its `Path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    files, location = locate(spark, folder)
+    files.mkdirs(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the job that wrote `folder` committed all its files."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -28,7 +34,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`; none if it does not exist."""
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     if not files.exists(location):
         return []
     return [status.getPath().getName() for status in files.listStatus(location)]
@@ -36,7 +42,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Replace a small text file."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.create(location, True)
     try:
         stream.write(text.encode())
@@ -46,7 +52,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if it does not exist."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     if not files.exists(location):
         return ""
     stream = files.open(location)
@@ -54,9 +60,3 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
-
-
-def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
-    """Have a scratch folder that this application just made removed when it exits."""
-    files, location = _locate(spark, scratch_folder)
-    files.deleteOnExit(location)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmill.datasets import DOUBLE, Dataset
 from marketmill.functions.numbers import nan_to_null
 from marketmill.operators.rules import require_columns
+from marketmill.sources import filesystem
 
 
 def table_path(data_dir: str, dataset: Dataset) -> str:
@@ -28,7 +29,11 @@ def read_table_strictly(spark: SparkSession, data_dir: str, dataset: Dataset) ->
 def read_arrivals(
     spark: SparkSession, inbox: str, dataset: Dataset, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in `inbox`, with the dataset's declared schema."""
+    """Stream the Parquet files that arrive in `inbox`, with the dataset's declared schema.
+
+    The inbox is created if nothing has arrived yet.
+    """
+    filesystem.make_folder(spark, inbox)
     reader = spark.readStream.schema(dataset.stored_schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

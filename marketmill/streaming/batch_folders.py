@@ -13,6 +13,7 @@ from marketmill.sources import filesystem
 from marketmill.workspace import small_frame
 
 BATCH = "batch_id"
+_BEFORE_FIRST_BATCH = -1
 
 
 @dataclass(frozen=True)
@@ -28,14 +29,20 @@ class BatchFolders:
     columns: str
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(f"{self.path}/{BATCH}={batch_id}", mode="overwrite")
+        rows.write.parquet(self._folder(batch_id), mode="overwrite")
 
     def read(self) -> DataFrame:
         """The rows of all complete batches, with their batch_id."""
-        return self._read_through(self._last_complete())
+        schema, last = f"{self.columns}, {BATCH} bigint", self._last_complete()
+        if last == _BEFORE_FIRST_BATCH:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.path).where(F.col(BATCH) <= last)
 
     def batch(self, batch_id: int) -> DataFrame:
-        return self._read_through(batch_id).where(F.col(BATCH) == batch_id).drop(BATCH)
+        """The rows of one complete batch; none for the id before the first."""
+        if batch_id == _BEFORE_FIRST_BATCH:
+            return small_frame(self.spark, [], self.columns)
+        return self.spark.read.schema(self.columns).parquet(self._folder(batch_id))
 
     def last_batch(self) -> DataFrame:
         """The current content, where each batch writes a whole snapshot."""
@@ -45,18 +52,15 @@ class BatchFolders:
         """The current content, where each batch writes the keys it changed."""
         return keep_last(self.read(), keys, BATCH).drop(BATCH)
 
-    def _read_through(self, batch_id: int) -> DataFrame:
-        schema = f"{self.columns}, {BATCH} bigint"
-        if batch_id < 0:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path).where(F.col(BATCH) <= batch_id)
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH}={batch_id}"
 
     def _last_complete(self) -> int:
-        """Batches run one after another, so only the newest can be unfinished. -1 if none."""
+        """Batches run one after another, so only the newest can be unfinished."""
         prefix = f"{BATCH}="
         names = filesystem.child_names(self.spark, self.path)
         batch_ids = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
         for batch_id in sorted(batch_ids, reverse=True):
-            if filesystem.is_complete(self.spark, f"{self.path}/{prefix}{batch_id}"):
+            if filesystem.is_complete(self.spark, self._folder(batch_id)):
                 return batch_id
-        return -1
+        return _BEFORE_FIRST_BATCH

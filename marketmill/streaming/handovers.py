@@ -20,8 +20,8 @@ class LateHandoverStream(StreamingJob):
 
     A stream-stream join would keep every row of both sides for ever and pair each item with
     each update. Only two minima matter, though: an order's earliest `shipped` update and each
-    seller's earliest deadline in it. One aggregate tracks both, and after every batch the orders
-    it touched are judged again, which also withdraws a flag that an earlier time disproves.
+    seller's earliest deadline in it. Every batch stores its own, and the orders it touched are
+    judged again, which also withdraws a flag that an earlier time disproves.
     """
 
     def result(self) -> DataFrame:
@@ -30,7 +30,8 @@ class LateHandoverStream(StreamingJob):
     @property
     def _earliest_times(self) -> BatchFolders:
         """A row with a seller is that seller's deadline; one without is the shipping time."""
-        return self._table("earliest_times", "order_id string, seller_id string, time timestamp_ntz")
+        columns = "order_id string, seller_id string, time timestamp_ntz"
+        return self._table("earliest_times", columns)
 
     @property
     def _verdicts(self) -> BatchFolders:
@@ -46,18 +47,22 @@ class LateHandoverStream(StreamingJob):
         shipped = updates.where(F.col("order_status") == "shipped")
         shipped = shipped.select("order_id", F.col("updated_at").alias("time"))
         times = deadlines.unionByName(shipped, allowMissingColumns=True)
-        earliest = times.groupBy(*_SHIPMENT).agg(F.min("time").alias("time"))
-        return earliest.writeStream.outputMode("update").foreachBatch(self._judge)
+        return times.writeStream.foreachBatch(self._judge)
 
-    def _judge(self, changed: DataFrame, batch_id: int) -> None:
-        self._earliest_times.write(changed, batch_id)
+    def _judge(self, times: DataFrame, batch_id: int) -> None:
+        earliest = times.groupBy(*_SHIPMENT).agg(F.min("time").alias("time"))
+        self._earliest_times.write(earliest, batch_id)
         touched = self._earliest_times.batch(batch_id).select("order_id").distinct()
-        times = lookup(self._earliest_times.read(), touched, "order_id", "left_semi")
-
-        has_seller = F.col("seller_id").isNotNull()
-        deadlines = times.where(has_seller).groupBy(*_SHIPMENT).agg(F.min("time").alias("deadline"))
-        shipped = times.where(~has_seller).groupBy("order_id").agg(F.min("time").alias("shipped_at"))
-        verdicts = lookup(deadlines, shipped, "order_id").withColumn(
-            "hours_late", hours_between("deadline", "shipped_at")
+        history = self._earliest_times.read()
+        shipped = (
+            lookup(history.where(F.isnull("seller_id")), touched, "order_id")
+            .groupBy("order_id")
+            .agg(F.min("time").alias("shipped_at"))
+        )
+        verdicts = (
+            lookup(history.where(F.isnotnull("seller_id")), shipped, "order_id")
+            .groupBy(*_SHIPMENT, "shipped_at")
+            .agg(F.min("time").alias("deadline"))
+            .withColumn("hours_late", hours_between("deadline", "shipped_at"))
         )
         self._verdicts.write(verdicts, batch_id)

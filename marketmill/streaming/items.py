@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,59 +14,65 @@ from marketmill.operators.joins import lookup
 from marketmill.reports import standing
 from marketmill.star.build import build_fact
 from marketmill.star.schema import FACT_ORDER_ITEMS
-from marketmill.streaming.batch_folders import BATCH
+from marketmill.streaming.batch_folders import BATCH, BatchFolders
 from marketmill.streaming.job import StreamingJob
 
 
-class FactStream(StreamingJob):
-    """Appends each arriving order item to the fact table exactly once."""
+class ItemStream(StreamingJob):
+    """Handles each batch of order items as a batch job, which may re-plan around hot keys."""
 
     def __init__(
         self, shop: Marketplace, inbox_dir: str, folder: str, files_per_batch: int | None = None
     ):
         super().__init__(shop.spark, inbox_dir, folder, files_per_batch)
         self._shop = shop
-        self._fact = self._table(FACT_ORDER_ITEMS.name, schema_text(FACT_ORDER_ITEMS.columns))
+
+    def _writer(self) -> DataStreamWriter:
+        return self._arrivals(ORDER_ITEMS).writeStream.foreachBatch(self._take_in)
+
+    @abstractmethod
+    def _take_in(self, items: DataFrame, batch_id: int) -> None:
+        """Store what a batch adds. Doing so again must change nothing."""
+
+
+class FactStream(ItemStream):
+    """Appends each arriving order item to the fact table exactly once."""
 
     def result(self) -> DataFrame:
         return self._fact.read().drop(BATCH)
 
-    def _writer(self) -> DataStreamWriter:
-        return self._arrivals(ORDER_ITEMS).writeStream.foreachBatch(self._append)
+    @property
+    def _fact(self) -> BatchFolders:
+        return self._table(FACT_ORDER_ITEMS.name, schema_text(FACT_ORDER_ITEMS.columns))
 
-    def _append(self, items: DataFrame, batch_id: int) -> None:
+    def _take_in(self, items: DataFrame, batch_id: int) -> None:
         """A stream-static join would shuffle all orders and payments for every batch. Cut down
-        to the batch's orders first, they are only scanned."""
+        to a small batch's orders first, they are only scanned."""
         wanted = items.select("order_id").distinct()
         orders = lookup(self._shop.orders(), wanted, "order_id", "left_semi")
         payments = lookup(self._shop.payments(), wanted, "order_id", "left_semi")
         self._fact.write(build_fact(items, orders, payments), batch_id)
 
 
-class CategorySalesStream(StreamingJob):
+class CategorySalesStream(ItemStream):
     """Publishes the category sales report after every batch of order items.
 
-    The state holds totals per product, so the report always follows the current catalog.
+    Each report is the one before it plus the batch, so the only state is a row per category.
     """
 
-    def __init__(
-        self, shop: Marketplace, inbox_dir: str, folder: str, files_per_batch: int | None = None
-    ):
-        super().__init__(shop.spark, inbox_dir, folder, files_per_batch)
-        self._shop = shop
-        self._report = self._table(
-            "sales_by_category",
-            "category string, order_count bigint, total_sales double, average_order_value double",
-        )
-
     def result(self) -> DataFrame:
-        return self._report.last_batch()
+        return self._reports.last_batch().select(*standing.CATEGORY_REPORT_COLUMNS)
 
-    def _writer(self) -> DataStreamWriter:
-        items = self._arrivals(ORDER_ITEMS).withColumns(money_measures())
-        writer = standing.sales_by_product(items).writeStream
-        return writer.outputMode("complete").foreachBatch(self._publish)
+    @property
+    def _reports(self) -> BatchFolders:
+        return self._table(
+            "sales_by_category",
+            "category string, product_category_name string, order_count bigint, "
+            "total_sales double, priced_items bigint, average_order_value double",
+        )
 
-    def _publish(self, product_sales: DataFrame, batch_id: int) -> None:
+    def _take_in(self, items: DataFrame, batch_id: int) -> None:
         products = standing.translated_categories(self._shop)
-        self._report.write(standing.roll_up_to_categories(product_sales, products), batch_id)
+        added = standing.product_totals(items.withColumns(money_measures()), products)
+        so_far = self._reports.batch(batch_id - 1).select(*added.columns)
+        self._reports.write(standing.category_totals(added.unionByName(so_far)), batch_id)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketmill.datasets import ORDER_UPDATES
+from marketmill.functions.numbers import sums
 from marketmill.functions.times import hour_start, hours_between
 from marketmill.plans.order_feed import VERSION
 from marketmill.streaming.batch_folders import BatchFolders
@@ -47,31 +48,38 @@ class StatusCountStream(StreamingJob):
 
 
 class HourlyUpdateStream(StreamingJob):
-    """Counts updates per hour of event time and status, each once, late arrivals apart."""
+    """Counts updates per hour of event time and status, each once, late arrivals apart.
+
+    `dropDuplicates` would send all copies of an update to one task. An aggregate folds them before
+    the shuffle, and knows an update as new while its first and its last batch are the same.
+    """
 
     def result(self) -> DataFrame:
-        return self._counts.latest(["hour_start", "order_status"])
+        return self._counts.last_batch()
 
     @property
     def _counts(self) -> BatchFolders:
         return self._table(
             "order_updates_hourly",
-            "hour_start timestamp_ntz, order_status string, on_time_count bigint, late_count bigint",
+            "hour_start timestamp_ntz, order_status string, on_time_count bigint, "
+            "late_count bigint",
         )
 
     def _writer(self) -> DataStreamWriter:
-        updates = self._arrivals(ORDER_UPDATES).select(
+        sightings = self._arrivals(ORDER_UPDATES).withColumn("batch_time", F.current_timestamp())
+        updates = sightings.groupBy(
             "update_id",
             hour_start("updated_at").alias("hour_start"),
             F.coalesce("order_status", F.lit("unknown")).alias("order_status"),
             (hours_between("updated_at", "received_at") > ON_TIME_HOURS).alias("is_late"),
+        ).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        return updates.writeStream.outputMode("update").foreachBatch(self._add)
+
+    def _add(self, updates: DataFrame, batch_id: int) -> None:
+        cell = ["hour_start", "order_status"]
+        late = F.col("is_late").cast("bigint")
+        added = updates.where("is_new").select(
+            *cell, (1 - late).alias("on_time_count"), late.alias("late_count")
         )
-        counts = (
-            updates.dropDuplicates(["update_id"])
-            .groupBy("hour_start", "order_status")
-            .agg(
-                F.count_if(~F.col("is_late")).alias("on_time_count"),
-                F.count_if("is_late").alias("late_count"),
-            )
-        )
-        return counts.writeStream.outputMode("update").foreachBatch(self._counts.write)
+        counts = added.unionByName(self._counts.batch(batch_id - 1)).groupBy(*cell)
+        self._counts.write(counts.agg(*sums("on_time_count", "late_count")), batch_id)

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -23,6 +25,8 @@ from marketmill.sources import filesystem
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. Only a one-process session may do without one."""
@@ -51,15 +55,31 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     Besides cutting the lineage, a Parquet table lets each later pass read only its own columns
     and gives the planner a measured size, so it is broadcast only if it really is small.
-    The table is made here under a new name and is removed when the application exits.
+    The table is made here under a new name. It lasts until the enclosing `scratch_scope` ends
+    or, without one, until the application exits.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
+    spark, scope = rows.sparkSession, _scope_folder.get()
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
     rows.write.partitionBy(*partition_by).parquet(folder)
-    filesystem.remove_at_exit(spark, folder)
+    if not scope:
+        files, location = filesystem.locate(spark, folder)
+        files.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made in a block when it ends; their scans must not outlive it."""
+    folder = new_folder(spark, "scratch")
+    files, location = filesystem.locate(spark, folder)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        files.delete(location, True)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of Python rows, such as job outcomes, as a local relation."""
     columns = StructType.fromDDL(schema)
@@ -72,5 +92,8 @@ def run_concurrently(
 ) -> list[Result]:
     """Submit independent Spark jobs side by side, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
