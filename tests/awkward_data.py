@@ -28,12 +28,19 @@ _ODD_ORDER_TIMES = [
     "0000-01-01 00:00:00",
     "",
 ]
+_ODD_TEXTS = ["", " ", "all", "Two  Words ", "d'ouro-SUL 3o.", "ÉÃ\tçé", 'a,"b"\r\nc\\', "🙂z"]
+_ODD_NUMBERS = [math.nan, -0.0, 0.0, -12.5, 0.005, 0.125, 95.5, -181.25]
 _ODD_VALUES = {
-    "string": ["", " ", "all", "Two  Words ", "d'ouro-SUL 3o.", "ÉÃ\tçé", 'a,"b"\r\nc\\', "🙂z", "x" * 300],
+    "string": [*_ODD_TEXTS, "x" * 300],
     "bigint": [-1, 0, 1, 999, 6, 2**40],
-    "double": [math.nan, -0.0, 0.0, -12.5, 0.005, 0.125, 95.5, -181.25, 1e9],
+    "double": [*_ODD_NUMBERS, 1e9],
     "timestamp_ntz": [datetime(2021, 3, 14, 2, 30, 0, 123456), datetime(1969, 12, 31, 23, 59, 59)],
 }
+_ODD_VALUES_OF_COLUMN = {
+    **dict.fromkeys(ORDER_TIMES, _ODD_ORDER_TIMES),
+    # At a billion degrees, a centroid would move by millimetres with the order of its sum.
+    **dict.fromkeys(["geolocation_lat", "geolocation_lng"], [*_ODD_NUMBERS, 1e4]),
+}
 # These are never null, and identify a row of the tables they lead.
 _IDENTITIES = {"line_no", "update_id", "updated_at", "received_at"}
 _KEYED_TABLES = {"customers", "orders", "products", "sellers", "order_reviews"}
@@ -56,19 +63,29 @@ _REVIEWS = (
     "review_creation_date,review_answer_timestamp"
 )
 _TRANSLATION = "product_category_name,product_category_name_english"
+_LONG_QUOTED_TEXT = 'say ""hi"",\n' * 9000
 _ODD_FILES = [
-    ("order_items", [f"﻿{_ITEMS}\r", "", "\r", '"o",+007.00,"NA",s,2022-01-01 00:00:00,.5,1.E2']),
+    (
+        "order_items",
+        [f"\ufeff{_ITEMS}\r", "", "\r", '"o",+007.00,"NA",s,2022-01-01 00:00:00,.5,1.E2'],
+    ),
     ("order_items", [_ITEMS, "o,-9223372036854775808,p", "o,2.,p,s,,1e-3,-0\r", '""']),
-    ("order_items", [_ITEMS, "o,9223372036854775808,p,s,2022-02-30 00:00:00,1d, 1", "o,2.5,,,,inf"]),
+    (
+        "order_items",
+        [_ITEMS, "o,9223372036854775808,p,s,2022-02-30 00:00:00,1d, 1", "o,2.5,,,,inf"],
+    ),
     ("order_items", [_ITEMS, 'o"x,1', '"o"x,1', '"o,1', "o,1,p,s,,1,1,", 'o,"1\n"', "o,1\r\r"]),
     ("order_items", [_ITEMS]),
     ("order_items", ["", _ITEMS]),
     ("order_items", [f'"{_ITEMS}', "o"]),
     ("order_items", [f"{_ITEMS},price, price", "o"]),
-    ("products", [_PRODUCTS, "a,,-4,1,,1,1,1,1", "b,,,2,,1,1,1,1", "c,,900,,,1,1,1", "c,,1,,,1,1,1,1"]),
+    (
+        "products",
+        [_PRODUCTS, "a,,-4,1,,1,1,1,1", "b,,,2,,1,1,1,1", "c,,900,,,1,1,1", "c,,1,,,1,1,1,1"],
+    ),
     ("products", [f"{_PRODUCTS},product_name_lenght"]),
     ("products", [_PRODUCTS, "a"]),
-    ("order_reviews", [_REVIEWS, ",a,1", "NULL,b,2", 'r,c,3," x ","' + 'say ""hi"",\n' * 9000 + '"']),
+    ("order_reviews", [_REVIEWS, ",a,1", "NULL,b,2", f'r,c,3," x ","{_LONG_QUOTED_TEXT}"']),
     ("category_translation", [_TRANSLATION, "A b,x", '"A b","x"', "NA,y"]),
     ("category_translation", [_TRANSLATION, "A b,x", "a_b,x"]),
     ("coupons", ["code", "x"]),
@@ -103,7 +120,7 @@ def _spoil(dataset: Dataset, rows: list[dict], chance: random.Random) -> list[di
         row.update({name: value for name, value in hot_values.items() if chance.random() < 1 / 3})
         for name, kind in dataset.columns.items():
             if name not in protected and chance.random() < 0.04:
-                odd_values = _ODD_ORDER_TIMES if name in ORDER_TIMES else _ODD_VALUES[kind]
+                odd_values = _ODD_VALUES_OF_COLUMN.get(name, _ODD_VALUES[kind])
                 row[name] = chance.choice([None, None, None, *odd_values])
     if dataset.name not in _KEYED_TABLES:
         rows += chance.choices(rows, k=len(rows) // 10) + [rows[1]] * (len(rows) // 5)

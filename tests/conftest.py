@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from marketmill.session import build_session
 from tests.awkward_data import write_awkward_tables
 from tests.helpers import MANY_SMALL_PARTITIONS, settings, write_tables
+from tests.small_shop import SHOP
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            # Thousands of tiny queries finish sooner without the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                f"-Dderby.system.home={scratch}"
+            ),
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # A zone with daylight saving time, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -33,11 +41,6 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def tiny_dir(data_root: str) -> str:
-    return f"{data_root}/sf0.001"
-
-
 @pytest.fixture(scope="session")
 def small_dir(data_root: str) -> str:
     return f"{data_root}/sf0.01"
@@ -58,6 +61,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def shop_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("shop"), **SHOP)
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Make a few rows behave like many: cut into several chunks, and never broadcast unasked."""

@@ -53,6 +53,22 @@ def read_tables(data_dir: str) -> dict[str, list[dict]]:
     return {each.name: pq.read_table(table_path(data_dir, each)).to_pylist() for each in ALL_TABLES}
 
 
+def write_csv_files(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
+    """One `<dataset>.csv` per table, as another tool would write it."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for dataset in (each for each in DATASETS if each.name in tables):
+        with (folder / f"{dataset.name}.csv").open("w", encoding="utf-8", newline="") as file:
+            writer = csv.DictWriter(file, list(dataset.columns), extrasaction="ignore")
+            writer.writeheader()
+            writer.writerows(tables[dataset.name])
+    return str(folder)
+
+
+def data_files(folder: Path) -> set[str]:
+    """Spark gives every file it writes a new name, so an equal set means untouched files."""
+    return {str(part.relative_to(folder)) for part in folder.rglob("part-*")}
+
+
 def read_csv_folder(folder: Path) -> list[dict[str, str]]:
     """A CSV output as another tool reads it, in file order."""
     rows = []
