@@ -11,7 +11,7 @@ from marketmill.functions.times import is_weekend, month_start, reporting_period
 from marketmill.marketplace import CATEGORY, SHOPPER, Marketplace
 from marketmill.operators.dedup import keep_top
 from marketmill.operators.joins import lookup
-from marketmill.operators.ordering import ChunkedWindow
+from marketmill.operators.ordering import chunked_window
 from marketmill.operators.quantiles import group_distribution, mean, quantile
 
 # A product is in a class while the products before it hold less than this percentage of revenue.
@@ -100,7 +100,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str, places: int =
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sold products ranked by revenue and classed A, B or C by their running share."""
     products = _product_revenue(Marketplace(spark, data_dir)).drop("item_count")
-    ranking = ChunkedWindow(products, [], [F.desc("cents"), "product_id"])
+    ranking = chunked_window(products, [], [F.desc("cents"), "product_id"])
     revenue = ranking.sums(F.col("cents"))
     # Compared as whole numbers, so that a product exactly on a boundary is classed exactly.
     before = (revenue.running - F.col("cents")).cast("decimal(20)") * 100

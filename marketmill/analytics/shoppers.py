@@ -9,7 +9,7 @@ from marketmill.datasets import PURCHASED_AT
 from marketmill.functions.numbers import cents
 from marketmill.functions.times import month_start, months_apart
 from marketmill.marketplace import SHOPPER, Marketplace
-from marketmill.operators.ordering import ChunkedWindow
+from marketmill.operators.ordering import chunked_window
 from marketmill.workspace import materialize
 
 TOP_SCORE = 5
@@ -73,7 +73,7 @@ def shopper_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _score_steps(shoppers: DataFrame) -> DataFrame:
     """One row per measure: its highest value, and the lowest that earns each score above 1."""
     values = shoppers.unpivot([], list(_SCORED_MEASURES.values()), "measure", "value")
-    by_value = ChunkedWindow(values.groupBy("measure", "value").count(), ["measure"], ["value"])
+    by_value = chunked_window(values.groupBy("measure", "value").count(), ["measure"], ["value"])
     counted = by_value.sums(F.col("count"))
     worse = counted.running - F.col("count")
     ranked = by_value.select("measure", "value", worse.alias("worse"), counted.total.alias("all"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.datasets import GEOLOCATION
-from marketmill.functions.text import squeeze_spaces
+from marketmill.functions.text import squeeze_spaces, title_case
 from marketmill.marketplace import Marketplace
 from marketmill.operators.geometric_median import geometric_medians
 from marketmill.star.build import ZIP
@@ -16,9 +16,11 @@ def zip_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent spelling of each zip's city, once case and spacing are evened out."""
     spellings = (
         _points(spark, data_dir)
-        .groupBy(ZIP, squeeze_spaces("geolocation_city").alias("city"))
+        .where(F.trim("geolocation_city") != "")
+        .groupBy(ZIP, "geolocation_city")
         .count()
-        .where(F.col("city") != "")
+        .groupBy(ZIP, title_case(squeeze_spaces("geolocation_city")).alias("city"))
+        .agg(F.sum("count").alias("count"))
     )
     return spellings.groupBy(ZIP).agg(
         F.min_by("city", F.struct(-F.col("count"), "city")).alias("city"),
@@ -40,4 +42,4 @@ def zip_geometric_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Marketplace(spark, data_dir).cleaned(GEOLOCATION).where(F.col(ZIP).isNotNull())
+    return Marketplace(spark, data_dir).raw(GEOLOCATION).where(F.col(ZIP).isNotNull()).distinct()

@@ -1,8 +1,14 @@
 """Window functions over groups too large for one task.
 
-A plain window sends each group to a single task. Here the rows are range-partitioned on the
+A plain window sends each group to a single task. A chunked one range-partitions the rows on the
 group *and* the order, so a large group is cut into consecutive chunks. Each chunk is windowed on
 its own, and the little it needs from the others is handed across the cuts.
+
+With either kind, ask for the window columns first and then `select` them::
+
+    shoppers = balanced_window(items, ["shopper"], ["bought_at"])
+    spend = shoppers.sums(F.col("price"))
+    shoppers.select("shopper", (spend.running / spend.total).alias("share"))
 """
 
 from __future__ import annotations
@@ -18,10 +24,50 @@ from pyspark.sql import functions as F
 from marketmill.operators.joins import lookup
 from marketmill.workspace import materialize, small_frame
 
+# A task gets through this many rows in less time than it takes to cut them into chunks.
+HOT_GROUP_ROWS = 100_000
+
 _CHUNK, _INDEX, _GROUP, _OWN = "_chunk", "_index", "_group", "_own"
 # monotonically_increasing_id keeps a row's index in its partition in the low 33 bits.
 _INDEX_MASK = (1 << 33) - 1
 
+Order = Sequence[Column | str]
+
+
+def balanced_window(rows: DataFrame, group: Sequence[str], order: Order) -> PlainWindow:
+    """A plain window if no group has more than one task's share of the rows, else a chunked one.
+
+    Either way, the result is sorted by group and order. The rows are read more than once, so they
+    should come from a stored table.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest, total = rows.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
+    if total and largest > max(HOT_GROUP_ROWS, total / tasks):
+        return chunked_window(rows, group, order)
+    return PlainWindow(rows.repartitionByRange(*group), group, order)
+
+
+def chunked_window(rows: DataFrame, group: Sequence[str], order: Order) -> PlainWindow:
+    """A window for groups that are expected to be large, down to no grouping at all.
+
+    The rows are sorted and stored here, which fixes the sampled cuts and the order among ties.
+    """
+    written = Observation()
+    # Exact copies tie on the whole key. The partition they come from tells them apart and,
+    # unlike a random salt, stays the same when a lost task is run again.
+    stored = materialize(
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*group, *order, "_source")
+        .drop("_source")
+        .sortWithinPartitions(*group, *order)
+        .withColumn(_CHUNK, F.spark_partition_id())
+        .withColumn(_INDEX, F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK))
+        .observe(written, F.max(_CHUNK).alias("last_chunk"))
+    )
+    if not written.get["last_chunk"]:
+        return PlainWindow(stored.repartition(_CHUNK), [_CHUNK, *group], [_INDEX])
+    return ChunkedWindow(stored, group, written.get["last_chunk"] + 1)
+
 
 class Sums(NamedTuple):
     """A sum through the current row, and over the row's whole group."""
@@ -31,14 +77,28 @@ class Sums(NamedTuple):
 
 
 class PlainWindow:
-    """An ordinary window with the interface of `ChunkedWindow`, for groups known to be small."""
+    """Columns over `Window.partitionBy(*group).orderBy(*order)`."""
 
-    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]):
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Order):
         self._rows = rows
-        self._in_order = Window.partitionBy(*group).orderBy(*order)
+        self._sort_key = [*group, *order]
+        self._in_task = Window.partitionBy(*group)
+        self._in_order = self._in_task.orderBy(*order)
+        self._ranks: dict[str, Column] = {}
+
+    def sums(self, amount: Column) -> Sums:
+        """The running and the total sum of an amount that is never null."""
+        so_far = self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = self._in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return Sums(F.sum(amount).over(so_far), F.sum(amount).over(whole))
 
     def row_number(self) -> Column:
-        return F.row_number().over(self._in_order).cast("bigint")
+        """The row's place in its group, from 1, as a bigint."""
+        return self.sums(F.lit(1)).running
+
+    def moving_average(self, value: str, rows: int) -> Column:
+        """The mean over this row and those before it, `rows` at most."""
+        return F.avg(value).over(self._in_order.rowsBetween(1 - rows, Window.currentRow))
 
     def lag(self, value: str, offset: int = 1) -> Column:
         return F.lag(value, offset).over(self._in_order)
@@ -46,93 +106,73 @@ class PlainWindow:
     def lead(self, value: str, offset: int = 1) -> Column:
         return F.lead(value, offset).over(self._in_order)
 
-    def select(self, *columns: Column | str) -> DataFrame:
-        return self._rows.select(*columns)
+    def dense_rank_descending(self, value: str) -> Column:
+        """1 plus the number of distinct higher values in the group, whatever the window's order.
 
+        The value and the group must not be null.
+        """
+        self._ranks[f"_rank_{value}"] = F.dense_rank().over(self._in_task.orderBy(F.desc(value)))
+        return F.col(f"_rank_{value}").cast("bigint")
 
-class ChunkedWindow:
-    """The equivalent of `Window.partitionBy(*group).orderBy(*order)` with no large task.
+    def select(self, *columns: Column | str) -> DataFrame:
+        return self._evaluate(self._rows, columns).select("_selected.*")
 
-    Ask for the window columns first, then `select` them::
+    def _evaluate(self, rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+        """Ranks need a sort of their own. With those done first, the last sort is a no-op."""
+        ranked = rows.withColumns(self._ranks) if self._ranks else rows
+        selected = ranked.withColumn("_selected", F.struct(*columns))
+        return selected.sortWithinPartitions(*self._sort_key)
 
-        shoppers = ChunkedWindow(items, ["shopper"], ["bought_at"])
-        spend = shoppers.sums(F.col("price"))
-        shoppers.select("shopper", (spend.running / spend.total).alias("share"))
+
+class ChunkedWindow(PlainWindow):
+    """The same columns over stored rows that are numbered within consecutive chunks.
 
     There are at most `spark.sql.shuffle.partitions` chunks. Whatever is collected or broadcast
     here is a few rows per chunk, however many rows and groups there are.
     """
 
-    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]):
+    def __init__(self, rows: DataFrame, group: Sequence[str], chunk_count: int):
+        super().__init__(rows, [_CHUNK, *group], [_INDEX])
         self._group = list(group)
-        self._rows, self._chunk_count = _store_sorted(rows, [*group, *order])
-        self._in_chunk = Window.partitionBy(_CHUNK, *group)
-        self._in_order = self._in_chunk.orderBy(_INDEX)
+        self._chunk_count = chunk_count
         self._amounts: dict[str, Column] = {}
         self._ranked_values: list[str] = []
         self._rows_before = self._rows_after = 0
 
     def sums(self, amount: Column) -> Sums:
-        """The running and the total sum of an amount that is never null."""
         name = f"_amount_{len(self._amounts)}"
         self._amounts[name] = amount
-        own = F.sum(F.when(F.col(_OWN), amount))
-        so_far = self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = self._in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        if not self._is_cut:
-            return Sums(own.over(so_far), own.over(whole))
+        in_chunk = super().sums(F.when(F.col(_OWN), amount))
         return Sums(
-            F.coalesce(f"{name}_before", F.lit(0)) + own.over(so_far),
-            F.coalesce(f"{name}_total", own.over(whole)),
+            F.coalesce(f"{name}_before", F.lit(0)) + in_chunk.running,
+            F.coalesce(f"{name}_total", in_chunk.total),
         )
 
-    def row_number(self) -> Column:
-        """The row's place in its group, from 1, as a bigint."""
-        return self.sums(F.lit(1)).running
-
     def moving_average(self, value: str, rows: int) -> Column:
-        """The mean over this row and those before it, `rows` at most."""
         self._rows_before = max(self._rows_before, rows - 1)
-        return F.avg(value).over(self._in_order.rowsBetween(1 - rows, Window.currentRow))
+        return super().moving_average(value, rows)
 
     def lag(self, value: str, offset: int = 1) -> Column:
         self._rows_before = max(self._rows_before, offset)
-        return F.lag(value, offset).over(self._in_order)
+        return super().lag(value, offset)
 
     def lead(self, value: str, offset: int = 1) -> Column:
         self._rows_after = max(self._rows_after, offset)
-        return F.lead(value, offset).over(self._in_order)
+        return super().lead(value, offset)
 
     def dense_rank_descending(self, value: str) -> Column:
-        """1 plus the number of distinct higher values in the group, whatever the window's order.
-
-        The value and the group must not be null.
-        """
-        in_chunk = F.dense_rank().over(self._in_chunk.orderBy(F.desc(value))).cast("bigint")
-        if not self._is_cut:
-            return in_chunk
         self._ranked_values.append(value)
-        return F.coalesce(f"_rank_{value}", in_chunk)
+        return F.coalesce(f"_rank_across_{value}", super().dense_rank_descending(value))
 
     def select(self, *columns: Column | str) -> DataFrame:
-        """Evaluate the columns. Partitions, and the rows in them, come in the window's order."""
         rows = self._rows
         for value in self._ranked_values:
             rows = lookup(rows, self._ranks_across_cuts(value), [*self._group, value], "left")
         rows = self._with_borrowed_rows(rows).repartitionById(self._chunk_count, _CHUNK)
-        if self._amounts and self._is_cut:
+        if self._amounts:
             rows = rows.withColumn(_GROUP, F.struct(*self._group))
             rows = rows.join(F.broadcast(self._sums_across_cuts()), [_CHUNK, _GROUP], "left")
-        return (
-            rows.withColumn("_selected", F.struct(*columns))
-            .where(_OWN)
-            .sortWithinPartitions(_CHUNK, *self._group, _INDEX)
-            .select("_selected.*")
-        )
-
-    @property
-    def _is_cut(self) -> bool:
-        return self._chunk_count > 1
+        return self._evaluate(rows, columns).where(_OWN).select("_selected.*")
 
     def _rows_of_cut_groups(self) -> DataFrame:
         """Only a group that opens a later chunk can have been cut, so there is one per cut."""
@@ -159,13 +199,13 @@ class ChunkedWindow:
     def _ranks_across_cuts(self, value: str) -> DataFrame:
         """The distinct values of the cut groups, ranked by a second and much smaller window."""
         values = self._rows_of_cut_groups().select(*self._group, value).distinct()
-        by_value = ChunkedWindow(values, self._group, [F.desc(value)])
-        rank = by_value.row_number().alias(f"_rank_{value}")
+        by_value = chunked_window(values, self._group, [F.desc(value)])
+        rank = by_value.row_number().alias(f"_rank_across_{value}")
         return materialize(by_value.select(*self._group, value, rank))
 
     def _with_borrowed_rows(self, rows: DataFrame) -> DataFrame:
         """Copy the rows near a cut into the chunks whose frames reach them."""
-        if not self._is_cut or self._rows_before == self._rows_after == 0:
+        if self._rows_before == self._rows_after == 0:
             return rows.withColumn(_OWN, F.lit(True))
         index = F.col(_INDEX) + F.col("_shift")
         return (
@@ -187,23 +227,3 @@ class ChunkedWindow:
             loans += [(lender, borrower, starts[lender] - start, size) for lender in lenders]
         schema = f"{_CHUNK} int, _borrower int, _shift bigint, _size bigint"
         return small_frame(self._rows.sparkSession, loans, schema)
-
-
-def _store_sorted(rows: DataFrame, sort_key: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    """The sorted, numbered rows and their number of chunks.
-
-    Storing the rows fixes the sampled cuts and the order among ties.
-    """
-    written = Observation()
-    # Exact copies tie on the whole key. The partition they come from tells them apart and,
-    # unlike a random salt, stays the same when a lost task is run again.
-    stored = materialize(
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*sort_key, "_source")
-        .drop("_source")
-        .sortWithinPartitions(*sort_key)
-        .withColumn(_CHUNK, F.spark_partition_id())
-        .withColumn(_INDEX, F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK))
-        .observe(written, F.max(_CHUNK).alias("last_chunk"))
-    )
-    return stored, (written.get["last_chunk"] or 0) + 1

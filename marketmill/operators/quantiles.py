@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from marketmill.operators.ordering import ChunkedWindow
+from marketmill.operators.ordering import chunked_window
 
 # A histogram of no more distinct values than this is fetched rather than sorted by Spark.
 FEW_VALUES = 20_000
@@ -28,7 +28,7 @@ def group_distribution(
         )
     """
     histogram = rows.groupBy(*group, value).agg(F.count("*").alias("frequency"), *partial_sums)
-    by_value = ChunkedWindow(histogram, group, [value])
+    by_value = chunked_window(histogram, group, [value])
     counted = by_value.sums(F.when(F.col(value).isNull(), 0).otherwise(F.col("frequency")))
     ranked = by_value.select(
         *histogram.columns, counted.running.alias("_at_or_below"), counted.total.alias("_values")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.cleaning.cleaners import clean
 from marketmill.datasets import ORDER_UPDATES
 from marketmill.operators.dedup import keep_last
-from marketmill.operators.ordering import ChunkedWindow, PlainWindow
+from marketmill.operators.ordering import (
+    ChunkedWindow,
+    PlainWindow,
+    balanced_window,
+    chunked_window,
+)
 from marketmill.operators.rules import with_broken_rules
-from marketmill.operators.skew import HOT_KEY_ROWS, split_hot_keys
 from marketmill.sources.tables import read_table
 
 # Updates of an order are ranked by these columns, whenever they arrive.
@@ -47,21 +49,15 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_history(read_table(spark, data_dir, ORDER_UPDATES))
 
 
-def status_history(updates: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def status_history(updates: DataFrame) -> DataFrame:
     """A redelivered update sorts next to its original and starts no run, so it can stay in."""
     statuses = updates.select("order_id", "order_status", *VERSION)
     statuses = statuses.where(F.col("order_status").isNotNull())
-    ordinary, hot = split_hot_keys(statuses, "order_id", hot_rows)
-    history = _status_runs(ordinary, PlainWindow)
-    return history if hot is None else history.unionByName(_status_runs(hot, ChunkedWindow))
-
-
-def _status_runs(
-    statuses: DataFrame, window: Callable[..., PlainWindow | ChunkedWindow]
-) -> DataFrame:
-    updates = window(statuses, ["order_id"], VERSION)
-    starts_run = ~updates.lag("order_status").eqNullSafe(F.col("order_status"))
-    starts = updates.select(*statuses.columns, starts_run.alias("starts_run")).where("starts_run")
+    feed = balanced_window(statuses, ["order_id"], VERSION)
+    starts_run = ~feed.lag("order_status").eqNullSafe(F.col("order_status"))
+    starts = feed.select(*statuses.columns, starts_run.alias("starts_run")).where("starts_run")
+    # Only an order with very many updates can have very many runs.
+    window = chunked_window if isinstance(feed, ChunkedWindow) else PlainWindow
     runs = window(starts, ["order_id"], VERSION)
     valid_to = runs.lead("updated_at")
     return runs.select(

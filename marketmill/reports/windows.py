@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from marketmill.functions.numbers import two_places
 from marketmill.marketplace import CATEGORY, SHOPPER, Marketplace, delivered_orders
 from marketmill.operators.joins import lookup
-from marketmill.operators.ordering import ChunkedWindow
+from marketmill.operators.ordering import balanced_window
 from marketmill.sources.csv_files import write_csv
-from marketmill.workspace import output_folder
+from marketmill.workspace import materialize, output_folder
 
 CUSTOMER_SALES_OUTPUT = "window_customer_sales"
 CATEGORY_DELIVERY_OUTPUT = "window_category_delivery_time"
@@ -48,10 +48,9 @@ def running_spend(items: DataFrame, orders: DataFrame, customers: DataFrame) ->
     shoppers = customers.select("customer_id", SHOPPER).where(F.col(SHOPPER).isNotNull())
     buyers = lookup(orders.select("order_id", "customer_id"), shoppers, "customer_id")
     bought = lookup(items.where(F.col("price").isNotNull()), buyers, "order_id")
+    bought = materialize(bought.select(SHOPPER, *sequence))
 
-    history = ChunkedWindow(
-        bought.select(SHOPPER, *sequence), [SHOPPER], [F.asc_nulls_last(name) for name in sequence]
-    )
+    history = balanced_window(bought, [SHOPPER], [F.asc_nulls_last(name) for name in sequence])
     spend = history.sums(F.col("price"))
     return history.select(
         SHOPPER,
@@ -71,7 +70,7 @@ def rolling_delivery_days(items: DataFrame, orders: DataFrame, products: DataFra
     categorised = lookup(items.select("order_id", "product_id"), categories, "product_id")
     delivered = lookup(categorised, delivered_orders(orders).select("order_id", days), "order_id")
 
-    by_speed = ChunkedWindow(delivered, [CATEGORY], [days, "order_id", "product_id"])
+    by_speed = balanced_window(materialize(delivered), [CATEGORY], [days, "order_id", "product_id"])
     category_mean = by_speed.sums(F.col(days)).total / by_speed.sums(F.lit(1)).total
     return by_speed.select(
         "order_id",

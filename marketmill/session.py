@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side measures no more than this in every partition skips its sorts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One run has more stages than the default cache of compiled code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state grows with the number of orders and reviews, so it lives off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

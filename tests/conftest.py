@@ -27,7 +27,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
                 f"-Dderby.system.home={scratch}"
             ),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             # A zone with daylight saving time, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -67,7 +66,8 @@ def shop_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
+def many_partitions(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make a few rows behave like many: cut into several chunks, and never broadcast unasked."""
+    monkeypatch.setattr("marketmill.operators.ordering.HOT_GROUP_ROWS", 20)
     with settings(spark, MANY_SMALL_PARTITIONS):
         yield

@@ -16,6 +16,7 @@ from marketmill.sources.tables import table_path
 
 ALL_TABLES = (*DATASETS, ORDER_UPDATES, CSV_RECORDS)
 MANY_SMALL_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "16",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

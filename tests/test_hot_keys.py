@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from marketmill.operators.dedup import keep_first, keep_top
 from marketmill.operators.joins import lookup
-from marketmill.operators.ordering import ChunkedWindow
+from marketmill.operators.ordering import ChunkedWindow, balanced_window, chunked_window
 from marketmill.operators.quantiles import column_medians, group_distribution, mean, quantile
-from marketmill.operators.skew import split_hot_keys
 from marketmill.workspace import materialize
 from tests.comparison import assert_same_rows
 from tests.helpers import final_plan, settings
@@ -43,7 +42,7 @@ def largest_share(rows) -> float:
 def test_chunked_window_equals_a_plain_one(spark, count, group):
     """With few rows, a frame reaches across several chunks."""
     rows = skewed_rows(spark, count)
-    chunked = ChunkedWindow(rows, group, [F.desc("value"), "id"])
+    chunked = chunked_window(rows, group, [F.desc("value"), "id"])
     sums = chunked.sums(F.col("value"))
     result = chunked.select(
         "id",
@@ -69,7 +68,7 @@ def test_chunked_window_equals_a_plain_one(spark, count, group):
 
 def test_dense_rank_spans_chunks_and_rows_stay_in_order(spark):
     rows = skewed_rows(spark, 3000).dropna()
-    chunked = ChunkedWindow(rows, ["key"], ["id"])
+    chunked = chunked_window(rows, ["key"], ["id"])
     result = chunked.select("key", "id", chunked.dense_rank_descending("value"))
     rank = F.dense_rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
     assert result.collect() == sorted(rows.select("key", "id", rank).collect())
@@ -77,7 +76,7 @@ def test_dense_rank_spans_chunks_and_rows_stay_in_order(spark):
 
 def test_exact_copies_are_spread_over_chunks(spark):
     copies = spark.range(4000, numPartitions=8).selectExpr("'same' AS key", "1 AS value")
-    chunked = ChunkedWindow(materialize(copies), ["key"], ["value"])
+    chunked = chunked_window(materialize(copies), ["key"], ["value"])
     places = chunked.select(chunked.row_number().alias("place"))
     assert [row.place for row in places.collect()] == list(range(1, 4001))
     assert largest_share(places) <= 0.25
@@ -124,9 +123,11 @@ def test_rows_are_picked_before_the_shuffle(spark):
     assert_same_rows(first, top.drop("place").collect())
 
 
-def test_hot_keys_are_split_off_without_losing_rows(spark):
-    rows = skewed_rows(spark, 1000).dropna()
-    ordinary, hot = split_hot_keys(rows, "key", hot_rows=100)
-    assert {row.key for row in hot.collect()} == {0}
-    assert ordinary.count() + hot.count() == rows.count()
-    assert split_hot_keys(rows, "key", hot_rows=1000) == (rows, None)
+def test_a_window_is_chunked_only_if_a_group_is_hot(spark):
+    rows = skewed_rows(spark, 3000).dropna()
+    for sample, is_hot in ((rows, True), (rows.where("key <> 0"), False)):
+        window = balanced_window(sample, ["key"], ["id"])
+        assert isinstance(window, ChunkedWindow) == is_hot
+        result = window.select("key", "id", window.row_number())
+        place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+        assert result.collect() == sorted(sample.select("key", "id", place).collect())

@@ -97,5 +97,5 @@ def test_an_interrupted_rewrite_is_finished_from_its_copy(spark, tmp_path, monke
 
 @pytest.mark.usefixtures("many_partitions")
 def test_the_history_of_a_hot_order_is_exact(spark, awkward_dir):
-    history = status_history(Marketplace(spark, awkward_dir).raw(ORDER_UPDATES), hot_rows=20)
+    history = status_history(Marketplace(spark, awkward_dir).raw(ORDER_UPDATES))
     assert_matches_sql(history, awkward_dir, sql_spec("order_status_history"))
