@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketmill.cleaning.cleaners import clean
 from marketmill.datasets import DATASETS, LINE_NO, Dataset
+from marketmill.operators.dedup import keep_first
 from marketmill.operators.joins import lookup
 from marketmill.sources import csv_format
 from marketmill.workspace import materialize
@@ -41,7 +42,7 @@ def describe_files(records: DataFrame, datasets: Sequence[Dataset] = DATASETS) -
 def bind_data_records(
     records: DataFrame, files: DataFrame, datasets: Sequence[Dataset] = DATASETS
 ) -> DataFrame:
-    """The cells and any fault of every data record in the files whose header is right."""
+    """The cells of every data record in the files whose header is right."""
     layouts = files.where(F.isnull("header_fault")).select(*FILE, "header_id", "positions", "names")
     split = csv_format.split_records(_only(records, datasets))
     data = lookup(split, layouts, FILE).where(F.col("record_id") != F.col("header_id"))
@@ -57,17 +58,16 @@ class Exports:
     def __init__(self, records: DataFrame, datasets: Sequence[Dataset] = DATASETS):
         described = materialize(describe_files(records, datasets))
         parsed = bind_data_records(records, described, datasets).select(
-            "record_id", *FILE, *csv_format.cell_names(datasets), "fault"
+            "record_id", *FILE, *csv_format.cell_names(datasets), "is_malformed"
         )
         self._parsed = materialize(parsed, partition_by=["dataset"])
-        located_fault = F.format_string("%s (record %d)", "fault", "record_id")
-        first_faults = (
-            self._parsed.where(F.col("fault").isNotNull())
-            .groupBy(*FILE)
-            .agg(F.min_by(located_fault, "record_id").alias("fault"))
-        )
-        reason = F.coalesce("header_fault", "fault").alias("reason")
-        self.files = materialize(described.join(first_faults, FILE, "left").select(*FILE, reason))
+        findings = csv_format.list_findings(self._parsed, datasets)
+        findings = findings.select(*FILE, "record_id", "cell_index", "cell_text")
+        firsts = keep_first(findings, FILE, F.struct("record_id", "cell_index"))
+        place = F.format_string(" (record %d)", "record_id")
+        reason = F.coalesce("header_fault", F.concat(csv_format.finding_in_words(), place))
+        files = described.join(firsts, FILE, "left").select(*FILE, reason.alias("reason"))
+        self.files = materialize(files)
 
     def unreadable_files(self) -> DataFrame:
         return self.files.where(F.col("reason").isNotNull())

@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.cleaning.cleaners import first_reviews
-from marketmill.datasets import CSV_RECORDS, DATASETS, LINE_NO, ORDER_ITEMS, ORDER_REVIEWS, Dataset
+from marketmill.datasets import (
+    CSV_RECORDS,
+    DATASETS,
+    LINE_NO,
+    ORDER_ITEMS,
+    ORDER_REVIEWS,
+    ORDER_TIMES,
+    TIMESTAMP,
+    Dataset,
+)
 from marketmill.intake.exports import EXPORT, FILE, Exports, bind_data_records, describe_files
 from marketmill.sources.csv_files import write_csv
-from marketmill.sources.csv_format import list_bad_cells
+from marketmill.sources.csv_format import list_findings
 from marketmill.sources.tables import read_table
 from marketmill.workspace import materialize, output_folder
 
@@ -22,11 +31,22 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every malformed record, cell of the wrong type and order time that would become null."""
+    """Every malformed record, cell of the wrong type and order time that would become null.
+
+    Order times are read as text, so a bad one rejects nothing, but its sender will want to know.
+    """
     records = read_table(spark, data_dir, CSV_RECORDS)
     bound = bind_data_records(records, materialize(describe_files(records)))
-    findings = list_bad_cells(bound, DATASETS)
-    return findings.select("record_id", *FILE, "column_name", "problem", "cell_text")
+    findings = list_findings(bound, DATASETS, dict.fromkeys(ORDER_TIMES, TIMESTAMP))
+    name = F.get("names", "cell_index")
+    of_cell = F.when(name.isin(*ORDER_TIMES), "nulled_time").otherwise("wrong_type")
+    return findings.select(
+        "record_id",
+        *FILE,
+        F.coalesce(name, F.lit("")).alias("column_name"),
+        F.when(F.col("is_malformed"), "malformed").otherwise(of_cell).alias("problem"),
+        "cell_text",
+    )
 
 
 def csv_read_order_items(

@@ -62,10 +62,12 @@ def chunked_window(rows: DataFrame, group: Sequence[str], order: Order) -> Plain
         .sortWithinPartitions(*group, *order)
         .withColumn(_CHUNK, F.spark_partition_id())
         .withColumn(_INDEX, F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK))
-        .observe(written, F.max(_CHUNK).alias("last_chunk"))
+        .observe(written, F.max(_CHUNK).alias("last_chunk"), F.count("*").alias("rows"))
     )
     if not written.get["last_chunk"]:
         return PlainWindow(stored.repartition(_CHUNK), [_CHUNK, *group], [_INDEX])
+    if group and written.get["rows"] <= HOT_GROUP_ROWS:
+        return PlainWindow(stored.repartitionByRange(*group), group, [_CHUNK, _INDEX])
     return ChunkedWindow(stored, group, written.get["last_chunk"] + 1)
 
 

@@ -18,8 +18,8 @@ from marketmill.operators.joins import lookup
 from marketmill.workspace import materialize
 
 _AXES = ("x", "y", "z")
-# Bits per axis at each level: from the eight octants down to cells about 25 metres wide.
-_LEVEL_BITS = range(1, 20, 2)
+# Level 0 is the eight octants. Each further one quarters a cell's edges, down to about 25 metres.
+_DEEPEST_LEVEL = 9
 # The walk stops at the first level where no cell has more sites than this.
 LEAF_SITES = 32
 # Six millimetres on the unit sphere, so that floating-point error never decides a whole cell.
@@ -37,7 +37,7 @@ def site_coverage(
     sites = materialize(sites.withColumns(unit_vector("lat", "lng")))
     cells = materialize(_summarize_cells(sites))
     last_crowded = cells.where(F.col("positions") > leaf_sites).agg(F.max("level")).first()[0]
-    leaf_level = min((last_crowded or 0) + 1, len(_LEVEL_BITS) - 1)
+    leaf_level = min((last_crowded or 0) + 1, _DEEPEST_LEVEL)
 
     octants = F.explode(F.sequence(F.lit(0), F.lit(7).cast("bigint")))
     frontier = (
@@ -49,7 +49,7 @@ def site_coverage(
         frontier = _open_cells(frontier, cells.where(F.col("level") == level), key, radius_km)
 
     leaves = sites.select(
-        _cell_id(leaf_level).alias("parent"),
+        _cell_id(F.lit(leaf_level)).alias("parent"),
         F.col("lat").alias("site_lat"),
         F.col("lng").alias("site_lng"),
         "weight",
@@ -66,27 +66,20 @@ def site_coverage(
     return points.join(coverage, key, "left").fillna({"nearby": 0})
 
 
-def _cell_id(level: int) -> Column:
-    slots = 1 << _LEVEL_BITS[level]
+def _cell_id(level: Column) -> Column:
+    slots = (2 * F.pow(4.0, level)).cast("bigint")
     cell = F.lit(0)
     for axis in _AXES:
-        cell = cell * slots + F.least(F.floor((F.col(axis) + 1) / 2 * slots), F.lit(slots - 1))
+        cell = cell * slots + F.least(F.floor((F.col(axis) + 1) / 2 * slots), slots - 1)
     return cell
 
 
 def _summarize_cells(sites: DataFrame) -> DataFrame:
     """For every occupied cell below the octants: its sites' weight and bounding box."""
-    memberships = (
-        F.struct(
-            F.lit(level).alias("level"),
-            _cell_id(level - 1).alias("parent"),
-            _cell_id(level).alias("cell"),
-        )
-        for level in range(1, len(_LEVEL_BITS))
-    )
+    level = F.col("level")
     return (
-        sites.select(*_AXES, "weight", F.inline(F.array(*memberships)))
-        .groupBy("level", "parent", "cell")
+        sites.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_DEEPEST_LEVEL))))
+        .groupBy(level, _cell_id(level - 1).alias("parent"), _cell_id(level).alias("cell"))
         .agg(
             F.sum("weight").alias("weight"),
             F.count("*").alias("positions"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.numbers import two_places
 from marketmill.marketplace import CATEGORY, SHOPPER, Marketplace, delivered_orders
 from marketmill.operators.joins import lookup
-from marketmill.operators.ordering import balanced_window
+from marketmill.operators.ordering import balanced_window, chunked_window
 from marketmill.sources.csv_files import write_csv
 from marketmill.workspace import materialize, output_folder
 
@@ -70,7 +70,7 @@ def rolling_delivery_days(items: DataFrame, orders: DataFrame, products: DataFra
     categorised = lookup(items.select("order_id", "product_id"), categories, "product_id")
     delivered = lookup(categorised, delivered_orders(orders).select("order_id", days), "order_id")
 
-    by_speed = balanced_window(materialize(delivered), [CATEGORY], [days, "order_id", "product_id"])
+    by_speed = chunked_window(delivered, [CATEGORY], [days, "order_id", "product_id"])
     category_mean = by_speed.sums(F.col(days)).total / by_speed.sums(F.lit(1)).total
     return by_speed.select(
         "order_id",

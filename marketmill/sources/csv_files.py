@@ -102,9 +102,10 @@ def _parse(
         columns.insert(0, F.struct("file", "offset", "line").alias(LINE_NO))
     findings = Observation()
     counts = F.count("*").alias("rows"), F.count("fault").alias("faults")
+    bound = csv_format.bind_cells(records, [files.dataset], dialect)
     rows = (
-        csv_format.bind_cells(records, [files.dataset], dialect)
-        .select(*columns, _in_file(F.col("fault")).alias("fault"))
+        csv_format.with_first_finding(bound, files.dataset, dialect)
+        .select(*columns, _in_file(csv_format.finding_in_words()).alias("fault"))
         .observe(findings, *counts, F.min("fault").alias("fault"))
     )
     return rows.drop("fault"), findings

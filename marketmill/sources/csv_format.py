@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.datasets import BIGINT, DOUBLE, ORDER_TIMES, STRING, TIMESTAMP, Dataset
+from marketmill.datasets import BIGINT, DOUBLE, STRING, TIMESTAMP, Dataset
 from marketmill.functions.times import parse_time
 
 # What spreadsheet and data-frame tools write for a missing value.
@@ -151,56 +151,53 @@ def bind_cells(
 ) -> DataFrame:
     """Put the `pieces` of each record in declared order, by its header, which must be right.
 
-    Adds the `cell_names`, with null for a null marker, and the `fault` in words of a record that
-    makes its file unreadable.
+    Adds the `cell_names`, with null for a null marker, and `is_malformed`.
     """
     names = cell_names(datasets)
     markers = ", ".join(map(repr, dialect.null_markers))
     texts = {name: F.expr(f"get(pieces, get(positions, {at}))") for at, name in enumerate(names)}
     cells = {name: F.expr(f"if({name} IN ({markers}), NULL, {name})") for name in names}
     is_malformed = F.isnull("pieces") | (F.size("pieces") > F.size("positions"))
-
-    index = F.col("_first_finding")
-    misfit = F.format_string(
-        "unreadable value '%s' in %s", F.get(F.array(*names), index), F.get("names", index)
-    )
-    fault = F.when(index == _WHOLE_RECORD, "malformed record").when(index.isNotNull(), misfit)
-    return (
-        records.withColumns({**texts, "is_malformed": is_malformed})
-        .withColumns(cells)
-        .withColumn("_first_finding", F.coalesce(*_findings(datasets, dialect, {})))
-        .withColumn("fault", fault)
-        .drop("pieces", "_first_finding")
-    )
+    return records.withColumns({**texts, "is_malformed": is_malformed}).withColumns(cells)
 
 
 def typed_columns(dataset: Dataset) -> list[Column]:
-    """The bound cells of records without a fault as the dataset's columns."""
+    """The bound cells of records without a finding as the dataset's columns."""
     declared = zip(cell_names([dataset]), dataset.columns.items(), strict=True)
     return [_as_type(F.col(cell), kind).alias(name) for cell, (name, kind) in declared]
 
 
-def list_bad_cells(bound: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """A row for every finding in the bound records, with its column_name, problem and cell_text.
+def with_first_finding(bound: DataFrame, dataset: Dataset, dialect: Dialect) -> DataFrame:
+    """Add the `cell_index` and `cell_text` of the first thing wrong with each record, if any."""
+    return _with_finding(bound, [dataset], F.coalesce(*_checks([dataset], dialect, {})))
+
+
+def list_findings(
+    bound: DataFrame, datasets: Sequence[Dataset], stricter_types: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A row for every malformed record and misfit cell, with its `cell_index` and `cell_text`.
 
-    Order times are read as text, so a bad one rejects nothing. It is listed all the same,
-    because cleaning will turn it into null.
+    Text columns always fit, unless `stricter_types` names a type to hold them to.
     """
-    findings = _findings(datasets, DELIVERED, dict.fromkeys(ORDER_TIMES, TIMESTAMP))
-    name = F.get("names", "index")
-    of_cell = F.when(name.isin(*ORDER_TIMES), "nulled_time").otherwise("wrong_type")
-    description = {
-        "column_name": F.coalesce(name, F.lit("")),
-        "problem": F.when(F.col("is_malformed"), "malformed").otherwise(of_cell),
-        "cell_text": F.get(F.array(*cell_names(datasets)), "index"),
-    }
+    checks = F.explode(F.array(*_checks(datasets, DELIVERED, stricter_types or {})))
     # The cells of a malformed record mean nothing, so it has that one finding only.
-    counts = (F.col("index") == _WHOLE_RECORD) == F.col("is_malformed")
-    found = bound.withColumn("index", F.explode(F.array(*findings))).where(counts)
-    return found.withColumns(description)
+    counts = (F.col("cell_index") == _WHOLE_RECORD) == F.col("is_malformed")
+    return _with_finding(bound, datasets, checks).where(counts)
+
+
+def finding_in_words() -> Column:
+    """For rows that also have the `names` of their header; null where there is no finding."""
+    index = F.col("cell_index")
+    misfit = F.format_string("unreadable value '%s' in %s", "cell_text", F.get("names", index))
+    return F.when(index == _WHOLE_RECORD, "malformed record").when(index.isNotNull(), misfit)
+
+
+def _with_finding(bound: DataFrame, datasets: Sequence[Dataset], index: Column) -> DataFrame:
+    text = F.get(F.array(*cell_names(datasets)), "cell_index")
+    return bound.withColumn("cell_index", index).withColumn("cell_text", text)
 
 
-def _findings(
+def _checks(
     datasets: Sequence[Dataset], dialect: Dialect, stricter_types: Mapping[str, str]
 ) -> list[Column]:
     """One expression per check: the index of the cell if it fails, or else null.
@@ -211,13 +208,13 @@ def _findings(
     for dataset in datasets:
         for index, (name, kind) in enumerate(dataset.columns.items()):
             sharers[index, stricter_types.get(name, kind)].append(dataset.name)
-    findings = [F.when(F.col("is_malformed"), _WHOLE_RECORD)]
+    checks = [F.when(F.col("is_malformed"), _WHOLE_RECORD)]
     for (index, kind), names in sorted(sharers.items()):
         if kind != STRING:
             cell = F.col(cell_names(datasets)[index])
             applies = F.col("dataset").isin(names) & cell.isNotNull()
-            findings.append(F.when(applies & ~_fits(cell, kind, dialect), index))
-    return findings
+            checks.append(F.when(applies & ~_fits(cell, kind, dialect), index))
+    return checks
 
 
 def _fits(text: Column, kind: str, dialect: Dialect) -> Column:
