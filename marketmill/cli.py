@@ -12,13 +12,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.catalog import JOBS, JOBS_BY_AREA
-from marketmill.datasets import DATASETS
+from marketmill.datasets import DATASETS, ORDER_UPDATES
 from marketmill.marketplace import Marketplace
+from marketmill.plans.current_orders import CurrentOrders
 from marketmill.plans.end_to_end import run_etl_and_load
 from marketmill.plans.etl import EtlOptions, run_etl
+from marketmill.plans.monthly_fact import MonthlyFact
 from marketmill.quality import warehouse as checks
 from marketmill.reports import standing
 from marketmill.session import build_session
+from marketmill.sources.tables import read_files
 from marketmill.sources.warehouse import (
     DEFAULT_SCHEMA,
     CatalogWarehouse,
@@ -104,6 +107,23 @@ def _jobs(args: Namespace) -> int:
     return 0
 
 
+def _store(args: Namespace) -> int:
+    """Store the cleaned orders and the fact by purchase month, ready for `merge`."""
+    shop = Marketplace(build_session(), args.data)
+    CurrentOrders(shop.spark, args.folder).create(shop.orders())
+    MonthlyFact(shop.spark, args.folder).create(shop.items(), shop.orders(), shop.payments())
+    return 0
+
+
+def _merge(args: Namespace) -> int:
+    """Merge a batch of the order change feed into the stored orders and fact."""
+    spark = build_session()
+    updates = read_files(spark, args.updates, ORDER_UPDATES)
+    CurrentOrders(spark, args.folder).merge(updates, args.batch_id)
+    MonthlyFact(spark, args.folder).merge(updates)
+    return 0
+
+
 def _stream(args: Namespace) -> int:
     """Follow arriving files and keep a stored result current."""
     job_type = STREAMS[args.name]
@@ -178,6 +198,15 @@ def _parser() -> ArgumentParser:
 
     add("jobs", _jobs)
 
+    store = add("store", _store)
+    store.add_argument("--data", required=True, metavar="DIR", help="holds shop_<dataset>.parquet")
+    store.add_argument("--folder", required=True, metavar="DIR", help="gets the stored tables")
+
+    merge = add("merge", _merge)
+    merge.add_argument("--folder", required=True, metavar="DIR", help="holds the stored tables")
+    merge.add_argument("--updates", required=True, metavar="PATH", help="the batch, as Parquet")
+    merge.add_argument("--batch-id", required=True, type=int, help="files its invalid updates")
+
     stream = add("stream", _stream, saving)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, metavar="DIR", help="holds a folder per dataset")

@@ -23,7 +23,7 @@ from marketmill.marketplace import SHOPPER, Marketplace
 from marketmill.models.holdout import DEFAULT_CUTOFF, is_before
 from marketmill.operators.dedup import keep_top
 from marketmill.operators.joins import lookup
-from marketmill.operators.ordering import chunked_window
+from marketmill.operators.ordering import balanced_window, chunked_window
 from marketmill.workspace import materialize
 
 # Products this close together in a shopper's history count as bought near each other.
@@ -69,7 +69,7 @@ def _scored_lists(owned: DataFrame) -> DataFrame:
     popularity = owned.groupBy("product_id").agg(share.alias("score"))
 
     # The hash orders the products of one order without favouring low ids.
-    history = chunked_window(owned, [SHOPPER], [PURCHASED_AT, F.xxhash64(*_OWNERSHIP)])
+    history = balanced_window(owned, [SHOPPER], [PURCHASED_AT, F.xxhash64(*_OWNERSHIP)])
     following = (history.lead("product_id", step + 1) for step in range(NEARBY_PURCHASES))
     pairs = history.select("product_id", F.array(*following).alias("following"))
     pairs = pairs.select("product_id", F.explode("following").alias("other")).dropna()

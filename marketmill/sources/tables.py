@@ -15,9 +15,12 @@ def table_path(data_dir: str, dataset: Dataset) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """Scan a table with its declared schema. NaN is read as null."""
-    rows = spark.read.schema(dataset.stored_schema).parquet(table_path(data_dir, dataset))
-    return _without_nan(rows, dataset)
+    return read_files(spark, table_path(data_dir, dataset), dataset)
+
+
+def read_files(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """Scan Parquet files with the dataset's declared schema. NaN is read as null."""
+    return _without_nan(spark.read.schema(dataset.stored_schema).parquet(path), dataset)
 
 
 def read_table_strictly(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

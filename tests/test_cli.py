@@ -7,13 +7,13 @@ import pytest
 
 from marketmill.catalog import JOBS
 from marketmill.cli import main
-from marketmill.datasets import ORDER_ITEMS
+from marketmill.datasets import ORDER_ITEMS, ORDER_UPDATES
 from marketmill.sources.warehouse import DatabaseWarehouse
 from marketmill.sql_specs import sql_spec
 from marketmill.star.schema import ERROR_LOG
 from tests.comparison import assert_matches_sql
 from tests.helpers import arrow_table, read_csv_folder, write_csv_files
-from tests.small_shop import SHOP
+from tests.small_shop import SHOP, order, update
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -55,6 +55,17 @@ def test_a_job_runs_by_name(shop_dir, tmp_path, capsys):
         main(["run", "dim_date", f"--data={shop_dir}", f"--output={tmp_path}"])
 
 
+def test_a_batch_of_updates_reaches_both_stored_tables(spark, shop_dir, tmp_path):
+    arrived = update(1, 1, order("lost", "c2", "2022-03-02 00:00:00", None))
+    pq.write_table(arrow_table(ORDER_UPDATES, [arrived]), tmp_path / "batch.parquet")
+    folder = f"--folder={tmp_path}"
+    assert main(["store", folder, f"--data={shop_dir}"]) == 0
+    assert main(["merge", folder, f"--updates={tmp_path}/batch.parquet", "--batch-id=1"]) == 0
+    for table in ("orders", "fact_order_items"):
+        march = spark.read.parquet(f"{tmp_path}/{table}/purchase_month=202203")
+        assert march.select("order_id", "customer_id").collect() == [("lost", "c2")]
+
+
 def test_a_stream_catches_up_file_by_file(spark, shop_dir, tmp_path):
     inbox = tmp_path / "order_items"
     inbox.mkdir()

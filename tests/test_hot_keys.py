@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marketmill.marketplace import Marketplace
 from marketmill.operators.dedup import keep_first, keep_top
 from marketmill.operators.joins import lookup
 from marketmill.operators.ordering import ChunkedWindow, balanced_window, chunked_window
 from marketmill.operators.quantiles import column_medians, group_distribution, mean, quantile
+from marketmill.star.build import build_fact
 from marketmill.workspace import materialize
 from tests.comparison import assert_same_rows
 from tests.helpers import final_plan, settings
@@ -110,6 +114,21 @@ def test_lookup_splits_a_hot_key_even_next_to_an_aggregate(spark, how):
     assert_same_rows(joined, rows.join(table, "key", how).collect())
 
 
+def test_the_fact_spreads_a_giant_order_over_several_tasks(spark, shop_dir):
+    shop = Marketplace(spark, shop_dir)
+    items = skewed_rows(spark, 20_000).selectExpr(
+        "if(key = 0, 'o1', string(id)) AS order_id",
+        *(f"id AS {name}" for name in ("order_item_id", "product_id", "seller_id")),
+        *(f"value AS {name}" for name in ("price", "freight_value")),
+    )
+    with settings(spark, TINY_SKEW_LIMITS):
+        fact = build_fact(items, shop.orders(), shop.payments())
+        rows = fact.withColumn("task", F.spark_partition_id()).collect()
+    tasks = Counter(row.task for row in rows)
+    assert tasks.total() == 20_000
+    assert max(tasks.values()) < 2_500
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="same type"):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
