@@ -169,7 +169,7 @@ def typed_columns(dataset: Dataset) -> list[Column]:
 
 def with_first_finding(bound: DataFrame, dataset: Dataset, dialect: Dialect) -> DataFrame:
     """Add the `cell_index` and `cell_text` of the first thing wrong with each record, if any."""
-    return _with_finding(bound, [dataset], F.coalesce(*_checks([dataset], dialect, {})))
+    return _with_finding(bound, [dataset], F.coalesce(*_findings([dataset], dialect, {})))
 
 
 def list_findings(
@@ -179,7 +179,7 @@ def list_findings(
 
     Text columns always fit, unless `stricter_types` names a type to hold them to.
     """
-    checks = F.explode(F.array(*_checks(datasets, DELIVERED, stricter_types or {})))
+    checks = F.explode(F.array(*_findings(datasets, DELIVERED, stricter_types or {})))
     # The cells of a malformed record mean nothing, so it has that one finding only.
     counts = (F.col("cell_index") == _WHOLE_RECORD) == F.col("is_malformed")
     return _with_finding(bound, datasets, checks).where(counts)
@@ -197,7 +197,7 @@ def _with_finding(bound: DataFrame, datasets: Sequence[Dataset], index: Column)
     return bound.withColumn("cell_index", index).withColumn("cell_text", text)
 
 
-def _checks(
+def _findings(
     datasets: Sequence[Dataset], dialect: Dialect, stricter_types: Mapping[str, str]
 ) -> list[Column]:
     """One expression per check: the index of the cell if it fails, or else null.
