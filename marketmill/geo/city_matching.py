@@ -19,6 +19,7 @@ ESTABLISHED_MENTIONS = 3
 LETTERS_PER_EDIT = 5
 MAX_EDITS = 2
 
+_LONG_NAME = 1000
 _ADDRESS_BOOKS = {"customer": CUSTOMERS, "seller": SELLERS, "geolocation": GEOLOCATION}
 _ADDRESS = ["zip_code_prefix", "raw_state", "raw_city"]
 _PLACE = ["state", "name"]
@@ -130,11 +131,19 @@ def _corrections(spellings: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _with_variants(places: DataFrame) -> DataFrame:
-    """One row for the hash of the name, and one for each way to drop a letter from it."""
-    name, position = F.col("name"), F.col("position")
-    positions = F.explode(F.sequence(F.lit(0), F.length(name)))
-    shortened = F.concat(F.left(name, position), F.substr(name, position + 2))
-    return places.withColumn("position", positions).withColumn("variant", F.xxhash64(shortened))
+    """One row for the hash of the name, and one for each way to drop a letter from it.
+
+    That is quadratic in the name's length. A very long name is filed under its two ends instead,
+    one of which any single slip leaves intact; candidates are still compared whole.
+    """
+    name, end = F.col("name"), F.lit(_LONG_NAME // 4)
+    shortened = F.transform(
+        F.sequence(F.lit(0), F.length(name)),
+        lambda position: F.xxhash64(F.concat(F.left(name, position), F.substr(name, position + 2))),
+    )
+    ends = F.array(F.xxhash64(F.left(name, end)), F.xxhash64(F.right(name, end)))
+    variants = F.when(F.length(name) > _LONG_NAME, ends).otherwise(shortened)
+    return places.withColumn("variant", F.explode(variants))
 
 
 def _most_mentioned(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -116,7 +116,10 @@ def test_hubs_equal_plain_kmeans(spark, small_dir, awkward_dir, shop_dir, empty_
 def test_city_spellings_resolve_to_one_place_each(spark):
     # The places and their misspellings are made up for the test.
     known = [(1, "SP", "São Bento")] * 5 + [(2, "SP", "São Benta")] * 4 + [(3, "RJ", "Lagoa 2")] * 3
+    known += [(4, "RJ", "Lo" * 600)] * 3
     expected = {
+        (None, "RJ", "la" + "lo" * 599): ("Lo" + "lo" * 599, "RJ", "typo"),
+        (None, "RJ", "x" * 500_000): ("X" + "x" * 499_999, "RJ", "exact"),
         (1, "sp ", "SÃO  BENTO"): ("São Bento", "SP", "exact"),
         (1, "SP", "sao-bento"): ("São Bento", "SP", "spelling"),
         (1, None, "sao bento, rua 7"): ("São Bento", "SP", "address"),
