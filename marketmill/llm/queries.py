@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from marketmill.llm import secret_scan
 from marketmill.llm.byte_bpe import RankedBpe, decode_documents, encode_documents
+from marketmill.llm.chosen_path import similar_documents
 from marketmill.llm.language import identify_languages, learn_languages
 from marketmill.llm.line_quality import RULES, clean_lines
 from marketmill.llm.mixing import even_weights, schedule_sources
-from marketmill.llm.tables import read_documents, tokenizer_file
+from marketmill.llm.pii.masking import find_personal_data
+from marketmill.llm.pii.patterns import PATTERN_KINDS
+from marketmill.llm.projection_forest import similar_vectors
+from marketmill.llm.tables import read_documents, read_embeddings, tokenizer_file
 from marketmill.llm.token_store import read_token_store, write_token_store
 from marketmill.llm.tokenizing import JsonTokenizer
 from marketmill.llm.workers import list_parts, over_slices
@@ -50,6 +54,19 @@ def bpe_round_trip(
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data, with counts of what the fixed patterns find."""
+    spans = F.col("spans")
+    by_pattern = F.filter(spans, lambda span: span.by_pattern)
+    found = find_personal_data(read_documents(spark, data_dir))
+    return found.select("doc_id", *_span_summary(spans, by_pattern, PATTERN_KINDS))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, at a similarity of 0.8 on five-word shingles."""
+    return similar_documents(read_documents(spark, data_dir))
+
+
 def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets, and how many are live or widely copied examples.
 
@@ -67,7 +84,8 @@ def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("verdict") == "live").alias("n_live"),
         F.count_if(F.col("verdict") == "example").alias("n_examples"),
     )
-    summary = _span_summary(F.col("spans"), secret_scan.BASE_KINDS)
+    base = F.filter("spans", lambda span: span.kind.isin(*secret_scan.BASE_KINDS))
+    summary = _span_summary(F.col("spans"), base, secret_scan.BASE_KINDS)
     return by_document.select("doc_id", *summary, "n_live", "n_examples")
 
 
@@ -97,24 +115,28 @@ def stored_tokens(
     return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", checksum)
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and component within its label, at a cosine of 0.93."""
+    return similar_vectors(read_embeddings(spark, data_dir))
+
+
 def _crc32_of_ids(token_ids: pa.Array) -> pa.Array:
     ids, bounds = list_parts(token_ids)
     ids = ids.to_numpy().astype("<u4")
     return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)], pa.int64())
 
 
-def _span_summary(spans: Column, base_kinds: tuple[str, ...]) -> list[Column]:
-    """A count for each base kind, a digest of those spans, and all spans as `kind:start:end`."""
+def _span_summary(spans: Column, base: Column, base_kinds: tuple[str, ...]) -> list[Column]:
+    """A count for each kind of `base` span, a digest of those, and all as `kind:start:end`."""
 
-    def only(*kinds: str) -> Column:
-        return F.filter(spans, lambda span: span.kind.isin(*kinds))
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")
 
-    def listed(chosen: Column) -> Column:
-        written = F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(written, ",")
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", span.kind, span.start, span.end)
 
     return [
-        *(F.size(only(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
-        F.sha2(listed(only(*base_kinds)), 256).alias("base_sha256"),
-        listed(spans).alias("spans"),
+        *(count(kind).alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(F.array_join(F.transform(base, written), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform(spans, written), ",").alias("spans"),
     ]

@@ -13,8 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
 from marketmill.sources import filesystem
 from marketmill.workspace import new_folder
@@ -77,15 +76,10 @@ def over_slices(
     return F.arrow_udf(apply, result_type)
 
 
-def arrow_type(result_type: str) -> pa.DataType:
-    """The Arrow type in which tasks must return values of a Spark SQL type."""
-    return to_arrow_type(DataType.fromDDL(result_type))
-
-
 def map_batches(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """`mapInArrow` for functions of this package."""
     ship_package(rows.sparkSession)
