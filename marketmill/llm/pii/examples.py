@@ -91,7 +91,7 @@ _HARMLESS = (
 _ENTITY = re.compile(r"\[(\w+):([^]]*)]|([^[]+)")
 
 
-def made_up_examples(count: int = 1_500, seed: int = 0) -> list[Example]:
+def made_up_examples(count: int = 1_000, seed: int = 0) -> list[Example]:
     """Texts with their spans. About a third hold no personal data."""
     chance = random.Random(seed)
     return [_Writer(chance).example() for _ in range(count)]

@@ -56,12 +56,11 @@ CORE = re.compile(r"[^\W_](?:.*[^\W_])?", re.DOTALL)
 _DIGIT = re.compile(r"\d")
 _IGNORED_IN_KEY = re.compile(r"['’]s$|[\W_]")
 
-# A feature is a property of the word so many places away. Each has a range of _VALUES weights.
-_NEIGHBOURS = {"cue": range(-4, 3), "shape": range(-2, 3), "ending": range(-2, 1)}
+# Most features are a property of the word so many places away. Each has _VALUES weights.
+_NEIGHBOURS = {"cue": range(3), "shape": range(-2, 3), "ending": range(-1, 1)}
 _VALUES = 128
-_BEYOND_TEXT = _VALUES - 1
 N_FEATURES = (sum(map(len, _NEIGHBOURS.values())) + 2) * _VALUES
-_CUE_REACH = 3
+_CUE_REACH = 4
 
 
 class Nodes(NamedTuple):
@@ -73,44 +72,66 @@ class Nodes(NamedTuple):
 
 
 def build_graph(texts: pa.Array) -> Nodes:
-    """Chain edges join adjacent nodes, and skip edges the mentions of one word in one text."""
-    pieces = pc.ascii_split_whitespace(texts)
-    is_word = pc.not_equal(pieces.flatten(), "")
-    owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
-    words = pieces.flatten().filter(is_word).dictionary_encode()
-    described = np.array([_describe(word) for word in words.dictionary.to_pylist()], np.int64)
-    shape, cue, ending, key = described.reshape(-1, 4).T
-    types = words.indices.to_numpy()
-    nodes = np.flatnonzero((shape >= _TITLE)[types])
-    places = nodes - np.searchsorted(owners, owners[nodes])
-
-    def nearby(values: np.ndarray, offset: int) -> np.ndarray:
-        at = np.clip(nodes + offset, 0, len(types) - 1)
-        within_text = (at == nodes + offset) & (owners[at] == owners[nodes])
-        return np.where(within_text, values[types[at]], _BEYOND_TEXT)
-
-    properties = {"cue": cue, "shape": shape, "ending": ending}
-    seen = {
-        (name, offset): nearby(properties[name], offset)
-        for name, offsets in _NEIGHBOURS.items()
-        for offset in offsets
-    }
-    mentions = key[types] + owners
-    in_lower_case = pc.index_in(mentions[(shape == _LOWER)[types]], pa.array(mentions[nodes]))
-    first_mention = pc.index_in(mentions[nodes], pa.array(mentions[nodes])).to_numpy()
-    is_common_word = np.isin(first_mention, in_lower_case.drop_null().to_numpy())
-    cue_and_its_ending = nearby(cue * (len(_ENDINGS) + 1) + ending, -1)
-    features = np.stack([*seen.values(), cue_and_its_ending, is_common_word])
+    """Chain edges join adjacent nodes, and skip edges the mentions of one word in one text.
+
+    Each comes in two kinds: with punctuation in between or not, and introduced by a cue or not.
+    """
+    words = _Words(texts)
+    owners = words.owners[words.nodes]
+    announcement = _announcements(words)
+    first_mention, is_common = words.mentions()
+    nearby = (words.nearby(name, step) for name, steps in _NEIGHBOURS.items() for step in steps)
+    features = np.stack([*nearby, announcement, is_common])
     features += _VALUES * np.arange(len(features))[:, None]
 
-    cues_before = np.stack([seen["cue", -step] for step in range(1, _CUE_REACH + 1)])
-    is_cued = ((cues_before > 0) & (cues_before != _BEYOND_TEXT)).any(axis=0)
-    left = np.flatnonzero((np.diff(nodes) == 1) & (np.diff(owners[nodes]) == 0))
-    chain, is_unbroken = np.stack([left, left + 1]), seen["ending", 0][left] == 0
-    skips = _skip_edges(first_mention, is_cued)
-    is_announced = is_cued[skips[0]] & ~is_common_word[skips[0]]
-    edges = [chain[:, is_unbroken], chain[:, ~is_unbroken], skips[:, is_announced], skips[:, ~is_announced]]
-    return Nodes(TokenGraph(features, edges), owners[nodes], places)
+    left = np.flatnonzero((np.diff(words.nodes) == 1) & (np.diff(owners) == 0))
+    chain, is_unbroken = np.stack([left, left + 1]), words.nearby("ending", 0)[left] == 0
+    skips = _skip_edges(first_mention, announcement > 0)
+    is_cued = (announcement[skips[0]] > 0) & ~is_common[skips[0]]
+    edges = [chain[:, is_unbroken], chain[:, ~is_unbroken], skips[:, is_cued], skips[:, ~is_cued]]
+    places = words.nodes - np.searchsorted(words.owners, owners)
+    return Nodes(TokenGraph(features, edges), owners, places)
+
+
+class _Words:
+    """All words of some texts, in order. Each distinct word is described only once."""
+
+    def __init__(self, texts: pa.Array):
+        pieces = pc.ascii_split_whitespace(texts)
+        is_word = pc.not_equal(pieces.flatten(), "")
+        words = pieces.flatten().filter(is_word).dictionary_encode()
+        described = np.array([_describe(word) for word in words.dictionary.to_pylist()], np.int64)
+        self._properties = dict(zip(("shape", "cue", "ending", "key"), described.reshape(-1, 4).T))
+        self._types = words.indices.to_numpy()
+        self._shapes = self._properties["shape"][self._types]
+        self.owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+        self.nodes = np.flatnonzero(self._shapes >= _TITLE)
+
+    def nearby(self, name: str, step: int) -> np.ndarray:
+        """A property of the word `step` places after each node; 0 beyond the node's text."""
+        at = np.clip(self.nodes + step, 0, len(self._types) - 1)
+        within_text = (at == self.nodes + step) & (self.owners[at] == self.owners[self.nodes])
+        return self._properties[name][self._types[at]] * within_text
+
+    def mentions(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's first like it in its text, and whether the text also has it in lower case."""
+        keys = self._properties["key"][self._types] + self.owners
+        of_nodes = pa.array(keys[self.nodes])
+        first_mention = pc.index_in(of_nodes, of_nodes).to_numpy()
+        in_lower_case = pc.index_in(keys[self._shapes == _LOWER], of_nodes).drop_null()
+        return first_mention, np.isin(first_mention, in_lower_case.to_numpy())
+
+
+def _announcements(words: _Words) -> np.ndarray:
+    """The nearest cue before each node, the plain words in between, and whether a stop is too."""
+    found = plain_words = stopped = np.zeros(len(words.nodes), np.int64)
+    for step in range(-1, -_CUE_REACH - 1, -1):
+        cue = words.nearby("cue", step)
+        stopped = stopped | (words.nearby("ending", step) == _ENDINGS["."])
+        code = (cue * _CUE_REACH + plain_words) * 2 + stopped
+        found = np.where((found == 0) & (cue > 0), code, found)
+        plain_words = plain_words + (words.nearby("shape", step) < _TITLE)
+    return found
 
 
 def _skip_edges(words: np.ndarray, is_cued: np.ndarray) -> np.ndarray:
