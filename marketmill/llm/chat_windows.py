@@ -109,18 +109,17 @@ def read_back(windows: DataFrame) -> DataFrame:
 
 def _place_turns(turns: DataFrame, tokenizer: ByteTokenizer, look_ahead: int) -> DataFrame:
     """Each turn's place, its tokens, their prefix sum, and the tokens of the turns just ahead."""
-    role = F.coalesce("role", F.lit(""))
-    body = template.turn_body(role, F.coalesce("text", F.lit("")))
-    tokens = F.size(encoder(turns.sparkSession, tokenizer)("body")) + template.CONTROL_TOKENS
+    body = template.turn_body(F.col("role"), F.col("text"))
+    tokens = F.size(encoder(turns.sparkSession, tokenizer)(body)) + template.CONTROL_TOKENS
     # As a struct, a null id is a key like any other.
     conversation = F.struct(F.col("conv_id").cast("bigint").alias("id")).alias("conversation")
-    bodies = turns.select(conversation, "turn", role.alias("role"), body.alias("body"))
-    counted = materialize(bodies.withColumn("tokens", tokens))
-    ordered = balanced_window(counted, ["conversation"], ["turn", "role", "body"])
+    filled = turns.select(conversation, "turn", "role", "text").fillna("", ["role", "text"])
+    counted = materialize(filled.withColumn("tokens", tokens))
+    ordered = balanced_window(counted, ["conversation"], ["turn", "role", "text"])
     place = ordered.row_number()
     ahead = [ordered.lead("tokens", step) for step in range(1, look_ahead + 1)]
     return ordered.select(
-        *("conversation", "body", "tokens", place.alias("place")),
+        *("conversation", body.alias("body"), "tokens", place.alias("place")),
         ((place == 1) & (F.col("role") == "system")).alias("is_system"),
         (F.col("role") == "assistant").alias("is_target"),
         ordered.sums(F.col("tokens")).running.alias("through"),
@@ -137,13 +136,14 @@ def _seats(placed: DataFrame, budget: WindowBudget) -> DataFrame:
     def window_of(start: Column, end: Column) -> Column:
         frame = F.floor(F.greatest(end - 1 - overlap, F.lit(0)) / stride)
         # A turn that starts before its frame is too long for it, and gets a window to itself.
-        return 2 * frame + (start >= frame * stride).cast("int")
+        return F.when(end.isNotNull(), 2 * frame + (start >= frame * stride).cast("int"))
 
     end = F.col("through") - F.col("system_tokens")
     start = F.greatest(end - F.col("tokens"), F.lit(0))
     windows, reached = [window_of(start, end)], end
     for step in range(budget.history_turns):
-        windows.append(window_of(reached, reached := reached + F.col("ahead")[step]))
+        windows.append(window_of(reached, reached + F.col("ahead")[step]))
+        reached += F.col("ahead")[step]
     wanted = F.array_distinct(F.array_compact(F.array(*windows)))
     wanted = F.when(F.col("is_system"), F.array(windows[0])).otherwise(wanted)
     return placed.select(
