@@ -20,7 +20,7 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from marketmill.llm.tokenizing import ByteTokenizer, encoder
+from marketmill.llm.tokenizing import TOKEN_IDS, ByteTokenizer, encoder
 from marketmill.llm.workers import list_parts, over_slices
 
 # The usual split pattern of byte-level vocabularies. No merge crosses two of its matches.
@@ -55,8 +55,9 @@ class RankedBpe(ByteTokenizer):
         lines = map(bytes.split, Path(path).read_bytes().strip().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [list(chain(*map(self._merge, _PRE_TOKEN.findall(text)))) for text in texts]
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        pre_tokens = map(_PRE_TOKEN.findall, words.to_pylist())
+        return pa.array([list(chain(*map(self._merge, each))) for each in pre_tokens], TOKEN_IDS)
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for; null if it holds an unknown or null id."""

@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -36,8 +37,8 @@ class ByteTokenizer(ABC):
         self._forget()
 
     @abstractmethod
-    def encode_each(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text, without the cache."""
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of a few thousand words, without the cache."""
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text. A null text has none."""
@@ -49,11 +50,14 @@ class ByteTokenizer(ABC):
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Probing the few words of the slice with the many of the cache hashes the smaller side.
+        hits = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[hits.drop_null()] = pc.indices_nonzero(hits.is_valid())
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         new_ids = [
-            pa.array(self.encode_each(new.slice(first, _WORDS_PER_CALL).to_pylist()), TOKEN_IDS)
+            self.encode_words(new.slice(first, _WORDS_PER_CALL))
             for first in range(0, len(new), _WORDS_PER_CALL)
         ]
         self._words = pa.concat_arrays([self._words, new])
@@ -76,8 +80,10 @@ class JsonTokenizer(ByteTokenizer):
         settings = json.loads(self._definition)
         splitter = settings.get("pre_tokenizer") or {}
         splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if not splits_words or splitter.get("add_prefix_space") or settings.get("normalizer"):
-            raise ValueError(f"{path} is not a byte-level tokenizer that leaves text unchanged")
+        alters_text = splitter.get("add_prefix_space") or settings.get("normalizer")
+        has_phrases = not all(token["special"] for token in settings.get("added_tokens", []))
+        if not splits_words or alters_text or has_phrases:
+            raise ValueError(f"{path} is not a plain byte-level tokenizer")
 
     @cached_property
     def _tokenizer(self) -> tokenizers.Tokenizer:
@@ -87,9 +93,26 @@ class JsonTokenizer(ByteTokenizer):
         tokenizer.no_padding()
         return tokenizer
 
-    def encode_each(self, texts: list[str]) -> list[list[int]]:
-        # The batch call would start a thread per core in every task.
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        """A byte-level token is written with one character for each of its bytes."""
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        return sizes
+
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A call costs as much as a word, so words are joined and their ids parted by size."""
+        may_follow = pc.match_substring_regex(words, r"^ [\pL\pN\pP]")
+        cuts = [0, *np.flatnonzero(pc.invert(may_follow)), len(words)]
+        listed = words.to_pylist()
+        passages = ("".join(listed[low:high]) for low, high in pairwise(cuts))
+        # One passage at a time keeps the library on one core.
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([each])[0].ids for each in passages), np.int32)
+        word_ends = np.cumsum(pc.binary_length(words).to_numpy())
+        ends = np.searchsorted(np.cumsum(self._token_sizes[ids]), word_ends, side="right")
+        return pa.ListArray.from_arrays(np.concatenate([[0], ends]), ids)
 
 
 def encoder(spark: SparkSession, tokenizer: ByteTokenizer) -> Callable[[Column | str], Column]:
