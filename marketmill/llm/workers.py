@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,39 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketmill.sources import filesystem
-from marketmill.workspace import new_folder
+from marketmill.shipping import ship_package
 
 # What a task works on at a time: so many bytes of text or list elements, in so many rows.
 SLICE_SIZE = 2 << 20
 SLICE_ROWS = 2_000
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_ARCHIVE = "marketmill-tasks.zip"
-_shipping = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this package, through the shared folder. Done once per application."""
-    with _shipping:
-        shipped = any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles)
-        # A package that is no folder came in an archive, which spark-submit has already sent.
-        if shipped or not _PACKAGE.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-        path = filesystem.qualified(spark, f"{new_folder(spark, 'code')}/{_ARCHIVE}")
-        files, location = filesystem.locate(spark, path)
-        stream = files.create(location)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
-        files.deleteOnExit(location.getParent())
-        spark.sparkContext.addPyFile(path)
-
 
 def bounded_slices(values: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of texts or lists, each within `SLICE_SIZE` or else a single row."""
