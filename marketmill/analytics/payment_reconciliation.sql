@@ -5,9 +5,11 @@ SELECT order_id, item_cents, paid_cents, paid_cents - item_cents AS difference_c
             WHEN paid_cents = item_cents THEN 'matched'
             WHEN paid_cents > item_cents THEN 'overpaid'
             ELSE 'underpaid' END AS outcome
-FROM (SELECT order_id, sum(coalesce(round(price * 100), 0)
-                           + coalesce(round(freight_value * 100), 0))::BIGINT AS item_cents
+FROM (SELECT order_id,
+             (100 * sum(coalesce(price::VARCHAR::DECIMAL(28, 2), 0)
+                        + coalesce(freight_value::VARCHAR::DECIMAL(28, 2), 0)))::BIGINT AS item_cents
       FROM raw_order_items GROUP BY ALL)
-FULL JOIN (SELECT order_id, sum(coalesce(round(payment_value * 100), 0))::BIGINT AS paid_cents
+FULL JOIN (SELECT order_id,
+                  (100 * sum(coalesce(payment_value::VARCHAR::DECIMAL(28, 2), 0)))::BIGINT AS paid_cents
            FROM raw_order_payments GROUP BY ALL) USING (order_id)
 WHERE order_id IS NOT NULL

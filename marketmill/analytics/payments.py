@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmill.datasets import PURCHASED_AT
-from marketmill.functions.numbers import cents, sum_or_zero
+from marketmill.functions.numbers import cents, sum_or_zero, sums
 from marketmill.functions.times import month_start
 from marketmill.marketplace import Marketplace
 from marketmill.operators.joins import lookup
@@ -16,6 +16,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each order cost against what was paid, in cents, even if only one side knows it.
 
     Items and payments are stacked and summed in one shuffle, so neither multiplies the other.
+    A figure too large for a bigint is null, and the outcome is right all the same.
     """
     shop = Marketplace(spark, data_dir)
     cost = _cents_or_zero("price") + _cents_or_zero("freight_value")
@@ -30,13 +31,15 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(difference < 0, "underpaid")
         .otherwise("matched")
     )
-    return (
+    totals = (
         items.unionByName(payments, allowMissingColumns=True)
         .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.sum("item_cents").alias("item_cents"), F.sum("paid_cents").alias("paid_cents"))
+        .agg(*sums("item_cents", "paid_cents"))
         .withColumns({"difference_cents": difference, "outcome": outcome})
     )
+    figures = ("item_cents", "paid_cents", "difference_cents")
+    return totals.withColumns({name: F.col(name).try_cast("bigint") for name in figures})
 
 
 def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmill.datasets import PURCHASED_AT
-from marketmill.functions.numbers import cents, sum_or_zero, sums
+from marketmill.functions.numbers import cents, from_cents, sum_or_zero, sums
 from marketmill.functions.times import is_weekend, month_start, reporting_periods
 from marketmill.marketplace import CATEGORY, SHOPPER, Marketplace
 from marketmill.operators.dedup import keep_top
@@ -92,8 +92,8 @@ def top_products_per_category(spark: SparkSession, data_dir: str, places: int =
         "place",
         "product_id",
         "item_count",
-        (F.col("cents") / 100).alias("revenue"),
-        (F.col("cents") / F.col("category_cents")).alias("category_share"),
+        from_cents("cents").alias("revenue"),
+        (F.col("cents").cast("double") / F.col("category_cents")).alias("category_share"),
     )
 
 
@@ -103,13 +103,12 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     ranking = chunked_window(products, [], [F.desc("cents"), "product_id"])
     revenue = ranking.sums(F.col("cents"))
     # Compared as whole numbers, so that a product exactly on a boundary is classed exactly.
-    before = (revenue.running - F.col("cents")).cast("decimal(20)") * 100
-    total = revenue.total.cast("decimal(20)")
+    before, total = (revenue.running - F.col("cents")) * 100, revenue.total
     return ranking.select(
         "product_id",
-        (F.col("cents") / 100).alias("revenue"),
+        from_cents("cents").alias("revenue"),
         ranking.row_number().alias("place"),
-        (revenue.running / revenue.total).alias("cumulative_share"),
+        (revenue.running.cast("double") / total).alias("cumulative_share"),
         F.when(before < total * CLASS_A_PERCENT, "A")
         .when(before < total * CLASS_B_PERCENT, "B")
         .otherwise("C")

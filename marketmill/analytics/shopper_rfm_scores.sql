@@ -7,7 +7,8 @@ SELECT *,
 FROM (
     SELECT customer_unique_id,
            (max(max(purchased::DATE)) OVER () - max(purchased::DATE))::INT AS recency_days,
-           count(DISTINCT order_id) AS order_count, sum(round(price * 100)::BIGINT) / 100 AS spend
+           count(DISTINCT order_id) AS order_count,
+           sum((price::VARCHAR::DECIMAL(28, 2) * 100)::BIGINT) / 100 AS spend
     FROM raw_order_items JOIN timed_orders USING (order_id) JOIN shop_customers USING (customer_id)
     WHERE price >= 0 AND purchased IS NOT NULL AND customer_unique_id IS NOT NULL
     GROUP BY customer_unique_id

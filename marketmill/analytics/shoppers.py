@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmill.datasets import PURCHASED_AT
-from marketmill.functions.numbers import cents
+from marketmill.functions.numbers import cents, from_cents
 from marketmill.functions.times import month_start, months_apart
 from marketmill.marketplace import SHOPPER, Marketplace
 from marketmill.operators.ordering import chunked_window
@@ -57,12 +57,12 @@ def shopper_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     steps = {row.measure: row for row in _score_steps(shoppers).collect()}
-    latest_day = steps["last_day"].highest if steps else None
+    latest_day = int(steps["last_day"].highest) if steps else None
     return shoppers.select(
         SHOPPER,
         (F.lit(latest_day) - F.col("last_day")).alias("recency_days"),
         "order_count",
-        (F.col("cents") / 100).alias("spend"),
+        from_cents("cents").alias("spend"),
         *(
             _score(measure, steps.get(measure)).alias(score)
             for score, measure in _SCORED_MEASURES.items()

@@ -28,8 +28,17 @@ def two_places(value: Column) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """Whole cents, halves away from zero. Sums of cents are exact, so equal sums tie."""
-    return F.signum(amount).cast("bigint") * F.floor(F.abs(amount) * 100 + 0.5)
+    """Whole cents of the amount as it is written in decimals, halves away from zero.
+
+    Sums of cents are exact, so equal sums tie. As decimals they have room for 38 digits. An amount
+    of 10^26 or more is no sum of money, and counts as null.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return (amount.try_cast("decimal(28, 2)") * 100).cast("decimal(28)")
+
+
+def from_cents(total: str) -> Column:
+    return F.col(total).cast("double") / 100
 
 
 def sum_or_zero(value: Column | str) -> Column:

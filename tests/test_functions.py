@@ -31,8 +31,9 @@ def test_two_places_agrees_with_numpy(spark):
 
 
 def test_cents_take_halves_away_from_zero(spark):
-    amounts = [0.125, -0.125, 19.99, 0.004, None]
-    assert evaluate(spark, numbers.cents, "double", amounts) == [13, -13, 1999, 0, None]
+    expected = {0.125: 13, -0.125: -13, 19.99: 1999, 0.004: 0, None: None, -1.005: -101, 1e20: 10**22}
+    expected |= {(10 * cents + 5) / 1000: cents + 1 for cents in range(20_000)}
+    assert evaluate(spark, numbers.cents, "double", expected) == list(expected.values())
 
 
 def test_snake_case_touches_only_plain_spaces(spark):
