@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketmill.marketplace import Marketplace
 from marketmill.operators.components import connected_components
-from marketmill.operators.cooccurrence import frequent_pairs
+from marketmill.operators.cooccurrence import frequent_links, frequent_pairs
 from marketmill.operators.joins import lookup
 from marketmill.workspace import materialize
 
@@ -39,7 +39,7 @@ def product_purchase_groups(
     A group is named after its first product; a product without links is a group of its own.
     """
     members = _order_contents(spark, data_dir)
-    linked = connected_components(frequent_pairs(members, min_orders), "item_a", "item_b")
+    linked = connected_components(frequent_links(members, min_orders), "item_a", "item_b")
     groups = lookup(linked, linked.groupBy("component").count(), "component")
     products = members.select(F.col("item").alias("node")).distinct()
     return products.join(groups, "node", "left").select(

@@ -217,3 +217,20 @@ CSV_RECORDS = Dataset(
     "csv_records",
     {"record_id": BIGINT, "export_id": BIGINT, "dataset": STRING, "record_text": STRING},
 )
+
+# Delivery addresses as shoppers typed them.
+DELIVERY_ADDRESSES = Dataset(
+    "delivery_addresses",
+    {
+        "address_id": BIGINT,
+        "address_zip_code_prefix": BIGINT,
+        "address_city": STRING,
+        "address_state": STRING,
+    },
+)
+
+# Answers to the after-sale survey.
+SURVEY_COMMENTS = Dataset(
+    "survey_comments",
+    {"comment_id": BIGINT, "order_id": STRING, "survey_score": BIGINT, "comment_text": STRING},
+)

@@ -18,6 +18,7 @@ from marketmill.workspace import materialize
 # A basket with more candidate items than this is paired in tiles, by several tasks.
 TILE_ITEMS = 256
 _PAIR = ["item_a", "item_b"]
+_TILE = ["basket", "tile_a", "tile_b"]
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -25,11 +26,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_items: int = TILE_
 
     `members` holds distinct, non-null rows of `basket` and `item`, and is read more than once.
     """
-    if min_baskets < 2:
-        raise ValueError("min_baskets must be at least 2")
-    frequent_items = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    members = materialize(_shared_baskets(lookup(members, frequent_items, "item", "left_semi")))
-
+    members = _pairable(members, min_baskets)
     rank = F.struct("size", "basket")
     largest = keep_top(members, ["item"], [rank.desc()], min_baskets - 1)
     sat_out = materialize(
@@ -41,6 +38,30 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_items: int = TILE_
     return pairs.where(F.col("baskets") >= min_baskets)
 
 
+def frequent_links(members: DataFrame, min_baskets: int) -> DataFrame:
+    """Rows of item_a and item_b that connect exactly the items that `frequent_pairs` connects.
+
+    Items that are in the very same baskets are linked to the first of them, which alone is paired
+    with others. So a repeated bulk order gives a star of links instead of every pair.
+    """
+    members = _pairable(members, min_baskets)
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in range(2)))
+    items = members.groupBy("item").agg(fingerprint.alias("baskets"), F.count("*").alias("count"))
+    items = items.where(F.col("count") >= min_baskets)
+    firsts = items.groupBy("baskets").agg(F.min("item").alias("first"))
+    twins = materialize(lookup(items, firsts, "baskets").select("first", "item"))
+    distinct = lookup(members, twins.where("item = first"), "item", "left_semi")
+    pairs = frequent_pairs(materialize(distinct), min_baskets).select(*_PAIR)
+    return pairs.unionByName(twins.where("item != first").toDF(*_PAIR))
+
+
+def _pairable(members: DataFrame, min_baskets: int) -> DataFrame:
+    if min_baskets < 2:
+        raise ValueError("min_baskets must be at least 2")
+    frequent_items = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    return materialize(_shared_baskets(lookup(members, frequent_items, "item", "left_semi")))
+
+
 def _shared_baskets(members: DataFrame) -> DataFrame:
     """The members of baskets that hold at least two, with the basket's `size`."""
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
@@ -51,9 +72,12 @@ def _count_pairs(members: DataFrame, tile_items: int) -> DataFrame:
     tiles = F.ceil(F.col("size") / tile_items)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     own_tile = F.pmod(F.xxhash64("item"), tiles)
-    firsts = members.select("basket", every_tile.alias("tile"), F.col("item").alias("item_a"))
-    seconds = members.select("basket", own_tile.alias("tile"), F.col("item").alias("item_b"))
-    pairs = firsts.join(seconds, ["basket", "tile"]).where(F.col("item_a") < F.col("item_b"))
+    firsts = members.select("basket", own_tile, every_tile, "item").toDF(*_TILE, "item_a")
+    seconds = members.select("basket", every_tile, own_tile, "item").toDF(*_TILE, "item_b")
+    # The tiles are far smaller than their pairs. Left to itself, Spark would join them in one task.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts, seconds = (side.repartition(tasks, *_TILE) for side in (firsts, seconds))
+    pairs = firsts.hint("merge").join(seconds, _TILE).where(F.col("item_a") < F.col("item_b"))
     return pairs.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
 
 

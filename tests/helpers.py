@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,10 +11,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmill.datasets import CSV_RECORDS, DATASETS, ORDER_UPDATES, Dataset
+from marketmill.datasets import (
+    CSV_RECORDS,
+    DATASETS,
+    DELIVERY_ADDRESSES,
+    ORDER_UPDATES,
+    SURVEY_COMMENTS,
+    Dataset,
+)
 from marketmill.sources.tables import table_path
 
-ALL_TABLES = (*DATASETS, ORDER_UPDATES, CSV_RECORDS)
+ALL_TABLES = (*DATASETS, ORDER_UPDATES, CSV_RECORDS, DELIVERY_ADDRESSES, SURVEY_COMMENTS)
 MANY_SMALL_PARTITIONS = {
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -89,6 +96,16 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's own figures for each stage that `action` ran. Nothing else may run meanwhile."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stage_ids = range(first, context.dagScheduler().nextStageId())
+    return [context.statusStore().lastStageAttempt(stage_id) for stage_id in stage_ids]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

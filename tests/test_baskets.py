@@ -7,9 +7,9 @@ from itertools import combinations, pairwise
 import pytest
 
 from marketmill.operators.components import connected_components
-from marketmill.operators.cooccurrence import frequent_pairs
+from marketmill.operators.cooccurrence import frequent_links, frequent_pairs
 from marketmill.workspace import small_frame
-from tests.helpers import as_set
+from tests.helpers import as_set, stages_of
 
 
 @pytest.mark.parametrize("min_baskets", [2, 3, 5])
@@ -19,8 +19,27 @@ def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets):
     baskets += [chance.sample(range(40), 25) for _ in range(4)]
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    pairs = frequent_pairs(small_frame(spark, members, "basket int, item int"), min_baskets, 4)
+    members = small_frame(spark, members, "basket int, item int")
+    pairs = frequent_pairs(members, min_baskets, 4)
     assert as_set(pairs) == {(*pair, n) for pair, n in counts.items() if n >= min_baskets}
+    by_pairs, by_links = (
+        as_set(connected_components(edges, "item_a", "item_b"))
+        for edges in (pairs, frequent_links(members, min_baskets))
+    )
+    assert by_links == by_pairs
+
+
+def test_repeated_bulk_orders_are_paired_by_many_tasks_and_linked_as_a_star(spark):
+    members = spark.range(1_000).selectExpr("explode(array(1, 2, 3)) AS basket", "id AS item")
+    stages = stages_of(spark, frequent_pairs(members, 3).count)
+    pairing = next(stage for stage in stages if stage.shuffleWriteRecords() == 499_500)
+    assert pairing.numTasks() == 8
+    assert as_set(frequent_links(members, 3)) == {(0, item) for item in range(1, 1_000)}
+
+
+def test_items_that_are_otherwise_bought_alone_are_not_twins(spark):
+    members = [(0, "a"), (0, "b"), (1, "a"), (2, "a"), (3, "b"), (4, "b")]
+    assert frequent_links(small_frame(spark, members, "basket int, item string"), 3).isEmpty()
 
 
 def test_bulk_orders_are_counted_without_being_paired_up(spark):
