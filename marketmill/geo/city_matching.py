@@ -1,30 +1,36 @@
-"""Resolving the many ways a city is written to one place each."""
+"""Resolving the many ways a city is written to one place each.
+
+A text is cut into parts at commas, slashes and spaced dashes, since a street or a state may stand
+before or after the city. Every part is held against the place that leads its zip prefix, and
+against the established places of its state that are spelt nearly alike. The closest one wins.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.datasets import CUSTOMERS, GEOLOCATION, SELLERS
+from marketmill.datasets import CUSTOMERS, DELIVERY_ADDRESSES, GEOLOCATION, SELLERS
 from marketmill.functions.text import fold_case, squeeze_spaces, strip_accents, title_case
 from marketmill.marketplace import Marketplace
 from marketmill.operators.dedup import keep_first
+from marketmill.operators.fuzzy import near_candidates
 from marketmill.operators.joins import lookup
 from marketmill.operators.unions import union_all
 from marketmill.workspace import materialize
 
 # A name that leads some zip prefix with this many mentions is a real place, never a misspelling.
 ESTABLISHED_MENTIONS = 3
-# A name may have one wrong letter in this many, and two at most.
-LETTERS_PER_EDIT = 5
-MAX_EDITS = 2
+# A name may have one slip in this many letters, and so many edits in all. Two swapped letters are
+# one slip but two edits. A zip prefix that points to the place allows for more.
+LETTERS_PER_SLIP, MAX_EDITS = 5, 3
+LETTERS_PER_SLIP_IN_ZIP, MAX_EDITS_IN_ZIP = 3, 6
 
-_LONG_NAME = 1000
 _ADDRESS_BOOKS = {"customer": CUSTOMERS, "seller": SELLERS, "geolocation": GEOLOCATION}
 _ADDRESS = ["zip_code_prefix", "raw_state", "raw_city"]
 _PLACE = ["state", "name"]
-# What follows a comma, a slash or a spaced dash is a street or a state, not part of the name.
-_ADDRESS_TAIL = r"(?s)(?:[,/]|\s-\s).*"
+_PART_BREAK = r"[,/]|\s-\s"
+_ANY_STATE = ""
 
 
 def city_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,118 +38,141 @@ def city_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It covers customers, sellers and location points. `mentions` counts the rows written that way,
     and `match_kind` tells what had to be overlooked: exact (nothing but case and spacing),
-    spelling (accents or punctuation), address (trailing text), typo, or unresolved if the text
-    holds no name.
+    spelling (accents or punctuation), address (other text around it) or typo. A name that is no
+    established place is unconfirmed, and a text that holds no name is unresolved.
+    """
+    return match_cities(_address_books(Marketplace(spark, data_dir)))
+
+
+def delivery_address_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard `city` and `state` of every hand-typed delivery address, with its match_kind.
+
+    The places come from the other tables, so a slip that many shoppers make establishes nothing.
     """
     shop = Marketplace(spark, data_dir)
-    addresses = union_all(
-        shop.raw(dataset).select(f"{role}_zip_code_prefix", f"{role}_state", f"{role}_city")
-        .toDF(*_ADDRESS)
-        for role, dataset in _ADDRESS_BOOKS.items()
-    )
-    return match_cities(addresses)
+    typed = shop.raw(DELIVERY_ADDRESSES)
+    typed = typed.select("address_id", *_address_columns("address")).toDF("address_id", *_ADDRESS)
+    matches = match_cities(typed, _address_books(shop))
+    keyed = (rows.withColumn("address", F.struct(*_ADDRESS)) for rows in (typed, matches))
+    resolved = lookup(*keyed, "address", "left").select("address_id", "city", "state", "match_kind")
+    return resolved.fillna({"match_kind": "unresolved"})
 
 
-def match_cities(addresses: DataFrame) -> DataFrame:
-    """The lookup for rows of zip_code_prefix, raw_state and raw_city."""
-    counted = addresses.where(F.col("raw_city").isNotNull()).groupBy(*_ADDRESS)
-    spellings = materialize(_normalise(counted.agg(F.count("*").alias("mentions"))))
-    leaders = materialize(_zip_leaders(spellings))
-    spellings = lookup(spellings, leaders, "zip_code_prefix", "left").withColumn(
-        "state", F.coalesce("state", "leader_state", F.lit(""))
-    )
+def match_cities(addresses: DataFrame, trusted: DataFrame | None = None) -> DataFrame:
+    """The lookup for rows of zip_code_prefix, raw_state and raw_city.
 
-    corrections = _corrections(spellings, leaders)
-    resolved = materialize(
-        lookup(spellings, corrections, _PLACE, "left").withColumn(
-            "name", F.coalesce("correction", "name")
-        )
-    )
-    standard = _most_mentioned(resolved.where(F.col("name") != ""), _PLACE, ["written"])
+    The places are those of the `trusted` addresses, or else those of the addresses themselves.
+    """
+    parts = materialize(_parts(addresses))
+    evidence = (parts if trusted is None else materialize(_parts(trusted))).where("name != ''")
+    leaders = materialize(_zip_leaders(evidence))
+    state = F.coalesce("state", "leader_state", F.lit(_ANY_STATE))
+    parts = lookup(parts, leaders, "zip_code_prefix", "left").withColumn("state", state)
+    resolved = materialize(_best_readings(materialize(parts), leaders))
+
+    unconfirmed = resolved.where("NOT is_known AND name != ''").select(*evidence.columns)
+    standard = _most_mentioned(evidence.unionByName(unconfirmed), _PLACE, ["written"])
     standard = standard.select(*_PLACE, F.col("written").alias("city"))
     match_kind = (
         F.when(F.col("city").isNull(), "unresolved")
-        .when(F.col("edits") > 0, "typo")
-        .when(F.col("has_tail") | F.col("correction").isNotNull(), "address")
+        .when(~F.col("is_known"), "unconfirmed")
+        .when(F.col("slips") > 0, "typo")
+        .when(F.col("has_other_text"), "address")
         .when(F.col("written") != F.col("city"), "spelling")
         .otherwise("exact")
     )
     return lookup(resolved, standard, _PLACE, "left").select(
-        *_ADDRESS,
+        "address.*",
         "city",
-        F.nullif("state", F.lit("")).alias("state"),
+        F.nullif("state", F.lit(_ANY_STATE)).alias("state"),
         match_kind.alias("match_kind"),
         "mentions",
     )
 
 
-def _normalise(spellings: DataFrame) -> DataFrame:
-    """Add the tidied text as `written`, and as `name` only its unaccented letters and digits."""
-    written = title_case(squeeze_spaces(F.regexp_replace("raw_city", _ADDRESS_TAIL, "")))
-    plain = strip_accents(fold_case(F.col("written")))
-    return spellings.withColumn("written", written).withColumns(
-        {
-            "name": F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")),
-            "state": F.nullif(F.upper(F.trim("raw_state")), F.lit("")),
-            "has_tail": F.col("raw_city").rlike(_ADDRESS_TAIL),
-        }
-    )
-
+def _address_columns(role: str) -> list[str]:
+    return [f"{role}_zip_code_prefix", f"{role}_state", f"{role}_city"]
 
-def _zip_leaders(spellings: DataFrame) -> DataFrame:
-    """The place that each zip prefix is most often said to be in."""
-    complete = spellings.dropna(subset=["zip_code_prefix", "state"]).where(F.col("name") != "")
-    leaders = _most_mentioned(complete, ["zip_code_prefix"], _PLACE)
-    return leaders.withColumnsRenamed({name: f"leader_{name}" for name in [*_PLACE, "mentions"]})
 
+def _address_books(shop: Marketplace) -> DataFrame:
+    return union_all(
+        shop.raw(dataset).select(*_address_columns(role)).toDF(*_ADDRESS)
+        for role, dataset in _ADDRESS_BOOKS.items()
+    )
 
-def _corrections(spellings: DataFrame, leaders: DataFrame) -> DataFrame:
-    """For each doubtful name, the established one in its state that it stands for, if any.
 
-    Names are never compared in pairs. A name meets only its zip's leader, and the best-known
-    place that reads the same once a letter is dropped from either.
-    """
-    established = (
-        leaders.where(F.col("leader_mentions") >= ESTABLISHED_MENTIONS)
-        .groupBy(F.col("leader_state").alias("state"), F.col("leader_name").alias("name"))
-        .agg(F.sum("leader_mentions").alias("mentions"))
+def _parts(addresses: DataFrame) -> DataFrame:
+    """Each part of each distinct `address`: tidied as `written`, and unaccented as `name`."""
+    counted = addresses.dropna(subset="raw_city").groupBy(*_ADDRESS).count()
+    parts = counted.select(
+        F.struct(*_ADDRESS).alias("address"),
+        "zip_code_prefix",
+        F.nullif(F.upper(F.trim("raw_state")), F.lit("")).alias("state"),
+        F.col("count").alias("mentions"),
+        F.col("raw_city").rlike(_PART_BREAK).alias("has_other_text"),
+        F.posexplode(F.split("raw_city", _PART_BREAK)).alias("position", "written"),
     )
-    doubtful = lookup(spellings, established, _PLACE, "left_anti")
+    parts = parts.withColumn("written", title_case(squeeze_spaces("written")))
+    plain = strip_accents(fold_case(F.col("written")))
+    return parts.withColumn("name", F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")))
 
-    by_zip = doubtful.where(
-        (F.col("state") == F.col("leader_state"))
-        & (F.col("leader_mentions") >= ESTABLISHED_MENTIONS)
-    ).select(*_PLACE, F.col("leader_name").alias("correction"), F.lit(True).alias("same_zip"))
 
-    known_variants = _most_mentioned(_with_variants(established), ["state", "variant"], ["name"])
-    by_variant = lookup(
-        _with_variants(doubtful.select(*_PLACE).distinct()),
-        known_variants.withColumnRenamed("name", "correction"),
-        ["state", "variant"],
-    ).select(*_PLACE, "correction", F.lit(False).alias("same_zip"))
+def _zip_leaders(parts: DataFrame) -> DataFrame:
+    """The place that each zip prefix is most often said to be in."""
+    complete = parts.where("position = 0").dropna(subset=["zip_code_prefix", "state"])
+    leaders = _most_mentioned(complete, ["zip_code_prefix"], _PLACE)
+    return leaders.withColumnsRenamed({name: f"leader_{name}" for name in [*_PLACE, "mentions"]})
 
-    name, correction = F.col("name"), F.col("correction")
-    runs_on = F.col("same_zip") & name.startswith(F.concat(correction, F.lit(" ")))
-    edits = F.when(runs_on, 0).when(_digits(name) == _digits(correction), _edits(name, correction))
-    candidates = by_zip.unionByName(by_variant).withColumn("edits", edits)
-    close = candidates.where(F.col("edits").between(0, F.length(correction) / LETTERS_PER_EDIT))
-    return keep_first(close, _PLACE, F.struct(~F.col("same_zip"), "edits", "correction"))
 
+def _best_readings(parts: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each address's closest match, or else its first part that is no state code or street."""
+    name = F.col("name")
+    doubt = F.struct(name == "", F.length(name) <= 2, name.rlike(r"\p{N}"), "position")
+    as_written = parts.withColumns({"doubt": doubt, "is_known": F.lit(False)})
+    readings = _matches(parts, leaders).unionByName(as_written, allowMissingColumns=True)
+    preference = F.struct(~F.col("is_known"), "distance", "doubt", *_PLACE)
+    return keep_first(readings, ["address"], preference)
+
+
+def _matches(parts: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each part under the state and name of every established place that it may stand for."""
+    is_established = F.col("leader_mentions") >= ESTABLISHED_MENTIONS
+    leader = F.struct(F.col("leader_state").alias("state"), F.col("leader_name").alias("name"))
+    places = leaders.where(is_established).groupBy(leader.alias("place"))
+    places = places.agg(F.sum("leader_mentions").alias("renown"))
+    by_zip = parts.where(is_established).withColumn("place", leader)
+    by_name = lookup(parts, _spelt_alike(parts, places), _PLACE)
+    candidates = by_zip.unionByName(by_name, allowMissingColumns=True)
+
+    name, known, in_zip = F.col("name"), F.col("place.name"), F.isnull("renown")
+    runs_on = in_zip & name.startswith(F.concat(known, F.lit(" ")))
+    slips = F.when(runs_on, 0).when(_digits(name) == _digits(known), _slips(name, known))
+    allowed = F.length(known) / F.when(in_zip, LETTERS_PER_SLIP_IN_ZIP).otherwise(LETTERS_PER_SLIP)
+    close = candidates.withColumn("slips", slips).where(F.col("slips").between(0, allowed))
+    return close.withColumns(
+        {
+            "state": F.col("place.state"),
+            "name": known,
+            "is_known": F.lit(True),
+            "has_other_text": F.col("has_other_text") | runs_on,
+            "distance": F.struct(name != known, ~in_zip, "slips", -F.col("renown"), "position"),
+        }
+    )
 
-def _with_variants(places: DataFrame) -> DataFrame:
-    """One row for the hash of the name, and one for each way to drop a letter from it.
 
-    That is quadratic in the name's length. A very long name is filed under its two ends instead,
-    one of which any single slip leaves intact; candidates are still compared whole.
-    """
-    name, end = F.col("name"), F.lit(_LONG_NAME // 4)
-    shortened = F.transform(
-        F.sequence(F.lit(0), F.length(name)),
-        lambda position: F.xxhash64(F.concat(F.left(name, position), F.substr(name, position + 2))),
+def _spelt_alike(parts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each state and name that is written anywhere, with the places within `MAX_EDITS` of it."""
+    written = parts.select("state", F.col("name").alias("text")).distinct()
+    known = places.select(
+        F.explode(F.array("place.state", F.lit(_ANY_STATE))).alias("state"),
+        F.col("place.name").alias("known_text"),
+        *places.columns,
+    )
+    near = near_candidates(written, known, ["state"], MAX_EDITS)
+    near = near.where(F.levenshtein("text", "known_text", MAX_EDITS) >= 0)
+    return near.join(known, ["state", "known_text"]).select(
+        "state", F.col("text").alias("name"), *places.columns
     )
-    ends = F.array(F.xxhash64(F.left(name, end)), F.xxhash64(F.right(name, end)))
-    variants = F.when(F.length(name) > _LONG_NAME, ends).otherwise(shortened)
-    return places.withColumn("variant", F.explode(variants))
 
 
 def _most_mentioned(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -151,11 +180,11 @@ def _most_mentioned(rows: DataFrame, keys: list[str], values: list[str]) -> Data
     return keep_first(totals, keys, F.struct(-F.col("mentions"), *values))
 
 
-def _edits(name: Column, other: Column) -> Column:
-    """The edit distance, with two swapped letters as one slip; -1 beyond `MAX_EDITS`."""
-    distance = F.levenshtein(name, other, MAX_EDITS)
+def _slips(name: Column, other: Column) -> Column:
+    """The edit distance, with two swapped letters as one slip; -1 beyond `MAX_EDITS_IN_ZIP`."""
+    distance = F.levenshtein(name, other, MAX_EDITS_IN_ZIP)
     same_letters = F.sort_array(F.split(name, "")) == F.sort_array(F.split(other, ""))
-    return F.when((distance == 2) & same_letters, 1).otherwise(distance)
+    return F.when(name == other, 0).when((distance == 2) & same_letters, 1).otherwise(distance)
 
 
 def _digits(name: Column) -> Column:

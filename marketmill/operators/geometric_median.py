@@ -8,52 +8,47 @@ group whose bounds are too far apart is folded again around its new median.
 
 from __future__ import annotations
 
-import logging
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.operators import weiszfeld
 from marketmill.operators.joins import lookup
 from marketmill.operators.unions import union_all
+from marketmill.shipping import ship_package
 from marketmill.workspace import materialize
 
-log = logging.getLogger(__name__)
-
-# The solver travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(weiszfeld)
-
 RELATIVE_TOLERANCE = 0.0009
 TOLERANCE_PER_POINT = 5e-7
 _CELL_ANGLE = 2 * math.pi / 128
 _INNERMOST_RADIUS = 1e-7
-_MAX_PASSES = 10
 
 
 def geometric_medians(points: DataFrame, key: str) -> DataFrame:
     """Per non-null key: `point_count`, and the `x`, `y` with the least sum of distances.
 
-    That sum exceeds the least possible by at most the two tolerances above.
+    That sum exceeds the least possible by at most the two tolerances above. Passes go on until
+    that is proven for every key, and one that brings no proof nearer raises `ArithmeticError`.
     """
+    ship_package(points.sparkSession)
     points = materialize(points.select(key, "x", "y"))
     guesses = points.groupBy(key).agg(
         *(F.percentile_approx(axis, 0.5, 100).alias(axis) for axis in ("x", "y"))
     )
-    settled = []
-    for _ in range(_MAX_PASSES):
+    settled, least_excess = [], math.inf
+    while True:
         medians = materialize(_solve(_polar_cells(points, guesses, key), key))
-        settled.append(medians.where("is_proven"))
-        guesses = medians.where(~F.col("is_proven"))
-        if guesses.isEmpty():
-            break
-    else:
-        log.warning("the error bound of %d medians could not be proven", guesses.count())
-        settled.append(guesses)
-    return union_all(settled).drop("is_proven")
+        settled.append(medians.where("excess <= 0"))
+        guesses = medians.where("excess > 0")
+        unproven, excess = guesses.agg(F.count("*"), F.sum("excess")).first()
+        if not unproven:
+            return union_all(settled).drop("excess")
+        if not excess < least_excess:
+            raise ArithmeticError(f"the error bound of {unproven} medians cannot be proven")
+        least_excess = excess
 
 
 def _polar_cells(points: DataFrame, guesses: DataFrame, key: str) -> DataFrame:
@@ -75,18 +70,18 @@ def _polar_cells(points: DataFrame, guesses: DataFrame, key: str) -> DataFrame:
 
 
 def _solve(cells: DataFrame, key: str) -> DataFrame:
-    """Each key's median, from the bounded list of its cells."""
+    """Each key's median, from its bounded list of cells. It is proven unless it has an `excess`."""
 
-    @F.arrow_udf("point_count bigint, dx double, dy double, is_proven boolean")
+    @F.arrow_udf("point_count bigint, dx double, dy double, excess double")
     def solve(cell_lists: pa.Array) -> pa.Array:
         weights, dx, dy, variances = map(np.asarray, cell_lists.flatten().flatten())
         sets = weiszfeld.PointSets(dx + 1j * dy, weights, np.asarray(cell_lists.value_lengths()))
         medians, at_least = weiszfeld.weighted_medians(sets)
         distances = np.sqrt(np.abs(sets.points - sets.spread(medians)) ** 2 + variances)
         counts, at_most = sets.sum(weights), sets.sum(weights * distances)
-        is_proven = at_most <= at_least * (1 + RELATIVE_TOLERANCE) + counts * TOLERANCE_PER_POINT
-        names = ["point_count", "dx", "dy", "is_proven"]
-        return pa.StructArray.from_arrays([counts, medians.real, medians.imag, is_proven], names)
+        excess = at_most - at_least * (1 + RELATIVE_TOLERANCE) - counts * TOLERANCE_PER_POINT
+        names = ["point_count", "dx", "dy", "excess"]
+        return pa.StructArray.from_arrays([counts, medians.real, medians.imag, excess], names)
 
     cell_lists = F.collect_list(F.struct("weight", "dx", "dy", "variance"))
     solved = cells.groupBy(key, "origin_x", "origin_y").agg(solve(cell_lists).alias("median"))
@@ -95,5 +90,5 @@ def _solve(cells: DataFrame, key: str) -> DataFrame:
         "median.point_count",
         (F.col("origin_x") + F.col("median.dx")).alias("x"),
         (F.col("origin_y") + F.col("median.dy")).alias("y"),
-        "median.is_proven",
+        "median.excess",
     )

@@ -1,19 +1,21 @@
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from marketmill.geo.city_matching import city_name_matching, match_cities
+from marketmill.geo.city_matching import city_name_matching, delivery_address_cities, match_cities
 from marketmill.geo.logistics import delivery_hub_sites
 from marketmill.geo.zips import zip_geometric_medians
+from marketmill.operators.fuzzy import near_candidates
 from marketmill.operators.geometric_median import geometric_medians
 from marketmill.operators.proximity import site_coverage
 from marketmill.sql_specs import sql_spec
 from marketmill.workspace import run_concurrently, small_frame
 from tests.comparison import assert_same_rows, fetch
-from tests.helpers import as_set
+from tests.helpers import as_set, write_tables
 
 
 def kilometres(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -80,6 +82,13 @@ def test_geometric_medians_of_awkward_shapes(spark):
     assert_near_optimal(geometric_medians(rows, "name"), points)
 
 
+def test_a_median_that_cannot_be_proven_is_never_returned(spark, monkeypatch):
+    monkeypatch.setattr("marketmill.operators.geometric_median.RELATIVE_TOLERANCE", -0.5)
+    rows = small_frame(spark, [(1, 0.0, 0.0), (1, 3.0, 4.0)], "zip int, x double, y double")
+    with pytest.raises(ArithmeticError, match="cannot be proven"):
+        geometric_medians(rows, "zip")
+
+
 def test_zip_medians_are_near_optimal(spark, awkward_dir, empty_dir):
     points = fetch(
         awkward_dir,
@@ -116,10 +125,17 @@ def test_hubs_equal_plain_kmeans(spark, small_dir, awkward_dir, shop_dir, empty_
 def test_city_spellings_resolve_to_one_place_each(spark):
     # The places and their misspellings are made up for the test.
     known = [(1, "SP", "São Bento")] * 5 + [(2, "SP", "São Benta")] * 4 + [(3, "RJ", "Lagoa 2")] * 3
-    known += [(4, "RJ", "Lo" * 600)] * 3
+    known += [(4, "RJ", "Lo" * 600), (5, "RJ", "Ma" * 400), (6, "SP", "São Bernardo")] * 3
     expected = {
         (None, "RJ", "la" + "lo" * 599): ("Lo" + "lo" * 599, "RJ", "typo"),
-        (None, "RJ", "x" * 500_000): ("X" + "x" * 499_999, "RJ", "exact"),
+        (None, "RJ", "x" * 500_000): ("X" + "x" * 499_999, "RJ", "unconfirmed"),
+        (None, "RJ", "xo" + "lo" * 598 + "lx"): ("Lo" + "lo" * 599, "RJ", "typo"),
+        (None, "RJ", "xa" + "ma" * 398 + "mx"): ("Ma" + "ma" * 399, "RJ", "typo"),
+        (6, "SP", "rua 7, sao bernardo"): ("São Bernardo", "SP", "address"),
+        (None, "SP", "sao bxrnardu"): ("São Bernardo", "SP", "typo"),
+        (None, None, "via um,12,sao bernado , sp"): ("São Bernardo", "SP", "typo"),
+        (6, "RJ", "sao bernardo"): ("São Bernardo", "SP", "spelling"),
+        (6, "SP", "rua 7, vila nova, sp"): ("Vila Nova", "SP", "unconfirmed"),
         (1, "sp ", "SÃO  BENTO"): ("São Bento", "SP", "exact"),
         (1, "SP", "sao-bento"): ("São Bento", "SP", "spelling"),
         (1, None, "sao bento, rua 7"): ("São Bento", "SP", "address"),
@@ -127,8 +143,8 @@ def test_city_spellings_resolve_to_one_place_each(spark):
         (1, "SP", "sao bneto"): ("São Bento", "SP", "typo"),
         (None, "SP", "sao bemto"): ("São Bento", "SP", "typo"),
         (1, "SP", "sao benta"): ("São Benta", "SP", "spelling"),
-        (3, "RJ", "lagoa 3"): ("Lagoa 3", "RJ", "exact"),
-        (3, "RJ", "sao bento"): ("Sao Bento", "RJ", "exact"),
+        (3, "RJ", "lagoa 3"): ("Lagoa 3", "RJ", "unconfirmed"),
+        (3, "RJ", "sao bento"): ("Sao Bento", "RJ", "unconfirmed"),
         (3, "RJ", " ?"): (None, "RJ", "unresolved"),
     }
     schema = "zip_code_prefix bigint, raw_state string, raw_city string"
@@ -153,3 +169,29 @@ def test_city_lookup_covers_every_address_once(spark, request, folder):
     matches = city_name_matching(spark, data_dir)
     assert_same_rows(matches.drop("city", "state", "match_kind"), addresses)
     assert as_set(matches.where("city IS NULL"), "match_kind") <= {("unresolved",)}
+
+
+@pytest.mark.parametrize("max_edits", [1, 3])
+def test_segments_find_every_pair_within_the_edit_distance(spark, max_edits):
+    chance = random.Random(max_edits)
+    words = {"".join(chance.choices("abc", k=chance.randint(0, 11))) for _ in range(400)}
+    texts = small_frame(spark, zip(words), "text string")
+    known = texts.toDF("known_text")
+    close = as_set(texts.crossJoin(known).where(f"levenshtein(text, known_text) <= {max_edits}"))
+    assert close <= as_set(near_candidates(texts, known, [], max_edits))
+
+
+def test_a_common_slip_in_delivery_addresses_establishes_no_place(spark, tmp_path):
+    # The place and its misspelling are made up for the test.
+    point = {"geolocation_zip_code_prefix": 1, "geolocation_state": "SP", "geolocation_city": "Água Boa"}
+    cities = [*["agua bao"] * 9, "AGUA BOA, lote 3", None]
+    typed = [
+        {"address_id": at, "address_zip_code_prefix": 1, "address_city": city}
+        for at, city in enumerate(cities)
+    ]
+    data_dir = write_tables(tmp_path, geolocation=[point] * 3, delivery_addresses=typed)
+    assert as_set(delivery_address_cities(spark, data_dir)) == {
+        *((at, "Água Boa", "SP", "typo") for at in range(9)),
+        (9, "Água Boa", "SP", "address"),
+        (10, None, None, "unresolved"),
+    }
