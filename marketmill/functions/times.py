@@ -11,7 +11,8 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # The one accepted layout, yyyy-MM-dd HH:mm:ss. The calendar has no year zero.
-_TIME_LAYOUT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_DATE_LAYOUT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME_LAYOUT = _DATE_LAYOUT + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _FRACTION = r"(?:\.[0-9]{1,6})?"
 
 
@@ -19,6 +20,10 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
 def parse_time(text: Column | str, allow_fraction: bool = False) -> Column:
     """A real time written exactly `yyyy-MM-dd HH:mm:ss`; null for anything else."""
     text = _column(text)
@@ -26,6 +31,21 @@ def parse_time(text: Column | str, allow_fraction: bool = False) -> Column:
     return F.when(text.rlike(rf"\A{layout}\z"), text.try_cast("timestamp_ntz"))
 
 
+def parse_bare_date(text: Column | str) -> Column:
+    """Midnight of a real day written exactly `yyyy-MM-dd`; null for anything else."""
+    text = _column(text)
+    return F.when(text.rlike(rf"\A{_DATE_LAYOUT}\z"), text.try_cast("timestamp_ntz"))
+
+
+def to_micros(time: Column | str) -> Column:
+    """Microseconds since 1970, in which any time passes through pandas unharmed."""
+    return micros_between(_epoch(), time)
+
+
+def from_micros(micros: Column | str) -> Column:
+    return _epoch() + _column(micros) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed microseconds. `timestampdiff` would shift times in a daylight-saving gap."""
     elapsed = _column(end) - _column(start)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +31,17 @@ class BatchFolders:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.parquet(self._folder(batch_id), mode="overwrite")
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches, with their batch_id."""
-        schema, last = f"{self.columns}, {BATCH} bigint", self._last_complete()
-        if last == _BEFORE_FIRST_BATCH:
+    def read(self, after: int = _BEFORE_FIRST_BATCH) -> DataFrame:
+        """The rows of all complete batches, or of those after a given one, with their batch_id."""
+        last = self._last_complete()
+        return self.batches(each for each in self._batch_ids() if after < each <= last)
+
+    def batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of some complete batches, with their batch_id. No other folder is listed."""
+        schema, folders = f"{self.columns}, {BATCH} bigint", list(map(self._folder, batch_ids))
+        if not folders:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path).where(F.col(BATCH) <= last)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one complete batch; none for the id before the first."""
@@ -50,17 +55,31 @@ class BatchFolders:
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """The current content, where each batch writes the keys it changed."""
-        return keep_last(self.read(), keys, BATCH).drop(BATCH)
+        compacted = self._snapshots._last_complete()
+        snapshot = self._snapshots.batch(compacted).withColumn(BATCH, F.lit(compacted))
+        return keep_last(self.read(after=compacted).unionByName(snapshot), keys, BATCH).drop(BATCH)
+
+    def compact(self, keys: Sequence[str]) -> None:
+        """Store `latest` as a snapshot. The batch folders so far are then never read again."""
+        last = self._last_complete()
+        if last > self._snapshots._last_complete():
+            self._snapshots.write(self.latest(keys), last)
+
+    @property
+    def _snapshots(self) -> BatchFolders:
+        return replace(self, path=f"{self.path}_compacted")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH}={batch_id}"
 
-    def _last_complete(self) -> int:
-        """Batches run one after another, so only the newest can be unfinished."""
+    def _batch_ids(self) -> list[int]:
         prefix = f"{BATCH}="
         names = filesystem.child_names(self.spark, self.path)
-        batch_ids = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        for batch_id in sorted(batch_ids, reverse=True):
+        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+    def _last_complete(self) -> int:
+        """Batches run one after another, so only the newest can be unfinished."""
+        for batch_id in reversed(self._batch_ids()):
             if filesystem.is_complete(self.spark, self._folder(batch_id)):
                 return batch_id
         return _BEFORE_FIRST_BATCH

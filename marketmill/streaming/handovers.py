@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketmill.datasets import ORDER_ITEMS, ORDER_UPDATES
-from marketmill.functions.times import hours_between
-from marketmill.operators.joins import lookup
+from marketmill.functions.times import from_micros, hours_between, to_micros
 from marketmill.streaming.batch_folders import BatchFolders
 from marketmill.streaming.job import StreamingJob
+from marketmill.streaming.state import OrderState
 
 _SHIPMENT = ["order_id", "seller_id"]
 
@@ -20,18 +21,15 @@ class LateHandoverStream(StreamingJob):
 
     A stream-stream join would keep every row of both sides for ever and pair each item with
     each update. Only two minima matter, though: an order's earliest `shipped` update and each
-    seller's earliest deadline in it. Every batch stores its own, and the orders it touched are
-    judged again, which also withdraws a flag that an earlier time disproves.
+    seller's earliest deadline in it. Those are the state. A batch judges again the orders whose
+    minima it changed, which also withdraws a disproved flag, and reads nothing that was stored.
     """
 
     def result(self) -> DataFrame:
         return self._verdicts.latest(_SHIPMENT).where(F.col("hours_late") > 0)
 
-    @property
-    def _earliest_times(self) -> BatchFolders:
-        """A row with a seller is that seller's deadline; one without is the shipping time."""
-        columns = "order_id string, seller_id string, time timestamp_ntz"
-        return self._table("earliest_times", columns)
+    def compact(self) -> None:
+        self._verdicts.compact(_SHIPMENT)
 
     @property
     def _verdicts(self) -> BatchFolders:
@@ -43,26 +41,25 @@ class LateHandoverStream(StreamingJob):
 
     def _writer(self) -> DataStreamWriter:
         items, updates = self._arrivals(ORDER_ITEMS), self._arrivals(ORDER_UPDATES)
-        deadlines = items.select(*_SHIPMENT, F.col("shipping_limit_date").alias("time")).dropna()
+        deadlines = items.select(*_SHIPMENT, F.lit(True), to_micros("shipping_limit_date"))
         shipped = updates.where(F.col("order_status") == "shipped")
-        shipped = shipped.select("order_id", F.col("updated_at").alias("time"))
-        times = deadlines.unionByName(shipped, allowMissingColumns=True)
-        return times.writeStream.foreachBatch(self._judge)
+        shipped = shipped.select("order_id", F.lit(""), F.lit(False), to_micros("updated_at"))
+        times = deadlines.union(shipped).toDF(*_SHIPMENT, "is_deadline", "micros").dropna()
+        changes = OrderState(_earliest_times).changes(times)
+        return changes.writeStream.outputMode("update").foreachBatch(self._judge)
 
-    def _judge(self, times: DataFrame, batch_id: int) -> None:
-        earliest = times.groupBy(*_SHIPMENT).agg(F.min("time").alias("time"))
-        self._earliest_times.write(earliest, batch_id)
-        touched = self._earliest_times.batch(batch_id).select("order_id").distinct()
-        history = self._earliest_times.read()
-        shipped = (
-            lookup(history.where(F.isnull("seller_id")), touched, "order_id")
-            .groupBy("order_id")
-            .agg(F.min("time").alias("shipped_at"))
-        )
-        verdicts = (
-            lookup(history.where(F.isnotnull("seller_id")), shipped, "order_id")
-            .groupBy(*_SHIPMENT, "shipped_at")
-            .agg(F.min("time").alias("deadline"))
-            .withColumn("hours_late", hours_between("deadline", "shipped_at"))
+    def _judge(self, changes: DataFrame, batch_id: int) -> None:
+        shipped = F.min(F.when(~F.col("is_deadline"), F.col("micros")))
+        times = {
+            "deadline": from_micros("micros"),
+            "shipped_at": from_micros(shipped.over(Window.partitionBy("order_id"))),
+        }
+        timed = changes.where("sign > 0").withColumns(times)
+        verdicts = timed.where("is_deadline AND shipped_at IS NOT NULL").select(
+            *_SHIPMENT, *times, hours_between(*times).alias("hours_late")
         )
         self._verdicts.write(verdicts, batch_id)
+
+
+def _earliest_times(times: pd.DataFrame) -> pd.DataFrame:
+    return times.sort_values("micros", kind="stable").drop_duplicates([*_SHIPMENT, "is_deadline"])

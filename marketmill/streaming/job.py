@@ -36,6 +36,9 @@ class StreamingJob(ABC):
         """Process everything that has arrived, then stop."""
         self._start(availableNow=True).awaitTermination()
 
+    def compact(self) -> None:
+        """Merge the stored changes, if the job's result is made of such, to keep reading cheap."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as of the last complete batch."""

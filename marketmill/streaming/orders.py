@@ -2,49 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketmill.datasets import ORDER_UPDATES
 from marketmill.functions.numbers import sums
-from marketmill.functions.times import hour_start, hours_between
-from marketmill.plans.order_feed import VERSION
-from marketmill.streaming.batch_folders import BatchFolders
+from marketmill.functions.times import from_micros, hour_start, hours_between, to_micros
+from marketmill.streaming.batch_folders import BATCH, BatchFolders
 from marketmill.streaming.job import StreamingJob
+from marketmill.streaming.state import OrderState
+from marketmill.workspace import materialize, scratch_scope
 
 # An update that first arrives more than this many hours after the change is late.
 ON_TIME_HOURS = 24
 
+_STATUS_COUNTS = "order_status string, order_count bigint, oldest_update timestamp_ntz"
+
 
 class StatusCountStream(StreamingJob):
     """Publishes, after every batch, how many orders are in each status and since when.
 
-    The state holds each order's current update. Counting it needs a scan but hardly a shuffle.
+    The state holds each order's current update, and a batch brings only the orders that moved.
+    When the oldest order leaves a status, the next oldest has to be found. So update times are
+    stored by day, and a batch rewrites only the days that it touches. A summary with one row per
+    status and day says which batch wrote that day last, and the counts are added up from it.
     """
 
     def result(self) -> DataFrame:
         return self._counts.last_batch()
 
+    @property
+    def _times(self) -> BatchFolders:
+        return self._table("update_times", f"{_STATUS_COUNTS}, day date")
+
+    @property
+    def _days(self) -> BatchFolders:
+        return self._table("update_days", f"{_STATUS_COUNTS}, day date, written_by bigint")
+
     @property
     def _counts(self) -> BatchFolders:
-        columns = "order_status string, order_count bigint, oldest_update timestamp_ntz"
-        return self._table("order_status_counts", columns)
+        return self._table("order_status_counts", _STATUS_COUNTS)
 
     def _writer(self) -> DataStreamWriter:
-        current = (
-            self._arrivals(ORDER_UPDATES)
-            .where(F.col("order_status").isNotNull())
-            .groupBy("order_id")
-            .agg(F.max(F.struct(*VERSION, "order_status")).alias("update"))
+        updates = self._arrivals(ORDER_UPDATES).select(
+            "order_id", "order_status", to_micros("updated_at").alias("micros"), "update_id"
         )
-        return current.writeStream.outputMode("complete").foreachBatch(self._publish)
-
-    def _publish(self, current: DataFrame, batch_id: int) -> None:
-        counts = current.groupBy("update.order_status").agg(
-            F.count("*").alias("order_count"), F.min("update.updated_at").alias("oldest_update")
-        )
-        self._counts.write(counts, batch_id)
+        moves = OrderState(_current_updates).changes(updates.dropna())
+        return moves.writeStream.outputMode("update").foreachBatch(self._publish)
+
+    def _publish(self, moves: DataFrame, batch_id: int) -> None:
+        earlier = self._days.batch(batch_id - 1)
+        with scratch_scope(self.spark):
+            is_touched = self._rewrite_touched_days(moves, earlier, batch_id)
+        rewritten = _add_up(self._times.batch(batch_id), "day")
+        rewritten = rewritten.withColumn("written_by", F.lit(batch_id).cast("bigint"))
+        self._days.write(earlier.where(~is_touched).unionByName(rewritten), batch_id)
+        self._counts.write(_add_up(self._days.batch(batch_id)), batch_id)
+
+    def _rewrite_touched_days(self, moves: DataFrame, earlier: DataFrame, batch_id: int) -> Column:
+        time = from_micros("micros")
+        moves = moves.select("order_status", "sign", time, F.to_date(time))
+        moves = materialize(moves.toDF("order_status", "order_count", "oldest_update", "day"))
+        is_touched = F.col("day").isin([day for (day,) in moves.select("day").distinct().collect()])
+        holders = earlier.where(is_touched).select("day", F.col("written_by").alias(BATCH))
+        stored = self._times.batches(each for (each,) in holders.select(BATCH).distinct().collect())
+        stored = stored.where(is_touched).join(holders, ["day", BATCH], "left_semi").drop(BATCH)
+        merged = stored.unionByName(moves).groupBy("order_status", "oldest_update", "day")
+        remaining = merged.agg(*sums("order_count")).where("order_count > 0")
+        self._times.write(remaining.sortWithinPartitions("day"), batch_id)
+        return is_touched
 
 
 class HourlyUpdateStream(StreamingJob):
@@ -83,3 +111,12 @@ class HourlyUpdateStream(StreamingJob):
         )
         counts = added.unionByName(self._counts.batch(batch_id - 1)).groupBy(*cell)
         self._counts.write(counts.agg(*sums("on_time_count", "late_count")), batch_id)
+
+
+def _current_updates(updates: pd.DataFrame) -> pd.DataFrame:
+    return updates.sort_values(["micros", "update_id"]).drop_duplicates("order_id", keep="last")
+
+
+def _add_up(counts: DataFrame, *keys: str) -> DataFrame:
+    oldest = F.min("oldest_update").alias("oldest_update")
+    return counts.groupBy("order_status", *keys).agg(*sums("order_count"), oldest)

@@ -22,6 +22,9 @@ class ReviewStream(StreamingJob):
     def result(self) -> DataFrame:
         return self._reviews.latest(["review_id"])
 
+    def compact(self) -> None:
+        self._reviews.compact(["review_id"])
+
     @property
     def _reviews(self) -> BatchFolders:
         return self._table("reviews", f"{ORDER_REVIEWS.stored_schema}, copies bigint")

@@ -18,7 +18,7 @@ from marketmill.streaming.items import CategorySalesStream, FactStream, ItemStre
 from marketmill.streaming.orders import HourlyUpdateStream, StatusCountStream
 from marketmill.streaming.reviews import ReviewStream
 from tests.comparison import assert_same_rows
-from tests.helpers import arrow_table, as_set
+from tests.helpers import arrow_table, as_set, stages_of
 from tests.small_shop import SHOP, update
 
 ITEMS = SHOP["order_items"]
@@ -121,3 +121,37 @@ def test_readers_ignore_a_half_written_batch(spark, tmp_path):
     unfinished.mkdir()
     pq.write_table(arrow_table(ORDER_REVIEWS, [{"line_no": 1}]), unfinished / "part-0.parquet")
     assert (as_set(table.read()), as_set(table.last_batch())) == ({(0, 0)}, {(0,)})
+
+
+def test_the_next_oldest_order_is_found_when_the_oldest_leaves(deliver, crash_after_next_write):
+    noon = {**status(2, 1, "b", "approved"), "updated_at": april(1) + timedelta(hours=12)}
+    deliver(StatusCountStream, ORDER_UPDATES, [status(1, 1, "a", "approved"), noon])
+    deliver(StatusCountStream, ORDER_UPDATES, [status(3, 5, "c", "approved")])
+    crash_after_next_write()
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        deliver(StatusCountStream, ORDER_UPDATES, [status(4, 7, "a", "shipped")])
+    counts = deliver(StatusCountStream, ORDER_UPDATES, [noon])
+    assert as_set(counts) == {("approved", 2, noon["updated_at"]), ("shipped", 1, april(7))}
+    counts = deliver(StatusCountStream, ORDER_UPDATES, [status(5, 6, "b", "shipped")])
+    assert as_set(counts) == {("approved", 1, april(5)), ("shipped", 2, april(6))}
+
+
+@pytest.mark.parametrize("job_type", [StatusCountStream, LateHandoverStream])
+def test_a_small_batch_does_not_read_the_history(spark, deliver, job_type):
+    history = [
+        {**status(number, 1, f"o{number}", "shipped"), "updated_at": april(1) + timedelta(0, number)}
+        for number in range(2_000)
+    ]
+    deliver(job_type, ORDER_UPDATES, history)
+    one_more = [status(9_999, 9, "new", "shipped")]
+    stages = stages_of(spark, lambda: deliver(job_type, ORDER_UPDATES, one_more))
+    assert 0 < sum(stage.inputRecords() + stage.shuffleReadRecords() for stage in stages) < 50
+
+
+def test_compacted_batches_are_not_read_again(spark, tmp_path):
+    table = BatchFolders(spark, str(tmp_path / "table"), "id bigint, value int")
+    for batch_id, ids in enumerate([range(100), range(100), range(1)]):
+        table.compact(["id"])
+        table.write(spark.range(len(ids)).selectExpr("id", f"{batch_id} AS value"), batch_id)
+    assert as_set(table.latest(["id"])) == {(0, 2), *((key, 1) for key in range(1, 100))}
+    assert sum(stage.inputRecords() for stage in stages_of(spark, table.latest(["id"]).collect)) == 101
