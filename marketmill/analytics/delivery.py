@@ -17,7 +17,7 @@ from marketmill.functions.numbers import sum_or_zero
 from marketmill.functions.times import hours_between, month_start
 from marketmill.marketplace import CATEGORY, Marketplace
 from marketmill.operators.joins import lookup
-from marketmill.operators.ordering import chunked_window
+from marketmill.operators.ordering import PlainWindow
 from marketmill.operators.quantiles import group_distribution, mean, quantile
 from marketmill.workspace import materialize
 
@@ -129,7 +129,8 @@ def open_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = daily.where(F.col("placed_count") > 0).select(F.explode(span).alias("calendar_date"))
     every_day = calendar.join(daily, "calendar_date", "left").fillna(0)
 
-    days = chunked_window(every_day, [], ["calendar_date"])
+    # One row per calendar day is never too much for one task.
+    days = PlainWindow(every_day, [], ["calendar_date"])
     backlog = days.sums(F.col("placed_count") - F.col("delivered_count"))
     overdue = days.sums(F.col("went_overdue") - F.col("delivered_overdue"))
     return days.select(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.cleaning.cleaners import PRODUCT_LENGTHS, measured_products
 from marketmill.datasets import PRODUCTS, PURCHASED_AT
+from marketmill.functions.numbers import sums
 from marketmill.functions.sketches import distinct_estimate, distinct_sketch
 from marketmill.functions.times import month_start, reporting_periods
 from marketmill.marketplace import CATEGORY, SHOPPER, Marketplace
@@ -19,17 +20,24 @@ DELIVERY_PERCENTILES = (50, 90, 99)
 
 
 def report_orders_by_state_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state report with exact item counts and estimated distinct orders and accounts."""
+    """The state report with item counts, computed on fingerprints of ids in place of the ids.
+
+    Nearly all that the exact report shuffles is ids, and a fingerprint is half as long. Two of a
+    trillion ids share one with a chance of 1 in 10^14, which is the whole error of the estimate.
+    """
     shop = Marketplace(spark, data_dir)
-    orders = shop.items().groupBy("order_id").count().join(shop.orders(), "order_id")
+    order, account = _fingerprint("order_id"), _fingerprint("customer_id")
+    items = shop.items().dropna(subset="order_id").withColumns(order)
+    orders = shop.orders().dropna(subset="customer_id").withColumns(order | account)
     return (
-        lookup(orders, shop.customers(), "customer_id")
+        items.groupBy(*order)
+        .agg(F.count("*").alias("item_count"))
+        .join(orders, list(order))
+        .groupBy(*account)
+        .agg(*sums("item_count"), F.count("*").alias("order_count"))
+        .join(shop.customers().withColumns(account), list(account))
         .groupBy("customer_state")
-        .agg(
-            F.sum("count").alias("item_count"),
-            distinct_estimate(distinct_sketch("order_id")).alias("order_count"),
-            distinct_estimate(distinct_sketch("customer_id")).alias("customer_count"),
-        )
+        .agg(*sums("item_count", "order_count"), F.count("*").alias("customer_count"))
     )
 
 
@@ -87,3 +95,8 @@ def reach_by_period(monthly_sketches: DataFrame) -> DataFrame:
         .groupBy(CATEGORY, "period")
         .agg(distinct_estimate(F.hll_union_agg("shoppers")).alias("shopper_estimate"))
     )
+
+
+def _fingerprint(name: str) -> dict[str, Column]:
+    """128 bits, as two numbers: a binary value would bring its own offset and length."""
+    return {f"{name}_{half}": F.xxhash64(F.lit(half), name) for half in range(2)}

@@ -18,11 +18,21 @@ from marketmill.functions.times import parse_time
 from marketmill.operators.dedup import keep_first
 from marketmill.operators.joins import lookup
 from marketmill.operators.quantiles import column_medians, group_distribution, quantile
+from marketmill.workspace import materialize
 
 UNKNOWN_CATEGORY = "unknown"
 UNDEFINED_PAYMENT_TYPE = "not_defined"
 PRODUCT_LENGTHS = tuple(PRODUCT_SPELLINGS.values())
 
+# Cleaning these takes a shuffle, so a job that reads them more than once stores them first.
+DEDUPLICATED = (datasets.GEOLOCATION, datasets.ORDER_REVIEWS)
+
+
+def clean_once(dataset: Dataset, raw: DataFrame) -> DataFrame:
+    """`clean`, for rows that will be read several times."""
+    rows = clean(dataset, raw)
+    return materialize(rows) if dataset in DEDUPLICATED else rows
+
 
 def clean(dataset: Dataset, raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Apply the dataset's repairs."""

@@ -1,9 +1,9 @@
 """Clean, validate and publish one dataset.
 
 Each job returns all cleaned rows with a `row_valid` flag. It replaces the CSV output
-`clean_<dataset>` in `output_dir` only if every row is valid, and otherwise logs why not. Input
-with a missing or an extra column raises `DatasetRejected`. Without an `output_dir`, output goes
-to a new folder in the shared workspace.
+`clean_<dataset>` in `output_dir` only if every row is valid, and otherwise logs why not. A missing,
+extra or mistyped column in any input file raises `DatasetRejected`. Without an `output_dir`,
+output goes to a new folder in the shared workspace.
 """
 
 from __future__ import annotations
@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill import datasets
-from marketmill.cleaning.cleaners import clean, length_medians, measured_products
+from marketmill.cleaning.cleaners import clean_once, length_medians, measured_products
 from marketmill.cleaning.enrichment import enrich_order_items, order_installments
 from marketmill.datasets import Dataset
 from marketmill.marketplace import Marketplace
 from marketmill.operators.rules import check, with_broken_rules
 from marketmill.sources.csv_files import write_csv
 from marketmill.sources.tables import read_table_strictly
-from marketmill.workspace import output_folder
+from marketmill.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -121,9 +121,9 @@ def clean_and_publish(
     enrich: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The job behind each `clean_` function. Rows are validated before `enrich` joins them."""
-    cleaned = clean(dataset, read_table_strictly(spark, data_dir, dataset))
+    cleaned = clean_once(dataset, read_table_strictly(spark, data_dir, dataset))
     verdict = check(cleaned, dataset.rules)
-    rows = enrich(cleaned) if enrich else cleaned
+    rows = materialize(enrich(cleaned)) if enrich else cleaned
     if verdict.violations:
         log.warning("%s is rejected: %s", dataset.name, verdict.reason)
     else:

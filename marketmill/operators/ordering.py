@@ -34,15 +34,20 @@ _INDEX_MASK = (1 << 33) - 1
 Order = Sequence[Column | str]
 
 
+def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
+    """Whether any group has more than one task's share of the rows."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest, total = rows.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
+    return bool(total) and largest > max(HOT_GROUP_ROWS, total / tasks)
+
+
 def balanced_window(rows: DataFrame, group: Sequence[str], order: Order) -> PlainWindow:
-    """A plain window if no group has more than one task's share of the rows, else a chunked one.
+    """A plain window if no group is hot, else a chunked one.
 
     Either way, the result is sorted by group and order. The rows are read more than once, so they
     should come from a stored table.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    largest, total = rows.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
-    if total and largest > max(HOT_GROUP_ROWS, total / tasks):
+    if has_hot_group(rows, group):
         return chunked_window(rows, group, order)
     return PlainWindow(rows.repartitionByRange(*group), group, order)
 

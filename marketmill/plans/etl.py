@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmill.cleaning.cleaners import clean
+from marketmill.cleaning.cleaners import clean_once
 from marketmill.cleaning.enrichment import ENRICHED_FROM, enrich_order_items
 from marketmill.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
 from marketmill.operators.rules import DatasetRejected, require_valid
@@ -19,6 +19,7 @@ from marketmill.plans.outcomes import Outcome, ProgressListener, ignore_progress
 from marketmill.reports import windows
 from marketmill.sources import filesystem, receipts
 from marketmill.sources.csv_files import DatasetMissing, convert_csv, require_file, write_csv
+from marketmill.sources.csv_format import DELIVERED, Dialect
 from marketmill.workspace import run_concurrently, scratch_scope, shared_folder
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,7 @@ class EtlOptions:
     file_names: Mapping[str, str] = field(default_factory=dict)
     # Keep the outputs that an earlier run finished from the very same input files.
     resume: bool = False
+    dialect: Dialect = DELIVERED
 
     def input_path(self, dataset: Dataset) -> str:
         return f"{self.input_dir}/{self.file_names.get(dataset.name, f'{dataset.name}.csv')}"
@@ -98,7 +100,7 @@ class _Run:
             return write_csv(rows, folder)
 
         def publish(folder: str) -> int:
-            rows = clean(dataset, self._parse(dataset))
+            rows = clean_once(dataset, self._parse(dataset))
             row_count = self._produce(folder, [dataset, *needs], lambda: write(rows, folder))
             self.published[dataset] = rows
             return row_count
@@ -117,11 +119,11 @@ class _Run:
 
     def _parse(self, dataset: Dataset) -> DataFrame:
         """The text is parsed once; every later step reads only the typed columns it needs."""
-        spark = self._spark
+        spark, dialect = self._spark, self._options.dialect
         path, folder = self._options.input_path(dataset), f"{self._parsed_dir}/{dataset.name}"
         require_file(spark, path)
-        self._fingerprints[dataset] = receipts.fingerprint(spark, path)
-        self._produce(folder, [dataset], lambda: convert_csv(spark, path, dataset, folder))
+        self._fingerprints[dataset] = f"{receipts.fingerprint(spark, path)} {dialect}"
+        self._produce(folder, [dataset], lambda: convert_csv(spark, path, dataset, folder, dialect))
         return spark.read.parquet(folder)
 
     def _produce(self, folder: str, sources: Sequence[Dataset], write: Callable[[], int]) -> int:

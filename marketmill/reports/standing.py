@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill import datasets
+from marketmill.cleaning.cleaners import clean
 from marketmill.functions.numbers import sums, truncated_quotient
 from marketmill.marketplace import CATEGORY, Marketplace
 from marketmill.operators.joins import lookup
-from marketmill.star.build import build_fact, translate_categories
+from marketmill.star.build import order_facts, translate_categories
 from marketmill.star.schema import UNDELIVERED
 
 CATEGORY_REPORT_COLUMNS = ("category", "order_count", "total_sales", "average_order_value")
@@ -30,14 +31,13 @@ def report_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_delivery_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average whole delivery days of each seller, truncated, slowest first."""
     shop = Marketplace(spark, data_dir)
-    return delivery_by_seller_of(build_fact(shop.items(), shop.orders()), shop.sellers())
+    return delivery_by_seller_of(_delivered_facts(shop), shop.sellers())
 
 
 def report_delivery_by_seller_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seller report with the average's fraction kept, which separates close sellers."""
     shop = Marketplace(spark, data_dir)
-    fact = build_fact(shop.items(), shop.orders())
-    return delivery_by_seller_of(fact, shop.sellers(), truncate=False)
+    return delivery_by_seller_of(_delivered_facts(shop), shop.sellers(), truncate=False)
 
 
 def report_orders_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def product_totals(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
         F.count("total_price").alias("priced_items"),
     )
     english = F.col("product_category_name_english").alias("category")
-    return lookup(totals, dim_products, "product_id").select(english, CATEGORY, *_ADDITIVE)
+    return totals.join(dim_products, "product_id").select(english, CATEGORY, *_ADDITIVE)
 
 
 def category_totals(partial_totals: DataFrame) -> DataFrame:
@@ -98,6 +98,13 @@ def orders_by_state_of(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     return _count_orders_by_state(fact.select("order_id", "customer_id").distinct(), dim_customers)
 
 
+def _delivered_facts(shop: Marketplace) -> DataFrame:
+    """Orders without a delivery time are dropped at the scan, before their times are parsed."""
+    with_delivery = shop.raw(datasets.ORDERS).dropna(subset=datasets.DELIVERED_AT)
+    orders = order_facts(clean(datasets.ORDERS, with_delivery)).fillna({"delivery_time": 0})
+    return lookup(shop.items(), orders, "order_id")
+
+
 def _count_orders_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """An order has one account and an account one state, so no distinct count is needed."""
     return (

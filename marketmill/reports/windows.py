@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from marketmill.functions.numbers import two_places
 from marketmill.marketplace import CATEGORY, SHOPPER, Marketplace, delivered_orders
 from marketmill.operators.joins import lookup
-from marketmill.operators.ordering import balanced_window, chunked_window
+from marketmill.operators.ordering import PlainWindow, Sums, balanced_window
 from marketmill.sources.csv_files import write_csv
-from marketmill.workspace import materialize, output_folder
+from marketmill.workspace import checkpoint_in_order, materialize, output_folder
 
 CUSTOMER_SALES_OUTPUT = "window_customer_sales"
 CATEGORY_DELIVERY_OUTPUT = "window_category_delivery_time"
@@ -25,8 +25,7 @@ def customer_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     shop = Marketplace(spark, data_dir)
     rows = running_spend(shop.items(), shop.orders(), shop.customers())
-    write_csv(rows, f"{output_folder(spark, output_dir)}/{CUSTOMER_SALES_OUTPUT}")
-    return rows
+    return _publish(rows, f"{output_folder(spark, output_dir)}/{CUSTOMER_SALES_OUTPUT}")
 
 
 def category_delivery_time(
@@ -38,8 +37,7 @@ def category_delivery_time(
     """
     shop = Marketplace(spark, data_dir)
     rows = rolling_delivery_days(shop.items(), shop.orders(), shop.categories())
-    write_csv(rows, f"{output_folder(spark, output_dir)}/{CATEGORY_DELIVERY_OUTPUT}")
-    return rows
+    return _publish(rows, f"{output_folder(spark, output_dir)}/{CATEGORY_DELIVERY_OUTPUT}")
 
 
 def running_spend(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -51,7 +49,7 @@ def running_spend(items: DataFrame, orders: DataFrame, customers: DataFrame) ->
     bought = materialize(bought.select(SHOPPER, *sequence))
 
     history = balanced_window(bought, [SHOPPER], [F.asc_nulls_last(name) for name in sequence])
-    spend = history.sums(F.col("price"))
+    spend = _exact_sums(history, F.col("price"))
     return history.select(
         SHOPPER,
         "order_id",
@@ -70,7 +68,7 @@ def rolling_delivery_days(items: DataFrame, orders: DataFrame, products: DataFra
     categorised = lookup(items.select("order_id", "product_id"), categories, "product_id")
     delivered = lookup(categorised, delivered_orders(orders).select("order_id", days), "order_id")
 
-    by_speed = chunked_window(delivered, [CATEGORY], [days, "order_id", "product_id"])
+    by_speed = balanced_window(materialize(delivered), [CATEGORY], [days, "order_id", "product_id"])
     category_mean = by_speed.sums(F.col(days)).total / by_speed.sums(F.lit(1)).total
     return by_speed.select(
         "order_id",
@@ -83,3 +81,21 @@ def rolling_delivery_days(items: DataFrame, orders: DataFrame, products: DataFra
         ),
         two_places(category_mean).alias("category_mean"),
     )
+
+
+def _exact_sums(window: PlainWindow, amount: Column) -> Sums:
+    """Amounts are added as decimals, so that 0.10, 0.20 and -0.30 come to exactly zero.
+
+    Only those too large for the decimal are added as doubles.
+    """
+    in_decimals = amount.try_cast("decimal(30, 12)")
+    usual = window.sums(F.coalesce(in_decimals, F.lit(0)))
+    huge = window.sums(F.when(F.abs(amount) < 1e18, 0.0).otherwise(amount))
+    return Sums(*(exact.cast("double") + rest for exact, rest in zip(usual, huge, strict=True)))
+
+
+def _publish(rows: DataFrame, folder: str) -> DataFrame:
+    """The CSV output and the result both come from one run of the window."""
+    stored = checkpoint_in_order(rows)
+    write_csv(stored, folder)
+    return stored

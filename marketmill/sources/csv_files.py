@@ -69,9 +69,11 @@ def read_csv(
     return stored
 
 
-def convert_csv(spark: SparkSession, path: str, dataset: Dataset, folder: str) -> int:
+def convert_csv(
+    spark: SparkSession, path: str, dataset: Dataset, folder: str, dialect: Dialect = DELIVERED
+) -> int:
     """Like `read_csv`, but replace the Parquet table in `folder` and return its number of rows."""
-    rows, findings = _parse(spark, path, dataset, DELIVERED)
+    rows, findings = _parse(spark, path, dataset, dialect)
     rows.write.parquet(folder, mode="overwrite")
     _require_readable(findings)
     return findings.get["rows"]

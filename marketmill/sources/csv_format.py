@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.datasets import BIGINT, DOUBLE, STRING, TIMESTAMP, Dataset
-from marketmill.functions.times import parse_time
+from marketmill.functions.times import parse_bare_date, parse_time
 
 # What spreadsheet and data-frame tools write for a missing value.
 NULL_MARKERS = (
@@ -64,6 +64,8 @@ class Dialect:
 
     null_markers: Sequence[str] = NULL_MARKERS
     fractional_seconds: bool = False
+    # Whether a time may be a date alone, which is read as its midnight.
+    bare_dates: bool = False
 
 
 # Files from other systems.
@@ -223,7 +225,8 @@ def _fits(text: Column, kind: str, dialect: Dialect) -> Column:
     if kind == BIGINT:
         return text.rlike(_BIGINT_TEXT) & _as_type(text, BIGINT).isNotNull()
     if kind == TIMESTAMP:
-        return parse_time(text, dialect.fractional_seconds).isNotNull()
+        is_time = parse_time(text, dialect.fractional_seconds).isNotNull()
+        return is_time | parse_bare_date(text).isNotNull() if dialect.bare_dates else is_time
     raise ValueError(f"CSV cells cannot hold {kind}")
 
 

@@ -8,8 +8,10 @@ import pytest
 from marketmill.analytics import estimates
 from marketmill.cleaning.cleaners import PRODUCT_LENGTHS
 from marketmill.functions.sketches import distinct_estimate, distinct_sketch
+from marketmill.reports.standing import report_orders_by_state
 from marketmill.sql_specs import sql_spec
 from tests.comparison import fetch
+from tests.helpers import settings, stages_of
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
@@ -86,3 +88,13 @@ def test_shopper_reach(spark, data_dir, tmp_path):
     assert {row[:2]: row[2] for row in rows} == {row[:2]: about(row[2]) for row in exact}
     stored = spark.read.parquet(str(tmp_path / "shopper_sketches"))
     assert sorted(estimates.reach_by_period(stored).collect()) == sorted(rows)
+
+
+def test_the_estimated_state_report_shuffles_less_than_the_exact_one(spark, medium_dir):
+    def shuffled(report) -> int:
+        stages = stages_of(spark, report(spark, medium_dir).collect)
+        return sum(stage.shuffleWriteBytes() for stage in stages)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        estimated = shuffled(estimates.report_orders_by_state_approx)
+        assert estimated < 0.8 * shuffled(report_orders_by_state)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketmill import datasets
+from marketmill.catalog import JOBS
 from marketmill.cleaning import jobs as cleaning
 from marketmill.intake.gate import export_intake_status
 from marketmill.intake.inspection import csv_read_order_items
@@ -21,7 +22,7 @@ from marketmill.sql_specs import sql_spec
 from marketmill.star import tables as star
 from marketmill.star.build import build_fact
 from tests.comparison import assert_matches_sql
-from tests.helpers import arrow_table, as_set, data_files, read_csv_folder, write_tables
+from tests.helpers import arrow_table, as_set, data_files, read_csv_folder, stages_of, write_tables
 from tests.small_shop import SHOP
 
 
@@ -172,3 +173,12 @@ def test_unreadable_item_files_are_reported(spark, tmp_path):
     assert as_set(rows, "record_id", "export_id") == {(1, 1)}
     reasons = column(tmp_path / "unreadable_order_items", "reason")
     assert reasons == ["unreadable value '1.5' in order_item_id (record 4)"]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["customer_sales", "category_delivery_time", "clean_geolocation", "clean_order_reviews", "clean_order_items"],
+)
+def test_a_published_result_is_not_shuffled_again_to_be_returned(spark, shop_dir, name):
+    stages = stages_of(spark, JOBS[name](spark, shop_dir).collect)
+    assert [stage.shuffleReadRecords() for stage in stages] == [0]
