@@ -62,14 +62,6 @@ def max_length(limit: int, *columns: str) -> list[Rule]:
     return [Rule(column, "max_length", f"length({{}}) <= {limit}") for column in columns]
 
 
-def require_columns(rows: DataFrame, expected: Sequence[str]) -> None:
-    """Reject rows that lack an expected column or have any other."""
-    missing = [name for name in expected if name not in rows.columns]
-    extra = [name for name in rows.columns if name not in expected]
-    if missing or extra:
-        raise DatasetRejected(f"wrong columns: missing {missing}, extra {extra}")
-
-
 def mark_repeats(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Mark the rows that break a `unique` rule. Only the repeated values are joined back."""
     marked = rows

@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, location = locate(spark, path)
+    return files.isDirectory(location)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     files, location = locate(spark, folder)
     files.mkdirs(location)

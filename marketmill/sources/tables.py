@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.datasets import DOUBLE, Dataset
 from marketmill.functions.numbers import nan_to_null
-from marketmill.operators.rules import require_columns
+from marketmill.operators.rules import DatasetRejected
 from marketmill.sources import filesystem
+from marketmill.sources.footers import file_layouts
 
 
 def table_path(data_dir: str, dataset: Dataset) -> str:
@@ -24,8 +25,14 @@ def read_files(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
 
 
 def read_table_strictly(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """Like `read_table`, but reject a table whose files have a missing or an extra column."""
-    require_columns(spark.read.parquet(table_path(data_dir, dataset)), list(dataset.stored_columns))
+    """Like `read_table`, but reject it if any file has a missing, extra or mistyped column."""
+    for layout in file_layouts(spark, table_path(data_dir, dataset)):
+        faults = [
+            "{} {} (declared {}, found {})".format(*fault)
+            for fault in layout.faults(dataset.stored_columns)
+        ]
+        if faults:
+            raise DatasetRejected(f"{layout.files[0]}: {', '.join(faults)}")
     return read_table(spark, data_dir, dataset)
 
 

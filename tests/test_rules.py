@@ -60,12 +60,6 @@ def test_rejection_names_the_rules(rows):
     rules.require_valid(rows.where("false"), RULES)
 
 
-def test_column_sets_are_strict_but_unordered(rows):
-    rules.require_columns(rows, ["kind", "score", "id", "file"])
-    with pytest.raises(DatasetRejected, match=r"missing \['note'\], extra \['file'\]"):
-        rules.require_columns(rows, ["id", "score", "kind", "note"])
-
-
 def test_declared_rules_name_declared_columns():
     for dataset in DATASETS:
         assert {rule.column for rule in dataset.raw_rules} <= set(dataset.columns)
