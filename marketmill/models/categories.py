@@ -15,8 +15,6 @@ from marketmill.workspace import materialize
 
 # Products whose id ends in one of these are kept out of training, to measure accuracy on.
 HELD_OUT_ENDINGS = ("0", "1", "2")
-# The model holds a few numbers per category and is sent to every task.
-MAX_CATEGORIES = 10_000
 
 _OWN_NUMBERS = [name for name, kind in PRODUCTS.columns.items() if kind != STRING]
 _SALES_NUMBERS = ["price", "freight_value"]
@@ -46,12 +44,10 @@ def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predict(products: DataFrame) -> DataFrame:
-    summary = (F.count_distinct("known_category"), *(F.avg(name) for name in _FEATURES))
-    category_count, *means = products.where("is_training").agg(*summary).first()
-    if category_count == 0:
+    summary = (F.count("*"), *(F.avg(name) for name in _FEATURES))
+    training_count, *means = products.where("is_training").agg(*summary).first()
+    if training_count == 0:
         return products.withColumn("predicted_category", F.lit("")).where(F.lit(False))
-    if category_count > MAX_CATEGORIES:
-        raise ValueError(f"{category_count} categories are too many to tell apart")
 
     gaps = {name: mean or 0.0 for name, mean in zip(_FEATURES, means, strict=True)}
     examples = as_vectors(products.fillna(gaps), _FEATURES)

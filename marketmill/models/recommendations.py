@@ -1,8 +1,8 @@
-"""Offering each shopper the products that tend to be bought near the ones they own.
+"""Offering each shopper the products that other owners of their products also bought.
 
-Two products are associated when shoppers buy them within a few purchases of each other, which
-keeps learning linear in the length of a history. A product's score for a shopper is its overall
-popularity plus its strongest association with anything they own.
+Two products are associated when several shoppers own both. Those pairs are counted exactly, over
+whole histories, without pairing up everything that a heavy buyer owns. A product's score for a
+shopper is its overall popularity plus its strongest association with anything they own.
 
 The best products under that score are found exactly, without scoring every product for everyone.
 Each product has a ranked list of associates, and there is one more list of all products by
@@ -21,17 +21,16 @@ from marketmill.datasets import PURCHASED_AT
 from marketmill.functions.numbers import is_finite
 from marketmill.marketplace import SHOPPER, Marketplace
 from marketmill.models.holdout import DEFAULT_CUTOFF, is_before
+from marketmill.operators.cooccurrence import frequent_pairs
 from marketmill.operators.dedup import keep_top
 from marketmill.operators.joins import lookup
-from marketmill.operators.ordering import balanced_window, chunked_window
+from marketmill.operators.ordering import chunked_window
 from marketmill.workspace import materialize
 
-# Products this close together in a shopper's history count as bought near each other.
-NEARBY_PURCHASES = 5
-# Taken off every count, since a single coincidence says little.
-COINCIDENCE_DISCOUNT = 0.75
+# A single shopper who owns two products is a coincidence.
+MIN_COMMON_OWNERS = 2
 # Added to a product's total, so that a rarely bought one has weak associations.
-PRIOR_NEIGHBOURS = 30
+PRIOR_ASSOCIATIONS = 30
 
 _OWNERSHIP = [SHOPPER, "product_id"]
 _POPULAR_LIST = 0
@@ -48,8 +47,8 @@ def product_recommendations(
 
 
 def recommend(purchases: DataFrame, places: int) -> DataFrame:
-    """Recommendations from rows of shopper, product_id and purchase time."""
-    owned = materialize(purchases.groupBy(*_OWNERSHIP).agg(F.min(PURCHASED_AT).alias(PURCHASED_AT)))
+    """Recommendations from rows of shopper and product_id."""
+    owned = materialize(purchases.select(*_OWNERSHIP).distinct())
     lists = chunked_window(_scored_lists(owned), ["list"], [F.desc("score"), "product_id"])
     entries = lists.select("list", "product_id", "score", lists.row_number().alias("rank"))
     entries = materialize(entries.withColumn("page", _page(F.col("rank"), places)))
@@ -68,16 +67,12 @@ def _scored_lists(owned: DataFrame) -> DataFrame:
     share = F.count("*") / owned.count()
     popularity = owned.groupBy("product_id").agg(share.alias("score"))
 
-    # The hash orders the products of one order without favouring low ids.
-    history = balanced_window(owned, [SHOPPER], [PURCHASED_AT, F.xxhash64(*_OWNERSHIP)])
-    following = (history.lead("product_id", step + 1) for step in range(NEARBY_PURCHASES))
-    pairs = history.select("product_id", F.array(*following).alias("following"))
-    pairs = pairs.select("product_id", F.explode("following").alias("other")).dropna()
-    both_ways = F.array(_entry("product_id", "other"), _entry("other", "product_id"))
-    together = materialize(pairs.select(F.inline(both_ways)).groupBy("list", "product_id").count())
+    pairs = frequent_pairs(owned.toDF("basket", "item"), MIN_COMMON_OWNERS)
+    both_ways = F.array(_entry("item_a", "item_b"), _entry("item_b", "item_a"))
+    together = materialize(pairs.select(F.inline(both_ways), F.col("baskets").alias("owners")))
 
-    totals = together.groupBy("list").agg(F.sum("count").alias("total"))
-    association = (F.col("count") - COINCIDENCE_DISCOUNT) / (F.col("total") + PRIOR_NEIGHBOURS)
+    totals = together.groupBy("list").agg(F.sum("owners").alias("total"))
+    association = (F.col("owners") - 1) / (F.col("total") + PRIOR_ASSOCIATIONS)
     associates = lookup(lookup(together, totals, "list"), popularity, "product_id").select(
         "list", "product_id", (F.col("score") + association).alias("score")
     )

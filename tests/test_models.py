@@ -15,7 +15,8 @@ from marketmill.models.categories import product_category_model
 from marketmill.models.delivery import delivery_time_model, late_delivery_model
 from marketmill.models.demand import category_demand_forecast
 from marketmill.models.recommendations import product_recommendations, recommend
-from marketmill.models.reviews import review_complaint_model, review_topics, summarize_topics
+from marketmill.models.reviews import review_complaint_model
+from marketmill.models.topics import review_topics, summarize_topics, survey_topics
 from marketmill.sql_specs import sql_spec
 from marketmill.workspace import run_concurrently, small_frame
 from tests.comparison import fetch
@@ -106,6 +107,12 @@ def test_late_delivery(run_on, altered, medium_dir, awkward_dir):
         assert all(0 <= row.late_probability <= 1 for row in rows)
 
 
+def test_a_scored_order_s_delivery_never_affects_its_lateness(run_on, altered, awkward_dir):
+    slower = altered("orders", is_bought_after(CUTOFF), **{DELIVERED_AT: "2023-06-01 00:00:00"})
+    honest, peeked = map(predictions, run_on(late_delivery_model, awkward_dir, slower))
+    assert honest and honest == pytest.approx({order_id: peeked[order_id] for order_id in honest})
+
+
 def test_complaints(run_on, altered, small_dir, awkward_dir, empty_dir):
     def is_scored(review: dict) -> bool:
         return str(review["review_creation_date"] or "") > CUTOFF
@@ -235,3 +242,25 @@ def test_topics_of_real_reviews_differ_in_score(run_on, small_dir, awkward_dir,
     assert real[0].low_lift > 1.25 > 0.8 > real[-1].low_lift
     assert all(row.top_words and row.review_count for row in odd)
     assert none == []
+
+
+def test_no_word_is_left_out_of_a_model_smaller_than_the_vocabulary(spark, monkeypatch):
+    # The reviews are made up for the test. Keeping the commonest 16 words would lose the last two.
+    monkeypatch.setattr("marketmill.models.topics.WORD_BUCKETS", 16)
+    chance, praise = random.Random(2), [f"good{number}" for number in range(16)]
+    reviews = [(5, chance.sample(praise, 8)) for _ in range(200)] + [(1, ["late", "lost"])] * 50
+    rows = small_frame(spark, reviews, "score int, words array<string>")
+    unhappy, happy = summarize_topics(rows, topics=2).collect()
+    assert unhappy.top_words.startswith("late, lost") and happy.avg_score == 5
+
+
+def test_survey_themes_differ_in_score(run_on, small_dir, empty_dir):
+    real, none = run_on(survey_topics, small_dir, empty_dir)
+    ((answers,),) = fetch(
+        small_dir,
+        r"""SELECT count(DISTINCT (order_id, survey_score, comment_text)) FROM shop_survey_comments
+            WHERE regexp_matches(comment_text, '\pL')""",
+    )
+    assert sum(row.answer_count for row in real) == answers
+    assert real[0].low_lift > 1.5 > 0.5 > real[-1].low_lift
+    assert none == []
