@@ -10,14 +10,15 @@ from marketmill.analytics import baskets, delivery, estimates, payments, sales,
 from marketmill.cleaning import jobs as cleaning
 from marketmill.geo import city_matching, logistics, zips
 from marketmill.intake import gate, inspection, outbound
-from marketmill.models import categories, demand, recommendations
+from marketmill.models import categories, demand, recommendations, topics
 from marketmill.models import delivery as delivery_models
 from marketmill.models import reviews as review_models
-from marketmill.plans import audited_load, monthly_fact, order_feed, quarantine
+from marketmill.plans import audited_load, enforced_load, monthly_fact, order_feed, quarantine
 from marketmill.quality import coverage
 from marketmill.quality import raw as raw_quality
 from marketmill.quality import warehouse as warehouse_quality
-from marketmill.reports import standing, windows
+from marketmill.reports import standing, stored, windows
+from marketmill.star import order_fact
 from marketmill.star import tables as star
 
 Job = Callable[..., DataFrame]
@@ -47,9 +48,11 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         star.dim_sellers,
         star.fact_order_items,
         star.fact_from_unenriched_items,
+        order_fact.fact_orders,
         star.zip_centroids,
         audited_load.warehouse_load,
         audited_load.warehouse_load_database,
+        enforced_load.warehouse_enforce_constraints,
         monthly_fact.fact_month_reload,
     ],
     "Standing reports": [
@@ -57,6 +60,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         standing.report_delivery_by_seller,
         standing.report_delivery_by_seller_exact,
         standing.report_orders_by_state,
+        stored.reports_from_warehouse,
         windows.customer_sales,
         windows.category_delivery_time,
     ],
@@ -106,6 +110,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         zips.zip_city_names,
         zips.zip_geometric_medians,
         city_matching.city_name_matching,
+        city_matching.delivery_address_cities,
     ],
     "Estimates": [
         estimates.report_orders_by_state_approx,
@@ -117,7 +122,8 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         delivery_models.delivery_time_model,
         delivery_models.late_delivery_model,
         review_models.review_complaint_model,
-        review_models.review_topics,
+        topics.review_topics,
+        topics.survey_topics,
         categories.product_category_model,
         recommendations.product_recommendations,
         demand.category_demand_forecast,

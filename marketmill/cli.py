@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.catalog import JOBS, JOBS_BY_AREA
 from marketmill.datasets import DATASETS, ORDER_UPDATES
+from marketmill.intake.typed import ACCEPTED, admit_typed_files
 from marketmill.marketplace import Marketplace
 from marketmill.plans.current_orders import CurrentOrders
 from marketmill.plans.end_to_end import run_etl_and_load
 from marketmill.plans.etl import EtlOptions, run_etl
 from marketmill.plans.monthly_fact import MonthlyFact
 from marketmill.quality import warehouse as checks
-from marketmill.reports import standing
+from marketmill.reports.stored import REPORTS, stored_report
 from marketmill.session import build_session
+from marketmill.sources.csv_format import Dialect
 from marketmill.sources.tables import read_files
 from marketmill.sources.warehouse import (
     DEFAULT_SCHEMA,
@@ -28,19 +30,13 @@ from marketmill.sources.warehouse import (
     DatabaseWarehouse,
     Warehouse,
 )
-from marketmill.star.schema import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SELLERS, STAR_TABLES
-from marketmill.star.schema import FACT_ORDER_ITEMS as FACT
+from marketmill.star.schema import STAR_TABLES
 from marketmill.streaming.handovers import LateHandoverStream
 from marketmill.streaming.items import CategorySalesStream, FactStream, ItemStream
 from marketmill.streaming.orders import HourlyUpdateStream, StatusCountStream
 from marketmill.streaming.reviews import ReviewStream
 
-REPORTS = {
-    "sales_by_category": lambda star: standing.sales_by_category_of(star[FACT], star[DIM_PRODUCTS]),
-    "delivery_by_seller": lambda star: standing.delivery_by_seller_of(
-        star[FACT], star[DIM_SELLERS]
-    ),
-    "orders_by_state": lambda star: standing.orders_by_state_of(star[FACT], star[DIM_CUSTOMERS]),
+CHECKS = {
     "primary_keys": checks.check_primary_keys,
     "foreign_keys": checks.check_foreign_keys,
     "columns": checks.check_columns,
@@ -70,7 +66,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _etl(args: Namespace) -> int:
     """Clean and publish the raw CSV files, then load a warehouse if one is named."""
     spark = build_session()
-    options = EtlOptions(args.input, args.output, dict(args.file), args.resume)
+    dialect = Dialect(bare_dates=args.bare_dates)
+    options = EtlOptions(args.input, args.output, dict(args.file), args.resume, dialect)
     warehouse = _warehouse(spark, args)
     if warehouse:
         outcomes = run_etl_and_load(spark, options, warehouse)
@@ -83,9 +80,19 @@ def _etl(args: Namespace) -> int:
 
 def _report(args: Namespace) -> int:
     """Answer a standing report, or check constraints, from a loaded warehouse."""
-    warehouse = CatalogWarehouse(build_session(), args.warehouse, args.schema)
+    spark = build_session()
+    warehouse = _warehouse(spark, args) or CatalogWarehouse(spark, None, args.schema)
+    if args.name in REPORTS:
+        return _deliver(stored_report(warehouse, args.name), args.save)
     star = {table: warehouse.read(table) for table in STAR_TABLES}
-    return _deliver(REPORTS[args.name](star), args.save)
+    return _deliver(CHECKS[args.name](star), args.save)
+
+
+def _admit(args: Namespace) -> int:
+    """Check the columns and types of delivered Parquet files, and keep the sound datasets."""
+    status = admit_typed_files(build_session(), args.inbox, args.output, args.bare_dates)
+    status.show(truncate=False)
+    return 0 if all(row.status == ACCEPTED for row in status.collect()) else 1
 
 
 def _run(args: Namespace) -> int:
@@ -137,6 +144,8 @@ def _stream(args: Namespace) -> int:
         job.start(args.every).awaitTermination()
     else:
         job.catch_up()
+        if args.compact:
+            job.compact()
     return _deliver(job.result(), args.save)
 
 
@@ -169,6 +178,13 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     saving = ArgumentParser(add_help=False)
     saving.add_argument("--save", metavar="DIR", help="store the result in a new Parquet folder")
+    warehouse = ArgumentParser(add_help=False)
+    target = warehouse.add_mutually_exclusive_group()
+    target.add_argument("--warehouse", metavar="DIR", help="catalog tables stored here")
+    target.add_argument("--jdbc-options", type=Path, metavar="JSON", help="a SQL database")
+    warehouse.add_argument("--schema", default=DEFAULT_SCHEMA)
+    dates = ArgumentParser(add_help=False)
+    dates.add_argument("--bare-dates", action="store_true", help="read a date alone as midnight")
 
     def add(name: str, command, *parents: ArgumentParser) -> ArgumentParser:
         about = command.__doc__
@@ -176,20 +192,18 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    etl = add("etl", _etl)
+    etl = add("etl", _etl, warehouse, dates)
     etl.add_argument("--input", required=True, metavar="DIR", help="holds <dataset>.csv")
     etl.add_argument("--output", required=True, metavar="DIR", help="gets the CSV outputs")
     etl.add_argument("--file", type=_file_name, action="append", default=[], metavar="DATASET=NAME")
     etl.add_argument("--resume", action="store_true", help="keep outputs of unchanged input")
-    target = etl.add_mutually_exclusive_group()
-    target.add_argument("--warehouse", metavar="DIR", help="load catalog tables stored here")
-    target.add_argument("--jdbc-options", type=Path, metavar="JSON", help="load this database")
-    etl.add_argument("--schema", default=DEFAULT_SCHEMA)
 
-    report = add("report", _report, saving)
-    report.add_argument("name", choices=REPORTS)
-    report.add_argument("--warehouse", required=True, metavar="DIR")
-    report.add_argument("--schema", default=DEFAULT_SCHEMA)
+    report = add("report", _report, warehouse, saving)
+    report.add_argument("name", choices=[*REPORTS, *CHECKS])
+
+    admit = add("admit", _admit, dates)
+    admit.add_argument("--inbox", required=True, metavar="DIR", help="holds a folder per dataset")
+    admit.add_argument("--output", required=True, metavar="DIR", help="gets datasets and faults")
 
     run = add("run", _run, saving)
     run.add_argument("name", choices=JOBS, metavar="job")
@@ -213,5 +227,6 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--folder", required=True, metavar="DIR", help="gets result and checkpoint")
     stream.add_argument("--data", metavar="DIR", help="raw tables, for streams of order items")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
+    stream.add_argument("--compact", action="store_true", help="then merge the stored batches")
     stream.add_argument("--files-per-batch", type=int, metavar="N")
     return parser

@@ -12,13 +12,9 @@ from marketmill.workspace import output_folder
 
 
 def csv_export_order_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, writes: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, writes: int = 1
 ) -> DataFrame:
-    """Export every review record to the CSV folder `order_reviews` and return what it holds.
-
-    By default the folder is written twice, so that the rows read back also show that an export
-    replaces the one before it.
-    """
+    """Export every review record to the CSV folder `order_reviews` and return what it holds."""
     folder = f"{output_folder(spark, output_dir)}/{ORDER_REVIEWS.name}"
     reviews = read_table(spark, data_dir, ORDER_REVIEWS)
     for _ in range(writes):

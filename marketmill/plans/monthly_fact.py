@@ -24,12 +24,9 @@ def fact_month_reload(
     data_dir: str,
     output_dir: str | None = None,
     month: int = 202206,
-    reloads: int = 2,
+    reloads: int = 1,
 ) -> DataFrame:
-    """Store the fact by month, reload one month, and total each month that is stored afterwards.
-
-    The month is reloaded twice by default, so that the totals show that a reload replaces it.
-    """
+    """Store the fact by month, reload one month, and total each month as stored afterwards."""
     shop = Marketplace(spark, data_dir)
     inputs = shop.cleaned(ORDER_ITEMS), shop.orders(), shop.payments()
     fact = MonthlyFact(spark, output_folder(spark, output_dir))

@@ -102,11 +102,12 @@ def build_dim_products(products: DataFrame, translation: DataFrame | None = None
     return schema.DIM_PRODUCTS.conform(translate_categories(products, translation))
 
 
-def order_facts(orders: DataFrame) -> DataFrame:
-    """The fact columns that an item takes from its order."""
+def order_facts(orders: DataFrame, *others: str) -> DataFrame:
+    """The fact columns that come from an order, with any `others` of its own."""
     return orders.select(
         "order_id",
         "customer_id",
+        *others,
         date_key(PURCHASED_AT).alias("purchase_date_id"),
         date_key(DELIVERED_AT).alias("delivery_date_id"),
         delivery_days().cast("int").alias("delivery_time"),

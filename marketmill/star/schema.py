@@ -1,6 +1,7 @@
 """The declared warehouse tables: columns, keys and constraints.
 
-File storage enforces none of the constraints; `marketmill.quality.warehouse` reports on them.
+File storage enforces none of the constraints. `marketmill.quality.warehouse` reports on them, and
+`marketmill.plans.enforced_load` sets aside the rows that break them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ class Table:
     constraints: Sequence[Rule] = ()
     # Files are sorted by these columns, whose min/max statistics then do the work of indexes.
     sorted_by: Sequence[str] = ()
+    # A database table is read in parallel ranges of this whole number.
+    split_by: str | None = None
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns, in their order and with their types."""
@@ -60,6 +63,7 @@ DIM_CUSTOMERS = Table(
     + max_length(NAME_LENGTH, "customer_city")
     + max_length(STATE_LENGTH, "customer_state"),
     sorted_by=["customer_state"],
+    split_by="customer_zip_code_prefix",
 )
 
 DIM_PRODUCTS = Table(
@@ -78,6 +82,7 @@ DIM_PRODUCTS = Table(
     + max_length(ID_LENGTH, "product_id")
     + max_length(NAME_LENGTH, "product_category_name", "product_category_name_english"),
     sorted_by=["product_category_name"],
+    split_by="product_length_cm",
 )
 
 DIM_SELLERS = Table(
@@ -89,6 +94,7 @@ DIM_SELLERS = Table(
     + max_length(NAME_LENGTH, "seller_city")
     + max_length(STATE_LENGTH, "seller_state"),
     sorted_by=["seller_state"],
+    split_by="seller_zip_code_prefix",
 )
 
 _FACT_IDS = ("order_id", "product_id", "seller_id", "customer_id")
@@ -112,6 +118,24 @@ FACT_ORDER_ITEMS = Table(
     not_null(*_FACT_IDS, "order_item_id", "purchase_date_id", *_FACT_MONEY)
     + max_length(ID_LENGTH, *_FACT_IDS),
     sorted_by=["purchase_date_id", "delivery_date_id"],
+    split_by="purchase_date_id",
+)
+FACT_ORDERS = Table(
+    "fact_orders",
+    {
+        **dict.fromkeys(("order_id", "customer_id", "order_status"), STRING),
+        **dict.fromkeys(("purchase_date_id", "delivery_date_id", "delivery_time"), INT),
+        "item_count": BIGINT,
+        "total_price": DOUBLE,
+        "payment_count": BIGINT,
+        "payment_value": DOUBLE,
+        "payment_installments": BIGINT,
+        "review_count": BIGINT,
+        "avg_review_score": DOUBLE,
+    },
+    ["order_id"],
+    sorted_by=["purchase_date_id"],
+    split_by="purchase_date_id",
 )
 
 ERROR_LOG = Table(

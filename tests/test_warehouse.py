@@ -1,17 +1,24 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketmill.catalog import JOBS
 from marketmill.datasets import ORDER_ITEMS, SELLERS
+from marketmill.plans import reruns
+from marketmill.plans.enforced_load import warehouse_enforce_constraints
 from marketmill.plans.load import load_warehouse
+from marketmill.quality.warehouse import check_columns, check_foreign_keys, check_primary_keys
+from marketmill.reports.stored import reports_from_warehouse, stored_report
 from marketmill.sources import warehouse as warehouses
-from marketmill.sources.warehouse import CatalogWarehouse, DatabaseWarehouse
+from marketmill.sources.warehouse import CatalogWarehouse, DatabaseWarehouse, TableMissing
+from marketmill.star.order_fact import fact_orders
 from marketmill.star.schema import DIM_SELLERS, ERROR_LOG, FACT_ORDER_ITEMS, STAR_TABLES
 from marketmill.star.tables import fact_order_items, star_inputs
-from tests.helpers import as_set, raw_frame
+from tests.helpers import as_set, raw_frame, write_tables
 from tests.small_shop import SHOP
 
 
@@ -83,3 +90,79 @@ def test_a_cluster_needs_a_real_database(spark, monkeypatch):
 def test_schema_names_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="plain SQL name"):
         DatabaseWarehouse(spark, schema="dw; --")
+
+
+def test_reading_an_absent_table_fails_by_name(spark, warehouse):
+    with pytest.raises(TableMissing, match="fact_order_items"):
+        stored_report(warehouse, "orders_by_state")
+    warehouse.replace(DIM_SELLERS, raw_frame(spark, SELLERS, SHOP["sellers"]))
+    with pytest.raises(TableMissing, match="fact_order_items"):
+        stored_report(warehouse, "delivery_by_seller")
+
+
+def test_reading_a_mistyped_location_leaves_the_catalog_alone(spark, tmp_path):
+    loaded = CatalogWarehouse(spark, str(tmp_path / "right"), "untouched")
+    loaded.replace(DIM_SELLERS, raw_frame(spark, SELLERS, SHOP["sellers"]))
+    for schema in ("untouched", "never_loaded"):
+        with pytest.raises(TableMissing):
+            CatalogWarehouse(spark, str(tmp_path / "wrong"), schema).read(DIM_SELLERS)
+    assert spark.table("untouched.dim_sellers").count() == 2
+    assert not spark.catalog.databaseExists("never_loaded")
+    assert not (tmp_path / "wrong").exists()
+
+
+@pytest.mark.parametrize("options", [None, {"numPartitions": "4"}], ids=["catalog", "database"])
+def test_stored_reports_come_in_order_and_need_no_raw_table(spark, shop_dir, options):
+    target = {"schema": "loaded_earlier", "options": options}
+    reports_from_warehouse(spark, shop_dir, **target)
+    rows = reports_from_warehouse(spark, None, **target).collect()
+    assert [tuple(value for value in row if value is not None) for row in rows] == [
+        ("delivery_by_seller", "s1", 3),
+        ("orders_by_state", "RJ", 2, 2),
+        ("orders_by_state", "SP", 1, 1),
+        ("sales_by_category", 1, 43, 43),
+        ("sales_by_category", "fun_things", 3, 30, 10),
+    ]
+
+
+def test_a_database_table_is_read_in_ranges_that_lose_no_row(spark, database):
+    sellers = [{"seller_zip_code_prefix": zip_prefix} for zip_prefix in (None, *range(100))]
+    database.replace(DIM_SELLERS, raw_frame(spark, SELLERS, sellers))
+    tasks = database.read(DIM_SELLERS).groupBy(F.spark_partition_id()).count().collect()
+    assert (len(tasks), sum(task["count"] for task in tasks)) == (32, 101)
+
+
+def test_items_payments_and_reviews_do_not_multiply_each_other(spark, shop_dir):
+    assert as_set(fact_orders(spark, shop_dir).drop("customer_id", "order_status")) == {
+        ("o1", 20220101, 20220105, 4, 2, 55, 2, 55, 3, 1, 5),
+        ("o2", 20220207, 20220209, 2, 1, 11, 1, 11, 0, 1, 2),
+        ("o3", 20220210, 0, 0, 1, 55, 0, None, None, 0, None),
+    }
+
+
+def test_an_enforced_load_sets_rows_aside_for_the_first_reason_that_applies(spark, tmp_path):
+    first, second, third, *others = SHOP["order_items"]
+    items = [first, first, second, second | {"price": 41.0}, third, third | {"price": None}, *others]
+    items.append(first | {"order_item_id": 7, "product_id": "p" * 51})
+    data_dir = write_tables(tmp_path / "raw", **(SHOP | {"order_items": items}))
+    outcomes = warehouse_enforce_constraints(spark, data_dir, str(tmp_path / "dw"))
+    assert as_set(outcomes.where("table_name = 'fact_order_items'").drop("table_name")) == {
+        ("loaded", 2, 23),
+        ("copy", 1, 12),
+        ("not_null", 2, 7),
+        ("max_length", 1, 12),
+        ("repeated_key", 2, 87),
+        ("orphan", 1, 55),
+    }
+    star = {each: CatalogWarehouse(spark, str(tmp_path / "dw")).read(each) for each in STAR_TABLES}
+    assert as_set(check_primary_keys(star), "passed") == {(True,)}
+    assert as_set(check_columns(star), "violations") == {(0,)}
+    assert as_set(check_foreign_keys(star), "orphan_rows") == {(0,)}
+
+
+@pytest.mark.parametrize(
+    "name", ["warehouse_load", "warehouse_load_database", "fact_month_reload", "csv_export_order_reviews"]
+)
+def test_writing_twice_gives_what_writing_once_does(spark, shop_dir, name):
+    once, twice = (job(spark, shop_dir).collect() for job in (JOBS[name], getattr(reruns, f"{name}_twice")))
+    assert Counter(twice) == Counter(once)
