@@ -122,7 +122,7 @@ class PlainWindow:
         return F.col(f"_rank_{value}").cast("bigint")
 
     def select(self, *columns: Column | str) -> DataFrame:
-        return self._evaluate(self._rows, columns).select("_selected.*")
+        return _unpack(self._evaluate(self._rows, columns), columns)
 
     def _evaluate(self, rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
         """Ranks need a sort of their own. With those done first, the last sort is a no-op."""
@@ -179,7 +179,7 @@ class ChunkedWindow(PlainWindow):
         if self._amounts:
             rows = rows.withColumn(_GROUP, F.struct(*self._group))
             rows = rows.join(F.broadcast(self._sums_across_cuts()), [_CHUNK, _GROUP], "left")
-        return self._evaluate(rows, columns).where(_OWN).select("_selected.*")
+        return _unpack(self._evaluate(rows, columns).where(_OWN), columns)
 
     def _rows_of_cut_groups(self) -> DataFrame:
         """Only a group that opens a later chunk can have been cut, so there is one per cut."""
@@ -234,3 +234,10 @@ class ChunkedWindow(PlainWindow):
             loans += [(lender, borrower, starts[lender] - start, size) for lender in lenders]
         schema = f"{_CHUNK} int, _borrower int, _shift bigint, _size bigint"
         return small_frame(self._rows.sparkSession, loans, schema)
+
+
+def _unpack(evaluated: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    """A column that was asked for by name stays itself, so Spark still knows its partitioning."""
+    unchanged = {column for column in columns if isinstance(column, str)}
+    names = evaluated.schema["_selected"].dataType.names
+    return evaluated.select(*(each if each in unchanged else f"_selected.{each}" for each in names))
