@@ -47,7 +47,9 @@ def admit_typed_files(
     def admit(dataset: Dataset) -> _Verdict | None:
         folder = f"{inbox_dir}/{dataset.name}"
         layouts = file_layouts(spark, folder) if filesystem.exists(spark, folder) else []
-        faults = [each for layout in layouts for each in _faults(spark, layout, dataset, bare_dates)]
+        faults = [
+            each for layout in layouts for each in _faults(spark, layout, dataset, bare_dates)
+        ]
         if faults:
             return _reject(dataset, faults)
         return _accept(spark, dataset, layouts, output_dir) if layouts else None

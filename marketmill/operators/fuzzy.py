@@ -44,6 +44,7 @@ def _with_keys(
     def boundary(number: Column) -> Column:
         return F.floor(length.cast("bigint") * number / segments).cast("int")
 
-    content = F.substr(F.col(text), boundary(index) + shift + 1, boundary(index + 1) - boundary(index))
+    start, end = boundary(index), boundary(index + 1)
+    content = F.substr(F.col(text), start + shift + 1, end - start)
     probed = rows.withColumn("_probe", F.explode(F.lit(list(map(list, probes)))))
     return probed.withColumn("_key", F.xxhash64(length, index, content)).drop("_probe")

@@ -78,7 +78,9 @@ def _judge(table: Table, rows: DataFrame) -> DataFrame:
     whole = F.struct(*table.columns)
     numbered = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("whole", whole)
-    originals = numbered.groupBy("whole").agg(F.min("number").alias("original"), F.count("*").alias("n"))
+    originals = numbered.groupBy("whole").agg(
+        F.min("number").alias("original"), F.count("*").alias("n")
+    )
     judged = lookup(numbered, materialize(originals.where("n > 1").drop("n")), "whole", "left")
     judged = judged.withColumn("outcome", F.when(F.col("number") != F.col("original"), "copy"))
     for kind in ("not_null", "max_length"):
@@ -104,7 +106,8 @@ def _mark(rows: DataFrame, applies: Column, outcome: str) -> DataFrame:
 def _stored_outcomes(table: Table, warehouse: Warehouse, quarantine: str) -> DataFrame:
     """A column that the stored files lack, as dimensions lack total_price, is read as null."""
     columns = {"table_name": "string", "outcome": "string", "total_price": "double"}
-    set_aside = warehouse.spark.read.schema(schema_text(columns)).parquet(f"{quarantine}/{table.name}")
+    reader = warehouse.spark.read.schema(schema_text(columns))
+    set_aside = reader.parquet(f"{quarantine}/{table.name}")
     labels = {"table_name": F.lit(table.name), "outcome": F.lit(LOADED)}
     loaded = warehouse.read(table).withColumns(labels)
     return set_aside.unionByName(loaded, allowMissingColumns=True).select(*columns)

@@ -43,9 +43,10 @@ class Layout(NamedTuple):
         """Names must match exactly; their order does not matter."""
         for name in sorted({*declared, *self.columns}):
             wanted, found = declared.get(name), self.columns.get(name)
-            if wanted != found:
-                kind = WRONG_TYPE if wanted and found else MISSING_COLUMN if wanted else EXTRA_COLUMN
-                yield Fault(kind, name, wanted, found)
+            if not found:
+                yield Fault(MISSING_COLUMN, name, wanted, found)
+            elif wanted != found:
+                yield Fault(WRONG_TYPE if wanted else EXTRA_COLUMN, name, wanted, found)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return _read(spark, self.path, self.files)

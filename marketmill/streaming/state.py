@@ -9,8 +9,8 @@ from itertools import chain
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructField, StructType
 
+from marketmill.datasets import BIGINT, schema_text
 from marketmill.shipping import ship_package
 
 
@@ -28,12 +28,11 @@ class OrderState:
     def changes(self, rows: DataFrame) -> DataFrame:
         """For each order that changed: its rows before, with `sign` -1, and now, with `sign` 1."""
         ship_package(rows.sparkSession)
-        kept = StructType([StructField(each.name, ArrayType(each.dataType)) for each in rows.schema])
-        signed = StructType(list(rows.schema)).add("sign", "long")
-        return (
-            rows.mapInPandas(lambda batches: map(self.pick, batches), rows.schema)
-            .groupBy("order_id")
-            .applyInPandasWithState(self._update, signed, kept, "update", GroupStateTimeout.NoTimeout)
+        kept = schema_text({name: f"array<{kind}>" for name, kind in rows.dtypes})
+        signed = schema_text(dict(rows.dtypes, sign=BIGINT))
+        picked = rows.mapInPandas(lambda batches: map(self.pick, batches), rows.schema)
+        return picked.groupBy("order_id").applyInPandasWithState(
+            self._update, signed, kept, "update", GroupStateTimeout.NoTimeout
         )
 
     def _update(

@@ -61,7 +61,11 @@ def test_a_shopper_in_two_states_counts_once_overall(run):
     # Ann bought for 55 on a Saturday in SP and for 11 in RJ, and Bob for 55 in RJ.
     assert_same_rows(
         run(sales.sales_by_period_and_state).where("period = '2022-Q1'").drop("period"),
-        [(False, "SP", 1, 1, 55.0, 55.0), (False, "RJ", 2, 2, 66.0, 0.0), (True, "all", 3, 2, 121.0, 55.0)],
+        [
+            (False, "SP", 1, 1, 55.0, 55.0),
+            (False, "RJ", 2, 2, 66.0, 0.0),
+            (True, "all", 3, 2, 121.0, 55.0),
+        ],
     )
 
 
@@ -124,7 +128,13 @@ def test_equal_shoppers_get_equal_scores(run):
 
 def test_payments_are_reconciled_in_cents(run):
     items = [item("a", 1.005, freight=0.285), item("b", -1.005), item("c", None), item("e", 1e20)]
-    paid = [payment("a", 0.65), payment("a", 0.65), payment("b", None), payment("d", 1.0), payment("e", 1.0)]
+    paid = [
+        payment("a", 0.65),
+        payment("a", 0.65),
+        payment("b", None),
+        payment("d", 1.0),
+        payment("e", 1.0),
+    ]
     assert_same_rows(
         run(payments.payment_reconciliation, order_items=items, order_payments=paid),
         [
@@ -152,14 +162,25 @@ def test_a_month_that_sums_to_zero_has_no_payment_shares(run):
 def test_spend_that_cancels_out_has_no_percent_and_huge_spend_does(run):
     items = [item("o1", price) for price in (0.1, 0.2, -0.3)] + [item("o3", 1e30), item("o3", 3e30)]
     assert_same_rows(
-        run(customer_sales, order_items=items).select("price", "total_customer_sales", "percent_of_total"),
-        [(0.1, 0.0, None), (0.2, 0.0, None), (-0.3, 0.0, None), (1e30, 4e30, 25.0), (3e30, 4e30, 100.0)],
+        run(customer_sales, order_items=items).select(
+            "price", "total_customer_sales", "percent_of_total"
+        ),
+        [
+            (0.1, 0.0, None),
+            (0.2, 0.0, None),
+            (-0.3, 0.0, None),
+            (1e30, 4e30, 25.0),
+            (3e30, 4e30, 100.0),
+        ],
     )
 
 
 def test_a_handover_at_the_deadline_is_on_time(run):
     handover = {HANDED_OVER_AT: "2022-01-03 00:00:00"}
-    orders = [bought("o1", "2022-01-01", "2022-01-05", **handover), bought("o2", "2022-01-01", "2022-01-01", **handover)]
+    orders = [
+        bought("o1", "2022-01-01", "2022-01-05", **handover),
+        bought("o2", "2022-01-01", "2022-01-01", **handover),
+    ]
     due = [("o1", 3), ("o1", 4), ("o2", 2), ("o2", 9)]
     items = [item(order_id, due=datetime(2022, 1, day)) for order_id, day in due]
     assert_same_rows(
@@ -170,17 +191,31 @@ def test_a_handover_at_the_deadline_is_on_time(run):
 
 def test_days_without_items_use_up_a_trailing_window(run):
     days = {"2022-01-01": "2022-01-11", "2022-01-03": "2022-01-05", "2022-01-08": "2022-01-14"}
-    tables = {"orders": [bought(day, day, days[day]) for day in days], "order_items": [item(day) for day in days]}
+    tables = {
+        "orders": [bought(day, day, days[day]) for day in days],
+        "order_items": [item(day) for day in days],
+    }
     assert_same_rows(
-        run(delivery.category_delivery_by_day, **tables).drop("product_category_name", "item_count"),
-        [(JANUARY, 10.0, 10.0, 10.0), (date(2022, 1, 3), 6.0, 6.0, 6.0), (date(2022, 1, 8), 6.0, 4.0, 6.0)],
+        run(delivery.category_delivery_by_day, **tables).drop(
+            "product_category_name", "item_count"
+        ),
+        [
+            (JANUARY, 10.0, 10.0, 10.0),
+            (date(2022, 1, 3), 6.0, 6.0, 6.0),
+            (date(2022, 1, 8), 6.0, 4.0, 6.0),
+        ],
     )
 
 
 def test_lane_percentiles_are_interpolated_and_the_estimated_day_is_not_late(run):
     days = ("2022-02-21", "2022-03-01", "2022-03-02")
-    tables = {"orders": [bought(day, "2022-02-20", day) for day in days], "order_items": [item(day) for day in days * 2]}
-    assert_same_rows(run(delivery.delivery_by_lane, **tables), [("SP", "SP", 3, 20 / 3, 9.0, 9.8, 1)])
+    tables = {
+        "orders": [bought(day, "2022-02-20", day) for day in days],
+        "order_items": [item(day) for day in days * 2],
+    }
+    assert_same_rows(
+        run(delivery.delivery_by_lane, **tables), [("SP", "SP", 3, 20 / 3, 9.0, 9.8, 1)]
+    )
 
 
 def test_a_reversed_step_is_reached_but_not_timed(run):
@@ -200,20 +235,40 @@ def test_an_order_is_overdue_from_the_day_after_its_estimate_until_delivered(run
         bought("canceled", "2022-01-01", order_status="canceled"),
     ]
     rows = run(delivery.open_orders_by_day, orders=orders).orderBy("calendar_date").collect()
-    assert [row[1:] for row in rows] == [(1, 0, 1, 0), (1, 0, 2, 0), (0, 0, 2, 1), (0, 1, 1, 0), (1, 1, 1, 0)]
+    assert [row[1:] for row in rows] == [
+        (1, 0, 1, 0),
+        (1, 0, 2, 0),
+        (0, 0, 2, 1),
+        (0, 1, 1, 0),
+        (1, 1, 1, 0),
+    ]
 
 
 def test_only_the_first_record_of_a_review_is_set_against_the_delay(run):
-    assert_same_rows(run(delivery.review_score_by_delay), [(-55, 1, 5.0, 0.0, 1.0), (-20, 1, 2.0, 1.0, 0.0)])
+    assert_same_rows(
+        run(delivery.review_score_by_delay), [(-55, 1, 5.0, 0.0, 1.0), (-20, 1, 2.0, 1.0, 0.0)]
+    )
 
 
 def test_a_status_that_returns_starts_a_new_run(run):
-    changes = [(1, 1, "approved"), (2, 2, "approved"), (3, 3, "shipped"), (4, 3, "approved"), (5, 4, None)]
-    feed = [update(at, day, {"order_id": "a", "order_status": status}) for at, day, status in changes]
+    changes = [
+        (1, 1, "approved"),
+        (2, 2, "approved"),
+        (3, 3, "shipped"),
+        (4, 3, "approved"),
+        (5, 4, None),
+    ]
+    feed = [
+        update(at, day, {"order_id": "a", "order_status": status}) for at, day, status in changes
+    ]
     first, third = datetime(2022, 4, 1), datetime(2022, 4, 3)
     assert_same_rows(
         run(order_status_history, order_updates=feed[::-1] * 2).drop("order_id"),
-        [(1, "approved", first, third, False), (2, "shipped", third, third, False), (3, "approved", third, None, True)],
+        [
+            (1, "approved", first, third, False),
+            (2, "shipped", third, third, False),
+            (3, "approved", third, None, True),
+        ],
     )
 
 
@@ -223,7 +278,11 @@ def test_distance_bands_start_every_100_kilometres(run):
     tables = {
         "geolocation": [dict(zip(SHOP["geolocation"][0], (*point, 0.0))) for point in points],
         "sellers": [{"seller_id": "s1", "seller_zip_code_prefix": 1}],
-        "order_items": [item("o1", 10.0, freight=1.0), item("o1", 30.0, freight=3.0), item("o2", 0.0, freight=5.0)],
+        "order_items": [
+            item("o1", 10.0, freight=1.0),
+            item("o1", 30.0, freight=3.0),
+            item("o2", 0.0, freight=5.0),
+        ],
     }
     assert_same_rows(run(freight_by_distance, **tables), [(0, 2, 2.0, 0.1), (100, 1, 5.0, None)])
 

@@ -31,7 +31,15 @@ def test_two_places_agrees_with_numpy(spark):
 
 
 def test_cents_take_halves_away_from_zero(spark):
-    expected = {0.125: 13, -0.125: -13, 19.99: 1999, 0.004: 0, None: None, -1.005: -101, 1e20: 10**22}
+    expected = {
+        0.125: 13,
+        -0.125: -13,
+        19.99: 1999,
+        0.004: 0,
+        None: None,
+        -1.005: -101,
+        1e20: 10**22,
+    }
     expected |= {(10 * cents + 5) / 1000: cents + 1 for cents in range(20_000)}
     assert evaluate(spark, numbers.cents, "double", expected) == list(expected.values())
 

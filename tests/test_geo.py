@@ -183,7 +183,11 @@ def test_segments_find_every_pair_within_the_edit_distance(spark, max_edits):
 
 def test_a_common_slip_in_delivery_addresses_establishes_no_place(spark, tmp_path):
     # The place and its misspelling are made up for the test.
-    point = {"geolocation_zip_code_prefix": 1, "geolocation_state": "SP", "geolocation_city": "Água Boa"}
+    point = {
+        "geolocation_zip_code_prefix": 1,
+        "geolocation_state": "SP",
+        "geolocation_city": "Água Boa",
+    }
     cities = [*["agua bao"] * 9, "AGUA BOA, lote 3", None]
     typed = [
         {"address_id": at, "address_zip_code_prefix": 1, "address_city": city}

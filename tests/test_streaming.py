@@ -139,7 +139,10 @@ def test_the_next_oldest_order_is_found_when_the_oldest_leaves(deliver, crash_af
 @pytest.mark.parametrize("job_type", [StatusCountStream, LateHandoverStream])
 def test_a_small_batch_does_not_read_the_history(spark, deliver, job_type):
     history = [
-        {**status(number, 1, f"o{number}", "shipped"), "updated_at": april(1) + timedelta(0, number)}
+        {
+            **status(number, 1, f"o{number}", "shipped"),
+            "updated_at": april(1) + timedelta(0, number),
+        }
         for number in range(2_000)
     ]
     deliver(job_type, ORDER_UPDATES, history)
@@ -154,4 +157,6 @@ def test_compacted_batches_are_not_read_again(spark, tmp_path):
         table.compact(["id"])
         table.write(spark.range(len(ids)).selectExpr("id", f"{batch_id} AS value"), batch_id)
     assert as_set(table.latest(["id"])) == {(0, 2), *((key, 1) for key in range(1, 100))}
-    assert sum(stage.inputRecords() for stage in stages_of(spark, table.latest(["id"]).collect)) == 101
+    assert sum(
+        stage.inputRecords() for stage in stages_of(spark, table.latest(["id"]).collect)
+    ) == 101

@@ -47,7 +47,9 @@ def test_one_faulty_file_rejects_a_table_even_if_empty(spark, tmp_path, fault, o
 
 def test_columns_may_come_in_any_order_or_from_folder_names(spark, tmp_path):
     reversed_columns = SOUND[1:].select(SOUND.column_names[::-1])
-    folder = write_parts(tmp_path / "a" / "shop_sellers.parquet", SOUND[:1], SOUND[:0], reversed_columns)
+    folder = write_parts(
+        tmp_path / "a" / "shop_sellers.parquet", SOUND[:1], SOUND[:0], reversed_columns
+    )
     assert sorted(len(layout.files) for layout in file_layouts(spark, folder)) == [1, 2]
     pq.write_to_dataset(SOUND, tmp_path / "b" / "shop_sellers.parquet", ["seller_state"])
     for name in "ab":

@@ -142,7 +142,15 @@ def test_items_payments_and_reviews_do_not_multiply_each_other(spark, shop_dir):
 
 def test_an_enforced_load_sets_rows_aside_for_the_first_reason_that_applies(spark, tmp_path):
     first, second, third, *others = SHOP["order_items"]
-    items = [first, first, second, second | {"price": 41.0}, third, third | {"price": None}, *others]
+    items = [
+        first,
+        first,
+        second,
+        second | {"price": 41.0},
+        third,
+        third | {"price": None},
+        *others,
+    ]
     items.append(first | {"order_item_id": 7, "product_id": "p" * 51})
     data_dir = write_tables(tmp_path / "raw", **(SHOP | {"order_items": items}))
     outcomes = warehouse_enforce_constraints(spark, data_dir, str(tmp_path / "dw"))
@@ -161,8 +169,15 @@ def test_an_enforced_load_sets_rows_aside_for_the_first_reason_that_applies(spar
 
 
 @pytest.mark.parametrize(
-    "name", ["warehouse_load", "warehouse_load_database", "fact_month_reload", "csv_export_order_reviews"]
+    "name", [
+        "warehouse_load",
+        "warehouse_load_database",
+        "fact_month_reload",
+        "csv_export_order_reviews",
+    ]
 )
 def test_writing_twice_gives_what_writing_once_does(spark, shop_dir, name):
-    once, twice = (job(spark, shop_dir).collect() for job in (JOBS[name], getattr(reruns, f"{name}_twice")))
+    once, twice = (
+        job(spark, shop_dir).collect() for job in (JOBS[name], getattr(reruns, f"{name}_twice"))
+    )
     assert Counter(twice) == Counter(once)

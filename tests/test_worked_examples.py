@@ -177,7 +177,13 @@ def test_unreadable_item_files_are_reported(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "name",
-    ["customer_sales", "category_delivery_time", "clean_geolocation", "clean_order_reviews", "clean_order_items"],
+    [
+        "customer_sales",
+        "category_delivery_time",
+        "clean_geolocation",
+        "clean_order_reviews",
+        "clean_order_items",
+    ],
 )
 def test_a_published_result_is_not_shuffled_again_to_be_returned(spark, shop_dir, name):
     stages = stages_of(spark, JOBS[name](spark, shop_dir).collect)
