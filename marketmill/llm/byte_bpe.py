@@ -101,6 +101,18 @@ def decode_documents(docs: DataFrame, vocabulary: RankedBpe) -> DataFrame:
     return docs.withColumn("decoded", decode("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: RankedBpe) -> DataFrame:
+    """Both of the above, to verify an encoding. A task needs one Python worker instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
+
+    both = over_slices(docs.sparkSession, there_and_back, "ids array<int>, decoded binary")("text")
+    return docs.withColumns({"token_ids": both.ids, "decoded": both.decoded})
+
+
 def _as_piece(token: bytes) -> str:
     return token.decode("latin-1").translate(_BYTE_TO_CHARACTER)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.llm import secret_scan
-from marketmill.llm.byte_bpe import RankedBpe, decode_documents, encode_documents
+from marketmill.llm.byte_bpe import RankedBpe, encode_and_decode
 from marketmill.llm.chosen_path import similar_documents
 from marketmill.llm.language import identify_languages, learn_languages
 from marketmill.llm.line_quality import RULES, clean_lines
@@ -45,8 +45,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
     vocabulary = RankedBpe.from_file(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
-    encoded = encode_documents(read_documents(spark, data_dir), vocabulary)
-    return decode_documents(encoded, vocabulary).select(
+    return encode_and_decode(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

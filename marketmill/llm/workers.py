@@ -37,7 +37,7 @@ def over_slices(
     """A column function that applies `function` to bounded slices of a text or list column."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing_memory(batches):
             for rows in bounded_slices(batch):
                 yield function(batch[rows])
 
@@ -52,10 +52,17 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for functions of this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(lambda batches: function(_releasing_memory(batches)), schema)
 
 
 def list_parts(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The elements of all lists in a row, and the bounds of each list among them."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
     return lists.flatten(), np.concatenate([[0], np.cumsum(lengths)])
+
+
+def _releasing_memory(batches: Iterator) -> Iterator:
+    """Workers outlive their tasks, and Arrow would keep all that their largest batch once took."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
