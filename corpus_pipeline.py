@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.llm.byte_bpe import RankedBpe, decode_documents, encode_documents
+from marketmill.llm.byte_bpe import RankedBpe, encode_and_decode
 from marketmill.llm.chosen_path import drop_near_duplicates
 from marketmill.llm.language import keep_known_languages, learn_languages
 from marketmill.llm.mixing import even_weights, mix_sources
@@ -45,8 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null text, and whether they decode to its text again."""
     vocabulary = RankedBpe.from_file(tokenizer_file(MULTILINGUAL_RANKS))
-    decoded = decode_documents(encode_documents(docs, vocabulary), vocabulary)
-    return decoded.select(
+    return encode_and_decode(docs, vocabulary).select(
         *("doc_id", "lang", "source", "token_ids"),
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trips"),
