@@ -6,7 +6,6 @@ A word is a run of anything but ASCII white space, and lines end at line feeds.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.workers import over_slices
+from marketmill.llm.workers import over_slices, split_words
 
 RULES = ("navigation", "boilerplate", "punctuation")
 
+_RUN_WORDS = 3
 _WORD = r"[^\x20\x09-\x0D]+"
 _BLANK = r"[\x20\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
@@ -96,6 +96,7 @@ def clean_lines(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> Dat
     lines = F.col("clean_text")
     worded = F.filter(lines, lambda line: line.words > 0)["text"]
     removed = F.filter(lines, lambda line: line.broke.isNotNull())["text"]
+    remaining = F.filter(lines, lambda line: line.broke.isNull())["text"]
     lost = F.try_divide(F.length(F.array_join(removed, "")), F.length(text) - F.size(lines) + 1)
     measured = judged.withColumns(
         {
@@ -105,7 +106,7 @@ def clean_lines(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> Dat
             "n_dup_lines": (F.size(worded) - F.size(F.array_distinct(worded))).cast("bigint"),
             **{f"n_{rule}_lines": _count_breaking(lines, rule) for rule in RULES},
             "lost_share": F.coalesce(lost, F.lit(0.0)),
-            "clean_text": F.array_join(F.filter(lines, lambda line: line.broke.isNull()).text, "\n"),
+            "clean_text": F.array_join(remaining, "\n"),
         }
     )
     words = F.col("n_words")
@@ -141,10 +142,13 @@ def _count_breaking(lines: Column, rule: str) -> Column:
 
 
 def _count_repeated_words(texts: pa.Array) -> pa.Array:
-    counts = []
-    for text in texts.fill_null("").cast(pa.large_binary()).to_pylist():
-        words = text.split()
-        runs = list(zip(words, words[1:], words[2:]))
-        occurrences = np.fromiter(map(Counter(runs).get, runs), np.int32, len(runs))
-        counts.append(np.count_nonzero(np.convolve(occurrences > 1, [1, 1, 1])) if runs else 0)
-    return pa.array(counts, pa.int64())
+    """Equal runs of one text are given equal numbers, a word at a time."""
+    words, owners = split_words(texts)
+    starts = np.flatnonzero(owners[: 1 - _RUN_WORDS] == owners[_RUN_WORDS - 1 :])
+    runs = owners[starts]
+    for step in range(_RUN_WORDS):
+        longer = runs.astype(np.int64) << 32 | words.indices.to_numpy()[starts + step]
+        runs = pa.array(longer).dictionary_encode().indices.to_numpy()
+    is_repeated = np.zeros(len(owners), bool)
+    is_repeated[starts[np.bincount(runs)[runs] > 1, None] + np.arange(_RUN_WORDS)] = True
+    return pa.array(np.bincount(owners[is_repeated], minlength=len(texts)))

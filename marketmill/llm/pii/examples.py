@@ -10,7 +10,7 @@ import random
 import re
 import string
 
-from marketmill.llm.pii.patterns import Span
+from marketmill.llm.pii.patterns import Span, is_card_number
 from marketmill.llm.pii.token_graph import CUES
 
 Example = tuple[str, list[Span]]
@@ -45,6 +45,11 @@ _DETAILS = (
     "{phone} {word} {word} [phone:###-####]",
     "{Phone}. [phone:### ### ####]",
     "{Phone}: [phone:##########]",
+    # Numbers that stand side by side read as one to the fixed patterns, which then miss both.
+    "[phone:+# (###) ###-####] [card:{card}]",
+    "[phone:+## ### ### ####] ##.###.#.##",
+    "##.###.#.## [card:{card}]",
+    "[card:{card}] ## {word} [phone:+# (###) ###-####] ################",
     "{birth} {word} [birth_date:1#/0#/19##]",
     "{Birth}: [birth_date:19##-0#-1#]",
     "{birth} {word} [birth_date:1# {Month} 19##]",
@@ -67,7 +72,7 @@ _HARMLESS = (
     "{WORD}!! {RARE}!! {PLACE}!! {WORD}!! {RARE}!! {PLACE}!!",
     "{Rare} | {Word} | {rare} | {Rare}",
     "## {word} ### {word} ####",
-    "#########",
+    "######### {word} +##",
     "################",
     "###-#### {word} ^########",
     "##.###.#.## {word} #.#.#",
@@ -104,13 +109,15 @@ class _Writer:
         self._chance = chance
         self._choices = {cue: words.split() for cue, words in CUES.items()} | {
             "word": [self._new_word() for _ in range(25)],
+            "card": [self._new_card()],
             "number": [str(chance.randrange(10**7, 10**10))],
             **{field: [self._new_word().title()] for field in ("first", "last", "place")},
         }
 
     def example(self) -> Example:
         chance = self._chance
-        phrases = chance.choices(_HARMLESS, k=chance.randint(2, 8)) + ["{word}"] * chance.randint(0, 4)
+        phrases = ["{word}"] * chance.randint(0, 4)
+        phrases += chance.choices(_HARMLESS, k=chance.randint(2, 8))
         if chance.random() < 2 / 3:
             phrases.append(chance.choice(_INTRODUCTIONS))
             phrases += chance.choices(_MENTIONS, k=chance.randint(0, 3))
@@ -138,3 +145,7 @@ class _Writer:
     def _new_word(self) -> str:
         choose = self._chance.choice
         return "".join(choose("bdfgklmnprstvz") + choose("aeiou") for _ in range(choose([3, 4])))
+
+    def _new_card(self) -> str:
+        start = self._chance.randrange(10**14, 10**15)
+        return next(filter(is_card_number, (f"{start}{last}" for last in string.digits)))

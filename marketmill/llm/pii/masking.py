@@ -12,9 +12,8 @@ from marketmill.llm.pii.tagger import Tagger, default_tagger
 from marketmill.llm.workers import over_slices
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-_ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
-)
+_SPAN_TYPES = {"kind": pa.utf8(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
+_ARROW_SPANS = pa.list_(pa.struct(_SPAN_TYPES))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:

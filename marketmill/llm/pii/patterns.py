@@ -21,7 +21,7 @@ def _is_address(match: str) -> bool:
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
-def _is_card(match: str) -> bool:
+def is_card_number(match: str) -> bool:
     digits = _digits(match)
     doubled = (sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
     return 13 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(doubled)) % 10 == 0
@@ -39,7 +39,7 @@ def _digits(match: str) -> list[int]:
 _PATTERNS = {
     "email": (regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), bool),
     "ip": (regex.compile(r"[0-9]++(*SKIP)(?:\.[0-9]+){3}"), _is_address),
-    "card": (regex.compile(r"[0-9](?:[\x20-]?[0-9])+"), _is_card),
+    "card": (regex.compile(r"[0-9](?:[\x20-]?[0-9])+"), is_card_number),
     "phone": (regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), _is_phone),
 }
 PATTERN_KINDS = tuple(_PATTERNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -19,6 +20,9 @@ from marketmill.llm.pii.token_graph import CORE, N_FEATURES, WORD, build_graph
 
 MAX_TRAINING_TEXTS = 5_000
 
+# A word without the punctuation around it, but for the plus or the bracket of a dialling code.
+_EXTENT = re.compile(rf"(?:\+(?=\d)|\((?=\d+\)))?{CORE.pattern}", CORE.flags)
+
 
 @dataclass(frozen=True)
 class Tagger:
@@ -46,7 +50,7 @@ class Tagger:
             spans, continuation = [], None
             for node in tagged:
                 kind, place = self.kinds[labels[node] - 1], nodes.places[node]
-                start, end = CORE.search(text, *words[place]).span()
+                start, end = _EXTENT.search(text, *words[place]).span()
                 if (kind, place) == continuation:
                     start = spans.pop().start
                 spans.append(Span(kind, start, end))

@@ -16,7 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from marketmill.llm.pii.patterns import is_card_number
 from marketmill.llm.pii.skip_chain import TokenGraph
+from marketmill.llm.workers import split_words
 
 # English, German, French and Spanish words that announce or accompany personal data.
 CUES = {
@@ -28,7 +30,9 @@ CUES = {
     "street": "street road avenue lane drive boulevard straße platz rue calle avenida",
     "phone": "phone telephone tel mobile fax call telefon téléphone teléfono móvil",
     "birth": "born birth birthday dob geboren geburtsdatum née naissance nacido nacimiento",
-    "month": "january february march april may june july august september october november december",
+    "month": (
+        "january february march april may june july august september october november december"
+    ),
     "document": "ssn passport iban account insurance ausweis konto passeport pasaporte dni",
 }
 # Forms of words that hold a digit. The first that fits counts.
@@ -47,7 +51,8 @@ _NUMBER_FORMS = (
     r".*",
 )
 _NUMBER = re.compile("|".join(f"({form})" for form in _NUMBER_FORMS), re.DOTALL)
-_OTHER, _LOWER, _TITLE, _UPPER, _INITIAL = range(5)
+# The other shapes of a word. The forms of numbers are numbered on from the last.
+_OTHER, _LOWER, _TITLE, _UPPER, _INITIAL, _DIAL_CODE, _CARD = range(7)
 _ENDINGS = {"": 0, ".": 1, ",": 2, ":": 3, ")": 4}
 _CUE_OF = {word: cue for cue, words in enumerate(CUES.values(), 1) for word in words.split()}
 
@@ -97,14 +102,11 @@ class _Words:
     """All words of some texts, in order. Each distinct word is described only once."""
 
     def __init__(self, texts: pa.Array):
-        pieces = pc.ascii_split_whitespace(texts)
-        is_word = pc.not_equal(pieces.flatten(), "")
-        words = pieces.flatten().filter(is_word).dictionary_encode()
+        words, self.owners = split_words(texts)
         described = np.array([_describe(word) for word in words.dictionary.to_pylist()], np.int64)
         self._properties = dict(zip(("shape", "cue", "ending", "key"), described.reshape(-1, 4).T))
         self._types = words.indices.to_numpy()
         self._shapes = self._properties["shape"][self._types]
-        self.owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
         self.nodes = np.flatnonzero(self._shapes >= _TITLE)
 
     def nearby(self, name: str, step: int) -> np.ndarray:
@@ -152,8 +154,12 @@ def _describe(word: str) -> tuple[int, int, int, int]:
     if not match:
         return _OTHER, 0, len(_ENDINGS), 0
     core = match[0]
-    if _DIGIT.search(core):
-        shape = _INITIAL + _NUMBER.fullmatch(core).lastindex
+    if core.isdecimal() and word.startswith("+"):
+        shape = _DIAL_CODE
+    elif core.isdecimal() and is_card_number(core):
+        shape = _CARD
+    elif _DIGIT.search(core):
+        shape = _CARD + _NUMBER.fullmatch(core).lastindex
     elif core[0].isupper():
         shape = _INITIAL if len(core) == 1 else _UPPER if core.isupper() else _TITLE
     else:

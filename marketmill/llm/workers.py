@@ -61,6 +61,14 @@ def list_parts(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), np.concatenate([[0], np.cumsum(lengths)])
 
 
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """What lies between ASCII white space in all texts, in order, and the text of each word."""
+    pieces = pc.ascii_split_whitespace(texts)
+    is_word = pc.not_equal(pieces.flatten(), "")
+    owners = pc.list_parent_indices(pieces).filter(is_word)
+    return pieces.flatten().filter(is_word).dictionary_encode(), owners.to_numpy()
+
+
 def _releasing_memory(batches: Iterator) -> Iterator:
     """Workers outlive their tasks, and Arrow would keep all that their largest batch once took."""
     for batch in batches:

@@ -20,7 +20,7 @@ from marketmill.workspace import small_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sha256, stored, with_clashing_columns
 
 INTRODUCTION = "We wrote to Dr. Ana Müller about the trip to Lisbon."
-LATER = " and then nothing happened" * 40 + ". In the end MULLER agreed, and Müller's file was shut."
+LATER = " and then nothing happened" * 40 + ". In the end MULLER agreed, so Müller's file shut."
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -55,7 +55,8 @@ def test_patterns_equal_a_plain_search_and_clean_documents_get_no_span(spark, sm
     for doc in stored(small_dir, "documents"):
         row, spans = found[doc["doc_id"]], plain_spans(doc["text"] or "")
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        assert row.base_sha256 == sha256(listed) and row.spans.startswith(listed)
+        assert row.base_sha256 == sha256(listed)
+        assert set(listed.split(",")) <= set(row.spans.split(","))
         assert bool(row.spans) == bool(spans)
         for kind in PATTERN_KINDS:
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
@@ -89,6 +90,13 @@ def test_context_reveals_what_no_pattern_does():
     assert tagged("The Eiffel Tower is in Paris. Version 3.2 came out on 12 March 2021.") == []
 
 
+def test_numbers_that_run_into_each_other_are_masked_all_the_same(spark):
+    text = "then +1 (555) 010-9999 4111111111111111 and 4111111111111112 came"
+    assert plain_spans(text) == []
+    masked = mask_personal_data(documents(spark, [text])).first().text
+    assert masked == "then [PHONE] [CARD] and 4111111111111112 came"
+
+
 def test_skip_edges_carry_a_name_to_distant_similar_mentions():
     mentions = ["Ana Müller", "MULLER", "Müller's"]
     assert tagged(INTRODUCTION + LATER) == [("name", mention) for mention in mentions]
