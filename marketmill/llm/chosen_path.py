@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.llm import links
@@ -121,10 +121,11 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
 def _search(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """The groups of look-alikes that all runs, side by side, find among `sets` (node, tokens)."""
     roots = [F.xxhash64(F.lit(settings.seed), F.lit(run)) for run in range(settings.runs)]
-    members = sets.withColumn("bucket", F.explode(F.array(*roots)))
+    members, buckets = sets, F.array(*roots)
     small, dense = [], []
     for levels in _LEVELS_BETWEEN_COUNTS:
-        shared = materialize(_shared_buckets(_split(members, levels, settings.threshold)))
+        shared = materialize(_shared_buckets(_split(members, buckets, levels, settings.threshold)))
+        buckets = F.array("bucket")
         small.append(shared.where(F.col("size") <= settings.small_bucket))
         members = shared.where(F.col("size") > settings.small_bucket)
         if members.isEmpty():
@@ -143,16 +144,23 @@ def _search(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return reduce(DataFrame.unionByName, whole, found)
 
 
-def _split(members: DataFrame, levels: int, threshold: float) -> DataFrame:
-    """A bucket's name is the hash of its path, and also the seed of what it samples."""
-    bucket, branch = F.col("bucket"), F.col("branch")
-    chance = F.pmod(F.xxhash64(bucket), F.lit(1 << 20)) / (1 << 20)
-    branches = F.explode(F.sequence(F.lit(1), F.floor(chance + 1 / threshold)))
-    place = F.pmod(F.xxhash64(bucket, branch), F.lit(SIGNATURE_LENGTH)).cast("int")
-    child = F.xxhash64(bucket, branch, F.get("tokens", place))
+def _split(sets: DataFrame, buckets: Column, levels: int, threshold: float) -> DataFrame:
+    """Each set's descendants of its `buckets`. Only those of the last level become rows.
+
+    A bucket's name is the hash of its path, and also the seed of what it samples.
+    """
+
+    def children(bucket: Column) -> Column:
+        def child(branch: Column) -> Column:
+            place = F.pmod(F.xxhash64(bucket, branch), F.lit(SIGNATURE_LENGTH)).cast("int")
+            return F.xxhash64(bucket, branch, F.get("tokens", place))
+
+        chance = F.pmod(F.xxhash64(bucket), F.lit(1 << 20)) / (1 << 20)
+        return F.transform(F.sequence(F.lit(1), F.floor(chance + 1 / threshold)), child)
+
     for _ in range(levels):
-        members = members.withColumn("branch", branches).withColumn("bucket", child)
-    return members.select("bucket", "node")
+        buckets = F.flatten(F.transform(buckets, children))
+    return sets.select(F.explode(buckets).alias("bucket"), "node")
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
