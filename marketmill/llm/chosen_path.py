@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -82,10 +82,10 @@ def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings())
     that share an id are one document, with one of their texts, always the same. Other columns are
     ignored.
     """
-    spark, width = docs.sparkSession, settings.shingle_words
+    spark, width, threshold = docs.sparkSession, settings.shingle_words, settings.threshold
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").dropna(subset="id")
     texts = texts.withColumn("version", F.xxhash64("text"))
-    sign = over_slices(spark, lambda batch: signatures(batch, width), SIGNATURE_TYPE)
+    sign = over_slices(spark, partial(signatures, width=width), SIGNATURE_TYPE)
     signed = texts.select("id", "version", sign("text").alias("signature"))
     signed = materialize(_one_per_id(signed).select("id", "signature.*"))
     members = materialize(links.collapse_copies(signed))
@@ -95,7 +95,7 @@ def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings())
     classes = links.link_classes(
         groups,
         nodes.selectExpr("id AS node", "copies", "length(text) AS weight", "text AS payload"),
-        lambda tile: similarities(tile, width) >= settings.threshold,
+        links.Metric(partial(similarities, width=width), threshold, (1 + threshold) / 2),
     )
     return links.spread_to_copies(members, classes).selectExpr(
         "id AS doc_id", "component AS class_id", "n_links", "id = component AS kept"

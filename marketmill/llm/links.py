@@ -3,14 +3,18 @@
 A search hands over *groups*: sets of nodes, some of which probably match. Groups that overlap
 form a family, and a family is hashed into blocks of bounded size. Two blocks meet in one *tile*,
 to which each sends only its nodes that share a group with the other. So every pair from a group is
-compared exactly, no pair is compared twice, and a huge family is spread over many tasks.
-A tile returns one row per node: its number of links and the smallest node they lead to.
+judged exactly, no pair is judged twice, and a huge family is spread over many tasks. A tile returns
+one row per node: its number of links and the smallest node they lead to.
+
+Most of a huge family needs no tile. Nodes within half the linking distance of its centre, its
+*core*, all link with each other by the triangle inequality, so those links are simply counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.workers import list_parts, map_batches
+from marketmill.llm.workers import list_parts, map_batches, over_slices
 from marketmill.operators.components import connected_components
 from marketmill.operators.joins import lookup
 from marketmill.workspace import materialize
@@ -28,12 +32,22 @@ BLOCK_NODES = 512
 BLOCK_WEIGHT = 4 << 20
 
 GROUP_COLUMNS = ("group", "anchor", "node")
+_LINK_COLUMNS = ("node", "anchor", "n_links")
+# Keeps rounding from admitting a node to a core.
+_MARGIN = 1e-9
+
 
-# Payloads to a symmetric matrix that says which of them match.
-Comparison = Callable[[pa.Array], np.ndarray]
+class Metric(NamedTuple):
+    """A similarity that stands for a distance, such as Jaccard's or the cosine of an angle."""
 
+    # From some payloads to the matrix of their similarities.
+    similarities: Callable[[pa.Array], np.ndarray]
+    # The least similarity of a link, and the similarity at half its distance.
+    linking: float
+    halfway: float
 
-def link_classes(groups: DataFrame, nodes: DataFrame, compare: Comparison) -> DataFrame:
+
+def link_classes(groups: DataFrame, nodes: DataFrame, metric: Metric) -> DataFrame:
     """Each linked `node` with its `n_links` and `component`, the smallest node that it reaches.
 
     `groups` has `GROUP_COLUMNS`, the anchor being the group's smallest node. `nodes` has one row
@@ -42,14 +56,16 @@ def link_classes(groups: DataFrame, nodes: DataFrame, compare: Comparison) -> Da
     groups = materialize(groups.distinct())
     families = _components(groups).withColumnRenamed("component", "family")
     suspects = materialize(nodes.join(families, "node"))
-    seated = lookup(_seats(groups, suspects), suspects, "node")
-    verified = map_cells(
+    large = materialize(_with_blocks(suspects, ["family"]))
+    core = materialize(_cores(large, suspects, metric))
+    seated = lookup(_seats(groups, large, core), suspects, "node")
+    in_tiles = map_cells(
         seated.select("family", "low", "high", "node", "block", "copies", "payload"),
         ["family", "low", "high"],
-        lambda tile: [_verify(tile, compare)],
-        ["node", "anchor", "n_links"],
+        lambda tile: [_verify(tile, metric)],
+        _LINK_COLUMNS,
     )
-    verified = materialize(verified)
+    verified = materialize(in_tiles.unionByName(_links_within(core)))
     counts = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     return counts.join(_components(verified), "node")
 
@@ -132,27 +148,65 @@ def _components(rows: DataFrame) -> DataFrame:
     return connected_components(rows.select("anchor", "node").distinct(), "anchor", "node")
 
 
-def _seats(groups: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Each `node` with its `block` and each tile (`low`, `high`) of its family that needs it."""
+def _with_blocks(rows: DataFrame, part: list[str], fewest: int = 2) -> DataFrame:
+    """The nodes of each part that needs `fewest` blocks or more, with their `block`."""
+    rows = rows.select(*part, "node", "weight")
     needed = F.greatest(F.count("*") / BLOCK_NODES, F.sum("weight") / BLOCK_WEIGHT)
-    sizes = suspects.groupBy("family").agg(F.ceil(needed).alias("blocks"))
-    blocks = lookup(suspects.select("family", "node"), sizes, "family").select(
-        "node", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
-    )
-    members = materialize(groups.select("group", "node").join(blocks, "node"))
-    reach = members.groupBy("group").agg(F.sort_array(F.collect_set("block")).alias("reach"))
-    visits = lookup(members, reach, "group").select("node", "block", "reach").repartition("node")
-    visits = visits.distinct().select("node", "block", F.explode("reach").alias("other")).distinct()
+    sizes = rows.groupBy(*part).agg(F.ceil(needed).alias("blocks"))
+    sized = lookup(rows, sizes.where(F.col("blocks") >= fewest), part)
+    return sized.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).drop("blocks")
+
+
+def _cores(large: DataFrame, suspects: DataFrame, metric: Metric) -> DataFrame:
+    """The core nodes of large families. A centre is the most typical node of its first block."""
+
+    def most_typical(block: pa.StructArray) -> list[np.ndarray]:
+        best = metric.similarities(block.field("payload")).sum(axis=1).argmax()
+        return [block.field("node").to_numpy()[None, [best]]]
+
+    def are_close(pairs: pa.Array) -> pa.Array:
+        closeness = np.array([metric.similarities(pair.values)[0, 1] for pair in pairs])
+        return pa.array(closeness >= metric.halfway + _MARGIN)
+
+    sample = suspects.join(large.where("block = 0"), "node", "left_semi")
+    chosen = map_cells(sample, ["family"], most_typical, ["node"])
+    centres = materialize(suspects.join(chosen, "node").selectExpr("family", "payload AS centre"))
+    is_close = over_slices(large.sparkSession, are_close, "boolean")(F.array("payload", "centre"))
+    return lookup(suspects, centres, "family").where(is_close).select("family", "node", "copies")
+
+
+def _links_within(core: DataFrame) -> DataFrame:
+    whole = core.groupBy("family").agg(F.min("node").alias("anchor"), F.sum("copies").alias("all"))
+    counted = lookup(core, whole, "family").withColumn("n_links", F.col("all") - F.col("copies"))
+    return counted.where("n_links > 0").select(*_LINK_COLUMNS)
+
+
+def _seats(groups: DataFrame, large: DataFrame, core: DataFrame) -> DataFrame:
+    """Each `node` with its `block` and each tile (`low`, `high`) of its family that needs it.
+
+    A core has blocks of its own, with negative numbers, and they meet only the others.
+    """
+    marked = large.join(core.select("node", F.lit(True).alias("is_core")), "node", "left")
+    blocks = _with_blocks(marked.fillna({"is_core": False}), ["family", "is_core"], fewest=1)
+    blocks = materialize(blocks.selectExpr("node", "if(is_core, -1 - block, block) AS block"))
+    members = groups.join(blocks, "node", "left").fillna({"block": 0})
+    every = F.sort_array(F.collect_set("block"))
+    reach = F.create_map(F.lit(False), every, F.lit(True), F.filter(every, lambda each: each >= 0))
+    reach = members.groupBy("group").agg(F.explode(reach).alias("is_core", "reach"))
+    visits = lookup(members.withColumn("is_core", F.col("block") < 0), reach, ["group", "is_core"])
+    visits = visits.select("node", "block", "reach").repartition("node").distinct()
+    visits = visits.select("node", "block", F.explode("reach").alias("other")).distinct()
     low, high = F.least("block", "other"), F.greatest("block", "other")
     return visits.select("node", "block", low.alias("low"), high.alias("high"))
 
 
-def _verify(tile: pa.StructArray, compare: Comparison) -> np.ndarray:
+def _verify(tile: pa.StructArray, metric: Metric) -> np.ndarray:
     nodes, blocks, copies, low, high = (
         tile.field(name).to_numpy() for name in ("node", "block", "copies", "low", "high")
     )
     sides = nodes if low[0] == high[0] else blocks
-    linked = compare(tile.field("payload")) & (sides[:, None] != sides)
+    is_close = metric.similarities(tile.field("payload")) >= metric.linking
+    linked = is_close & (sides[:, None] != sides)
     anchors = nodes.copy()
     for places in _connected(linked):
         anchors[places] = nodes[places[0]]

@@ -66,7 +66,9 @@ def similar_vectors(embeddings: DataFrame, settings: ForestSettings = ForestSett
     groups = links.map_cells(
         branches, _BRANCH, lambda branch: _search_leaves(branch, settings), links.GROUP_COLUMNS
     )
-    classes = links.link_classes(groups, nodes, lambda tile: _cosines(tile) >= settings.min_cosine)
+    half_angle = math.sqrt((1 + settings.min_cosine) / 2)
+    metric = links.Metric(_cosines, settings.min_cosine, half_angle)
+    classes = links.link_classes(groups, nodes, metric)
     return links.spread_to_copies(members, classes).selectExpr(
         "id AS vec_id", "n_links", "component AS component_id", "id = component AS kept"
     )

@@ -7,7 +7,7 @@ import pytest
 
 from marketmill.llm import queries
 from marketmill.llm.chosen_path import JoinSettings, drop_near_duplicates, similar_documents
-from tests.helpers import as_set
+from tests.helpers import as_set, stages_of
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -67,6 +67,17 @@ def test_large_groups_are_split_and_lose_no_link(spark, many_partitions, monkeyp
     assert summary(found) == brute_force(dict(enumerate(texts)))
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_being_paired(spark, monkeypatch):
+    monkeypatch.setattr("marketmill.llm.links.BLOCK_NODES", 10)
+    page = " ".join(random_words(100, 1))
+    docs = documents(spark, [f"{page} visitor{number}" for number in range(3_000)])
+    found = {}
+    stages = stages_of(spark, lambda: found.update(summary(similar_documents(docs))))
+    assert found == dict.fromkeys(range(3_000), (2_999, 0))
+    # In tiles, each of the 3,000 texts would have to visit 300 blocks.
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 3_000 * 50
+
+
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):
     long = random_words(30_000, 3)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "X", " ".join(long), " ".join(long[:15_000] + long[:15_000:-1])]
