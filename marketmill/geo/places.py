@@ -24,15 +24,14 @@ class ZipMap:
     def locate(self, rows: DataFrame, role: str, how: str = "inner") -> DataFrame:
         """Add `<role>_lat` and `<role>_lng` by `<role>_zip_code_prefix`."""
         zip_column = f"{role}_zip_code_prefix"
-        centroids = self._centroids.select(
-            F.col(ZIP).alias(zip_column),
-            F.col("geolocation_lat").alias(f"{role}_lat"),
-            F.col("geolocation_lng").alias(f"{role}_lng"),
-        )
+        centroids = self._centroids_as(zip_column, f"{role}_lat", f"{role}_lng")
         return lookup(rows, centroids, zip_column, how)
 
     def count_by_zip(self, rows: DataFrame, role: str) -> DataFrame:
         """One row per located zip prefix of the rows, with `<role>_count`, `lat` and `lng`."""
-        counts = rows.groupBy(f"{role}_zip_code_prefix").agg(F.count("*").alias(f"{role}_count"))
-        located = self.locate(counts, role)
-        return located.withColumnsRenamed({f"{role}_lat": "lat", f"{role}_lng": "lng"})
+        zip_column = f"{role}_zip_code_prefix"
+        counts = rows.groupBy(zip_column).agg(F.count("*").alias(f"{role}_count"))
+        return counts.join(self._centroids_as(zip_column, "lat", "lng"), zip_column)
+
+    def _centroids_as(self, *names: str) -> DataFrame:
+        return self._centroids.select(ZIP, "geolocation_lat", "geolocation_lng").toDF(*names)

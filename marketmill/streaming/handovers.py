@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -45,7 +44,7 @@ class LateHandoverStream(StreamingJob):
         shipped = updates.where(F.col("order_status") == "shipped")
         shipped = shipped.select("order_id", F.lit(""), F.lit(False), to_micros("updated_at"))
         times = deadlines.union(shipped).toDF(*_SHIPMENT, "is_deadline", "micros").dropna()
-        changes = OrderState(_earliest_times).changes(times)
+        changes = OrderState([*_SHIPMENT, "is_deadline"], ["micros"], min).changes(times)
         return changes.writeStream.outputMode("update").foreachBatch(self._judge)
 
     def _judge(self, changes: DataFrame, batch_id: int) -> None:
@@ -59,7 +58,3 @@ class LateHandoverStream(StreamingJob):
             *_SHIPMENT, *times, hours_between(*times).alias("hours_late")
         )
         self._verdicts.write(verdicts, batch_id)
-
-
-def _earliest_times(times: pd.DataFrame) -> pd.DataFrame:
-    return times.sort_values("micros", kind="stable").drop_duplicates([*_SHIPMENT, "is_deadline"])

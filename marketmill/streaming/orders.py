@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -49,7 +48,7 @@ class StatusCountStream(StreamingJob):
         updates = self._arrivals(ORDER_UPDATES).select(
             "order_id", "order_status", to_micros("updated_at").alias("micros"), "update_id"
         )
-        moves = OrderState(_current_updates).changes(updates.dropna())
+        moves = OrderState(["order_id"], ["micros", "update_id"], max).changes(updates.dropna())
         return moves.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def _publish(self, moves: DataFrame, batch_id: int) -> None:
@@ -113,10 +112,6 @@ class HourlyUpdateStream(StreamingJob):
         self._counts.write(counts.agg(*sums("on_time_count", "late_count")), batch_id)
 
 
-def _current_updates(updates: pd.DataFrame) -> pd.DataFrame:
-    return updates.sort_values(["micros", "update_id"]).drop_duplicates("order_id", keep="last")
-
-
 def _add_up(counts: DataFrame, *keys: str) -> DataFrame:
     oldest = F.min("oldest_update").alias("oldest_update")
     return counts.groupBy("order_status", *keys).agg(*sums("order_count"), oldest)

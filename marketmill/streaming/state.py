@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,34 +17,46 @@ from marketmill.shipping import ship_package
 
 @dataclass(frozen=True)
 class OrderState:
-    """Keeps the rows of each `order_id` that `pick` leaves of all that it has had.
+    """Keeps a row for each `key`, which includes `order_id`: the `pick`, min or max, by `rank`.
 
-    `pick` takes rows of many orders, and must not care in which portions it sees them. It also runs
-    before the shuffle, so that the many rows of one order do not meet in a task. No column may
-    hold a null.
+    Tasks also pick before the shuffle, so the many rows of one order do not meet in a task.
+    No column may hold a null.
     """
 
-    pick: Callable[[pd.DataFrame], pd.DataFrame]
+    key: list[str]
+    rank: list[str]
+    pick: Callable
 
     def changes(self, rows: DataFrame) -> DataFrame:
         """For each order that changed: its rows before, with `sign` -1, and now, with `sign` 1."""
         ship_package(rows.sparkSession)
         kept = schema_text({name: f"array<{kind}>" for name, kind in rows.dtypes})
         signed = schema_text(dict(rows.dtypes, sign=BIGINT))
-        picked = rows.mapInPandas(lambda batches: map(self.pick, batches), rows.schema)
+        picked = rows.mapInPandas(self._pick_in_task, rows.schema)
         return picked.groupBy("order_id").applyInPandasWithState(
             self._update, signed, kept, "update", GroupStateTimeout.NoTimeout
         )
 
+    def _pick_in_task(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(self._merge([], batch), columns=batch.columns)
+
     def _update(
         self, order: Sequence, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        first = next(batches)
-        before = pd.DataFrame(dict(zip(first, state.get))) if state.exists else first[:0]
-        now = before
-        for batch in chain([first], batches):
-            now = self.pick(pd.concat([now, batch]))
-        columns = tuple(now.to_dict("list").values())
-        if not state.exists or columns != tuple(state.get):
-            state.update(columns)
-            yield pd.concat([before.assign(sign=-1), now.assign(sign=1)])
+        before = now = list(zip(*state.get)) if state.exists else []
+        for batch in batches:
+            now = self._merge(now, batch)
+        if now != before:
+            state.update(tuple(map(list, zip(*now))))
+            signed = [(*row, -1) for row in before] + [(*row, 1) for row in now]
+            yield pd.DataFrame(signed, columns=[*batch.columns, "sign"])
+
+    def _merge(self, kept: list[tuple], batch: pd.DataFrame) -> list[tuple]:
+        """An order has too few rows to repay the cost of a pandas call, so these are tuples."""
+        names = list(batch.columns)
+        key, rank = (itemgetter(*map(names.index, each)) for each in (self.key, self.rank))
+        best = {}
+        for row in chain(kept, map(tuple, batch.to_numpy(object))):
+            best[key(row)] = self.pick(best.get(key(row), row), row, key=rank)
+        return list(best.values())
