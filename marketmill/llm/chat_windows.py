@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -22,9 +22,10 @@ from marketmill.llm import chat_template as template
 from marketmill.llm.tokenizing import ByteTokenizer, encoder
 from marketmill.llm.workers import SLICE_ROWS, map_batches
 from marketmill.operators.joins import lookup
-from marketmill.operators.ordering import balanced_window
+from marketmill.operators.ordering import PlainWindow, chunked_window, has_hot_group
 from marketmill.workspace import materialize
 
+_TURN_ORDER = ["turn", "role", "text"]
 _DIGEST_SCHEMA = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -68,20 +69,15 @@ def format_windows(
     A null role or text is empty. Rows go by turn, null first, then by role and text, and repeated
     rows are all kept. Rows without `conv_id` form one conversation. Other columns are ignored.
     """
-    placed = materialize(_place_turns(turns, tokenizer, budget.history_turns))
-    system = placed.where("is_system").selectExpr(
-        "conversation", "tokens AS system_tokens", "body AS system_body"
-    )
-    placed = lookup(placed, system.drop("system_body"), "conversation", "left")
-    seats = _seats(placed.fillna({"system_tokens": 0}), budget)
+    seats = _seats(_place_turns(turns, tokenizer, budget.history_turns), budget)
     turn = F.struct("place", "start", "end", "is_new", "is_target", "body")
     # New turns of one window share a frame, so the budget bounds what is gathered here.
-    windows = seats.groupBy("conversation", "window").agg(
+    windows = seats.groupBy("conv_id", "window").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
         F.min(F.when(F.col("is_new"), F.struct("place", "start"))).alias("first"),
         F.max("end").alias("end"),
+        F.first("system").alias("system"),
     )
-    windows = lookup(windows, system, "conversation", "left").fillna({"system_tokens": 0})
     return _render(windows, budget)
 
 
@@ -99,27 +95,45 @@ def read_back(windows: DataFrame) -> DataFrame:
         "loss_spans", lambda span: template.unescape(text.substr(span.start + 1, span.end - span.start))
     )
     recovered = windows.select(
-        *("conv_id", "first_turn", "n_tokens", listed.alias("turns")),
+        F.col("conv_id").cast("bigint"),
+        # Numbering brings a conversation's windows together, by a shuffle only if they are apart.
+        F.row_number().over(Window.partitionBy("conv_id").orderBy("first_turn")).alias("number"),
+        "n_tokens",
+        listed.alias("turns"),
         F.array_join(targets, "").alias("loss"),
         F.length(text).alias("chars"),
     )
-    in_order = recovered.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    in_order = recovered.sortWithinPartitions("conv_id", "number")
     return map_batches(in_order, _digest_conversations, from_arrow_schema(_DIGEST_SCHEMA))
 
 
 def _place_turns(turns: DataFrame, tokenizer: ByteTokenizer, look_ahead: int) -> DataFrame:
-    """Each turn's place, its tokens, their prefix sum, and the tokens of the turns just ahead."""
+    """Each turn on its conversation's axis of tokens, with that conversation's `system` turn.
+
+    This is the texts' only shuffle, unless a conversation is too long for a task and is cut up.
+    """
     body = template.turn_body(F.col("role"), F.col("text"))
     tokens = F.size(encoder(turns.sparkSession, tokenizer)(body)) + template.CONTROL_TOKENS
+    filled = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    counted = filled.withColumn("tokens", tokens)
+    system = F.when(F.col("is_system"), F.struct("tokens", "body"))
+    if not has_hot_group(turns, ["conv_id"]):
+        placed = _prefix_sums(PlainWindow(counted, ["conv_id"], _TURN_ORDER), body, look_ahead)
+        from_start = Window.partitionBy("conv_id").orderBy("place")
+        return placed.withColumn("system", F.first(system).over(from_start))
+    chunks = chunked_window(materialize(counted), ["conv_id"], _TURN_ORDER)
     # As a struct, a null id is a key like any other.
-    conversation = F.struct(F.col("conv_id").cast("bigint").alias("id")).alias("conversation")
-    filled = turns.select(conversation, "turn", "role", "text").fillna("", ["role", "text"])
-    counted = materialize(filled.withColumn("tokens", tokens))
-    ordered = balanced_window(counted, ["conversation"], ["turn", "role", "text"])
+    placed = materialize(_prefix_sums(chunks, body, look_ahead)).withColumn("key", F.struct("conv_id"))
+    systems = placed.where("is_system").select("key", system.alias("system"))
+    return lookup(placed, systems, "key", "left")
+
+
+def _prefix_sums(ordered: PlainWindow, body: Column, look_ahead: int) -> DataFrame:
+    """Each turn's place, the tokens `through` it, and the tokens of the turns just `ahead`."""
     place = ordered.row_number()
     ahead = [ordered.lead("tokens", step) for step in range(1, look_ahead + 1)]
     return ordered.select(
-        *("conversation", body.alias("body"), "tokens", place.alias("place")),
+        *("conv_id", body.alias("body"), "tokens", place.alias("place")),
         ((place == 1) & (F.col("role") == "system")).alias("is_system"),
         (F.col("role") == "assistant").alias("is_target"),
         ordered.sums(F.col("tokens")).running.alias("through"),
@@ -127,9 +141,13 @@ def _place_turns(turns: DataFrame, tokenizer: ByteTokenizer, look_ahead: int) ->
     )
 
 
+def _system_tokens() -> Column:
+    return F.coalesce("system.tokens", F.lit(0))
+
+
 def _seats(placed: DataFrame, budget: WindowBudget) -> DataFrame:
     """Each turn in its own `window`, and in the later ones that may want it as history."""
-    room = budget.tokens - F.col("system_tokens")
+    room = budget.tokens - _system_tokens()
     overlap = F.least(F.lit(budget.history_tokens), F.greatest(F.floor(room / 2), F.lit(0)))
     stride = F.greatest(room - overlap, F.lit(1))
 
@@ -138,7 +156,7 @@ def _seats(placed: DataFrame, budget: WindowBudget) -> DataFrame:
         # A turn that starts before its frame is too long for it, and gets a window to itself.
         return F.when(end.isNotNull(), 2 * frame + (start >= frame * stride).cast("int"))
 
-    end = F.col("through") - F.col("system_tokens")
+    end = F.col("through") - _system_tokens()
     start = F.greatest(end - F.col("tokens"), F.lit(0))
     windows, reached = [window_of(start, end)], end
     for step in range(budget.history_turns):
@@ -147,22 +165,22 @@ def _seats(placed: DataFrame, budget: WindowBudget) -> DataFrame:
     wanted = F.array_distinct(F.array_compact(F.array(*windows)))
     wanted = F.when(F.col("is_system"), F.array(windows[0])).otherwise(wanted)
     return placed.select(
-        *("conversation", "place", "is_target", "body", start.alias("start"), end.alias("end")),
+        *("conv_id", "system", "place", "is_target", "body", start.alias("start"), end.alias("end")),
         F.posexplode(wanted).alias("seat", "window"),
     ).withColumn("is_new", F.col("seat") == 0)
 
 
 def _render(windows: DataFrame, budget: WindowBudget) -> DataFrame:
-    room = budget.tokens - F.col("system_tokens")
+    room = budget.tokens - _system_tokens()
     earliest = F.greatest(F.col("first.start") - budget.history_tokens, F.col("end") - room)
     fitting = F.filter("turns", lambda turn: turn.is_new | (turn.start >= earliest))
-    system = F.array_compact(F.array(F.when(F.col("first.place") > 1, F.col("system_body"))))
-    windows = windows.withColumns({"turns": fitting, "system": system})
-    n_tokens = F.col("system_tokens") + F.col("end") - F.col("turns")[0].start
-    repeated = F.concat("system", F.filter("turns", lambda turn: ~turn.is_new).body)
+    system = F.array_compact(F.array(F.when(F.col("first.place") > 1, F.col("system.body"))))
+    windows = windows.withColumn("turns", fitting)
+    n_tokens = _system_tokens() + F.col("end") - F.col("turns")[0].start
+    repeated = F.concat(system, F.filter("turns", lambda turn: ~turn.is_new).body)
     new = F.filter("turns", lambda turn: turn.is_new)
     return windows.select(
-        F.col("conversation.id").alias("conv_id"),
+        "conv_id",
         F.col("first.place").alias("first_turn"),
         template.render(F.concat(repeated, new.body)).alias("text"),
         F.size(repeated).alias("n_repeated"),

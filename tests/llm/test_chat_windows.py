@@ -13,7 +13,7 @@ from marketmill.llm import chat_template as template
 from marketmill.llm.chat_windows import WindowBudget, format_windows, read_back
 from marketmill.llm.tables import read_conversations
 from marketmill.workspace import small_frame
-from tests.helpers import as_set
+from tests.helpers import as_set, final_plan
 from tests.llm.corpus import ODD_TEXTS, sha256, stored, with_clashing_columns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -96,3 +96,8 @@ def test_odd_rows_and_control_strings_survive_the_round_trip(spark, tokenizer):
     windows = format_windows(turns, tokenizer, WindowBudget(60, 20))
     assert as_set(read_back(windows), *DIGESTS) == plain_digests(rows)
     assert read_back(format_windows(turns.limit(0), tokenizer)).isEmpty()
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, small_dir, tokenizer):
+    plan = final_plan(read_back(format_windows(read_conversations(spark, small_dir), tokenizer)))
+    assert (plan.count("Exchange"), plan.count("ArrowEvalPython")) == (1, 1)
