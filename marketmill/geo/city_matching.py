@@ -102,7 +102,10 @@ def _address_books(shop: Marketplace) -> DataFrame:
 
 
 def _parts(addresses: DataFrame) -> DataFrame:
-    """Each part of each distinct `address`: tidied as `written`, and unaccented as `name`."""
+    """Each part of each distinct `address`: tidied as `written`, and unaccented as `name`.
+
+    A part without a letter has the empty name.
+    """
     counted = addresses.dropna(subset="raw_city").groupBy(*_ADDRESS).count()
     parts = counted.select(
         F.struct(*_ADDRESS).alias("address"),
@@ -114,7 +117,8 @@ def _parts(addresses: DataFrame) -> DataFrame:
     )
     parts = parts.withColumn("written", title_case(squeeze_spaces("written")))
     plain = strip_accents(fold_case(F.col("written")))
-    return parts.withColumn("name", F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")))
+    name = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    return parts.withColumn("name", F.when(F.col("written").rlike(r"\p{L}"), name).otherwise(""))
 
 
 def _zip_leaders(parts: DataFrame) -> DataFrame:

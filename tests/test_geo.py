@@ -145,6 +145,7 @@ def test_city_spellings_resolve_to_one_place_each(spark):
         (1, "SP", "sao benta"): ("São Benta", "SP", "spelling"),
         (3, "RJ", "lagoa 3"): ("Lagoa 3", "RJ", "unconfirmed"),
         (3, "RJ", "sao bento"): ("Sao Bento", "RJ", "unconfirmed"),
+        (3, "RJ", "0"): (None, "RJ", "unresolved"),
         (3, "RJ", " ?"): (None, "RJ", "unresolved"),
     }
     schema = "zip_code_prefix bigint, raw_state string, raw_city string"
