@@ -147,7 +147,7 @@ def _skip_edges(words: np.ndarray, is_cued: np.ndarray) -> np.ndarray:
     return np.stack([hubs, order])[:, ~is_hub]
 
 
-@lru_cache(maxsize=1 << 17)
+@lru_cache(maxsize=1 << 16)
 def _describe(word: str) -> tuple[int, int, int, int]:
     """A word's shape, cue and ending, and a key that ignores case, accents and punctuation."""
     match = CORE.search(word)

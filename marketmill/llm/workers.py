@@ -29,6 +29,8 @@ def bounded_slices(values: pa.Array) -> Iterator[slice]:
         stop = first + min(max(fitting, 1), SLICE_ROWS)
         yield slice(first, stop)
         first = stop
+        # Workers outlive their tasks, and Arrow would keep all the memory that it ever took.
+        pa.default_memory_pool().release_unused()
 
 
 def over_slices(
@@ -37,7 +39,7 @@ def over_slices(
     """A column function that applies `function` to bounded slices of a text or list column."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in _releasing_memory(batches):
+        for batch in batches:
             for rows in bounded_slices(batch):
                 yield function(batch[rows])
 
@@ -52,7 +54,7 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for functions of this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(_releasing_memory(batches)), schema)
+    return rows.mapInArrow(function, schema)
 
 
 def list_parts(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -67,10 +69,3 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_word = pc.not_equal(pieces.flatten(), "")
     owners = pc.list_parent_indices(pieces).filter(is_word)
     return pieces.flatten().filter(is_word).dictionary_encode(), owners.to_numpy()
-
-
-def _releasing_memory(batches: Iterator) -> Iterator:
-    """Workers outlive their tasks, and Arrow would keep all that their largest batch once took."""
-    for batch in batches:
-        yield batch
-        pa.default_memory_pool().release_unused()
