@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.llm import links
-from marketmill.llm.workers import over_slices
+from marketmill.llm.workers import list_parts, over_slices
 from marketmill.operators.joins import lookup
 from marketmill.workspace import materialize
 
@@ -58,11 +58,15 @@ def similar_vectors(embeddings: DataFrame, settings: ForestSettings = ForestSett
     """
     vectors = materialize(_comparable(embeddings))
     members = materialize(links.collapse_copies(vectors))
-    nodes = vectors.join(members.where(F.col("id") == F.col("node")), "id")
-    nodes = nodes.selectExpr(
-        "id AS node", "space", "copies", "8 * size(vector) AS weight", "vector AS payload"
+    nodes = materialize(
+        vectors.join(members.where("id = node"), "id").selectExpr(
+            "node", "space", "copies", "8 * size(vector) AS weight", "vector AS payload"
+        )
     )
-    branches = _cut_to_task_size(nodes, settings).join(nodes.select("node", "payload"), "node")
+    # Every tree needs its own copy of a vector, so the trees get one byte for each number.
+    coarsen = over_slices(embeddings.sparkSession, _as_bytes, "array<tinyint>")
+    coarse = nodes.select("node", coarsen("payload").alias("coarse"))
+    branches = _cut_to_task_size(nodes, settings).join(coarse, "node")
     groups = links.map_cells(
         branches, _BRANCH, lambda branch: _search_leaves(branch, settings), links.GROUP_COLUMNS
     )
@@ -104,9 +108,10 @@ def _cut_to_task_size(nodes: DataFrame, settings: ForestSettings) -> DataFrame:
         lambda vectors: _heights(vectors, settings.trees * depth, settings.seed),
         "array<float>",
     )
-    rows = nodes.select("node", "space", measure("payload").alias("heights"), F.lit("").alias("path"))
+    rows = nodes.select("node", "space", measure("payload").alias("heights"))
     rows = rows.withColumn("tree", F.explode(F.lit(list(range(settings.trees)))))
-    rows = rows.withColumn("heights", F.slice("heights", F.col("tree") * depth + 1, depth))
+    own_heights = F.slice("heights", F.col("tree") * depth + 1, depth)
+    rows = rows.withColumns({"heights": own_heights, "path": F.lit("")})
     for level in range(depth):
         # A trace of noise parts equal heights, so that every cut halves its branch.
         noise = F.xxhash64("node", "tree", F.lit(level)) * 1e-29
@@ -133,21 +138,38 @@ def _heights(vectors: pa.Array, count: int, seed: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * count, heights.ravel())
 
 
+def _as_bytes(vectors: pa.Array) -> pa.ListArray:
+    numbers, bounds = list_parts(vectors)
+    numbers = numbers.to_numpy().astype(np.float64)
+    largest = np.maximum.reduceat(np.abs(numbers), bounds[:-1]).repeat(np.diff(bounds))
+    return pa.ListArray.from_arrays(bounds, np.rint(numbers / largest * 127).astype(np.int8))
+
+
 def _search_leaves(branch: pa.StructArray, settings: ForestSettings) -> Iterator[np.ndarray]:
-    nodes, vectors = branch.field("node").to_numpy(), _unit_rows(branch.field("payload"))
+    nodes, vectors = branch.field("node").to_numpy(), _as_rows(branch.field("coarse"))
+    lengths = np.linalg.norm(vectors, axis=1)
+    vectors /= lengths[:, None]
+    # Rounding moved each number by a half at most, which turns a vector by at most this angle.
+    turned = np.arcsin(np.minimum(math.sqrt(vectors.shape[1]) / 2 / lengths, 1))
     random = np.random.default_rng([settings.seed, branch.field("tree")[0].as_py() + 1])
     pending = [np.arange(len(nodes))]
     while pending:
         places = np.sort(pending.pop())
         own = vectors[places]
         if len(places) <= settings.leaf_size:
-            yield from links.groups_among(nodes[places], own @ own.T >= settings.min_cosine - 1e-9)
+            widest = min(math.acos(settings.min_cosine) + 2 * turned[places].max(), math.pi)
+            yield from links.groups_among(nodes[places], own @ own.T >= math.cos(widest))
         else:
-            by_height = places[np.argsort(own @ random.standard_normal(own.shape[1]), kind="stable")]
+            heights = own @ random.standard_normal(own.shape[1])
+            by_height = places[np.argsort(heights, kind="stable")]
             half = math.ceil(len(places) * (0.5 + settings.spill))
             pending += [by_height[:half], by_height[-half:]]
 
 
+def _as_rows(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+
+
 def _cosines(vectors: pa.Array) -> np.ndarray:
     rows = _unit_rows(vectors)
     return rows @ rows.T
@@ -155,6 +177,6 @@ def _cosines(vectors: pa.Array) -> np.ndarray:
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     """Scaling by a power of two first is exact, and keeps the squares within range."""
-    rows = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    rows = _as_rows(vectors)
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
