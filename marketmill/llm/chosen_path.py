@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.llm import links
-from marketmill.llm.shingles import SIGNATURE_LENGTH, SIGNATURE_TYPE, signatures, similarities
+from marketmill.llm.shingles import SIGNATURE_LENGTH, SIGNATURE_TYPE, Jaccard, signatures
 from marketmill.llm.workers import over_slices
 from marketmill.operators.joins import lookup
 from marketmill.workspace import materialize
@@ -82,7 +82,7 @@ def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings())
     that share an id are one document, with one of their texts, always the same. Other columns are
     ignored.
     """
-    spark, width, threshold = docs.sparkSession, settings.shingle_words, settings.threshold
+    spark, width = docs.sparkSession, settings.shingle_words
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").dropna(subset="id")
     texts = texts.withColumn("version", F.xxhash64("text"))
     sign = over_slices(spark, partial(signatures, width=width), SIGNATURE_TYPE)
@@ -95,7 +95,7 @@ def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings())
     classes = links.link_classes(
         groups,
         nodes.selectExpr("id AS node", "copies", "length(text) AS weight", "text AS payload"),
-        links.Metric(partial(similarities, width=width), threshold, (1 + threshold) / 2),
+        Jaccard(settings.threshold, width),
     )
     return links.spread_to_copies(members, classes).selectExpr(
         "id AS doc_id", "component AS class_id", "n_links", "id = component AS kept"

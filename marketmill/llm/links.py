@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.workers import list_parts, map_batches, over_slices
+from marketmill.llm.workers import list_parts, map_batches
 from marketmill.operators.components import connected_components
 from marketmill.operators.joins import lookup
+from marketmill.shipping import ship_package
 from marketmill.workspace import materialize
 
 # A block holds about this many nodes, or payloads of this total `weight` if that is fewer.
@@ -37,14 +38,24 @@ _LINK_COLUMNS = ("node", "anchor", "n_links")
 _MARGIN = 1e-9
 
 
-class Metric(NamedTuple):
-    """A similarity that stands for a distance, such as Jaccard's or the cosine of an angle."""
+class Metric(Protocol):
+    """A similarity of payloads that stands for a distance, such as Jaccard's or a cosine."""
 
-    # From some payloads to the matrix of their similarities.
-    similarities: Callable[[pa.Array], np.ndarray]
-    # The least similarity of a link, and the similarity at half its distance.
-    linking: float
-    halfway: float
+    # The least similarity of a link.
+    threshold: float
+
+    @property
+    def halfway(self) -> float:
+        """The similarity at half the distance that the threshold stands for."""
+
+    def similarities(self, payloads: pa.Array) -> np.ndarray:
+        """The similarity of every two."""
+
+    def centre(self, payloads: pa.Array) -> bytes:
+        """A point in their midst, which need not be one of them."""
+
+    def closeness(self, payload: pa.Scalar, centre: bytes) -> float:
+        """The similarity of one payload to such a point."""
 
 
 def link_classes(groups: DataFrame, nodes: DataFrame, metric: Metric) -> DataFrame:
@@ -158,21 +169,24 @@ def _with_blocks(rows: DataFrame, part: list[str], fewest: int = 2) -> DataFrame
 
 
 def _cores(large: DataFrame, suspects: DataFrame, metric: Metric) -> DataFrame:
-    """The core nodes of large families. A centre is the most typical node of its first block."""
+    """The core nodes of large families.
+
+    Any centre gives exact links and a good one saves more tiles, so the first block's will do.
+    """
 
-    def most_typical(block: pa.StructArray) -> list[np.ndarray]:
-        best = metric.similarities(block.field("payload")).sum(axis=1).argmax()
-        return [block.field("node").to_numpy()[None, [best]]]
+    def centres_of(blocks: pa.Array) -> pa.Array:
+        return pa.array([metric.centre(block.values) for block in blocks], pa.binary())
 
-    def are_close(pairs: pa.Array) -> pa.Array:
-        closeness = np.array([metric.similarities(pair.values)[0, 1] for pair in pairs])
+    def are_close(payloads: pa.Array, centres: pa.Array) -> pa.Array:
+        closeness = np.fromiter(map(metric.closeness, payloads, centres.to_pylist()), float)
         return pa.array(closeness >= metric.halfway + _MARGIN)
 
-    sample = suspects.join(large.where("block = 0"), "node", "left_semi")
-    chosen = map_cells(sample, ["family"], most_typical, ["node"])
-    centres = materialize(suspects.join(chosen, "node").selectExpr("family", "payload AS centre"))
-    is_close = over_slices(large.sparkSession, are_close, "boolean")(F.array("payload", "centre"))
-    return lookup(suspects, centres, "family").where(is_close).select("family", "node", "copies")
+    ship_package(large.sparkSession)
+    first_blocks = suspects.join(large.where("block = 0"), "node", "left_semi").groupBy("family")
+    centre = F.arrow_udf(centres_of, "binary")(F.collect_list("payload")).alias("centre")
+    around_centres = lookup(suspects, materialize(first_blocks.agg(centre)), "family")
+    core = around_centres.where(F.arrow_udf(are_close, "boolean")("payload", "centre"))
+    return core.select("family", "node", "copies")
 
 
 def _links_within(core: DataFrame) -> DataFrame:
@@ -205,7 +219,7 @@ def _verify(tile: pa.StructArray, metric: Metric) -> np.ndarray:
         tile.field(name).to_numpy() for name in ("node", "block", "copies", "low", "high")
     )
     sides = nodes if low[0] == high[0] else blocks
-    is_close = metric.similarities(tile.field("payload")) >= metric.linking
+    is_close = metric.similarities(tile.field("payload")) >= metric.threshold
     linked = is_close & (sides[:, None] != sides)
     anchors = nodes.copy()
     for places in _connected(linked):

@@ -45,6 +45,29 @@ class ForestSettings:
             raise ValueError("spill must be from 0 to 0.2, and a leaf must hold 8 vectors or more")
 
 
+@dataclass(frozen=True)
+class _Cosine:
+    """The cosine of vectors of one length, as a `links.Metric`. Its distance is their angle."""
+
+    threshold: float
+
+    @property
+    def halfway(self) -> float:
+        return math.sqrt((1 + self.threshold) / 2)
+
+    def similarities(self, vectors: pa.Array) -> np.ndarray:
+        rows = _unit_rows(_as_rows(vectors))
+        return rows @ rows.T
+
+    def centre(self, vectors: pa.Array) -> bytes:
+        rows = _unit_rows(_as_rows(vectors))
+        total = rows.sum(axis=0)
+        return _unit_rows(total if total.any() else rows[0]).tobytes()
+
+    def closeness(self, vector: pa.Scalar, centre: bytes) -> float:
+        return _unit_rows(np.asarray(vector.values, np.float64)) @ np.frombuffer(centre)
+
+
 def similar_vectors(embeddings: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """One row per `vec_id`, with `n_links`, `component_id` and `kept`.
 
@@ -70,9 +93,7 @@ def similar_vectors(embeddings: DataFrame, settings: ForestSettings = ForestSett
     groups = links.map_cells(
         branches, _BRANCH, lambda branch: _search_leaves(branch, settings), links.GROUP_COLUMNS
     )
-    half_angle = math.sqrt((1 + settings.min_cosine) / 2)
-    metric = links.Metric(_cosines, settings.min_cosine, half_angle)
-    classes = links.link_classes(groups, nodes, metric)
+    classes = links.link_classes(groups, nodes, _Cosine(settings.min_cosine))
     return links.spread_to_copies(members, classes).selectExpr(
         "id AS vec_id", "n_links", "component AS component_id", "id = component AS kept"
     )
@@ -134,7 +155,8 @@ def _heights(vectors: pa.Array, count: int, seed: int) -> pa.ListArray:
     lengths = pc.list_value_length(vectors).to_numpy()
     for length in np.unique(lengths):
         directions = np.random.default_rng(seed).standard_normal((length, count))
-        heights[lengths == length] = _unit_rows(vectors.filter(lengths == length)) @ directions
+        alike = lengths == length
+        heights[alike] = _unit_rows(_as_rows(vectors.filter(alike))) @ directions
     return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * count, heights.ravel())
 
 
@@ -170,13 +192,7 @@ def _as_rows(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
 
 
-def _cosines(vectors: pa.Array) -> np.ndarray:
-    rows = _unit_rows(vectors)
-    return rows @ rows.T
-
-
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
+def _unit_rows(rows: np.ndarray) -> np.ndarray:
     """Scaling by a power of two first is exact, and keeps the squares within range."""
-    rows = _as_rows(vectors)
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=-1, keepdims=True))[1])
+    return rows / np.linalg.norm(rows, axis=-1, keepdims=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +50,35 @@ def signatures(texts: pa.Array, width: int) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), tokens], ["digest", "tokens"])
 
 
-def similarities(texts: pa.Array, width: int) -> np.ndarray:
-    """The exact Jaccard similarity of every two of a few texts, each with a word."""
-    sets = [shingle_set(text, width) for text in texts.to_pylist()]
+@dataclass(frozen=True)
+class Jaccard:
+    """The exact similarity of texts that each have a word, as a `links.Metric`."""
+
+    threshold: float
+    width: int
+
+    @property
+    def halfway(self) -> float:
+        return (1 + self.threshold) / 2
+
+    def similarities(self, texts: pa.Array) -> np.ndarray:
+        return _similarities(self._sets(texts))
+
+    def centre(self, texts: pa.Array) -> bytes:
+        """The shingles that most of them have."""
+        shingles, holders = np.unique(np.concatenate(self._sets(texts)), return_counts=True)
+        return shingles[2 * holders > len(texts)].tobytes()
+
+    def closeness(self, text: pa.Scalar, centre: bytes) -> float:
+        own, other = shingle_set(text.as_py(), self.width), np.frombuffer(centre, np.uint64)
+        common = len(np.intersect1d(own, other, assume_unique=True))
+        return common / (len(own) + len(other) - common)
+
+    def _sets(self, texts: pa.Array) -> list[np.ndarray]:
+        return [shingle_set(text, self.width) for text in texts.to_pylist()]
+
+
+def _similarities(sets: list[np.ndarray]) -> np.ndarray:
     sizes = np.array([len(shingles) for shingles in sets])
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)

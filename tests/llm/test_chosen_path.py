@@ -69,8 +69,10 @@ def test_large_groups_are_split_and_lose_no_link(spark, many_partitions, monkeyp
 
 def test_a_huge_group_of_near_copies_is_counted_without_being_paired(spark, monkeypatch):
     monkeypatch.setattr("marketmill.llm.links.BLOCK_NODES", 10)
-    page = " ".join(random_words(100, 1))
-    docs = documents(spark, [f"{page} visitor{number}" for number in range(3_000)])
+    # Each differs from an absent original in one word, so two of them are as little as 0.83 alike.
+    page = random_words(110, 1)
+    edited = ([*page[: n % 110], f"visitor{n}", *page[n % 110 + 1 :]] for n in range(3_000))
+    docs = documents(spark, map(" ".join, edited))
     found = {}
     stages = stages_of(spark, lambda: found.update(summary(similar_documents(docs))))
     assert found == dict.fromkeys(range(3_000), (2_999, 0))
