@@ -91,16 +91,14 @@ def read_back(windows: DataFrame) -> DataFrame:
     text = F.col("text")
     new_turns = F.filter(template.parse(text), lambda _, index: index >= F.col("n_repeated"))
     listed = F.transform(new_turns, lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    targets = F.transform(
-        "loss_spans", lambda span: template.unescape(text.substr(span.start + 1, span.end - span.start))
-    )
+    masked = F.transform("loss_spans", lambda at: text.substr(at.start + 1, at.end - at.start))
     recovered = windows.select(
         F.col("conv_id").cast("bigint"),
         # Numbering brings a conversation's windows together, by a shuffle only if they are apart.
         F.row_number().over(Window.partitionBy("conv_id").orderBy("first_turn")).alias("number"),
         "n_tokens",
         listed.alias("turns"),
-        F.array_join(targets, "").alias("loss"),
+        F.array_join(F.transform(masked, template.unescape), "").alias("loss"),
         F.length(text).alias("chars"),
     )
     in_order = recovered.sortWithinPartitions("conv_id", "number")
@@ -122,8 +120,9 @@ def _place_turns(turns: DataFrame, tokenizer: ByteTokenizer, look_ahead: int) ->
         from_start = Window.partitionBy("conv_id").orderBy("place")
         return placed.withColumn("system", F.first(system).over(from_start))
     chunks = chunked_window(materialize(counted), ["conv_id"], _TURN_ORDER)
+    placed = materialize(_prefix_sums(chunks, body, look_ahead))
     # As a struct, a null id is a key like any other.
-    placed = materialize(_prefix_sums(chunks, body, look_ahead)).withColumn("key", F.struct("conv_id"))
+    placed = placed.withColumn("key", F.struct("conv_id"))
     systems = placed.where("is_system").select("key", system.alias("system"))
     return lookup(placed, systems, "key", "left")
 
@@ -165,7 +164,9 @@ def _seats(placed: DataFrame, budget: WindowBudget) -> DataFrame:
     wanted = F.array_distinct(F.array_compact(F.array(*windows)))
     wanted = F.when(F.col("is_system"), F.array(windows[0])).otherwise(wanted)
     return placed.select(
-        *("conv_id", "system", "place", "is_target", "body", start.alias("start"), end.alias("end")),
+        *("conv_id", "system", "place", "is_target", "body"),
+        start.alias("start"),
+        end.alias("end"),
         F.posexplode(wanted).alias("seat", "window"),
     ).withColumn("is_new", F.col("seat") == 0)
 

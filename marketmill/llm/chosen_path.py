@@ -175,8 +175,8 @@ def _dense_buckets(members: DataFrame, threshold: float) -> DataFrame:
     estimates the mean similarity J of all pairs. Sets that share a core pass 2J / (1 + J) of a
     bucket on to each child, which is the threshold when J is threshold / (2 - threshold).
     """
-    signs = (f"avg(2 * (tokens[{place}] & 1) - 1) AS sign_{place}" for place in range(_DENSITY_BITS))
-    squares = " + ".join(f"pow(sign_{place}, 2)" for place in range(_DENSITY_BITS))
+    signs = (f"avg(2 * (tokens[{at}] & 1) - 1) AS sign_{at}" for at in range(_DENSITY_BITS))
+    squares = " + ".join(f"pow(sign_{at}, 2)" for at in range(_DENSITY_BITS))
     is_dense = F.expr(squares) / _DENSITY_BITS >= threshold / (2 - threshold)
     return members.groupBy("bucket").agg(*map(F.expr, signs)).where(is_dense).select("bucket")
 

@@ -142,7 +142,8 @@ def _one_period(lanes: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("lane", "share"))).alias("lanes"),
         F.sum("share").alias("period"),
     )
-    turns = together.select("period", F.posexplode(_earliest_deadline_first()).alias("slot", "lane"))
+    order = _earliest_deadline_first()
+    turns = together.select("period", F.posexplode(order).alias("slot", "lane"))
     return turns.groupBy("lane", "period").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
 
 

@@ -68,7 +68,9 @@ class _Cosine:
         return _unit_rows(np.asarray(vector.values, np.float64)) @ np.frombuffer(centre)
 
 
-def similar_vectors(embeddings: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def similar_vectors(
+    embeddings: DataFrame, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """One row per `vec_id`, with `n_links`, `component_id` and `kept`.
 
     Two rows are linked if they have the same `label` and the cosine of their `embedding`s, in

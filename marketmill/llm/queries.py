@@ -45,10 +45,11 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
     vocabulary = RankedBpe.from_file(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encode_and_decode(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

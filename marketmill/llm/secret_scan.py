@@ -40,7 +40,9 @@ BASE_DETECTORS = (
 # Reported only if they look live and are not widely copied.
 WIDE_DETECTORS = (
     # Published prefixes of access tokens of code hosts, chat, payment and cloud services.
-    Detector("vendor", r"(?<![\w-])(?:gh[pousr]_|glpat-|xox[abps]-|[rs]k_live_|sk-|AIza)[\w-]{16,}"),
+    Detector(
+        "vendor", r"(?<![\w-])(?:gh[pousr]_|glpat-|xox[abps]-|[rs]k_live_|sk-|AIza)[\w-]{16,}"
+    ),
     Detector("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
     Detector("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)", 1, 40),
     Detector("url_password", r"://[^\s:/@]++:([^\s/@]++)@", 1, 6),

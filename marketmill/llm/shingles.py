@@ -47,7 +47,9 @@ def signatures(texts: pa.Array, width: int) -> pa.StructArray:
             np.minimum(row, np.multiply.outer(_ORDERS, step).min(axis=1), out=row)
     bounds = np.arange(len(texts) + 1) * SIGNATURE_LENGTH
     tokens = pa.ListArray.from_arrays(bounds, least.astype(np.int16).ravel())
-    return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), tokens], ["digest", "tokens"])
+    return pa.StructArray.from_arrays(
+        [pa.array(digests, pa.binary()), tokens], ["digest", "tokens"]
+    )
 
 
 @dataclass(frozen=True)

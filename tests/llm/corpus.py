@@ -35,7 +35,11 @@ CLASHING_NAMES = (
 def documents(spark: SparkSession, texts: Iterable[str | None], **columns: Sequence) -> DataFrame:
     """Documents numbered from 0. `columns` may give doc_id, lang or source for each."""
     texts = list(texts)
-    usual = {"doc_id": range(len(texts)), "lang": ["en"] * len(texts), "source": ["web"] * len(texts)}
+    usual = {
+        "doc_id": range(len(texts)),
+        "lang": ["en"] * len(texts),
+        "source": ["web"] * len(texts),
+    }
     doc_id, lang, source = (usual | columns).values()
     sizes = [None if text is None else len(text) for text in texts]
     return small_frame(spark, zip(doc_id, texts, lang, source, sizes, strict=True), DOCUMENTS)

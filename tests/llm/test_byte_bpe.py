@@ -9,7 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketmill.llm import queries
-from marketmill.llm.byte_bpe import SPLIT_PATTERN, RankedBpe, decode_documents, encode_documents
+from marketmill.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    RankedBpe,
+    decode_documents,
+    encode_and_decode,
+    encode_documents,
+)
 from marketmill.llm.tables import tokenizer_file
 from marketmill.workspace import small_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sha256, stored, with_clashing_columns
@@ -27,11 +33,15 @@ def vocabulary() -> RankedBpe:
 def expected_ids():
     lines = map(bytes.split, tokenizer_file(queries.MULTILINGUAL_RANKS).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    other = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    other = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: other.encode_ordinary(text or "")
 
 
-def test_every_document_encodes_as_in_tiktoken_and_decodes_to_itself(spark, small_dir, expected_ids):
+def test_every_document_encodes_as_in_tiktoken_and_decodes_to_itself(
+    spark, small_dir, expected_ids
+):
     found = by_id(queries.bpe_round_trip(spark, small_dir))
     for doc in stored(small_dir, "documents"):
         ids = expected_ids(doc["text"])
@@ -43,6 +53,7 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark, vocabulary, expecte
     docs = with_clashing_columns(documents(spark, ODD_TEXTS))
     rows = decode_documents(encode_documents(docs.unionAll(docs), vocabulary), vocabulary).collect()
     assert len(rows) == 2 * len(ODD_TEXTS)
+    assert encode_and_decode(docs.unionAll(docs), vocabulary).collect() == rows
     for row in rows:
         assert row.token_ids == expected_ids(row.text)
         assert row.decoded == (row.text or "").encode()

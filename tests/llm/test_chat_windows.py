@@ -35,29 +35,40 @@ def plain_digests(rows) -> set[tuple]:
 
 def long_conversation(turns: int) -> list[tuple]:
     chance = random.Random(1)
-    said = [(1, n, ("assistant", "user")[n % 2], f"{n}" + " so" * chance.randint(0, 45)) for n in range(1, turns)]
+    said = [
+        (1, n, ("assistant", "user")[n % 2], f"{n}" + " so" * chance.randint(0, 45))
+        for n in range(1, turns)
+    ]
     return [(1, 0, "system", "Be brief."), *said]
 
 
 def test_all_conversations_are_recovered_from_their_windows(spark, small_dir, tokenizer):
-    windows = format_windows(read_conversations(spark, small_dir), tokenizer, WindowBudget(700, 200))
+    windows = format_windows(
+        read_conversations(spark, small_dir), tokenizer, WindowBudget(700, 200)
+    )
     rows = [tuple(row.values()) for row in stored(small_dir, "conversations")]
     assert as_set(read_back(windows), *DIGESTS) == plain_digests(rows)
 
 
 def test_a_worked_example(spark, tokenizer):
-    rows = [(1, 0, "system", "S")] + [(1, n, ("assistant", "user")[n % 2], f"{n}") for n in range(1, 6)]
+    rows = [(1, 0, "system", "S")] + [
+        (1, n, ("assistant", "user")[n % 2], f"{n}") for n in range(1, 6)
+    ]
     # A turn takes 6 tokens, or 7 for the assistant, so the system turn leaves room for 20.
     windows = format_windows(small_frame(spark, rows, TURNS), tokenizer, WindowBudget(26, 7, 1))
     first, second = windows.orderBy("first_turn").collect()
     turns = [f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, _, role, text in rows]
     assert (first.text, first.n_repeated, first.n_tokens) == ("".join(turns[:4]), 0, 25)
     assert (second.text, second.n_repeated) == ("".join([turns[0], *turns[3:]]), 2)
-    assert [[each.text[a:b] for a, b in each.loss_spans] for each in (first, second)] == [["2"], ["4"]]
+    assert [
+        [each.text[a:b] for a, b in each.loss_spans] for each in (first, second)
+    ] == [["2"], ["4"]]
 
 
 @pytest.mark.parametrize("budget", [WindowBudget(100, 40, 2), WindowBudget(70, 0, 0)])
-def test_a_dominant_conversation_keeps_budget_and_system_turn(spark, tokenizer, many_partitions, budget):
+def test_a_dominant_conversation_keeps_budget_and_system_turn(
+    spark, tokenizer, many_partitions, budget
+):
     rows = long_conversation(300)
     windows = format_windows(small_frame(spark, rows, TURNS), tokenizer, budget)
     assert as_set(read_back(windows), *DIGESTS) == plain_digests(rows)
@@ -90,8 +101,17 @@ def test_a_turn_beyond_the_budget_stays_whole_and_alone(spark, tokenizer):
 def test_odd_rows_and_control_strings_survive_the_round_trip(spark, tokenizer):
     rows = [(1, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS + HOSTILE)]
     rows += [(2, turn, role, "text") for turn, role in enumerate([None, *HOSTILE, "system"])]
-    rows += [(3, None, "user", "b"), (3, 0, "user", "<|"), (3, 0, "user", "<a"), (3, 1, "assistant", "c")] * 2
-    rows += [(4, 0, "system", "alone"), (None, 0, "system", "long " * 200), (None, 1, "assistant", "x")]
+    rows += [
+        (3, None, "user", "b"),
+        (3, 0, "user", "<|"),
+        (3, 0, "user", "<a"),
+        (3, 1, "assistant", "c"),
+    ] * 2
+    rows += [
+        (4, 0, "system", "alone"),
+        (None, 0, "system", "long " * 200),
+        (None, 1, "assistant", "x"),
+    ]
     turns = with_clashing_columns(small_frame(spark, rows, TURNS))
     windows = format_windows(turns, tokenizer, WindowBudget(60, 20))
     assert as_set(read_back(windows), *DIGESTS) == plain_digests(rows)

@@ -82,7 +82,13 @@ def test_a_huge_group_of_near_copies_is_counted_without_being_paired(spark, monk
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):
     long = random_words(30_000, 3)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "X", " ".join(long), " ".join(long[:15_000] + long[:15_000:-1])]
+    texts = [
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        "X",
+        " ".join(long),
+        " ".join(long[:15_000] + long[:15_000:-1]),
+    ]
     docs = with_clashing_columns(documents(spark, texts))
     nameless = with_clashing_columns(documents(spark, ["x"], doc_id=[None]))
     expected = brute_force(dict(enumerate(texts)))

@@ -16,7 +16,14 @@ from marketmill.llm.language import (
 )
 from marketmill.llm.tables import read_documents
 from tests.helpers import as_set
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, random_words, stored, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    random_words,
+    stored,
+    with_clashing_columns,
+)
 
 
 def two_languages(spark):
@@ -57,7 +64,9 @@ def test_held_out_documents_are_identified_without_their_labels(spark, small_dir
 
 def test_the_whole_of_a_long_text_counts(spark):
     text = " ".join(random_words(60_000, 1, "abcd") + random_words(90_000, 2, "wxyz"))
-    assert identify_languages(documents(spark, [text]), two_languages(spark)).first().lang_pred == "late"
+    assert identify_languages(
+        documents(spark, [text]), two_languages(spark)
+    ).first().lang_pred == "late"
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):

@@ -42,7 +42,13 @@ def test_counts_equal_a_plain_loop_and_verdicts_follow_the_labels(spark, small_d
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):
-    texts = [*ODD_TEXTS, "a b c a b c d", "x x x x", "one\n\n\none\n one\none\r\n \n ", "<a|b> 5% #1"]
+    texts = [
+        *ODD_TEXTS,
+        "a b c a b c d",
+        "x x x x",
+        "one\n\n\none\n one\none\r\n \n ",
+        "<a|b> 5% #1",
+    ]
     docs = with_clashing_columns(documents(spark, texts))
     rows = clean_lines(docs.unionAll(docs)).collect()
     assert len(rows) == 2 * len(texts)
@@ -72,7 +78,9 @@ def test_a_line_is_removed_by_the_rule_it_breaks(spark, line, rule):
     before, after = prose(4, 1), prose(4, 2)
     text = f"{before}\n{line}\n{after}"
     row = clean_lines(documents(spark, [text])).first()
-    assert {each: row[f"n_{each}_lines"] for each in RULES} == {each: each == rule for each in RULES}
+    assert {each: row[f"n_{each}_lines"] for each in RULES} == {
+        each: each == rule for each in RULES
+    }
     assert row.clean_text == (f"{before}\n{after}" if rule else text)
     assert row.kept
 

@@ -57,7 +57,11 @@ def test_fractions_are_scaled_and_sources_too_light_for_a_share_are_pooled(spark
     light = {f"light{n}": 0.2 / (2 * MAX_SHARES) for n in range(2 * MAX_SHARES)}
     supply = {"a": 500, None: 500, **dict.fromkeys(light, 1)}
     mix = one_block_each(spark, supply, {"a": 0.5, None: 0.3, **light}).where("selected").collect()
-    assert Counter(row.target_weight for row in mix if row.slot < 1000) == {0.5: 500, 0.3: 300, 0.2: 200}
+    assert Counter(row.target_weight for row in mix if row.slot < 1000) == {
+        0.5: 500,
+        0.3: 300,
+        0.2: 200,
+    }
 
 
 def test_sources_without_a_usable_weight_are_returned_but_not_selected(spark):
@@ -81,7 +85,9 @@ def test_the_schedule_is_native_and_ignores_partitioning(spark, small_dir):
     schedule = queries.source_schedule(spark, small_dir)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", final_plan(schedule))
     rows = by_id(schedule)
-    assert len({(row.slot, row.block_offset) for row in rows.values()}) == len(stored(small_dir, "documents"))
+    assert len({(row.slot, row.block_offset) for row in rows.values()}) == len(
+        stored(small_dir, "documents")
+    )
     with settings(spark, MANY_SMALL_PARTITIONS):
         assert by_id(queries.source_schedule(spark, small_dir)) == rows
 

@@ -63,7 +63,20 @@ def test_patterns_equal_a_plain_search_and_clean_documents_get_no_span(spark, sm
 
 
 def test_patterns_equal_a_plain_search_where_matches_touch():
-    pieces = ["a@b.c", "_", "@", ".", " ", "-", "+1 (555) 010-9999", "4111 1111 1111 1111", "1.2", "256", "007", "😀"]
+    pieces = [
+        "a@b.c",
+        "_",
+        "@",
+        ".",
+        " ",
+        "-",
+        "+1 (555) 010-9999",
+        "4111 1111 1111 1111",
+        "1.2",
+        "256",
+        "007",
+        "😀",
+    ]
     chance = random.Random(0)
     for _ in range(5_000):
         text = "".join(chance.choices(pieces, k=8))
@@ -122,7 +135,9 @@ def test_message_passing_is_close_to_enumeration_on_a_graph_with_a_cycle():
     exact = np.zeros((3, 5))
     for labels in map(np.array, itertools.product(range(3), repeat=5)):
         pairs = (table[tuple(labels[ends])].sum() for table, ends in zip(field.edge_weights, edges))
-        exact[labels, range(5)] += np.exp(field.feature_weights[labels, range(5)].sum() + sum(pairs))
+        exact[labels, range(5)] += np.exp(
+            field.feature_weights[labels, range(5)].sum() + sum(pairs)
+        )
     marginals = field.marginals(TokenGraph(np.arange(5)[None], edges))
     assert np.allclose(marginals, exact / exact.sum(axis=0), atol=0.005)
 
@@ -140,7 +155,12 @@ def test_masking_merges_overlaps_and_counts_code_points(spark):
     docs = documents(spark, [text])
     assert mask_personal_data(docs).first().text == "😀 Dear [NAME], write to [EMAIL] or [IP]."
     spans = find_personal_data(docs).first().spans
-    assert [(span.kind, span.start) for span in spans] == [("email", 27), ("ip", 60), ("card", 27), ("name", 7)]
+    assert [(span.kind, span.start) for span in spans] == [
+        ("email", 27),
+        ("ip", 60),
+        ("card", 27),
+        ("name", 7),
+    ]
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):

@@ -34,7 +34,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "rows_left"),
-    [("language_id", 12), ("near_duplicates", 9), ("personal_data", 20), ("source_mix", 20), ("byte_bpe", 20)],
+    [
+        ("language_id", 12),
+        ("near_duplicates", 9),
+        ("personal_data", 20),
+        ("source_mix", 20),
+        ("byte_bpe", 20),
+    ],
 )
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, name, rows_left):
     stage, count = dict(corpus_pipeline.STAGES)[name], len(ODD_TEXTS)

@@ -59,7 +59,9 @@ def test_a_dominant_cluster_is_split_and_counted_once(spark, many_partitions, mo
     vectors = [*others, *cluster, *[centre] * 100, *(centre * 2.0**n for n in range(1, 150))]
     rows = [(at, each, int(at % 10 == 0)) for at, each in enumerate(vectors)]
     settings = ForestSettings(leaf_size=40, task_rows=100)
-    assert summary(similar_vectors(small_frame(spark, rows, EMBEDDINGS), settings)) == brute_force(rows)
+    assert summary(
+        similar_vectors(small_frame(spark, rows, EMBEDDINGS), settings)
+    ) == brute_force(rows)
 
 
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
@@ -70,6 +72,8 @@ def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     rows += [([1.0, 0.0], 1), ([1e300, 1e299], 1), ([1e-300, 0.0], 1)]
     table = small_frame(spark, [(at, *row) for at, row in enumerate(rows)], EMBEDDINGS)
     nameless = small_frame(spark, [(None, [1.0, 0.0], 1)], EMBEDDINGS)
-    found = summary(similar_vectors(with_clashing_columns(table.unionAll(table).unionAll(nameless))))
+    found = summary(
+        similar_vectors(with_clashing_columns(table.unionAll(table).unionAll(nameless)))
+    )
     assert found == {at: (0, at) if at < alone else (2, alone) for at in range(len(rows))}
     assert similar_vectors(table.limit(0)).isEmpty()

@@ -36,7 +36,9 @@ def test_places_and_checksums_hold_across_shards(spark, small_dir, expected_ids,
     expected, start = set(), 0
     for doc in sorted(stored(small_dir, "documents"), key=lambda doc: doc["doc_id"]):
         ids = [*expected_ids(doc["text"]), 0]
-        expected.add((doc["doc_id"], start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        expected.add(
+            (doc["doc_id"], start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+        )
         start += len(ids)
     assert helpers.as_set(queries.stored_tokens(spark, small_dir)) == expected
 
