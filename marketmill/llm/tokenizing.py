@@ -1,16 +1,18 @@
 """What byte-level tokenizers share: each distinct word is encoded once, then looked up.
 
-Their split pattern always starts a new pre-token at a space that precedes a visible character.
-Cutting texts there gives *words* whose ids do not depend on their neighbours.
+Their split pattern always starts a new pre-token at a space or line feed that precedes a visible
+character, and at a stop or comma that follows a letter. Cutting texts there gives *words* whose ids
+do not depend on their neighbours.
 """
 
 from __future__ import annotations
 
 import json
+import string
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from functools import cached_property, partial
-from itertools import chain, pairwise
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,14 +29,16 @@ CACHE_BYTES = 32 << 20
 
 # First bytes, in UTF-8, of control and white-space characters.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_WORDS_PER_CALL = 10_000
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_KNOWN_WORDS = pa.schema({"word": pa.large_string(), "ids": TOKEN_IDS})
+_WORDS_PER_CALL = 2_000
 
 
 class ByteTokenizer(ABC):
     """Encodes Arrow arrays of texts. Subclasses say how single words are encoded."""
 
     def __init__(self) -> None:
-        self._forget()
+        self._known = _KNOWN_WORDS.empty_table()
 
     @abstractmethod
     def encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -48,24 +52,20 @@ class ByteTokenizer(ABC):
         return pa.ListArray.from_arrays(word_bounds[text_bounds], ids)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            self._forget()
+        if self._known.nbytes > CACHE_BYTES:
+            self._known = _KNOWN_WORDS.empty_table()
         # Probing the few words of the slice with the many of the cache hashes the smaller side.
-        hits = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[hits.drop_null()] = pc.indices_nonzero(hits.is_valid())
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        new_ids = [
-            self.encode_words(new.slice(first, _WORDS_PER_CALL))
-            for first in range(0, len(new), _WORDS_PER_CALL)
-        ]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
-        return self._ids.take(places)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], TOKEN_IDS)
+        hits = pc.index_in(self._known["word"], words)
+        known_places = hits.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), known_places)
+        new_words = words.take(new_places)
+        calls = range(0, len(new_words), _WORDS_PER_CALL)
+        new_ids = [self.encode_words(new_words.slice(first, _WORDS_PER_CALL)) for first in calls]
+        learnt = pa.table([new_words, pa.chunked_array(new_ids, TOKEN_IDS)], schema=_KNOWN_WORDS)
+        found = pa.concat_tables([self._known.filter(hits.is_valid()), learnt])
+        self._known = pa.concat_tables([self._known, learnt.combine_chunks()])
+        order = np.argsort(np.concatenate([known_places, new_places]))
+        return found["ids"].combine_chunks().take(order)
 
 
 class JsonTokenizer(ByteTokenizer):
@@ -103,13 +103,15 @@ class JsonTokenizer(ByteTokenizer):
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """A call costs as much as a word, so words are joined and their ids parted by size."""
-        may_follow = pc.match_substring_regex(words, r"^ [\pL\pN\pP]")
+        may_follow = pc.match_substring_regex(words, "^ [!-~]")
         cuts = [0, *np.flatnonzero(pc.invert(may_follow)), len(words)]
-        listed = words.to_pylist()
-        passages = ("".join(listed[low:high]) for low, high in pairwise(cuts))
-        # One passage at a time keeps the library on one core.
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encode([each])[0].ids for each in passages), np.int32)
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        passages = ["".join(listed[low:high]) for low, high in pairwise(cuts)]
+        # As the parts of a single input, passages are encoded apart and yet on one core.
+        (encoded,) = self._tokenizer.encode_batch_fast(
+            [passages], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(encoded.ids, np.int32)
         word_ends = np.cumsum(pc.binary_length(words).to_numpy())
         ends = np.searchsorted(np.cumsum(self._token_sizes[ids]), word_ends, side="right")
         return pa.ListArray.from_arrays(np.concatenate([[0], ends]), ids)
@@ -128,9 +130,11 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
     content = np.frombuffer(data, np.uint8)
-    spaces = np.flatnonzero(content[:-1] == ord(" "))
     is_cut = np.zeros(len(content) + 1, bool)
+    spaces = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
     is_cut[spaces] = ~_MAY_BE_BLANK[content[spaces + 1]]
+    marks = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
+    is_cut[marks + 1] = _IS_LETTER[content[marks]]
     # A space that ends a text precedes nothing, whatever the next text starts with.
     is_cut[bounds - 1] = False
     is_cut[bounds] = True

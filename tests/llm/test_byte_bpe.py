@@ -20,7 +20,7 @@ from marketmill.llm.tables import tokenizer_file
 from marketmill.workspace import small_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sha256, stored, with_clashing_columns
 
-TRICKY_TEXTS = st.lists(st.text(" \n\t\r\x1c\x85\xa0 　'stlda1é¿日😀.!"), min_size=1)
+TRICKY_TEXTS = st.lists(st.text(" \n\t\r\x1c\x85\xa0 　'stlda1é¿日😀.,!"), min_size=1)
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
