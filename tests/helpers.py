@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import csv
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from tempfile import TemporaryDirectory
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -96,14 +99,41 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
-    """Spark's own figures for each stage that `action` ran. Nothing else may run meanwhile."""
-    context = spark.sparkContext._jsc.sc()
-    first = context.dagScheduler().nextStageId()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    stage_ids = range(first, context.dagScheduler().nextStageId())
-    return [context.statusStore().lastStageAttempt(stage_id) for stage_id in stage_ids]
+class Task(NamedTuple):
+    rows_scanned: int
+    rows_received: int
+    rows_sent: int
+    bytes_sent: int
+
+
+def tasks_of(spark: SparkSession, action: Callable[[], object]) -> list[Task]:
+    """The tasks that `action` ran, from an event log of just that. Nothing else may be running."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain = plain.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    return [
+        Task(
+            metrics["Input Metrics"]["Records Read"],
+            metrics["Shuffle Read Metrics"]["Total Records Read"],
+            metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+            metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"],
+        )
+        for metrics in filter(None, (event.get("Task Metrics") for event in events))
+    ]
 
 
 @contextmanager

@@ -9,7 +9,7 @@ import pytest
 from marketmill.operators.components import connected_components
 from marketmill.operators.cooccurrence import frequent_links, frequent_pairs
 from marketmill.workspace import small_frame
-from tests.helpers import as_set, stages_of
+from tests.helpers import as_set, tasks_of
 
 
 @pytest.mark.parametrize("min_baskets", [2, 3, 5])
@@ -31,9 +31,9 @@ def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets):
 
 def test_repeated_bulk_orders_are_paired_by_many_tasks_and_linked_as_a_star(spark):
     members = spark.range(1_000).selectExpr("explode(array(1, 2, 3)) AS basket", "id AS item")
-    stages = stages_of(spark, frequent_pairs(members, 3).count)
-    pairing = next(stage for stage in stages if stage.shuffleWriteRecords() == 499_500)
-    assert pairing.numTasks() == 8
+    tasks = tasks_of(spark, frequent_pairs(members, 3).count)
+    pairs_made = [task.rows_sent for task in tasks if task.rows_sent > 10 * task.rows_received > 0]
+    assert sum(pairs_made) == 499_500 > 2 * max(pairs_made)
     assert as_set(frequent_links(members, 3)) == {(0, item) for item in range(1, 1_000)}
 
 

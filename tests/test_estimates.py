@@ -11,7 +11,7 @@ from marketmill.functions.sketches import distinct_estimate, distinct_sketch
 from marketmill.reports.standing import report_orders_by_state
 from marketmill.sql_specs import sql_spec
 from tests.comparison import fetch
-from tests.helpers import settings, stages_of
+from tests.helpers import settings, tasks_of
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
@@ -92,8 +92,7 @@ def test_shopper_reach(spark, data_dir, tmp_path):
 
 def test_the_estimated_state_report_shuffles_less_than_the_exact_one(spark, medium_dir):
     def shuffled(report) -> int:
-        stages = stages_of(spark, report(spark, medium_dir).collect)
-        return sum(stage.shuffleWriteBytes() for stage in stages)
+        return sum(task.bytes_sent for task in tasks_of(spark, report(spark, medium_dir).collect))
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         estimated = shuffled(estimates.report_orders_by_state_approx)

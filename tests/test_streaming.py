@@ -18,7 +18,7 @@ from marketmill.streaming.items import CategorySalesStream, FactStream, ItemStre
 from marketmill.streaming.orders import HourlyUpdateStream, StatusCountStream
 from marketmill.streaming.reviews import ReviewStream
 from tests.comparison import assert_same_rows
-from tests.helpers import arrow_table, as_set, stages_of
+from tests.helpers import arrow_table, as_set, tasks_of
 from tests.small_shop import SHOP, update
 
 ITEMS = SHOP["order_items"]
@@ -147,8 +147,8 @@ def test_a_small_batch_does_not_read_the_history(spark, deliver, job_type):
     ]
     deliver(job_type, ORDER_UPDATES, history)
     one_more = [status(9_999, 9, "new", "shipped")]
-    stages = stages_of(spark, lambda: deliver(job_type, ORDER_UPDATES, one_more))
-    assert 0 < sum(stage.inputRecords() + stage.shuffleReadRecords() for stage in stages) < 50
+    tasks = tasks_of(spark, lambda: deliver(job_type, ORDER_UPDATES, one_more))
+    assert 0 < sum(task.rows_scanned + task.rows_received for task in tasks) < 50
 
 
 def test_compacted_batches_are_not_read_again(spark, tmp_path):
@@ -157,6 +157,4 @@ def test_compacted_batches_are_not_read_again(spark, tmp_path):
         table.compact(["id"])
         table.write(spark.range(len(ids)).selectExpr("id", f"{batch_id} AS value"), batch_id)
     assert as_set(table.latest(["id"])) == {(0, 2), *((key, 1) for key in range(1, 100))}
-    assert sum(
-        stage.inputRecords() for stage in stages_of(spark, table.latest(["id"]).collect)
-    ) == 101
+    assert sum(task.rows_scanned for task in tasks_of(spark, table.latest(["id"]).collect)) == 101

@@ -22,7 +22,7 @@ from marketmill.sql_specs import sql_spec
 from marketmill.star import tables as star
 from marketmill.star.build import build_fact
 from tests.comparison import assert_matches_sql
-from tests.helpers import arrow_table, as_set, data_files, read_csv_folder, stages_of, write_tables
+from tests.helpers import arrow_table, as_set, data_files, read_csv_folder, tasks_of, write_tables
 from tests.small_shop import SHOP
 
 
@@ -186,5 +186,5 @@ def test_unreadable_item_files_are_reported(spark, tmp_path):
     ],
 )
 def test_a_published_result_is_not_shuffled_again_to_be_returned(spark, shop_dir, name):
-    stages = stages_of(spark, JOBS[name](spark, shop_dir).collect)
-    assert [stage.shuffleReadRecords() for stage in stages] == [0]
+    tasks = tasks_of(spark, JOBS[name](spark, shop_dir).collect)
+    assert {task.rows_received for task in tasks} == {0}
