@@ -7,7 +7,7 @@ import pytest
 
 from marketmill.llm import queries
 from marketmill.llm.chosen_path import JoinSettings, drop_near_duplicates, similar_documents
-from tests.helpers import as_set, stages_of
+from tests.helpers import as_set, tasks_of
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -74,10 +74,10 @@ def test_a_huge_group_of_near_copies_is_counted_without_being_paired(spark, monk
     edited = ([*page[: n % 110], f"visitor{n}", *page[n % 110 + 1 :]] for n in range(3_000))
     docs = documents(spark, map(" ".join, edited))
     found = {}
-    stages = stages_of(spark, lambda: found.update(summary(similar_documents(docs))))
+    tasks = tasks_of(spark, lambda: found.update(summary(similar_documents(docs))))
     assert found == dict.fromkeys(range(3_000), (2_999, 0))
     # In tiles, each of the 3,000 texts would have to visit 300 blocks.
-    assert max(stage.shuffleWriteRecords() for stage in stages) < 3_000 * 50
+    assert sum(task.rows_sent for task in tasks) < 3_000 * 150
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):
