@@ -23,7 +23,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     for key in keys:
-        if rows.schema[key].dataType != table.schema[key].dataType:
+        if rows.schema[key].simpleString() != table.schema[key].simpleString():
             raise TypeError(f"join key {key} must have the same type on both sides")
     route = F.xxhash64(*keys)
     joined = rows.withColumn(_ROUTE, route).join(
