@@ -1,25 +1,21 @@
-"""Mixing sources to target weights by proportionate-fair scheduling (Baruah et al., 1996).
+"""Mixing sources to target weights.
 
-Each source is shuffled and cut into blocks of equal size, and each slot of the mix takes one
-block. With weight w, block j is released at slot floor(j / w) and due before ceil((j + 1) / w).
-Every slot goes to the released block with the earliest deadline. No block is then late, so after
-any number of slots each source is less than one block from its target.
-
-Weights are whole shares of a period, after which the schedule repeats. So one period is worked
-out, and every block finds its slot by arithmetic. Everything here is DataFrame code.
+Each source is shuffled and cut into blocks of equal size, and `pfair` gives each slot of the mix
+one block, so that no source is ever a whole block from its target. Everything here is DataFrame
+code, and the schedule is made from ids and sizes alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketmill.functions.numbers import is_finite, sums, truncated_quotient
+from marketmill.llm import pfair
 from marketmill.operators.joins import lookup
 from marketmill.workspace import materialize
 
 BLOCK_CHARS = 16_384
-# The most shares in a period, and so the most sources with a lane of their own.
-MAX_SHARES = 2_000
 
 
 def even_weights(
@@ -47,51 +43,29 @@ def schedule_sources(
     `size` measures a row: by default the characters of its `text`, and never less than 1. A row
     belongs to the block in which it starts. Added, replacing input columns of these names:
 
-    - `target_weight`: its source's share. Whole weights that sum to `MAX_SHARES` at most are kept
-      exactly. Others are rounded down to that many shares, and sources left without a share are
-      pooled and scheduled as one.
-    - `block`, its `release` and `deadline`, its `slot`, and the row's `block_offset`. The mix is
-      in the order of the last two.
-    - `selected`: whether the slot comes before the first that a source, the pool aside, has no
-      block left for. From there on the weights cannot be met without repeats.
+    - `block`, and the row's `block_offset` in it.
+    - The block's `target_weight`, `release`, `deadline` and `slot`. The mix is in the order of
+      slot and offset.
+    - `selected`: whether it has those. The mix ends when a source is due that has no block left,
+      since from there on the weights cannot be met without repeats.
 
-    Null is a source like any other. Rows of a source without a positive weight have no slot and
-    are not selected. Repeated rows each get a place of their own.
+    Null is a source like any other. Rows of a source without a positive weight are not selected,
+    and a weight without rows is ignored. Rows of equal id, source and size share one place, where
+    they count with their total size.
     """
-    lanes = materialize(_lanes(weights))
-    timetable = F.broadcast(materialize(_one_period(lanes)))
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.struct("source").alias("key"),
-        _size(size).alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-    )
-    rows = lookup(rows, lanes.select("key", "lane"), "key", "left").fillna({"lane": "unlisted"})
-    # A lane is cut into ranges of the draw, so no task ever holds a whole source.
-    bits = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
-    rows = rows.withColumn("range", F.shiftright("draw", 64 - bits))
-    ranges = materialize(_range_starts(rows))
-    in_range = Window.partitionBy("lane", "range").orderBy("draw", "row.doc_id", "size")
-    through_row = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
-    start = F.col("range_start") + through_row - F.col("size")
-    placed = (
-        rows.join(ranges, ["lane", "range"])
-        .withColumns({"block": _div(start, F.lit(block_size)), "block_offset": start % block_size})
-        .join(timetable, "lane", "left")
-    )
-    block, share, period = F.col("block"), F.size("slots"), F.col("period")
-    horizon = _first_unfilled_slot(ranges, timetable, block_size)
-    added = {
-        "target_weight": share / period,
-        "block": block,
-        "release": _release(block, share, period),
-        "deadline": _deadline(block, share, period),
-        "slot": _slot(block),
-        "block_offset": F.col("block_offset"),
-        "selected": F.coalesce(_slot(block) < horizon, period.isNotNull()),
-    }
+    # As fields of a struct, nulls match each other.
+    key = F.struct("source").alias("key")
+    unit = F.struct(key, "doc_id", _size(size).alias("size")).alias("unit")
+    rows = docs.select(unit, F.struct("*").alias("row"))
+    cut = materialize(_cut_into_blocks(rows.groupBy("unit").count(), block_size, seed))
+    supply = cut.groupBy("key").agg((F.max("last_block") + 1).alias("blocks"))
+    wanted = weights.select(key, F.col("weight").cast("double"))
+    wanted = wanted.where(is_finite(F.col("weight")) & (F.col("weight") > 0))
+    slots = pfair.timetable(supply.join(wanted.groupBy("key").agg(*sums("weight")), "key"))
+    placed = cut.join(slots, ["key", "block"], "left").withColumn("selected", F.isnotnull("slot"))
+    added = ("block", "block_offset", "target_weight", "release", "deadline", "slot", "selected")
     own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return placed.select(*own, *(column.alias(name) for name, column in added.items()))
+    return lookup(rows, placed, "unit").select(*own, *added)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, block_size: int = BLOCK_CHARS) -> DataFrame:
@@ -105,80 +79,33 @@ def _size(size: Column | None) -> Column:
     return F.greatest(F.length("text") if size is None else size, F.lit(1)).cast("bigint")
 
 
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
-def _release(block: Column, share: Column, period: Column) -> Column:
-    return _div(block * period, share)
-
-
-def _deadline(block: Column, share: Column, period: Column) -> Column:
-    return _div((block + 1) * period + share - 1, share)
-
-
-def _slot(block: Column) -> Column:
-    share = F.size("slots")
-    return _div(block, share) * F.col("period") + F.get("slots", (block % share).cast("int"))
-
-
-def _lanes(weights: DataFrame) -> DataFrame:
-    """Each weighted source (`key`) with its `lane` and its `shares`, not yet rounded."""
-    weight = F.col("weight").cast("double")
-    wanted = weights.where((weight > 0) & (weight < float("inf")))
-    wanted = wanted.groupBy(F.struct("source").alias("key")).agg(F.sum(weight).alias("weight"))
-    total, all_whole = wanted.agg(F.sum(weight), F.bool_and(weight % 1 == 0)).first()
-    scale = 1.0 if not total or all_whole and total <= MAX_SHARES else MAX_SHARES / total
-    shares = F.round(weight * scale, 9)
-    lane = F.when(shares >= 1, F.to_json("key")).otherwise("pool")
-    return wanted.select("key", lane.alias("lane"), shares.alias("shares"))
+def _cut_into_blocks(units: DataFrame, block_size: int, seed: int) -> DataFrame:
+    """Lay each source's units end to end in a random order, and say where each falls.
 
-
-def _one_period(lanes: DataFrame) -> DataFrame:
-    """Each lane with its `slots` in a `period`, which is `MAX_SHARES` + 1 slots at most."""
-    share = F.greatest(F.floor(F.sum("shares")), F.lit(1))
-    shares = lanes.groupBy("lane").agg(share.alias("share"))
-    together = shares.agg(
-        F.sort_array(F.collect_list(F.struct("lane", "share"))).alias("lanes"),
-        F.sum("share").alias("period"),
+    The order is cut into ranges that are summed apart, so no task ever holds a whole source.
+    """
+    bits = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
+    draw = F.xxhash64(F.lit(seed), "unit")
+    units = materialize(
+        units.select(
+            "unit",
+            "unit.key",
+            (F.col("unit.size") * F.col("count")).alias("size"),
+            F.shiftright(draw, 64 - bits).alias("range"),
+        )
     )
-    order = _earliest_deadline_first()
-    turns = together.select("period", F.posexplode(order).alias("slot", "lane"))
-    return turns.groupBy("lane", "period").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-
-
-def _earliest_deadline_first() -> Column:
-    """The lane that each slot of the period goes to. Ties go to the first lane by name."""
-    lanes, period = F.col("lanes"), F.col("period")
-
-    def fill(state: Column, slot: Column) -> Column:
-        def claim(block: Column, index: Column) -> Column:
-            share = lanes[index].share
-            due = F.struct(_deadline(block, share, period).alias("deadline"), index.alias("index"))
-            return F.when(_release(block, share, period) <= slot, due)
-
-        def serve(winner: Column) -> Column:
-            served = F.transform(state.served, lambda n, index: n + (index == winner).cast("int"))
-            order = F.concat(state.order, F.array(lanes[winner].lane))
-            return F.struct(served.alias("served"), order.alias("order"))
-
-        # Passing the winner through a one-element array has it worked out only once.
-        return F.transform(F.array(F.array_min(F.transform(state.served, claim)).index), serve)[0]
-
-    nothing_served = F.struct(
-        F.array_repeat(F.lit(0), F.size(lanes)).alias("served"),
-        F.array().cast("array<string>").alias("order"),
+    ranges = units.groupBy("key", "range").agg(*sums("size"))
+    range_start = _sum_before(Window.partitionBy("key").orderBy("range")).alias("range_start")
+    in_range = Window.partitionBy("key", "range").orderBy(draw, "unit")
+    start = F.col("range_start") + _sum_before(in_range)
+    return units.join(ranges.select("key", "range", range_start), ["key", "range"]).select(
+        "unit",
+        "key",
+        truncated_quotient(start, F.lit(block_size)).alias("block"),
+        (start % block_size).alias("block_offset"),
+        truncated_quotient(start + F.col("size") - 1, F.lit(block_size)).alias("last_block"),
     )
-    return F.aggregate(F.sequence(F.lit(0), period - 1), nothing_served, fill).order
-
-
-def _range_starts(rows: DataFrame) -> DataFrame:
-    sizes = rows.groupBy("lane", "range").agg(F.sum("size").alias("range_size"))
-    through_range = F.sum("range_size").over(Window.partitionBy("lane").orderBy("range"))
-    return sizes.withColumn("range_start", through_range - F.col("range_size"))
 
 
-def _first_unfilled_slot(ranges: DataFrame, timetable: DataFrame, block_size: int) -> int | None:
-    blocks = _div(F.sum("range_size") + block_size - 1, F.lit(block_size))
-    supply = ranges.where(F.col("lane") != "pool").groupBy("lane").agg(blocks.alias("blocks"))
-    return supply.join(timetable, "lane").agg(F.min(_slot(F.col("blocks")))).first()[0]
+def _sum_before(order: WindowSpec) -> Column:
+    return F.sum("size").over(order) - F.col("size")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmill.llm import queries
-from marketmill.llm.mixing import MAX_SHARES, even_weights, mix_sources, schedule_sources
+from marketmill.llm.mixing import even_weights, mix_sources, schedule_sources
 from marketmill.workspace import small_frame
 from tests.helpers import MANY_SMALL_PARTITIONS, as_set, final_plan, settings
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, stored, with_clashing_columns
@@ -24,44 +24,63 @@ def one_block_each(spark, supply: dict, weights: dict):
 
 def plain_schedule(supply: dict, weights: dict) -> list[str]:
     """Earliest deadline first, slot by slot, until a source runs out."""
-    share = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
-    served, order = Counter(), []
+    total, served, order = sum(weights.values()), Counter(), []
+
+    def urgency(source: str) -> tuple:
+        return math.ceil((served[source] + 1) * total / weights[source]), -weights[source], source
+
     while True:
-        released = [each for each in share if math.floor(served[each] / share[each]) <= len(order)]
-        due = min(released, key=lambda each: (math.ceil((served[each] + 1) / share[each]), each))
+        released = (each for each in weights if served[each] * total // weights[each] <= len(order))
+        due = min(released, key=urgency)
         if served[due] == supply[due]:
             return order
         served[due] += 1
         order.append(due)
 
 
+def assert_within_one_block(mix: list, weights: dict) -> None:
+    """A source is furthest from its target just before and just after one of its slots."""
+    total, served = sum(map(Fraction, weights.values())), Counter()
+    for slot, row in enumerate(mix):
+        target = Fraction(weights[row.source]) / total
+        assert row.release <= slot == row.slot < row.deadline
+        assert target * slot - 1 < served[row.source] < target * (slot + 1)
+        served[row.source] += 1
+    assert all(served[each] > Fraction(weights[each]) / total * len(mix) - 1 for each in weights)
+
+
 @pytest.mark.parametrize(
-    "weights", [{"a": 5, "b": 3, "c": 2}, {"a": 1}, {"a": 13, **dict.fromkeys("bcdefghijk", 1)}]
+    "weights",
+    [
+        {"a": 5, "b": 3, "c": 2},
+        {"a": 1},
+        {"a": 13, **dict.fromkeys("bcdefghijk", 1)},
+        {"a": 100_003, "b": 61_007, "c": 2_011, "d": 2_011, "e": 1_499, "f": 977, "g": 31_013},
+    ],
 )
-def test_every_prefix_is_within_one_block_of_every_target(spark, weights):
-    supply = dict.fromkeys(weights, 90)
+def test_frames_worked_out_apart_equal_one_plain_loop(spark, monkeypatch, weights):
+    monkeypatch.setattr("marketmill.llm.pfair._SLOTS_PER_CHUNK", 7)
+    supply = dict.fromkeys(weights, 900)
     rows = one_block_each(spark, supply, weights).orderBy("slot").collect()
     mix = [row for row in rows if row.selected]
     assert len(rows) == sum(supply.values())
     assert [row.source for row in mix] == plain_schedule(supply, weights)
-    assert all(row.release <= row.slot < row.deadline for row in rows)
-    served = Counter()
-    for slot, row in enumerate(mix):
-        served[row.source] += 1
-        assert row.slot == slot
-        for source, weight in weights.items():
-            assert abs(served[source] - Fraction(weight * (slot + 1), sum(weights.values()))) < 1
+    assert_within_one_block(mix, weights)
+
+
+def test_thousands_of_light_sources_keep_their_targets_too(spark):
+    light = {f"host{number}": 1 + number % 3 for number in range(6_000)}
+    weights = {"a": 9_001, None: 4_999, **light}
+    supply = {"a": 12_000, None: 12_000, **dict.fromkeys(light, 5)}
+    mix = one_block_each(spark, supply, weights).where("selected").orderBy("slot").collect()
+    assert sum(row.source == "a" for row in mix) == 12_000
+    assert_within_one_block(mix, weights)
 
 
-def test_fractions_are_scaled_and_sources_too_light_for_a_share_are_pooled(spark):
-    light = {f"light{n}": 0.2 / (2 * MAX_SHARES) for n in range(2 * MAX_SHARES)}
-    supply = {"a": 500, None: 500, **dict.fromkeys(light, 1)}
-    mix = one_block_each(spark, supply, {"a": 0.5, None: 0.3, **light}).where("selected").collect()
-    assert Counter(row.target_weight for row in mix if row.slot < 1000) == {
-        0.5: 500,
-        0.3: 300,
-        0.2: 200,
-    }
+def test_weights_need_not_be_whole(spark):
+    weights = {"a": math.pi, "b": 1 / math.e, "c": 0.0007}
+    rows = one_block_each(spark, dict.fromkeys(weights, 12_000), weights)
+    assert_within_one_block(rows.where("selected").orderBy("slot").collect(), weights)
 
 
 def test_sources_without_a_usable_weight_are_returned_but_not_selected(spark):
@@ -98,5 +117,5 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark):
     docs = docs.unionAll(docs)
     assert Counter(mix_sources(docs, even_weights(docs)).collect()) == Counter(docs.collect())
     places = as_set(schedule_sources(docs, even_weights(docs)), "slot", "block_offset", "lane")
-    assert len(places) == docs.count() and {lane for *_, lane in places} == {"clash"}
+    assert len(places) == len(ODD_TEXTS) and {lane for *_, lane in places} == {"clash"}
     assert mix_sources(docs.limit(0), even_weights(docs.limit(0))).isEmpty()
