@@ -53,6 +53,9 @@ BASE_KINDS = tuple(detector.kind for detector in BASE_DETECTORS)
 # Fragments that give away a value to be filled in by the reader.
 _PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|your[_-]|redacted|xxxx|1234567"
 _FEWEST_DISTINCT_CHARACTERS = 6
+# Random text starts a new word or number every two or three characters; paths and names do not.
+_WORD_OR_NUMBER = r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
+_LONG_VALUE, _MAX_CHARACTERS_PER_WORD = 32, 4
 
 
 def scan_secrets(
@@ -141,4 +144,6 @@ def _search(detector: Detector) -> Column:
 def _looks_live(value: Column) -> Column:
     varied = F.size(F.array_distinct(F.split(value, ""))) >= _FEWEST_DISTINCT_CHARACTERS
     mixed = value.rlike("[A-Za-z]") & value.rlike("[0-9]|[a-z][A-Z]")
-    return varied & mixed & ~value.rlike(_PLACEHOLDER)
+    words = F.regexp_count(value, F.lit(_WORD_OR_NUMBER))
+    readable = F.length(value) >= F.greatest(F.lit(_LONG_VALUE), _MAX_CHARACTERS_PER_WORD * words)
+    return varied & mixed & ~readable & ~value.rlike(_PLACEHOLDER)
