@@ -43,7 +43,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, none for a null text, and whether they decode to its text again."""
+    """Each row's token ids, none for a null text, and whether they decode to its text again.
+
+    Nothing is shuffled, so every output file holds unbroken stretches of the mix.
+    """
     vocabulary = RankedBpe.from_file(tokenizer_file(MULTILINGUAL_RANKS))
     return encode_and_decode(docs, vocabulary).select(
         *("doc_id", "lang", "source", "token_ids"),
