@@ -6,11 +6,13 @@ steps grows with the logarithm of a chain's length rather than with the length.
 
 from __future__ import annotations
 
+from itertools import repeat
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.operators.joins import lookup
-from marketmill.workspace import materialize
+from marketmill.workspace import materialize, stepwise
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -18,9 +20,8 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = links.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    edges = materialize(edges)
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    both_stars = repeat(lambda edges: _small_star(_large_star(edges)))
+    edges = stepwise(materialize(edges), both_stars, until=_are_stars)
     roots = edges.select(F.col("low").alias("high"), "low").distinct()
     return edges.unionByName(roots).withColumnsRenamed({"high": "node", "low": "component"})
 

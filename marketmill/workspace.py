@@ -58,13 +58,42 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     The table is made here under a new name. It lasts until the enclosing `scratch_scope` ends
     or, without one, until the application exits.
     """
+    scan, _ = _store(rows, partition_by)
+    return scan
+
+
+def stepwise(
+    rows: DataFrame,
+    steps: Iterable[Callable[[DataFrame], DataFrame]],
+    until: Callable[[DataFrame], bool] | None = None,
+) -> DataFrame:
+    """Apply each step to the stored result of the one before, stopping early once `until` holds.
+
+    When a result is stored, the one before it and the scratch tables of its step are freed, so
+    the room that a loop needs does not grow with its length. The last lasts as by `materialize`.
+    """
+    spark, outside, superseded = rows.sparkSession, copy_context(), None
+    for step in steps:
+        if until and until(rows):
+            break
+        with scratch_scope(spark):
+            rows, folder = outside.run(_store, step(rows))
+        if superseded:
+            files, location = filesystem.locate(spark, superseded)
+            files.delete(location, True)
+        superseded = folder
+    return rows
+
+
+def _store(rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
+    """A scan of a new scratch table, and its folder."""
     spark, scope = rows.sparkSession, _scope_folder.get()
     folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
     rows.write.partitionBy(*partition_by).parquet(folder)
     if not scope:
         files, location = filesystem.locate(spark, folder)
         files.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), folder
 
 
 def checkpoint_in_order(rows: DataFrame) -> DataFrame:

@@ -1,11 +1,18 @@
 from __future__ import annotations
 
+from itertools import repeat
 from types import SimpleNamespace
 
 import pytest
 
-from marketmill.workspace import materialize, run_concurrently, scratch_scope, shared_folder
-from tests.helpers import data_files
+from marketmill.workspace import (
+    materialize,
+    run_concurrently,
+    scratch_scope,
+    shared_folder,
+    stepwise,
+)
+from tests.helpers import as_set, data_files
 
 
 def session_with(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -29,3 +36,19 @@ def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark, tmp_path, mon
         assert data_files(tmp_path) > before
     assert data_files(tmp_path) == before
     assert kept.count() == 3
+
+
+def test_a_loop_keeps_only_its_input_and_its_latest_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketmill.workspace.shared_folder", lambda spark: str(tmp_path))
+    given, tables_before_step = materialize(spark.range(1, 2, numPartitions=1)), []
+
+    def double(rows):
+        tables_before_step.append(len(data_files(tmp_path)))
+        return materialize(rows).selectExpr("2 * id AS id")
+
+    last = stepwise(given, repeat(double), until=lambda rows: rows.first().id > 20)
+    assert tables_before_step == [1, 2, 2, 2, 2]
+    assert (as_set(given), as_set(last), len(data_files(tmp_path))) == ({(1,)}, {(32,)}, 2)
+    with scratch_scope(spark):
+        assert as_set(stepwise(last, [double, double])) == {(128,)}
+    assert len(data_files(tmp_path)) == 2
