@@ -4,6 +4,7 @@ import uuid
 from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from marketmill.catalog import JOBS
@@ -81,6 +82,32 @@ def test_rows_that_a_repeated_task_inserted_twice_are_loaded_afresh(spark, datab
     assert database.count(DIM_SELLERS) == 2
 
 
+def test_an_insert_that_fails_midway_leaves_only_the_old_table(spark, database, monkeypatch):
+    sellers, write, written = raw_frame(spark, SELLERS, SHOP["sellers"]), database._write, []
+    database.replace(DIM_SELLERS, sellers)
+
+    def write_a_part(table, rows, mode):
+        write(table, rows.limit(1), mode)
+        written.append(table)
+        raise ConnectionError
+
+    monkeypatch.setattr(database, "_write", write_a_part)
+    with pytest.raises(ConnectionError):
+        database.replace(DIM_SELLERS, sellers.unionAll(sellers))
+    assert database.count(DIM_SELLERS) == 2
+    with pytest.raises(TableMissing):
+        database.read(*written)
+
+
+def test_a_swap_that_fails_brings_the_old_table_back(spark, database, monkeypatch):
+    sellers = raw_frame(spark, SELLERS, SHOP["sellers"])
+    database.replace(DIM_SELLERS, sellers)
+    monkeypatch.setitem(warehouses._RENAMES, "derby", "RENAME TABLE {schema}.absent TO {new}")
+    with pytest.raises(Py4JJavaError, match="ABSENT"):
+        database.replace(DIM_SELLERS, sellers.limit(1))
+    assert database.count(DIM_SELLERS) == 2
+
+
 def test_a_cluster_needs_a_real_database(spark, monkeypatch):
     monkeypatch.setattr(warehouses, "runs_in_one_process", lambda spark: False)
     with pytest.raises(ValueError, match="JDBC url"):
@@ -169,12 +196,8 @@ def test_an_enforced_load_sets_rows_aside_for_the_first_reason_that_applies(spar
 
 
 @pytest.mark.parametrize(
-    "name", [
-        "warehouse_load",
-        "warehouse_load_database",
-        "fact_month_reload",
-        "csv_export_order_reviews",
-    ]
+    "name",
+    ["warehouse_load", "warehouse_load_database", "fact_month_reload", "csv_export_order_reviews"],
 )
 def test_writing_twice_gives_what_writing_once_does(spark, shop_dir, name):
     once, twice = (
