@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
+from tokenizers import Regex, pre_tokenizers
 
 from marketmill.llm.tokenizing import TOKEN_IDS, ByteTokenizer, encoder
 from marketmill.llm.workers import list_parts, over_slices
@@ -27,6 +28,7 @@ from marketmill.llm.workers import list_parts, over_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
+_SPLITTER = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
 # Bytes stand in the model as U+0100 to U+01FF, none of which SentencePiece treats specially.
 _BYTE_TO_CHARACTER = {byte: 0x100 + byte for byte in range(256)}
 _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
@@ -56,7 +58,7 @@ class RankedBpe(ByteTokenizer):
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
-        pre_tokens = map(_PRE_TOKEN.findall, words.to_pylist())
+        pre_tokens = map(_pre_tokens, words.to_pylist())
         return pa.array([list(chain(*map(self._merge, each))) for each in pre_tokens], TOKEN_IDS)
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
@@ -113,6 +115,14 @@ def encode_and_decode(docs: DataFrame, vocabulary: RankedBpe) -> DataFrame:
     return docs.withColumns({"token_ids": both.ids, "decoded": both.decoded})
 
 
+def _pre_tokens(word: str) -> list[str]:
+    """Which recent characters are letters depends on the version of Unicode, and `regex` knows a
+    later one than tokenizers do. So their own, slower, engine splits words that may hold any."""
+    if word.strip().isprintable():
+        return _PRE_TOKEN.findall(word)
+    return [pre_token for pre_token, _ in _SPLITTER.pre_tokenize_str(word)]
+
+
 def _as_piece(token: bytes) -> str:
     return token.decode("latin-1").translate(_BYTE_TO_CHARACTER)
 

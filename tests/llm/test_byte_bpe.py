@@ -4,6 +4,7 @@ import base64
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -67,6 +68,16 @@ def test_cutting_texts_into_words_changes_no_id(vocabulary, expected_ids, texts)
     assert vocabulary.encode(sliced).to_pylist() == [expected_ids(text) for text in texts]
 
 
+def test_every_letter_and_digit_of_any_unicode_version_splits_as_in_tiktoken(
+    vocabulary, expected_ids
+):
+    # An apostrophe joins the `s` after a letter or digit, and the character before it otherwise.
+    characters = regex.findall(r"[\p{L}\p{N}\p{M}\p{S}\s]", "".join(map(chr, range(0x110000))))
+    texts = [f"{character}'s" for character in characters]
+    found = zip(texts, vocabulary.encode(pa.array(texts)).to_pylist(), strict=True)
+    assert [text for text, ids in found if ids != expected_ids(text)] == []
+
+
 def test_forgetting_the_cache_changes_no_id(vocabulary, expected_ids, monkeypatch):
     monkeypatch.setattr("marketmill.llm.tokenizing.CACHE_BYTES", 60)
     for text in ("one two three four", "two three five", "one", "five six two"):
