@@ -25,6 +25,7 @@ from marketmill.llm.tables import read_documents, read_embeddings, tokenizer_fil
 from marketmill.llm.token_store import read_token_store, write_token_store
 from marketmill.llm.tokenizing import JsonTokenizer
 from marketmill.llm.workers import list_parts, over_slices
+from marketmill.operators.joins import lookup
 from marketmill.workspace import materialize, output_folder
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -71,22 +72,25 @@ def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets, and how many are live or widely copied examples.
 
     The table names no repositories, so a document stands for one and its source for the owner.
+    Every row is reported with the spans of its own text, also if its id is null or repeated.
     """
     docs = read_documents(spark, data_dir)
     found = secret_scan.scan_secrets(docs, repository="doc_id", owner="source").where("reported")
     kinds = [each.kind for each in secret_scan.BASE_DETECTORS + secret_scan.WIDE_DETECTORS]
     kind = F.col("kind")
     span = F.struct("start", F.array_position(F.lit(kinds), kind).alias("rank"), kind, "end")
-    spans = F.sort_array(F.collect_list(F.when(kind.isNotNull(), span)))
-    everyone = found.unionByName(docs.select("doc_id"), allowMissingColumns=True)
-    by_document = everyone.groupBy("doc_id").agg(
-        spans.alias("spans"),
+    # As a field of a struct, a null id is a key like any other.
+    by_text = found.groupBy(F.struct("doc_id", "version").alias("key")).agg(
+        F.sort_array(F.collect_list(span)).alias("spans"),
         F.count_if(F.col("verdict") == "live").alias("n_live"),
         F.count_if(F.col("verdict") == "example").alias("n_examples"),
     )
-    base = F.filter("spans", lambda span: span.kind.isin(*secret_scan.BASE_KINDS))
-    summary = _span_summary(F.col("spans"), base, secret_scan.BASE_KINDS)
-    return by_document.select("doc_id", *summary, "n_live", "n_examples")
+    keys = docs.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key"))
+    rows = lookup(keys, by_text, "key", "left").fillna(0, ["n_live", "n_examples"])
+    spans = F.coalesce("spans", F.array())
+    base = F.filter(spans, lambda span: span.kind.isin(*secret_scan.BASE_KINDS))
+    summary = _span_summary(spans, base, secret_scan.BASE_KINDS)
+    return rows.select("key.doc_id", *summary, "n_live", "n_examples")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

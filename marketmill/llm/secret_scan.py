@@ -78,7 +78,8 @@ def scan_secrets(
 
     `reported` holds for all base kinds, and for other kinds that are `live` or `shared`.
     A null text has no candidates. Null counts as one owner, or as one repository of its owner.
-    Repeated rows count once, and other columns are ignored.
+    Repeated rows count once, and other columns are ignored. Different texts under one id are told
+    apart by `version`, the `xxhash64` of the text.
     """
     candidates = materialize(_candidates(docs, repository, owner))
     # Each step combines before its shuffle, so a value in a third of all rows is no hot key.
@@ -96,7 +97,7 @@ def scan_secrets(
     )
     spans = candidates.drop("owner", "repository").distinct()
     return lookup(spans, spread, "secret_sha256").select(
-        *("doc_id", "kind", "start", "end", "secret_sha256", owners, repositories),
+        *("doc_id", "version", "kind", "start", "end", "secret_sha256", owners, repositories),
         verdict.alias("verdict"),
         (F.col("kind").isin(*BASE_KINDS) | verdict.isin("live", "shared")).alias("reported"),
     )
@@ -123,7 +124,7 @@ def _candidates(docs: DataFrame, repository: Column | str, owner: Column | str)
     )
     end = F.sum(F.col("gap") + F.col("width")).over(Window.partitionBy(*scan).orderBy("index"))
     placed = hits.withColumns({"start": end - F.col("width"), "end": end}).where("long_enough")
-    return placed.drop("version", "index", "gap", "width", "long_enough")
+    return placed.drop("index", "gap", "width", "long_enough")
 
 
 def _search(detector: Detector) -> Column:
