@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist, fmean
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,9 @@ class ForestSettings:
     """What counts as a near duplicate, and the shape of the forest that looks for them."""
 
     min_cosine: float = 0.93
-    trees: int = 8
+    # The least chance of finding a pair that only just reaches that, among scattered vectors.
+    recall: float = 0.99
+    fewest_trees: int = 8
     # The share of a branch on either side of its median that also goes to the other half.
     spill: float = 0.05
     leaf_size: int = 256
@@ -43,6 +46,23 @@ class ForestSettings:
     def __post_init__(self) -> None:
         if not 0 <= self.spill <= 0.2 or min(self.leaf_size, self.task_rows) < 8:
             raise ValueError("spill must be from 0 to 0.2, and a leaf must hold 8 vectors or more")
+        if not (0 < self.recall < 1 and -1 < self.min_cosine <= 1):
+            raise ValueError("the recall must lie between 0 and 1, and the cosine be above -1")
+
+    def trees_for(self, vectors: int) -> int:
+        """The trees that reach the recall. More vectors mean more cuts that may part a pair.
+
+        The heights of a pair are normal, with its cosine as their correlation. A cut parts it if
+        they lie on opposite sides of the spill.
+        """
+        normal, outside = NormalDist(), 0.5 - self.spill
+        edge, scatter = normal.inv_cdf(outside), math.sqrt(1 - self.min_cosine**2) or 1e-9
+        lows = map(normal.inv_cdf, outside * (np.arange(1000) + 0.5) / 1000)
+        crosses = fmean(normal.cdf((self.min_cosine * low + edge) / scatter) for low in lows)
+        depth = _depth(vectors / self.leaf_size, 0.5 + self.spill)
+        missed = 1 - (1 - 2 * outside * crosses) ** depth
+        needed = math.ceil(math.log(1 - self.recall, missed)) if missed else 1
+        return max(self.fewest_trees, needed)
 
 
 @dataclass(frozen=True)
@@ -124,15 +144,15 @@ def _cut_to_task_size(nodes: DataFrame, settings: ForestSettings) -> DataFrame:
     themselves stay where they are.
     """
     (largest,) = nodes.groupBy("space").count().agg(F.max("count")).first()
-    excess = max((largest or 0) / settings.task_rows, 1)
-    depth = math.ceil(math.log(excess, 1 / (0.5 + settings.spill + 2 * _QUANTILE_ERROR)))
+    trees = settings.trees_for(largest or 0)
+    depth = _depth((largest or 0) / settings.task_rows, 0.5 + settings.spill + 2 * _QUANTILE_ERROR)
     measure = over_slices(
         nodes.sparkSession,
-        lambda vectors: _heights(vectors, settings.trees * depth, settings.seed),
+        lambda vectors: _heights(vectors, trees * depth, settings.seed),
         "array<float>",
     )
     rows = nodes.select("node", "space", measure("payload").alias("heights"))
-    rows = rows.withColumn("tree", F.explode(F.lit(list(range(settings.trees)))))
+    rows = rows.withColumn("tree", F.explode(F.lit(list(range(trees)))))
     own_heights = F.slice("heights", F.col("tree") * depth + 1, depth)
     rows = rows.withColumns({"heights": own_heights, "path": F.lit("")})
     for level in range(depth):
@@ -151,6 +171,11 @@ def _cut_to_task_size(nodes: DataFrame, settings: ForestSettings) -> DataFrame:
     return rows.drop("heights")
 
 
+def _depth(excess: float, larger_half: float) -> int:
+    """The cuts that shrink a branch which is `excess` times too large."""
+    return math.ceil(math.log(max(excess, 1), 1 / larger_half))
+
+
 def _heights(vectors: pa.Array, count: int, seed: int) -> pa.ListArray:
     """The projections of each vector, at unit length, on `count` random directions."""
     heights = np.empty((len(vectors), count), np.float32)

@@ -52,6 +52,17 @@ def test_deep_trees_find_pairs_at_the_limit_and_none_below_it(spark):
     assert all(found[at] == (0, at) for at in range(3_500, 4_000))
 
 
+def test_the_forest_grows_with_its_depth_to_keep_the_recall(spark):
+    base = scattered(2_000)
+    vectors = [*base, *turned(base, 0.9301, 1)]
+    rows = small_frame(spark, [(at, each, 0) for at, each in enumerate(vectors)], EMBEDDINGS)
+    found = summary(similar_vectors(rows, ForestSettings(fewest_trees=1, leaf_size=8)))
+    assert sum(found[2_000 + at] == (1, at) for at in range(2_000)) >= 0.99 * 2_000
+    usual = ForestSettings()
+    assert usual.trees_for(0) == usual.trees_for(10**5) == 8 < usual.trees_for(10**9)
+    assert ForestSettings(min_cosine=1.0, fewest_trees=1).trees_for(10**9) == 1
+
+
 def test_a_dominant_cluster_is_split_and_counted_once(spark, many_partitions, monkeypatch):
     monkeypatch.setattr("marketmill.llm.links.BLOCK_NODES", 60)
     centre, *others = scattered(200)
