@@ -4,9 +4,10 @@ With weight w, block j of a source is released at slot floor(j / w) and due befo
 ceil((j + 1) / w). Every slot goes to the released block with the earliest deadline. No block is
 then late, so after any number of slots each source is less than one block from its target.
 
-That rule looks sequential, but it forgets. Started anywhere with the right *number* of blocks
-served, it falls in with the true schedule once all blocks then waiting are due. So the slots are
-cut into frames longer than any block can wait, and each is worked out from one frame earlier.
+That rule looks sequential, but its state at any slot can be had without the slots before. How many
+blocks wait there, the *backlog*, follows from the weights alone. They are those with the latest
+deadlines, as far as every backlog since their release had room for them. So the slots are cut into
+short chunks that are filled side by side, and only running minima of the backlog pass between them.
 
 Sources of equal weight have equal deadlines and simply take turns, so they share a *lane*.
 """
@@ -40,12 +41,11 @@ def timetable(sources: DataFrame) -> DataFrame:
     Equal deadlines go to the heavier source, and then to the smaller key.
     """
     shares = materialize(_with_shares(materialize(sources)))
-    total, lightest = shares.agg(F.sum("share"), F.min("share")).first()
+    (total,) = shares.agg(F.sum("share")).first()
     rule = _Rule(total or 1)
     (slot_bound,) = shares.agg(F.min((F.col("blocks") + 1) / F.col("share") * rule.total)).first()
     chunks = math.ceil(((slot_bound or 0) + 1) / _SLOTS_PER_CHUNK)
-    chunks_per_frame = math.ceil((rule.total / (lightest or 1) + 2) / _SLOTS_PER_CHUNK)
-    slots = _fill_chunks(_chunk_starts(_lanes(shares), rule, chunks, chunks_per_frame), rule)
+    slots = _fill_chunks(_chunk_starts(materialize(_lanes(shares)), rule, chunks), rule)
 
     lanes = balanced_window(shares, ["share"], ["key"])
     members = lanes.select("key", "share", "blocks", (lanes.row_number() - 1).alias("member"))
@@ -74,14 +74,17 @@ class _Rule:
     def deadline(self, block: Column, share: Column) -> Column:
         return _scaled(block + 1, F.lit(self.total), share, round_up=True)
 
-    def proportional(self, slots: Column) -> Column:
-        """Counts that add up to `slots`, each within one of its lane's target."""
+    def released(self, slot: Column, share: Column) -> Column:
+        """How many blocks of a source are released before `slot`."""
+        return _scaled(slot, share, F.lit(self.total), round_up=True)
 
-        def served(lane: Column) -> Column:
-            low, high = (_scaled(slots, lane[end], F.lit(self.total)) for end in ("low", "high"))
-            return high - low
+    def backlog(self, slot: Column) -> Column:
+        """How many blocks that were released before `slot` still wait there."""
 
-        return F.transform("lanes", served)
+        def add(waiting: Column, lane: Column) -> Column:
+            return waiting + lane.members * self.released(slot, lane.share)
+
+        return F.aggregate("lanes", -slot, add)
 
     def winner(self, served: Column, slot: Column) -> Column:
         def claim(turns: Column, index: Column) -> Column:
@@ -125,34 +128,68 @@ def _with_shares(sources: DataFrame) -> DataFrame:
 
 
 def _lanes(shares: DataFrame) -> DataFrame:
-    """One row, with every lane and the stretch of the total (`low`, `high`) that it takes up."""
-    width = F.col("share") * F.col("members")
-    high = F.sum(width).over(Window.orderBy(F.desc("share")))
+    """One row, with the `share` and the number of `members` of every lane, heaviest first."""
     lanes = shares.groupBy("share").agg(F.count("*").alias("members"))
-    lanes = lanes.withColumns({"low": high - width, "high": high})
-    lane = F.struct("low", "high", "share", "members")
-    return lanes.agg(F.sort_array(F.collect_list(lane)).alias("lanes"))
-
-
-def _chunk_starts(lanes: DataFrame, rule: _Rule, chunks: int, chunks_per_frame: int) -> DataFrame:
-    """Each `chunk` with what has been `served` before it."""
-
-    def serve(served: Column, slot: Column) -> Column:
-        return _let(rule.winner(served, slot), lambda winner: _count_turn(served, winner))
-
-    def add_next(starts: Column, chunk: Column) -> Column:
-        after = F.aggregate(_slots_of(chunk), F.element_at(starts, -1), serve)
-        return F.concat(starts, F.array(after))
-
-    firsts = F.sequence(F.lit(0), F.lit(chunks - 1).cast("bigint"), F.lit(chunks_per_frame))
-    first = F.col("first")
-    run_up = F.greatest(first - chunks_per_frame, F.lit(0))
-    last = F.least(first + chunks_per_frame, F.lit(chunks)) - 1
-    passed = F.filter(F.sequence(run_up, last), lambda chunk: chunk < last)
-    starts = F.aggregate(passed, F.array(rule.proportional(run_up * _SLOTS_PER_CHUNK)), add_next)
-    frames = _spread(lanes.withColumn("first", F.explode(firsts)))
-    started = frames.select("*", F.posexplode(starts).alias("step", "served"))
-    return started.withColumn("chunk", run_up + F.col("step")).where(F.col("chunk") >= first)
+    listed = F.collect_list(F.struct("share", "members"))
+    return lanes.agg(F.sort_array(listed, asc=False).alias("lanes"))
+
+
+def _chunk_starts(lanes: DataFrame, rule: _Rule, chunks: int) -> DataFrame:
+    """Each `chunk` with the `lanes`, and what each has been `served` before it."""
+
+    def hold_back(state: Column, last: Column) -> Column:
+        """As many of a lane's `last` blocks still wait as there has always been room for."""
+
+        def after(waiting: Column) -> Column:
+            def update(lane: Column) -> Column:
+                room = lane.room - F.when(lane.release >= last.release, waiting).otherwise(0)
+                served = lane.served - F.when(lane.index == last.index, waiting).otherwise(0)
+                return lane.withField("room", room).withField("served", served)
+
+            return F.transform(state, update)
+
+        since_release = F.filter(state, lambda lane: lane.release >= last.release)
+        return _let(F.least(last.members, F.array_min(since_release.room)), after)
+
+    numbered = lanes.sparkSession.range(chunks).toDF("chunk").withColumn("lanes", lanes.scalar())
+    last = F.struct("deadline", "index", "release", "members", "room", "served")
+    by_chunk = _last_releases(_spread(numbered), rule).groupBy("chunk")
+    by_chunk = by_chunk.agg(F.sort_array(F.collect_list(last), asc=False).alias("latest_first"))
+    settled = F.aggregate("latest_first", F.col("latest_first"), hold_back)
+    in_lane_order = F.array_sort(settled, lambda one, other: one.index - other.index)
+    return by_chunk.select(
+        "chunk", lanes.scalar().alias("lanes"), in_lane_order.served.alias("served")
+    )
+
+
+def _last_releases(chunks: DataFrame, rule: _Rule) -> DataFrame:
+    """For each `chunk` and lane, the blocks that the lane released last before the chunk starts.
+
+    `served` counts as if none of them waited, and `room` is the least backlog since their release.
+    """
+    start = F.col("chunk") * _SLOTS_PER_CHUNK
+
+    def of_lanes(backlogs: Column) -> Column:
+        def of_lane(lane: Column, index: Column) -> Column:
+            released = rule.released(start, lane.share)
+            release = rule.release(released - 1, lane.share)
+            slots_since = F.least(start - release, F.lit(_SLOTS_PER_CHUNK)).cast("int")
+            return F.struct(
+                index.alias("index"),
+                lane.members.alias("members"),
+                release.alias("release"),
+                rule.deadline(released - 1, lane.share).alias("deadline"),
+                (released * lane.members).alias("served"),
+                F.array_min(F.slice(backlogs, 1, slots_since)).alias("room"),
+            )
+
+        return F.transform("lanes", of_lane)
+
+    backwards = F.sequence(start, F.greatest(start - _SLOTS_PER_CHUNK + 1, F.lit(0)))
+    rows = chunks.select("chunk", F.inline(_let(F.transform(backwards, rule.backlog), of_lanes)))
+    # The window sees one row for each chunk that starts between a release and the next.
+    since_release = Window.partitionBy("index", "release").orderBy("chunk")
+    return rows.withColumn("room", F.min("room").over(since_release))
 
 
 def _fill_chunks(starts: DataFrame, rule: _Rule) -> DataFrame:

@@ -56,9 +56,13 @@ def assert_within_one_block(mix: list, weights: dict) -> None:
         {"a": 1},
         {"a": 13, **dict.fromkeys("bcdefghijk", 1)},
         {"a": 100_003, "b": 61_007, "c": 2_011, "d": 2_011, "e": 1_499, "f": 977, "g": 31_013},
+        # Blocks of the lightest sources wait through many chunks, and some beyond the mix's end.
+        {"a": 700, "b": 350, "c": 349, "d": 3, "e": 2, "f": 2, "g": 1},
+        {"a": 500_000_000, "b": 300_000_000, "c": 700_000, "d": 1},
+        {f"host{rank}": 2_000 // rank**2 for rank in range(1, 41)},
     ],
 )
-def test_frames_worked_out_apart_equal_one_plain_loop(spark, monkeypatch, weights):
+def test_chunks_worked_out_apart_equal_one_plain_loop(spark, monkeypatch, weights):
     monkeypatch.setattr("marketmill.llm.pfair._SLOTS_PER_CHUNK", 7)
     supply = dict.fromkeys(weights, 900)
     rows = one_block_each(spark, supply, weights).orderBy("slot").collect()
