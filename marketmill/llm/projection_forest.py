@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from statistics import NormalDist, fmean
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from marketmill.llm import links
 from marketmill.llm.workers import list_parts, over_slices
 from marketmill.operators.joins import lookup
-from marketmill.workspace import materialize
+from marketmill.workspace import materialize, stepwise
 
 _BRANCH = ["space", "tree", "path"]
 # Quantiles of a large branch are off by less than this share of its rows.
@@ -155,20 +156,25 @@ def _cut_to_task_size(nodes: DataFrame, settings: ForestSettings) -> DataFrame:
     rows = rows.withColumn("tree", F.explode(F.lit(list(range(trees)))))
     own_heights = F.slice("heights", F.col("tree") * depth + 1, depth)
     rows = rows.withColumns({"heights": own_heights, "path": F.lit("")})
-    for level in range(depth):
-        # A trace of noise parts equal heights, so that every cut halves its branch.
-        noise = F.xxhash64("node", "tree", F.lit(level)) * 1e-29
-        height = F.col("heights")[level].cast("double") + noise
-        shares = [0.5 - settings.spill, 0.5 + settings.spill]
-        band = F.percentile_approx(height, shares, round(1 / _QUANTILE_ERROR))
-        cuts = rows.groupBy(*_BRANCH).agg(F.count("*").alias("size"), band.alias("band"))
-        cuts = materialize(cuts.where(F.col("size") > settings.task_rows).drop("size"))
-        band = F.col("band")
-        halves = F.array(F.when(height <= band[1], "0"), F.when(height > band[0], "1"))
-        sides = F.when(band.isNull(), F.array(F.lit(""))).otherwise(F.array_compact(halves))
-        rows = lookup(rows, cuts, _BRANCH, "left").withColumn("side", F.explode(sides))
-        rows = materialize(rows.withColumn("path", F.concat("path", "side")).drop("band", "side"))
-    return rows.drop("heights")
+    levels = (partial(_cut, level=level, settings=settings) for level in range(depth))
+    return stepwise(rows, levels).drop("heights")
+
+
+def _cut(rows: DataFrame, level: int, settings: ForestSettings) -> DataFrame:
+    """Halve every branch that is too large at its rows' first `heights`, which are then spent."""
+    # A trace of noise parts equal heights, so that every cut halves its branch.
+    noise = F.xxhash64("node", "tree", F.lit(level)) * 1e-29
+    height = F.col("heights")[0].cast("double") + noise
+    shares = [0.5 - settings.spill, 0.5 + settings.spill]
+    band = F.percentile_approx(height, shares, round(1 / _QUANTILE_ERROR))
+    cuts = rows.groupBy(*_BRANCH).agg(F.count("*").alias("size"), band.alias("band"))
+    cuts = materialize(cuts.where(F.col("size") > settings.task_rows).drop("size"))
+    band = F.col("band")
+    halves = F.array(F.when(height <= band[1], "0"), F.when(height > band[0], "1"))
+    sides = F.when(band.isNull(), F.array(F.lit(""))).otherwise(F.array_compact(halves))
+    rows = lookup(rows, cuts, _BRANCH, "left").withColumn("side", F.explode(sides))
+    below = {"path": F.concat("path", "side"), "heights": F.slice("heights", 2, F.size("heights"))}
+    return rows.withColumns(below).drop("band", "side")
 
 
 def _depth(excess: float, larger_half: float) -> int:
