@@ -19,7 +19,7 @@ from marketmill.llm.pii.masking import mask_personal_data
 from marketmill.llm.queries import MULTILINGUAL_RANKS
 from marketmill.llm.tables import read_documents, tokenizer_file
 from marketmill.session import build_session
-from marketmill.workspace import materialize
+from marketmill.workspace import stepwise
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,11 +65,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in `sf_dir`, storing each result as Parquet."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the documents in `sf_dir`.
+
+    Each result is stored as Parquet and read again by the next stage, after which it is freed.
+    """
+    steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
+    return stepwise(read_documents(spark, sf_dir), steps)
 
 
 if __name__ == "__main__":

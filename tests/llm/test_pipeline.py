@@ -10,7 +10,7 @@ from marketmill.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     texts = [prose(120, seed) for seed in range(40)]
     texts[1] += " Write to someone@mail.example today."
     texts += [None, "123 456", texts[0], texts[2] + " One more line."]
@@ -29,7 +29,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert masked[1].n_chars == len(masked[1].text)
     assert set(range(8)) < set(mixed) < set(masked)
     assert set(encoded) == set(mixed) and all(row.round_trips for row in encoded.values())
+
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("marketmill.workspace.shared_folder", lambda spark: str(scratch))
     assert by_id(corpus_pipeline.run(spark, str(tmp_path))) == encoded
+    assert len(list(scratch.iterdir())) == 1
 
 
 @pytest.mark.parametrize(
