@@ -4,6 +4,10 @@ A tree halves its vectors again and again at the median of their heights along a
 Those nearest the cut *spill* into both halves, so close pairs are rarely parted, and a pair that
 one tree parts meets in another. Vectors are compared within leaves, and what they find is verified
 and united. Spark makes the upper cuts, and a task finishes each branch that fits into it.
+
+Where vectors *crowd* around one direction, every median falls among them and parts their pairs far
+more often. So the leaves also report the crowds that fill them, and each crowd is put together
+again and verified whole. There are enough trees for vectors that are only just short of a crowd.
 """
 
 from __future__ import annotations
@@ -22,12 +26,14 @@ from pyspark.sql import functions as F
 
 from marketmill.llm import links
 from marketmill.llm.workers import list_parts, over_slices
+from marketmill.operators.components import connected_components
 from marketmill.operators.joins import lookup
 from marketmill.workspace import materialize, stepwise
 
 _BRANCH = ["space", "tree", "path"]
 # Quantiles of a large branch are off by less than this share of its rows.
 _QUANTILE_ERROR = 0.001
+_LEAF_COLUMNS = (*links.GROUP_COLUMNS, "is_crowd")
 
 
 @dataclass(frozen=True)
@@ -35,7 +41,7 @@ class ForestSettings:
     """What counts as a near duplicate, and the shape of the forest that looks for them."""
 
     min_cosine: float = 0.93
-    # The least chance of finding a pair that only just reaches that, among scattered vectors.
+    # The least chance of finding a pair that only just reaches that, outside crowds.
     recall: float = 0.99
     fewest_trees: int = 8
     # The share of a branch on either side of its median that also goes to the other half.
@@ -50,16 +56,26 @@ class ForestSettings:
         if not (0 < self.recall < 1 and -1 < self.min_cosine <= 1):
             raise ValueError("the recall must lie between 0 and 1, and the cosine be above -1")
 
+    @property
+    def crowd_cosine(self) -> float:
+        """A vector is in a crowd if it has this cosine with half of its leaf.
+
+        A higher one would need more trees, and a lower one take scattered vectors for a crowd.
+        """
+        return 0.4 * max(self.min_cosine, 0)
+
     def trees_for(self, vectors: int) -> int:
         """The trees that reach the recall. More vectors mean more cuts that may part a pair.
 
-        The heights of a pair are normal, with its cosine as their correlation. A cut parts it if
-        they lie on opposite sides of the spill.
+        The heights of a pair are normal. Their correlation is its cosine, less what it shares with
+        its whole branch, up to `crowd_cosine`. A cut parts it if they lie on opposite sides of the
+        spill.
         """
         normal, outside = NormalDist(), 0.5 - self.spill
-        edge, scatter = normal.inv_cdf(outside), math.sqrt(1 - self.min_cosine**2) or 1e-9
+        correlation = (self.min_cosine - self.crowd_cosine) / (1 - self.crowd_cosine)
+        edge, scatter = normal.inv_cdf(outside), math.sqrt(1 - correlation**2) or 1e-9
         lows = map(normal.inv_cdf, outside * (np.arange(1000) + 0.5) / 1000)
-        crosses = fmean(normal.cdf((self.min_cosine * low + edge) / scatter) for low in lows)
+        crosses = fmean(normal.cdf((correlation * low + edge) / scatter) for low in lows)
         depth = _depth(vectors / self.leaf_size, 0.5 + self.spill)
         missed = 1 - (1 - 2 * outside * crosses) ** depth
         needed = math.ceil(math.log(1 - self.recall, missed)) if missed else 1
@@ -113,9 +129,10 @@ def similar_vectors(
     coarsen = over_slices(embeddings.sparkSession, _as_bytes, "array<tinyint>")
     coarse = nodes.select("node", coarsen("payload").alias("coarse"))
     branches = _cut_to_task_size(nodes, settings).join(coarse, "node")
-    groups = links.map_cells(
-        branches, _BRANCH, lambda branch: _search_leaves(branch, settings), links.GROUP_COLUMNS
+    in_leaves = links.map_cells(
+        branches, _BRANCH, lambda branch: _search_leaves(branch, settings), _LEAF_COLUMNS
     )
+    groups = _unite_crowds(materialize(in_leaves))
     classes = links.link_classes(groups, nodes, _Cosine(settings.min_cosine))
     return links.spread_to_copies(members, classes).selectExpr(
         "id AS vec_id", "n_links", "component AS component_id", "id = component AS kept"
@@ -213,7 +230,11 @@ def _search_leaves(branch: pa.StructArray, settings: ForestSettings) -> Iterator
         own = vectors[places]
         if len(places) <= settings.leaf_size:
             widest = min(math.acos(settings.min_cosine) + 2 * turned[places].max(), math.pi)
-            yield from links.groups_among(nodes[places], own @ own.T >= math.cos(widest))
+            cosines = own @ own.T
+            close, crowded = cosines >= math.cos(widest), _crowded(cosines, settings)
+            for is_crowd, alike in enumerate([close, crowded]):
+                for group in links.groups_among(nodes[places], alike):
+                    yield np.vstack([group, np.full_like(group[0], is_crowd)])
         else:
             heights = own @ random.standard_normal(own.shape[1])
             by_height = places[np.argsort(heights, kind="stable")]
@@ -221,6 +242,21 @@ def _search_leaves(branch: pa.StructArray, settings: ForestSettings) -> Iterator
             pending += [by_height[:half], by_height[-half:]]
 
 
+def _crowded(cosines: np.ndarray, settings: ForestSettings) -> np.ndarray:
+    """Which two vectors of a leaf are in a crowd together."""
+    near = cosines >= settings.crowd_cosine
+    in_crowd = 2 * np.count_nonzero(near, axis=1) > len(near)
+    return near & in_crowd & in_crowd[:, None]
+
+
+def _unite_crowds(in_leaves: DataFrame) -> DataFrame:
+    """The leaves' groups, with all overlapping pieces of a crowd as a single one."""
+    pieces = in_leaves.where("is_crowd = 1").select("anchor", "node").distinct()
+    crowds = connected_components(pieces, "anchor", "node")
+    whole = crowds.selectExpr("xxhash64(component) AS group", "component AS anchor", "node")
+    return in_leaves.where("is_crowd = 0").drop("is_crowd").unionByName(whole)
+
+
 def _as_rows(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
 

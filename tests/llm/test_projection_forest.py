@@ -75,6 +75,19 @@ def test_a_dominant_cluster_is_split_and_counted_once(spark, many_partitions, mo
     ) == brute_force(rows)
 
 
+def test_a_large_loose_crowd_loses_no_link(spark):
+    centre, *others = scattered(5_000)
+    crowd = turned(np.tile(centre, (20_000, 1)), math.sqrt(0.85), 4)
+    neighbours = {at: set() for at in range(len(crowd) + len(others))}
+    for first in range(0, len(crowd), 1_000):
+        for one, other in np.argwhere(crowd[first : first + 1_000] @ crowd.T >= 0.93):
+            neighbours[first + one] |= {other} - {first + one}
+    assert sum(map(len, neighbours.values())) > 500
+    rows = [(at, each, 0) for at, each in enumerate([*crowd, *others])]
+    found = summary(similar_vectors(small_frame(spark, rows, EMBEDDINGS)))
+    assert found == link_summary(neighbours)
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(each, 1) for each in unusable * 2] + [([1.0, 0.0], None)] * 2
