@@ -17,6 +17,7 @@ Example = tuple[str, list[Span]]
 
 # `[kind:...]` is an entity, `{cue}` a cue word, `#` a digit and `^` a capital letter.
 # `{word}` is a word of the text's vocabulary, and a capitalised field is filled in capitalised.
+# `{last_lower}` is `{last}` in lower case. The `uncased` fields are in a script without capitals.
 _INTRODUCTIONS = (
     "{Title}. [name:{first} {last}]",
     "{Title} [name:{first} {last}]",
@@ -31,6 +32,27 @@ _INTRODUCTIONS = (
     "{role} [name:{first} {last}]",
 )
 _MENTIONS = ("[name:{last}]", "[name:{first}]", "[name:{first} {last}]", "[name:{LAST}]")
+_WITHOUT_CAPITALS = (
+    "[name:{last_lower}]",
+    "[name:{first_lower}]",
+    "[name:{first_lower} {last_lower}]",
+    "{Title}. [name:{Other}] {word} {word} {word} {word} [name:{other}] {word} [name:{Other}]",
+    "{Title} [name:{Other}] {word} {word} {word} {word} [name:{other}]",
+    "{Greeting} [name:{Other}], {word} {word} {word} {word} [name:{other}]",
+    "{Title}. [name:{rare}]",
+    "{title}. [name:{rare}]",
+    "{Title}. [name:{uncased}]",
+    "{Title}. [name:{uncased} {uncased}]",
+    "{Title} [name:{uncased} {uncased}]",
+    "{Greeting} [name:{uncased}],",
+    "{Greeting} [name:{uncased} {uncased}], {uncased} {uncased}",
+    "{naming} {word} [name:{uncased} {uncased}]",
+    "{Naming}: [name:{uncased}]",
+    "{Role}: [name:{uncased} {uncased}]",
+    "{residence} {word} {uncased}. {Phone} {uncased} {uncased}",
+    "{role} {word}. {uncased} {uncased} {document} {uncased} {birth} {word} {uncased}",
+    "{Month} {uncased} {uncased} {street} {uncased}",
+)
 _DETAILS = (
     "{Title}. [name:{Rare}]",
     "{Title} [name:{Rare}]",
@@ -87,6 +109,7 @@ _HARMLESS = (
     "{role}. {Rare}",
     "{Greeting} {word}, {Word}",
     "{Role} {Word}",
+    "{word} {title} {word} {word}",
     "{word} {street} {word} {place}",
     "{phone} {word} ## {word}",
     "{document} {word} ###",
@@ -112,7 +135,11 @@ class _Writer:
             "card": [self._new_card()],
             "number": [str(chance.randrange(10**7, 10**10))],
             **{field: [self._new_word().title()] for field in ("first", "last", "place")},
+            "other": [self._new_word()],
+            "uncased": ["".join(chance.choices("אבגדהוזחטיכלמנסע", k=5)) for _ in range(200)],
         }
+        for field in ("first", "last"):
+            self._choices[f"{field}_lower"] = [self._choices[field][0].lower()]
 
     def example(self) -> Example:
         chance = self._chance
@@ -122,6 +149,7 @@ class _Writer:
             phrases.append(chance.choice(_INTRODUCTIONS))
             phrases += chance.choices(_MENTIONS, k=chance.randint(0, 3))
             phrases += chance.choices(_DETAILS, k=chance.randint(0, 4))
+            phrases += chance.choices(_WITHOUT_CAPITALS, k=chance.randint(0, 3))
         chance.shuffle(phrases)
         text, spans = "", []
         for kind, entity, plain in _ENTITY.findall(" ".join(map(self._sentence, phrases))):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketmill.llm.pii.examples import Example, made_up_examples
 from marketmill.llm.pii.patterns import Span
 from marketmill.llm.pii.skip_chain import SkipChainCrf
-from marketmill.llm.pii.token_graph import CORE, N_FEATURES, WORD, build_graph
+from marketmill.llm.pii.token_graph import CORE, N_FEATURES, WORD, build_graph, plain_repeats
 
 MAX_TRAINING_TEXTS = 5_000
 
@@ -26,30 +26,40 @@ _EXTENT = re.compile(rf"(?:\+(?=\d)|\((?=\d+\)))?{CORE.pattern}", CORE.flags)
 
 @dataclass(frozen=True)
 class Tagger:
-    """A field whose label 0 is "outside" and whose other labels are `kinds`."""
+    """A field whose label 0 is "outside" and whose other labels are `kinds`.
+
+    It judges `every_word`, or else those that a capital, a digit or a cue before them marks out.
+    """
 
     kinds: tuple[str, ...]
     field: SkipChainCrf
+    every_word: bool
 
     @classmethod
-    def fit(cls, examples: Sequence[Example]) -> Tagger:
+    def fit(cls, examples: Sequence[Example], every_word: bool = True) -> Tagger:
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
-        nodes = build_graph(pa.array([text for text, _ in examples], pa.string()))
+        nodes = build_graph(pa.array([text for text, _ in examples], pa.string()), every_word)
         by_word = [_word_labels(text, spans, kinds) for text, spans in examples]
         labels = np.array([by_word[text][at] for text, at in zip(nodes.texts, nodes.places)], int)
-        return cls(kinds, SkipChainCrf.fit(nodes.graph, labels, len(kinds) + 1, N_FEATURES))
+        field = SkipChainCrf.fit(nodes.graph, labels, len(kinds) + 1, N_FEATURES)
+        return cls(kinds, field, every_word)
 
     def tag(self, texts: pa.Array) -> dict[int, list[Span]]:
-        """The spans of each text that has any, by its index. Adjacent words of a kind are one."""
-        nodes = build_graph(texts)
+        """The spans of each text that has any, by its index. Adjacent words of a kind are one.
+
+        A word of a name is also a name wherever its text repeats it without a capital.
+        """
+        nodes = build_graph(texts, self.every_word)
         labels = self.field.marginals(nodes.graph).argmax(axis=0)
         found = {}
         for index, tagged in groupby(np.flatnonzero(labels), nodes.texts.item):
             text = texts[index].as_py()
             words = [word.span() for word in WORD.finditer(text)]
+            kind_at = {nodes.places[node]: self.kinds[labels[node] - 1] for node in tagged}
+            if names := [place for place, kind in kind_at.items() if kind == "name"]:
+                kind_at = dict.fromkeys(plain_repeats(WORD.findall(text), names), "name") | kind_at
             spans, continuation = [], None
-            for node in tagged:
-                kind, place = self.kinds[labels[node] - 1], nodes.places[node]
+            for place, kind in sorted(kind_at.items()):
                 start, end = _EXTENT.search(text, *words[place]).span()
                 if (kind, place) == continuation:
                     start = spans.pop().start
@@ -67,8 +77,11 @@ def fit_tagger(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> Tagg
 
 @cache
 def default_tagger() -> Tagger:
-    """A tagger trained on made-up examples, the same every time."""
-    return Tagger.fit(made_up_examples())
+    """A tagger trained on made-up examples, the same every time.
+
+    They hold no entity that nothing marks out, so judging every word would only take longer.
+    """
+    return Tagger.fit(made_up_examples(), every_word=False)
 
 
 def _word_labels(text: str, spans: Sequence[Span], kinds: tuple[str, ...]) -> list[int]:

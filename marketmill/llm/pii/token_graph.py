@@ -1,7 +1,8 @@
 """Texts as a graph of the words that could be personal data.
 
-Only a word with a capital first letter or a digit is a node. The others are fixed as outside any
-entity, which cuts the chain into short runs, and they act through their neighbours' features.
+Either every word is a node, or only those that stand out: by a capital first letter or a digit, by
+following a title, or by following any cue in a script without capitals. That cuts the chain into
+short runs, and the other words act through their neighbours' features.
 """
 
 from __future__ import annotations
@@ -52,12 +53,14 @@ _NUMBER_FORMS = (
 )
 _NUMBER = re.compile("|".join(f"({form})" for form in _NUMBER_FORMS), re.DOTALL)
 # The other shapes of a word. The forms of numbers are numbered on from the last.
-_OTHER, _LOWER, _TITLE, _UPPER, _INITIAL, _DIAL_CODE, _CARD = range(7)
+_OTHER, _LOWER, _UNCASED, _TITLE, _UPPER, _INITIAL, _DIAL_CODE, _CARD = range(8)
 _ENDINGS = {"": 0, ".": 1, ",": 2, ":": 3, ")": 4}
 _CUE_OF = {word: cue for cue, words in enumerate(CUES.values(), 1) for word in words.split()}
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-CORE = re.compile(r"[^\W_](?:.*[^\W_])?", re.DOTALL)
+# Accents and vowel signs are no letters, but belong to the letter before them.
+_MARKS = "".join(each for each in map(chr, range(0x1F000)) if unicodedata.category(each)[0] == "M")
+CORE = re.compile(rf"[^\W_](?:.*[^\W_])?[{_MARKS}]*", re.DOTALL)
 _DIGIT = re.compile(r"\d")
 _IGNORED_IN_KEY = re.compile(r"['’]s$|[\W_]")
 
@@ -76,12 +79,13 @@ class Nodes(NamedTuple):
     places: np.ndarray
 
 
-def build_graph(texts: pa.Array) -> Nodes:
+def build_graph(texts: pa.Array, every_word: bool) -> Nodes:
     """Chain edges join adjacent nodes, and skip edges the mentions of one word in one text.
 
-    Each comes in two kinds: with punctuation in between or not, and introduced by a cue or not.
+    Each comes in two kinds: with punctuation in between or not, and introduced by a cue or not. The
+    stop of an initial does not count as punctuation.
     """
-    words = _Words(texts)
+    words = _Words(texts, every_word)
     owners = words.owners[words.nodes]
     announcement = _announcements(words)
     first_mention, is_common = words.mentions()
@@ -90,24 +94,49 @@ def build_graph(texts: pa.Array) -> Nodes:
     features += _VALUES * np.arange(len(features))[:, None]
 
     left = np.flatnonzero((np.diff(words.nodes) == 1) & (np.diff(owners) == 0))
-    chain, is_unbroken = np.stack([left, left + 1]), words.nearby("ending", 0)[left] == 0
+    chain, ending = np.stack([left, left + 1]), words.nearby("ending", 0)[left]
+    is_initial = (words.nearby("shape", 0)[left] == _INITIAL) & (ending == _ENDINGS["."])
+    is_unbroken = (ending == 0) | is_initial
     skips = _skip_edges(first_mention, announcement > 0)
-    is_cued = (announcement[skips[0]] > 0) & ~is_common[skips[0]]
+    is_cued = announcement[skips[0]] > 0
     edges = [chain[:, is_unbroken], chain[:, ~is_unbroken], skips[:, is_cued], skips[:, ~is_cued]]
     places = words.nodes - np.searchsorted(words.owners, owners)
     return Nodes(TokenGraph(features, edges), owners, places)
 
 
+def plain_repeats(words: list[str], places: list[int]) -> list[int]:
+    """Where the words at `places`, initials apart, stand without a capital."""
+    described = (_describe(words[place]) for place in places)
+    keys = {key for shape, _, _, key in described if shape != _INITIAL}
+    return [
+        place
+        for place, (shape, _, _, key) in enumerate(map(_describe, words))
+        if key in keys and shape in (_LOWER, _UNCASED)
+    ]
+
+
 class _Words:
     """All words of some texts, in order. Each distinct word is described only once."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, every_word: bool):
         words, self.owners = split_words(texts)
         described = np.array([_describe(word) for word in words.dictionary.to_pylist()], np.int64)
         self._properties = dict(zip(("shape", "cue", "ending", "key"), described.reshape(-1, 4).T))
         self._types = words.indices.to_numpy()
         self._shapes = self._properties["shape"][self._types]
-        self.nodes = np.flatnonzero(self._shapes >= _TITLE)
+        is_candidate = every_word or (self._shapes >= _TITLE) | self._follows_cue()
+        self.nodes = np.flatnonzero(is_candidate & (self._shapes != _OTHER))
+
+    def _follows_cue(self) -> np.ndarray:
+        """Uncased words within a cue's reach, and any word directly after a title."""
+        cues = np.flatnonzero((self._properties["cue"] > 0)[self._types])
+        follows = np.zeros(len(self._types), bool)
+        for step in range(1, _CUE_REACH + 1):
+            cues = cues[cues + step < len(follows)]
+            is_title = self._properties["cue"][self._types[cues]] == _CUE_OF["dr"]
+            stands_out = (self._shapes[cues + step] == _UNCASED) | (is_title & (step == 1))
+            follows[cues + step] |= stands_out & (self.owners[cues + step] == self.owners[cues])
+        return follows
 
     def nearby(self, name: str, step: int) -> np.ndarray:
         """A property of the word `step` places after each node; 0 beyond the node's text."""
@@ -121,7 +150,8 @@ class _Words:
         of_nodes = pa.array(keys[self.nodes])
         first_mention = pc.index_in(of_nodes, of_nodes).to_numpy()
         in_lower_case = pc.index_in(keys[self._shapes == _LOWER], of_nodes).drop_null()
-        return first_mention, np.isin(first_mention, in_lower_case.to_numpy())
+        is_common = np.isin(first_mention, in_lower_case.to_numpy())
+        return first_mention, is_common & (self._shapes[self.nodes] != _LOWER)
 
 
 def _announcements(words: _Words) -> np.ndarray:
@@ -163,7 +193,7 @@ def _describe(word: str) -> tuple[int, int, int, int]:
     elif core[0].isupper():
         shape = _INITIAL if len(core) == 1 else _UPPER if core.isupper() else _TITLE
     else:
-        shape = _LOWER
+        shape = _LOWER if core[0].title() != core[0] else _UNCASED
     key = _IGNORED_IN_KEY.sub("", unicodedata.normalize("NFKD", core.casefold()))
     ending = _ENDINGS.get(word[match.end() :], len(_ENDINGS))
     return shape, _CUE_OF.get(core.lower(), 0), ending, xxhash.xxh3_64_intdigest(key) >> 2

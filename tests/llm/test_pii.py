@@ -13,9 +13,10 @@ import pyarrow as pa
 from marketmill.llm import queries
 from marketmill.llm.pii.examples import made_up_examples
 from marketmill.llm.pii.masking import find_personal_data, mask_personal_data
-from marketmill.llm.pii.patterns import PATTERN_KINDS, pattern_spans
+from marketmill.llm.pii.patterns import PATTERN_KINDS, Span, pattern_spans
 from marketmill.llm.pii.skip_chain import SkipChainCrf, TokenGraph
-from marketmill.llm.pii.tagger import default_tagger, fit_tagger
+from marketmill.llm.pii.tagger import Tagger, default_tagger, fit_tagger
+from marketmill.llm.pii.token_graph import plain_repeats
 from marketmill.workspace import small_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sha256, stored, with_clashing_columns
 
@@ -120,6 +121,30 @@ def test_skip_edges_carry_a_name_to_distant_similar_mentions():
     assert tagged(INTRODUCTION + LATER, without_skips) == [("name", "Ana Müller")]
 
 
+def test_lower_case_repeats_of_a_name_are_found_and_hide_no_other_mention():
+    for count in (1, 50):
+        text = INTRODUCTION + " Then ask müller about it." * count + LATER
+        mentions = ["Ana Müller", *["müller"] * count, "MULLER", "Müller's"]
+        assert tagged(text) == [("name", mention) for mention in mentions]
+    text = "Dr. Ana Silva lives at 42 Maple Street and saw a maple in the street."
+    assert tagged(text) == [("name", "Ana Silva"), ("address", "42 Maple Street")]
+    assert plain_repeats("Ana A. Silva is a silva".split(), [0, 1, 2]) == [5]
+
+
+def test_a_cue_introduces_a_name_without_capitals():
+    for name in ("silva", "田中", "محمد علي", "अनिल शर्मा"):
+        last = name.split()[-1]
+        text = f"We wrote to Dr. {name} about the trip. In the end {last} agreed."
+        assert tagged(text) == [("name", name), ("name", last)]
+    assert tagged("The customer said that the name was wrong, and we miss the trip to 東京.") == []
+
+
+def test_a_tagger_learns_plain_words_that_no_cue_introduces():
+    rows = [(f"we heard from {'ab' * n}: all is well", 14, 14 + 2 * n) for n in range(1, 30)]
+    tagger = Tagger.fit([(text, [Span("handle", start, end)]) for text, start, end in rows])
+    assert tagged("they got word from kimo: all is well", tagger) == [("handle", "kimo")]
+
+
 def test_the_tagger_is_accurate_on_unseen_examples():
     examples = made_up_examples(300, seed=1)
     found = default_tagger().tag(pa.array([text for text, _ in examples]))
