@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 DIMENSIONS = 2048
 # Unrelated profiles have a cosine of 0, give or take 1 / sqrt(DIMENSIONS), which is 0.022.
 MIN_SCORE = 0.1
+# The distinct trigrams from which a text has to reach all of that score.
+FULL_GRAMS = 100
 
 _GRAM = 3
 _LETTERS_PER_STEP = 1 << 18
@@ -46,6 +48,20 @@ class LanguageProfiles:
         scores = cosines.max(axis=1).clip(0, 1).round(9)
         return pa.StructArray.from_arrays([languages, pa.array(scores)], ["language", "score"])
 
+    def could_be_known(self, texts: pa.Array, min_score: float) -> pa.Array:
+        """Whether each text scores as much as a known language must at its length.
+
+        A short text's score grows with the root of its distinct trigrams, and so does the floor.
+        It also allows for three times the noise, which leaves no floor for a word or two.
+        """
+        scores = self.closest(texts).field("score").to_numpy()
+        passes = scores >= min_score
+        if len(low := np.flatnonzero(~passes)):
+            share = np.sqrt(_distinct_grams(texts.take(low)) / FULL_GRAMS)
+            noise = 3 / np.sqrt(self.prototypes.shape[1])
+            passes[low] = scores[low] >= (min_score + noise) * share - noise
+        return pa.array(passes)
+
 
 def learn_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageProfiles:
     """Bundle the whole `text` of every document that has a `lang` and a letter.
@@ -83,12 +99,15 @@ def keep_known_languages(
 ) -> DataFrame:
     """The rows, unchanged, whose text has a letter and resembles a known language.
 
-    When no language is known there is nothing to compare with, and a letter is enough.
+    A text of fewer than `FULL_GRAMS` trigrams needs less than `min_score`. A letter is enough for
+    one that is too short to judge, and for all when no language is known to compare with.
     """
     if not known.languages:
         return docs.where(_has_letter())
-    closest = over_slices(docs.sparkSession, known.closest, "language string, score double")
-    return docs.where(_has_letter() & (closest("text").score >= min_score))
+    could_be_known = over_slices(
+        docs.sparkSession, lambda texts: known.could_be_known(texts, min_score), "boolean"
+    )
+    return docs.where(_has_letter() & could_be_known("text"))
 
 
 def text_profiles(texts: pa.Array, dimensions: int) -> np.ndarray:
@@ -129,6 +148,20 @@ def _spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return letters[stays], owners[stays], alphabet
 
 
+def _distinct_grams(texts: pa.Array) -> np.ndarray:
+    """How many different trigrams each text has, up to `FULL_GRAMS`."""
+    letters, owners, _ = _spell(texts)
+    counts = []
+    for own in np.split(letters, np.flatnonzero(np.diff(owners)) + 1):
+        seen = set()
+        for gram in zip(*(own[place:] for place in range(_GRAM))):
+            seen.add(gram)
+            if len(seen) == FULL_GRAMS:
+                break
+        counts.append(len(seen))
+    return np.array(counts)
+
+
 def _bundle(
     letters: np.ndarray, owners: np.ndarray, rotated: list[np.ndarray], profiles: np.ndarray
 ) -> None:

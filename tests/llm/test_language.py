@@ -8,6 +8,7 @@ import pyarrow as pa
 
 from marketmill.llm import queries
 from marketmill.llm.language import (
+    MIN_SCORE,
     identify_languages,
     keep_known_languages,
     learn_languages,
@@ -93,3 +94,11 @@ def test_the_filter_drops_only_what_resembles_no_language(spark):
     texts = [" ".join(random_words(60, 9, letters)) for letters in ("abcd", "wxyz", "αβγδεζηθ")]
     docs = with_clashing_columns(documents(spark, [*texts, None, "123"]))
     assert keep_known_languages(docs, two_languages(spark)).collect() == docs.take(2)
+
+
+def test_the_filter_asks_less_of_short_texts(spark, medium_dir):
+    known = learn_languages(read_documents(spark, medium_dir))
+    foreign = [" ".join(random_words(count, 9, "აბგდევზთ")) for count in (12, 60)]
+    docs = documents(spark, ["Avec.", "Edrere.", "Avec" + " 12." * 100, *foreign, "1.", "", None])
+    assert all(row.score < MIN_SCORE for row in identify_languages(docs, known).collect())
+    assert keep_known_languages(docs, known).collect() == docs.take(3)
