@@ -32,6 +32,9 @@ MIN_COMMON_OWNERS = 2
 # Added to a product's total, so that a rarely bought one has weak associations.
 PRIOR_ASSOCIATIONS = 30
 
+_OFFERS_PER_TASK = 1_000_000
+# The offers of a shopper who owns more products than this are shared among several tasks.
+_PRODUCTS_PER_LANE = 1_000
 _OWNERSHIP = [SHOPPER, "product_id"]
 _POPULAR_LIST = 0
 
@@ -53,10 +56,13 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     entries = lists.select("list", "product_id", "score", lists.row_number().alias("rank"))
     entries = materialize(entries.withColumn("page", _page(F.col("rank"), places)))
 
+    # At worst, everything the shopper owns stands at the top of a list.
+    depths = owned.groupBy(SHOPPER).agg((F.count("*") + places).alias("depth"))
+    holdings = materialize(lookup(owned, depths, SHOPPER))
     # Giving what a shopper owns an infinite score weeds it out within the same shuffle.
-    barred = owned.select(*_OWNERSHIP, F.lit(math.inf).alias("score"))
-    offers = _read_lists(owned, entries, places).select(*barred.columns).unionByName(barred)
-    scores = offers.groupBy(*_OWNERSHIP).agg(F.max("score").alias("score"))
+    barred = holdings.withColumn("score", F.lit(math.inf))
+    offers = _read_lists(holdings, depths, entries, places).drop("list").unionByName(barred)
+    scores = _highest_scores(offers, expected_offers=owned.count() * 2 * places)
     scores = scores.where(is_finite(F.col("score")))
     best = keep_top(scores, [SHOPPER], [F.desc("score"), F.asc("product_id")], places)
     return best.select(SHOPPER, "place", "product_id")
@@ -79,25 +85,39 @@ def _scored_lists(owned: DataFrame) -> DataFrame:
     return associates.unionByName(popularity.withColumn("list", F.lit(_POPULAR_LIST)))
 
 
-def _read_lists(owned: DataFrame, entries: DataFrame, places: int) -> DataFrame:
+def _read_lists(
+    holdings: DataFrame, depths: DataFrame, entries: DataFrame, places: int
+) -> DataFrame:
     """The entries of each shopper's lists, at least down to `places` unowned ones in each."""
-    # At worst, everything the shopper owns stands at the top of a list.
-    depths = owned.groupBy(SHOPPER).agg((F.count("*") + places).alias("depth"))
-    own_lists = lookup(owned.select(SHOPPER, _list_of("product_id")), depths, SHOPPER)
-    readers = own_lists.unionByName(depths.withColumn("list", F.lit(_POPULAR_LIST)))
+    readers = holdings.select(SHOPPER, _list_of("product_id"), "depth")
 
-    def read(who: DataFrame, pages: Column) -> DataFrame:
-        opened = lookup(who.withColumn("page", pages), entries, ["list", "page"])
+    def read(opened: DataFrame) -> DataFrame:
         read_entries = opened.where(F.col("rank") <= F.col("depth"))
         return read_entries.select(*readers.columns, "product_id", "score")
 
-    first_page = F.lit(0).cast("bigint")
+    tops = entries.where(F.col("page") == 0)
+    # Everyone reads this one short page. Joined by key, it would gather all shoppers in one task.
+    bestsellers = F.broadcast(tops.where(F.col("list") == _POPULAR_LIST))
+    first = read(lookup(readers, tops, "list")).unionByName(read(depths.crossJoin(bestsellers)))
+
     last_page = _page(F.col("depth"), places)
-    may_need_more = read(readers.where(last_page > 0), first_page)
-    already_owned = lookup(may_need_more, owned, _OWNERSHIP, "left_semi")
+    already_owned = lookup(first.where(last_page > 0), holdings, _OWNERSHIP, "left_semi")
     unsatisfied = already_owned.groupBy(*readers.columns).count().where(F.col("count") > places)
-    later_pages = F.explode(F.sequence(first_page + 1, last_page))
-    return read(readers, first_page).unionByName(read(unsatisfied, later_pages))
+    later = unsatisfied.withColumn("page", F.explode(F.sequence(F.lit(1), last_page)))
+    return first.unionByName(read(lookup(later, entries, ["list", "page"])))
+
+
+def _highest_scores(offers: DataFrame, expected_offers: int) -> DataFrame:
+    """The highest score of each product for each shopper.
+
+    A task makes many offers from every row it reads, and would hold them all to aggregate them.
+    They are therefore dealt out first, to as many tasks as their number calls for.
+    """
+    least_tasks = int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least_tasks, math.ceil(expected_offers / _OFFERS_PER_TASK))
+    lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("depth") / _PRODUCTS_PER_LANE))
+    dealt = offers.withColumn("lane", lane).repartition(tasks, SHOPPER, "lane")
+    return dealt.groupBy(*_OWNERSHIP, "lane").agg(F.max("score").alias("score")).drop("lane")
 
 
 def _page(rank: Column, places: int) -> Column:

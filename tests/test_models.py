@@ -20,7 +20,7 @@ from marketmill.models.topics import review_topics, summarize_topics, survey_top
 from marketmill.sql_specs import sql_spec
 from marketmill.workspace import run_concurrently, small_frame
 from tests.comparison import fetch
-from tests.helpers import read_tables, write_tables
+from tests.helpers import read_tables, tasks_of, write_tables
 
 CUTOFF = "2022-10-01"
 ORDERS = f"({sql_spec('timed_orders')})"
@@ -264,3 +264,14 @@ def test_survey_themes_differ_in_score(run_on, small_dir, empty_dir):
     assert sum(row.answer_count for row in real) == answers
     assert real[0].low_lift > 1.5 > 0.5 > real[-1].low_lift
     assert none == []
+
+
+def test_no_task_makes_the_offers_of_all_shoppers(spark, many_partitions):
+    shoppers, places = 4_000, 10
+    purchases = spark.range(shoppers).selectExpr(
+        "string(id) AS customer_unique_id", "string(id % 50) AS product_id"
+    )
+    offers, rows = recommend(purchases, places), []
+    tasks = tasks_of(spark, lambda: rows.extend(offers.collect()))
+    assert len(rows) == shoppers * places
+    assert max(task.rows_sent for task in tasks) < len(rows) / 4
