@@ -1,19 +1,23 @@
-"""Keeping a little state for each order, so that a batch touches only the orders it holds."""
+"""Keeping a little state for each order, so that a batch passes on only the orders it changes."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketmill.datasets import BIGINT, schema_text
 from marketmill.shipping import ship_package
 
+# A checkpoint finds an order by its shard, so this number must not change while one is in use.
+SHARDS = 1 << 13
+_SHARD = "_shard"
+
 
 @dataclass(frozen=True)
 class OrderState:
@@ -21,6 +25,9 @@ class OrderState:
 
     Tasks also pick before the shuffle, so the many rows of one order do not meet in a task.
     No column may hold a null.
+
+    Handing a group to Python costs as much as hundreds of rows do. Orders are therefore hashed
+    into shards, and a batch makes one call for each shard that it touches.
     """
 
     key: list[str]
@@ -30,33 +37,37 @@ class OrderState:
     def changes(self, rows: DataFrame) -> DataFrame:
         """For each order that changed: its rows before, with `sign` -1, and now, with `sign` 1."""
         ship_package(rows.sparkSession)
+        rows = rows.withColumn(_SHARD, F.pmod(F.xxhash64("order_id"), F.lit(SHARDS)).cast("int"))
         kept = schema_text({name: f"array<{kind}>" for name, kind in rows.dtypes})
         signed = schema_text(dict(rows.dtypes, sign=BIGINT))
         picked = rows.mapInPandas(self._pick_in_task, rows.schema)
-        return picked.groupBy("order_id").applyInPandasWithState(
+        changed = picked.groupBy(_SHARD).applyInPandasWithState(
             self._update, signed, kept, "update", GroupStateTimeout.NoTimeout
         )
+        return changed.drop(_SHARD)
 
     def _pick_in_task(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame(self._merge([], batch), columns=batch.columns)
 
     def _update(
-        self, order: Sequence, batches: Iterator[pd.DataFrame], state: GroupState
+        self, shard: Sequence, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         before = now = list(zip(*state.get)) if state.exists else []
         for batch in batches:
             now = self._merge(now, batch)
-        if now != before:
+        order = itemgetter(batch.columns.get_loc("order_id"))
+        if changed := set(map(order, set(now).difference(before))):
             state.update(tuple(map(list, zip(*now))))
-            signed = [(*row, -1) for row in before] + [(*row, 1) for row in now]
+            signed = [(*row, -1) for row in before if order(row) in changed]
+            signed += [(*row, 1) for row in now if order(row) in changed]
             yield pd.DataFrame(signed, columns=[*batch.columns, "sign"])
 
     def _merge(self, kept: list[tuple], batch: pd.DataFrame) -> list[tuple]:
-        """An order has too few rows to repay the cost of a pandas call, so these are tuples."""
+        """A shard has too few rows to repay the cost of a pandas call, so these are tuples."""
         names = list(batch.columns)
         key, rank = (itemgetter(*map(names.index, each)) for each in (self.key, self.rank))
-        best = {}
-        for row in chain(kept, map(tuple, batch.to_numpy(object))):
+        best = dict(zip(map(key, kept), kept, strict=True))
+        for row in map(tuple, batch.to_numpy(object).tolist()):
             best[key(row)] = self.pick(best.get(key(row), row), row, key=rank)
         return list(best.values())

@@ -158,3 +158,17 @@ def test_compacted_batches_are_not_read_again(spark, tmp_path):
         table.write(spark.range(len(ids)).selectExpr("id", f"{batch_id} AS value"), batch_id)
     assert as_set(table.latest(["id"])) == {(0, 2), *((key, 1) for key in range(1, 100))}
     assert sum(task.rows_scanned for task in tasks_of(spark, table.latest(["id"]).collect)) == 101
+
+
+def test_orders_share_state_calls_but_are_judged_apart(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketmill.streaming.state.SHARDS", 4, raising=False)
+    orders = [f"o{number}" for number in range(100)]
+    item = {"seller_id": "s", "shipping_limit_date": april(3)}
+    deliver(LateHandoverStream, ORDER_ITEMS, [{**item, "order_id": each} for each in orders])
+    shipped = [status(number, 5, each, "shipped") for number, each in enumerate(orders)]
+    deliver(LateHandoverStream, ORDER_UPDATES, shipped)
+    flags = deliver(LateHandoverStream, ORDER_UPDATES, [status(100, 2, "o0", "shipped")])
+
+    assert as_set(flags) == {(each, "s", april(3), april(5), 48.0) for each in orders[1:]}
+    assert spark.read.parquet(str(tmp_path / "job/handovers/batch_id=2")).count() == 1
+    assert spark.read.format("statestore").load(str(tmp_path / "job/checkpoint")).count() == 4
