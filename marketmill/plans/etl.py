@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmill.cleaning.cleaners import clean_once
+from marketmill.cleaning.cleaners import DEDUPLICATED, clean
 from marketmill.cleaning.enrichment import ENRICHED_FROM, enrich_order_items
 from marketmill.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
 from marketmill.operators.rules import DatasetRejected, require_valid
@@ -18,7 +18,13 @@ from marketmill.plans import outcomes
 from marketmill.plans.outcomes import Outcome, ProgressListener, ignore_progress, outcome_frame
 from marketmill.reports import windows
 from marketmill.sources import filesystem, receipts
-from marketmill.sources.csv_files import DatasetMissing, convert_csv, require_file, write_csv
+from marketmill.sources.csv_files import (
+    DatasetMissing,
+    convert_csv,
+    read_csv,
+    require_file,
+    write_csv,
+)
 from marketmill.sources.csv_format import DELIVERED, Dialect
 from marketmill.workspace import run_concurrently, scratch_scope, shared_folder
 
@@ -86,9 +92,9 @@ class _Run:
         self._spark = spark
         self._options = options
         self._fingerprints: dict[Dataset, str] = {}
-        # Runs with the same output folder share their parsed input, so that one can resume another.
+        # Runs with the same output folder share their typed input, so that one can resume another.
         owner = hashlib.sha256(filesystem.qualified(spark, options.output_dir).encode())
-        self._parsed_dir = f"{shared_folder(spark)}/parsed-{owner.hexdigest()[:32]}"
+        self._prepared_dir = f"{shared_folder(spark)}/prepared-{owner.hexdigest()[:32]}"
 
     def publish_dataset(self, dataset: Dataset) -> Outcome:
         needs = ENRICHED_FROM if dataset is ORDER_ITEMS else ()
@@ -100,7 +106,7 @@ class _Run:
             return write_csv(rows, folder)
 
         def publish(folder: str) -> int:
-            rows = clean_once(dataset, self._parse(dataset))
+            rows = self._prepare(dataset)
             row_count = self._produce(folder, [dataset, *needs], lambda: write(rows, folder))
             self.published[dataset] = rows
             return row_count
@@ -117,14 +123,27 @@ class _Run:
 
         return self._attempt(name, _WINDOW_INPUTS, publish)
 
-    def _parse(self, dataset: Dataset) -> DataFrame:
-        """The text is parsed once; every later step reads only the typed columns it needs."""
+    def _prepare(self, dataset: Dataset) -> DataFrame:
+        """The cleaned rows. Parsing and whatever takes a shuffle are done once and stored.
+
+        Every later step, and every resumed run, reads only the typed columns it needs.
+        """
         spark, dialect = self._spark, self._options.dialect
-        path, folder = self._options.input_path(dataset), f"{self._parsed_dir}/{dataset.name}"
+        path, folder = self._options.input_path(dataset), f"{self._prepared_dir}/{dataset.name}"
         require_file(spark, path)
         self._fingerprints[dataset] = f"{receipts.fingerprint(spark, path)} {dialect}"
-        self._produce(folder, [dataset], lambda: convert_csv(spark, path, dataset, folder, dialect))
-        return spark.read.parquet(folder)
+        takes_shuffle = dataset in DEDUPLICATED
+
+        def store() -> int:
+            if not takes_shuffle:
+                return convert_csv(spark, path, dataset, folder, dialect)
+            rows = clean(dataset, read_csv(spark, path, dataset, dialect))
+            rows.write.parquet(folder, mode="overwrite")
+            return spark.read.parquet(folder).count()
+
+        self._produce(folder, [dataset], store)
+        stored = spark.read.parquet(folder)
+        return stored if takes_shuffle else clean(dataset, stored)
 
     def _produce(self, folder: str, sources: Sequence[Dataset], write: Callable[[], int]) -> int:
         """Fill `folder`, unless a resumed run finds it finished; return its number of rows."""

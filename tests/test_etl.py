@@ -7,7 +7,7 @@ from marketmill.plans.end_to_end import run_etl_and_load
 from marketmill.plans.etl import EtlOptions, run_etl
 from marketmill.sources.warehouse import CatalogWarehouse
 from marketmill.star.schema import DIM_CUSTOMERS, DIM_PRODUCTS, ERROR_LOG, STAR_TABLES
-from tests.helpers import as_set, data_files, read_csv_folder, write_csv_files
+from tests.helpers import as_set, data_files, read_csv_folder, tasks_of, write_csv_files
 from tests.small_shop import SHOP
 
 SKIPPED_WITH_ITEMS = dict.fromkeys(
@@ -99,3 +99,13 @@ def test_an_unexpected_error_fails_only_its_own_output(spark, tmp_path, monkeypa
     monkeypatch.setattr(etl, "write_csv", write_csv)
     outcomes = run_etl(spark, options_for(tmp_path, SHOP)).outcomes
     assert failures(outcomes) == {"clean_orders": "failed", **SKIPPED_WITH_ITEMS}
+
+
+def test_a_resumed_run_does_not_look_for_repeats_again(spark, tmp_path):
+    points = [{**SHOP["geolocation"][0], "geolocation_lat": -step / 1e3} for step in range(2_000)]
+    options = options_for(tmp_path, {"geolocation": points * 2}, resume=True)
+    first, resumed = run_etl(spark, options).outcomes, []
+    tasks = tasks_of(spark, lambda: resumed.extend(run_etl(spark, options).outcomes))
+    assert resumed == first
+    assert [each.row_count for each in resumed if each.succeeded] == [len(points)]
+    assert sum(task.rows_sent for task in tasks) < 50
