@@ -13,6 +13,13 @@ from marketmill.functions.times import days_between
 from marketmill.operators.joins import lookup
 
 ENRICHED_FROM = (ORDERS, ORDER_PAYMENTS)
+# All that the window products and the fact table need to know of an item's order.
+ORDER_DETAILS = ("customer_id", PURCHASED_AT, DELIVERED_AT)
+
+
+def has_order_details(items: DataFrame) -> bool:
+    """Whether the items were joined to their orders before, so that they need not be again."""
+    return set(ORDER_DETAILS) <= set(items.columns)
 
 
 def money_measures() -> dict[str, Column]:
@@ -60,12 +67,16 @@ def enrich_order_items(
     orders: DataFrame | None = None,
     payments: DataFrame | None = None,
     within: Sequence[str] = (),
+    order_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Add total price and margin, and what the cleaned orders and payments given can tell."""
+    """Add total price and margin, and what the cleaned orders and payments given can tell.
+
+    Any `order_columns` are copied from the orders as they are.
+    """
     per_order = []
     if orders is not None:
         days = delivery_days().alias("delivery_time_days")
-        per_order.append(orders.select(*within, "order_id", days))
+        per_order.append(orders.select(*within, "order_id", days, *order_columns))
     if payments is not None:
         per_order.append(order_installments(payments, within))
     attached = attach_order_columns(items, per_order, within)

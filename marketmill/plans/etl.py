@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.cleaning.cleaners import DEDUPLICATED, clean
-from marketmill.cleaning.enrichment import ENRICHED_FROM, enrich_order_items
+from marketmill.cleaning.enrichment import ENRICHED_FROM, ORDER_DETAILS, enrich_order_items
 from marketmill.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
 from marketmill.operators.rules import DatasetRejected, require_valid
 from marketmill.plans import outcomes
@@ -58,7 +58,7 @@ class EtlOptions:
 
 class EtlResult(NamedTuple):
     outcomes: list[Outcome]
-    # The cleaned rows of each published dataset; order items as they were before enrichment.
+    # The cleaned rows of each published dataset; order items are enriched, with ORDER_DETAILS.
     published: dict[Dataset, DataFrame]
 
 
@@ -101,12 +101,10 @@ class _Run:
 
         def write(rows: DataFrame, folder: str) -> int:
             require_valid(rows, dataset.rules)
-            if needs:
-                rows = enrich_order_items(rows, *(self.published[needed] for needed in needs))
-            return write_csv(rows, folder)
+            return write_csv(rows.drop(*ORDER_DETAILS) if needs else rows, folder)
 
         def publish(folder: str) -> int:
-            rows = self._prepare(dataset)
+            rows = self._prepare(dataset, needs)
             row_count = self._produce(folder, [dataset, *needs], lambda: write(rows, folder))
             self.published[dataset] = rows
             return row_count
@@ -123,7 +121,7 @@ class _Run:
 
         return self._attempt(name, _WINDOW_INPUTS, publish)
 
-    def _prepare(self, dataset: Dataset) -> DataFrame:
+    def _prepare(self, dataset: Dataset, needs: Sequence[Dataset]) -> DataFrame:
         """The cleaned rows. Parsing and whatever takes a shuffle are done once and stored.
 
         Every later step, and every resumed run, reads only the typed columns it needs.
@@ -132,16 +130,19 @@ class _Run:
         path, folder = self._options.input_path(dataset), f"{self._prepared_dir}/{dataset.name}"
         require_file(spark, path)
         self._fingerprints[dataset] = f"{receipts.fingerprint(spark, path)} {dialect}"
-        takes_shuffle = dataset in DEDUPLICATED
+        takes_shuffle = dataset in DEDUPLICATED or bool(needs)
 
         def store() -> int:
             if not takes_shuffle:
                 return convert_csv(spark, path, dataset, folder, dialect)
             rows = clean(dataset, read_csv(spark, path, dataset, dialect))
+            if needs:
+                sources = (self.published[needed] for needed in needs)
+                rows = enrich_order_items(rows, *sources, order_columns=ORDER_DETAILS)
             rows.write.parquet(folder, mode="overwrite")
             return spark.read.parquet(folder).count()
 
-        self._produce(folder, [dataset], store)
+        self._produce(folder, [dataset, *needs], store)
         stored = spark.read.parquet(folder)
         return stored if takes_shuffle else clean(dataset, stored)
 

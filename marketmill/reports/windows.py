@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmill.cleaning.enrichment import has_order_details
 from marketmill.functions.numbers import two_places
 from marketmill.marketplace import CATEGORY, SHOPPER, Marketplace, delivered_orders
 from marketmill.operators.joins import lookup
@@ -44,8 +45,12 @@ def running_spend(items: DataFrame, orders: DataFrame, customers: DataFrame) ->
     """The rows of `customer_sales`, from cleaned datasets."""
     sequence = ["shipping_limit_date", "order_id", "order_item_id", "price"]
     shoppers = customers.select("customer_id", SHOPPER).where(F.col(SHOPPER).isNotNull())
-    buyers = lookup(orders.select("order_id", "customer_id"), shoppers, "customer_id")
-    bought = lookup(items.where(F.col("price").isNotNull()), buyers, "order_id")
+    priced = items.where(F.col("price").isNotNull())
+    if has_order_details(items):
+        bought = lookup(priced, shoppers, "customer_id")
+    else:
+        buyers = lookup(orders.select("order_id", "customer_id"), shoppers, "customer_id")
+        bought = lookup(priced, buyers, "order_id")
     bought = materialize(bought.select(SHOPPER, *sequence))
 
     history = balanced_window(bought, [SHOPPER], [F.asc_nulls_last(name) for name in sequence])
@@ -64,9 +69,12 @@ def running_spend(items: DataFrame, orders: DataFrame, customers: DataFrame) ->
 def rolling_delivery_days(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The rows of `category_delivery_time`, from cleaned datasets."""
     days = "delivery_time_days"
+    if has_order_details(items):
+        timed = delivered_orders(items)
+    else:
+        timed = lookup(items.select("order_id", "product_id"), delivered_orders(orders), "order_id")
     categories = products.select("product_id", CATEGORY)
-    categorised = lookup(items.select("order_id", "product_id"), categories, "product_id")
-    delivered = lookup(categorised, delivered_orders(orders).select("order_id", days), "order_id")
+    delivered = lookup(timed.select("order_id", "product_id", days), categories, "product_id")
 
     by_speed = balanced_window(materialize(delivered), [CATEGORY], [days, "order_id", "product_id"])
     category_mean = by_speed.sums(F.col(days)).total / by_speed.sums(F.lit(1)).total

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill import datasets
 from marketmill.cleaning.enrichment import (
     attach_order_columns,
     delivery_days,
+    has_order_details,
     money_measures,
     order_installments,
 )
@@ -104,14 +105,16 @@ def build_dim_products(products: DataFrame, translation: DataFrame | None = None
 
 def order_facts(orders: DataFrame, *others: str) -> DataFrame:
     """The fact columns that come from an order, with any `others` of its own."""
-    return orders.select(
-        "order_id",
-        "customer_id",
-        *others,
-        date_key(PURCHASED_AT).alias("purchase_date_id"),
-        date_key(DELIVERED_AT).alias("delivery_date_id"),
-        delivery_days().cast("int").alias("delivery_time"),
-    )
+    measures = (measure.alias(name) for name, measure in _order_measures().items())
+    return orders.select("order_id", "customer_id", *others, *measures)
+
+
+def _order_measures() -> dict[str, Column]:
+    return {
+        "purchase_date_id": date_key(PURCHASED_AT),
+        "delivery_date_id": date_key(DELIVERED_AT),
+        "delivery_time": delivery_days().cast("int"),
+    }
 
 
 def mark_undelivered(rows: DataFrame) -> DataFrame:
@@ -128,13 +131,17 @@ def build_fact(
 
     A measure that the items already have is kept, not derived again. Installments come from
     `payments`, with `unpaid_installments` for an order that has none; without a payments
-    dataset, every item has one installment.
+    dataset, every item has one installment. Items that carry their order's details are not
+    joined to `orders`.
     """
     derived = money_measures()
-    from_orders = order_facts(orders)
-    if "delivery_time" in items.columns:
-        from_orders = from_orders.drop("delivery_time")
-    per_order = [from_orders]
+    per_order = []
+    if has_order_details(items):
+        derived |= _order_measures()
+    elif "delivery_time" in items.columns:
+        per_order.append(order_facts(orders).drop("delivery_time"))
+    else:
+        per_order.append(order_facts(orders))
     if payments is None:
         derived["payment_installments"] = F.lit(1)
     elif "payment_installments" not in items.columns:

@@ -6,7 +6,16 @@ from marketmill.plans import etl
 from marketmill.plans.end_to_end import run_etl_and_load
 from marketmill.plans.etl import EtlOptions, run_etl
 from marketmill.sources.warehouse import CatalogWarehouse
-from marketmill.star.schema import DIM_CUSTOMERS, DIM_PRODUCTS, ERROR_LOG, STAR_TABLES
+from marketmill.star.build import build_star
+from marketmill.star.schema import (
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    ERROR_LOG,
+    FACT_ORDER_ITEMS,
+    STAR_TABLES,
+)
+from marketmill.star.tables import fact_order_items
+from tests.comparison import assert_same_rows
 from tests.helpers import as_set, data_files, read_csv_folder, tasks_of, write_csv_files
 from tests.small_shop import SHOP
 
@@ -109,3 +118,10 @@ def test_a_resumed_run_does_not_look_for_repeats_again(spark, tmp_path):
     assert resumed == first
     assert [each.row_count for each in resumed if each.succeeded] == [len(points)]
     assert sum(task.rows_sent for task in tasks) < 50
+
+
+def test_the_fact_is_built_without_joining_items_to_orders_again(spark, shop_dir, tmp_path):
+    fact = build_star(run_etl(spark, options_for(tmp_path, SHOP)).published)[FACT_ORDER_ITEMS]
+    assert sum(task.rows_sent for task in tasks_of(spark, fact.collect)) == 0
+    assert_same_rows(fact, fact_order_items(spark, shop_dir).collect())
+    assert "customer_id" not in read_csv_folder(tmp_path / "out" / "clean_order_items")[0]
