@@ -26,7 +26,7 @@ from marketmill.sources.csv_files import (
     write_csv,
 )
 from marketmill.sources.csv_format import DELIVERED, Dialect
-from marketmill.workspace import run_concurrently, scratch_scope, shared_folder
+from marketmill.workspace import WORKING_CODEC, run_concurrently, scratch_scope, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -139,7 +139,7 @@ class _Run:
             if needs:
                 sources = (self.published[needed] for needed in needs)
                 rows = enrich_order_items(rows, *sources, order_columns=ORDER_DETAILS)
-            rows.write.parquet(folder, mode="overwrite")
+            rows.write.parquet(folder, mode="overwrite", compression=WORKING_CODEC)
             return spark.read.parquet(folder).count()
 
         self._produce(folder, [dataset, *needs], store)

@@ -9,7 +9,7 @@ from marketmill.cleaning.enrichment import has_order_details
 from marketmill.functions.numbers import two_places
 from marketmill.marketplace import CATEGORY, SHOPPER, Marketplace, delivered_orders
 from marketmill.operators.joins import lookup
-from marketmill.operators.ordering import PlainWindow, Sums, balanced_window
+from marketmill.operators.ordering import PlainWindow, Sums, balanced_window, chunked_window
 from marketmill.sources.csv_files import write_csv
 from marketmill.workspace import checkpoint_in_order, materialize, output_folder
 
@@ -76,7 +76,7 @@ def rolling_delivery_days(items: DataFrame, orders: DataFrame, products: DataFra
     categories = products.select("product_id", CATEGORY)
     delivered = lookup(timed.select("order_id", "product_id", days), categories, "product_id")
 
-    by_speed = balanced_window(materialize(delivered), [CATEGORY], [days, "order_id", "product_id"])
+    by_speed = chunked_window(delivered, [CATEGORY], [days, "order_id", "product_id"])
     category_mean = by_speed.sums(F.col(days)).total / by_speed.sums(F.lit(1)).total
     return by_speed.select(
         "order_id",

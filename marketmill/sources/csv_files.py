@@ -18,7 +18,7 @@ from marketmill.operators.joins import lookup
 from marketmill.operators.rules import DatasetRejected
 from marketmill.sources import csv_format, filesystem
 from marketmill.sources.csv_format import DELIVERED, Dialect
-from marketmill.workspace import materialize
+from marketmill.workspace import WORKING_CODEC, materialize
 
 _NUMBERED = "numbered"
 
@@ -27,7 +27,7 @@ class DatasetMissing(DatasetRejected):
     """There is no file for a dataset."""
 
 
-def write_csv(rows: DataFrame, folder: str) -> int:
+def write_csv(rows: DataFrame, folder: str, compression: str | None = None) -> int:
     """Replace `folder` by UTF-8 CSV files with headers, and return the number of rows written.
 
     Null and the empty string both become the empty cell; every other value survives unchanged.
@@ -39,6 +39,7 @@ def write_csv(rows: DataFrame, folder: str) -> int:
     rows.select(*as_text).observe(written, F.count("*").alias("rows")).write.csv(
         folder,
         mode="overwrite",
+        compression=compression,
         header=True,
         escape='"',
         emptyValue="",
@@ -74,7 +75,7 @@ def convert_csv(
 ) -> int:
     """Like `read_csv`, but replace the Parquet table in `folder` and return its number of rows."""
     rows, findings = _parse(spark, path, dataset, dialect)
-    rows.write.parquet(folder, mode="overwrite")
+    rows.write.parquet(folder, mode="overwrite", compression=WORKING_CODEC)
     _require_readable(findings)
     return findings.get["rows"]
 

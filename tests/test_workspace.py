@@ -52,3 +52,10 @@ def test_a_loop_keeps_only_its_input_and_its_latest_result(spark, tmp_path, monk
     with scratch_scope(spark):
         assert as_set(stepwise(last, [double, double])) == {(128,)}
     assert len(data_files(tmp_path)) == 2
+
+
+def test_a_scratch_table_of_ids_takes_far_less_room_than_their_text(spark):
+    rows, id_length = 50_000, 32
+    ids = materialize(spark.range(rows, numPartitions=1).selectExpr("md5(string(id)) AS id"))
+    files = ids.select("_metadata.file_path", "_metadata.file_size").distinct().collect()
+    assert sum(size for _, size in files) < 0.7 * rows * id_length
